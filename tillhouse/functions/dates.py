@@ -1,8 +1,9 @@
 """Reading calendar days from date text.
 
-All accepted forms are matched by one regular expression that rewrites the text to year-month-day, followed by one
-cast. Trying each form in turn with ``try_to_date`` would raise and catch a JVM exception for every form that does
-not fit. No step goes through a timestamp, so neither a written offset nor the session's zone can shift a day.
+All accepted forms are matched by one regular expression that rewrites the text to year-month-day, which is parsed
+once. Trying each form in turn would raise and catch a JVM exception for every form that does not fit, and would
+grow Spark's generated code beyond the size that the JVM compiles. The day is always the one written: neither an
+offset in the text nor the session's time zone shifts it.
 """
 
 from __future__ import annotations
@@ -42,12 +43,13 @@ _FIELD_PATTERNS = {
 }
 _FIELDS = re.compile(f"({'|'.join(_FIELD_PATTERNS)})")
 _ISO_START = quoted(r"^[1-9]\d{3}-\d\d-\d\d(?:T\d\d:\d\d|\z)")
-_TIME_OF_DAY = quoted(r"(?s)[T ]\d\d?:\d\d.*")
+_TIME_OF_DAY = r"[T ]\d\d?:\d\d(?s:.*)"
 _WHITE_SPACE = quoted(" \t\n\x0b\f\r")
 
 # A year that was split in two, as in '20 23-07-22', and the white space left after joining it.
 _SPLIT_YEAR = quoted(r"(\d{2})\s+(\d{2})([-/\s])")
 _WHITE_SPACE_RUN = quoted(r"\s+")
+_INNER_GAP = quoted(r"\S\s++\S")
 
 
 def _rewrite_rule(forms: Sequence[str]) -> tuple[str, str]:
@@ -63,25 +65,25 @@ def _rewrite_rule(forms: Sequence[str]) -> tuple[str, str]:
             captured += 1
             groups[name[0]] += f"${captured}"
         alternatives.append("".join(_FIELD_PATTERNS.get(part, re.escape(part)) for part in _FIELDS.split(form)))
-    return rf"^(?:{'|'.join(alternatives)})\z", "-".join(groups.values())
+    return f"(?:{'|'.join(alternatives)})", "-".join(groups.values())
 
 
-def _parse(text: str, forms: Sequence[str]) -> str:
-    pattern, replacement = map(quoted, _rewrite_rule(forms))
-    rewritten = f"lower(regexp_replace({text}, {pattern}, {replacement}))"
-    for number, name in enumerate(MONTH_NAMES, start=1):
-        rewritten = f"replace({rewritten}, '{name[:3]}', '{number}')"
-    return f"CASE WHEN {text} RLIKE {pattern} THEN try_cast({rewritten} AS date) END"
-
-
-def _without_time(text: str) -> str:
-    return f"regexp_replace(btrim({text}, {_WHITE_SPACE}), {_TIME_OF_DAY}, '')"
+def _rewritten_day(text: str, pattern: str, replacement: str) -> str:
+    rewritten = f"regexp_replace({text}, {quoted(pattern)}, '{replacement}Z')"
+    return f"date_from_unix_date(int(unix_seconds(try_to_timestamp({rewritten}, 'yyyy-[M][MMM]-dX')) DIV 86400))"
 
 
 def parsed_date(text: str, forms: Sequence[str] = DATE_FORMS) -> Column:
-    """The day that the text names in ISO notation or in one of ``forms``, else null."""
-    iso = f"try_cast(substr({text}, 1, 10) AS date)"
-    return F.expr(f"if({text} RLIKE {_ISO_START}, {iso}, {_parse(_without_time(text), forms)})")
+    """The day that the text names in ISO notation or in one of ``forms``, else null.
+
+    Edge white space is ignored, and so is everything from a time of day on.
+    """
+    any_form, replacement = _rewrite_rule(forms)
+    whole = rf"^\s*+{any_form}(?:\s*+\z|{_TIME_OF_DAY})"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE {_ISO_START} THEN try_cast(substr({text}, 1, 10) AS date)
+                 WHEN {text} RLIKE {quoted(whole)} THEN {_rewritten_day(text, whole, replacement)} END"""
+    )
 
 
 def repaired_date(text: str, forms: Sequence[str] = DATE_FORMS) -> Column:
@@ -89,8 +91,11 @@ def repaired_date(text: str, forms: Sequence[str] = DATE_FORMS) -> Column:
 
     Meant for text that ``parsed_date`` rejects: the repair would spoil the valid '2023 01 15'.
     """
-    joined = f"regexp_replace({_without_time(text)}, {_SPLIT_YEAR}, '$1$2$3')"
-    return F.expr(_parse(f"regexp_replace({joined}, {_WHITE_SPACE_RUN}, '-')", forms))
+    any_form, replacement = _rewrite_rule(forms)
+    day_only = f"regexp_replace(btrim({text}, {_WHITE_SPACE}), {quoted(_TIME_OF_DAY)}, '')"
+    repaired = f"regexp_replace(regexp_replace({day_only}, {_SPLIT_YEAR}, '$1$2$3'), {_WHITE_SPACE_RUN}, '-')"
+    day = _rewritten_day(repaired, rf"^(?:{any_form}\z|(?s:.*))", replacement)
+    return F.expr(f"CASE WHEN {text} RLIKE {_INNER_GAP} THEN {day} END")
 
 
 def standard_date(text: str, forms: Sequence[str] = DATE_FORMS) -> Column:

@@ -25,8 +25,10 @@ OUT_OF_RANGE = """(quantity NOT BETWEEN -2147483647 AND 2147483647
 
 
 def too_long(columns: Iterable[str] = TEXT_WIDTHS) -> str:
-    """SQL that is true if any of the text columns exceeds its stored width."""
-    return "(" + " OR ".join(f"length({name}) > {TEXT_WIDTHS[name]}" for name in columns if name in TEXT_WIDTHS) + ")"
+    """SQL that is true if any text column exceeds its stored width. Bytes come first, being free to count."""
+    widths = {name: TEXT_WIDTHS[name] for name in columns if name in TEXT_WIDTHS}
+    excesses = (f"octet_length({name}) > {width} AND length({name}) > {width}" for name, width in widths.items())
+    return f"({' OR '.join(excesses)})"
 
 
 def with_storage_fault(records: DataFrame) -> DataFrame:
@@ -39,9 +41,7 @@ def with_storage_fault(records: DataFrame) -> DataFrame:
     )
 
 
-def with_refusal(
-    records: DataFrame, order: Sequence[str] = FEED_ORDER, stored: DataFrame | None = None
-) -> DataFrame:
+def with_refusal(records: DataFrame, order: Sequence[str] = FEED_ORDER, stored: DataFrame | None = None) -> DataFrame:
     """Add ``reason``: the first of ``REASONS`` that applies, or null for a record to load.
 
     ``order`` decides which record of an id is first. ``stored`` holds the transactions that the target has already.

@@ -10,7 +10,7 @@ from tillhouse.sources.scratch import stage
 
 _WORD = quoted(r"[\p{L}\p{M}\p{N}]+")
 _FEATURES = f"""array_distinct(array_append(
-    regexp_extract_all(lower(upper(coalesce(product_name, ''))), {_WORD}, 0), '$' || floor(ln(price))))"""
+    regexp_extract_all(upper(coalesce(product_name, '')), {_WORD}, 0), '$' || floor(ln(price))))"""
 
 
 def with_role(products: DataFrame) -> DataFrame:

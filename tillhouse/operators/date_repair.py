@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MONTH_NAME_PATTERN, MONTH_NAMES, parsed_date, standard_date
-from tillhouse.functions.sql import derive, quoted
+from tillhouse.functions.sql import derive, named, quoted
 from tillhouse.operators.grouping import with_group_figures
+from tillhouse.sources.scratch import stage
 
 _YEAR_LAST_START = quoted(r"^\s*+(\d\d?)[-/]\d\d?[-/]")
 
@@ -103,8 +104,10 @@ def recover_free_text_dates(feed: DataFrame) -> DataFrame:
     rejected = feed.where(F.col("date").isNotNull() & standard_date("date").isNull())
     texts = derive(rejected, _text="lower(date)", _tomorrow="cast(received_at AS date) + 1")
     month_names = ", ".join(quoted(name[:3]) for name in MONTH_NAMES)
+    search = f"CASE {' '.join(_clue(*clue) for clue in _CLUES)} END"
+    # Written out, because a filter on the result would otherwise repeat the search wherever a clue is used.
     fields = derive(
-        derive(texts, _clue=f"CASE {' '.join(_clue(*clue) for clue in _CLUES)} END"),
+        stage(texts.select("record_id", "date", "_tomorrow", *named(_clue=search))),
         _month=f"if(_clue.m < 'a', try_cast(_clue.m AS int), array_position(array({month_names}), left(_clue.m, 3)))",
         _day="if(_clue.d = '', 1, try_cast(_clue.d AS int))",
     )

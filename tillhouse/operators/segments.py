@@ -56,7 +56,8 @@ def _fit_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
         .agg(*named(customers="double(count(*))"))
         .select(array_to_vector("cell").alias("features"), "customers")
     )
-    model = KMeans(k=count, seed=seed, weightCol="customers", maxIter=60, tol=0.01).fit(cells)
+    # The block solver fails where there are fewer cells than centres.
+    model = KMeans(k=count, seed=seed, weightCol="customers", maxIter=60, tol=0.01, solver="row").fit(cells)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

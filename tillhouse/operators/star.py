@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import named
 from tillhouse.operators.cleaning import fill_customer
 from tillhouse.operators.grouping import last_non_null
-from tillhouse.schemas import PRODUCT_ATTRIBUTES, UNKNOWN
+from tillhouse.schemas import CUSTOMERS, PRODUCT_ATTRIBUTES, PRODUCTS, UNKNOWN, Table
 
 
 def customer_dimension(sales: DataFrame) -> DataFrame:
@@ -35,6 +35,14 @@ def product_dimension(sales: DataFrame, order: Sequence[str]) -> DataFrame:
     return sales.where("product_id IS NOT NULL").groupBy("product_id").agg(*named(**latest))
 
 
+def missing_dimension_rows(
+    sales: DataFrame, stored: Mapping[Table, DataFrame], order: Sequence[str]
+) -> dict[Table, DataFrame]:
+    """The customers and products that the sales refer to and the stored dimensions lack."""
+    needed = {CUSTOMERS: customer_dimension(sales), PRODUCTS: product_dimension(sales, order)}
+    return {table: rows.join(stored[table], list(table.key), "left_anti") for table, rows in needed.items()}
+
+
 def with_products(transactions: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
     """Add each transaction's product attributes after its own columns.
 

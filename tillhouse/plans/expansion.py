@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -35,10 +36,11 @@ def expand_feed(
     target: int = DEFAULT_TARGET,
     extra_products: DataFrame | None = None,
     recipe: Recipe = DEFAULT_RECIPE,
+    write: Callable[[DataFrame, str], None] = write_feed,
 ) -> ExpansionReport:
-    """Write the feed as JSON lines, with as many new records as it takes to reach ``target``. It is never cut down.
+    """Write the feed with as many new records as it takes to reach ``target``. It is never cut down.
 
-    Columns beyond those of a raw record are kept, and are null in the new records.
+    ``write`` is the sink, by default JSON lines. Columns beyond those of a raw record are null in the new records.
     """
     original = feed.count()
     added = max(0, target - original)
@@ -46,7 +48,7 @@ def expand_feed(
         extra = default_extra_products(feed.sparkSession) if extra_products is None else extra_products
         feed = feed.unionByName(new_records(feed, extra, added, recipe), allowMissingColumns=True)
     profile = Observation()
-    write_feed(feed.observe(profile, *named(**RAW_PROFILE)), folder)
+    write(feed.observe(profile, *named(**RAW_PROFILE)), folder)
     report = ExpansionReport(original, added, **profile.get)
     log.info("%s", report)
     return report

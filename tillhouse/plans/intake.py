@@ -12,8 +12,17 @@ from tillhouse.functions.dates import DATE_FORMS
 from tillhouse.functions.sql import derive, quoted
 from tillhouse.operators.checks import DEFAULT_LIMITS, Limits, check_counts
 from tillhouse.operators.cleaning import advanced_transform, fill_customer, prepare
-from tillhouse.schemas import FEED_ORDER, GUEST, MALFORMED_LINES, QUALITY_COUNTS, QUARANTINE, UNREADABLE_FILES
-from tillhouse.session import run_together
+from tillhouse.schemas import (
+    FEED_ORDER,
+    FILE_ORDER,
+    GUEST,
+    LINE_ORDER,
+    MALFORMED_LINES,
+    QUALITY_COUNTS,
+    QUARANTINE,
+    RAW_RECORD,
+    UNREADABLE_FILES,
+)
 from tillhouse.sources import json_files, json_lines
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
@@ -70,24 +79,38 @@ class LoadReport:
 
 def ingest_files(path: str, audit: Warehouse, scratch: str | None = None) -> DataFrame:
     """Parse the JSON array files at ``path`` once, list the unreadable ones in ``audit`` and return the raw feed."""
-    spark = audit.spark
-    files = json_files.read_files(spark, path)
-    parsed, empty = run_together(
-        spark,
-        lambda: stage(json_files.parse_files(files), scratch),
-        lambda: stage(json_files.zero_byte_files(spark, path), scratch),
-    )
-    audit.append(UNREADABLE_FILES, json_files.unreadable_files(parsed).unionByName(empty))
+    parsed = stage(json_files.parse_files(json_files.read_files(audit.spark, path)), scratch)
+    unreadable = json_files.unreadable_files(parsed).unionByName(json_files.zero_byte_files(audit.spark, path))
+    audit.append(UNREADABLE_FILES, unreadable.hint("rebalance"))
     return json_files.records_of(parsed)
 
 
-def ingest_lines(lines: DataFrame, audit: Warehouse) -> DataFrame:
-    """Parse each line of an at-least-once JSON log once, and keep the malformed ones with their text in ``audit``."""
-    parsed = stage(json_lines.parse_lines(json_lines.drop_replays(lines)))
-    audit.append(MALFORMED_LINES, parsed.where("status = 'malformed'"))
+def ingest_lines(lines: DataFrame, audit: Warehouse, scratch: str | None = None) -> DataFrame:
+    """Parse the lines once, keep the malformed ones with their text in ``audit`` and return all with their status."""
+    parsed = stage(json_lines.parse_lines(lines), scratch)
+    audit.append(MALFORMED_LINES, json_lines.malformed_lines(parsed))
     return parsed.drop("payload")
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """JSON sales files at ``path``, a file or a folder: one array in each file or, with ``lines``, a record per line."""
+
+    path: str
+    lines: bool = False
+
+    @property
+    def order(self) -> Sequence[str]:
+        return LINE_ORDER if self.lines else FILE_ORDER
+
+    def ingest(self, audit: Warehouse, scratch: str | None = None) -> DataFrame:
+        """The raw feed with the ``order`` columns. What cannot be read is listed in ``audit``."""
+        if not self.lines:
+            return ingest_files(self.path, audit, scratch)
+        parsed = ingest_lines(json_files.read_line_files(audit.spark, self.path), audit, scratch)
+        return parsed.where("status = 'record'").select(*LINE_ORDER, *RAW_RECORD)
+
+
 def for_staging(judged: DataFrame) -> DataFrame:
     """Judged records as they are written for the later steps: only refused ones still need their nested product."""
     return derive(judged, product="CASE WHEN reason IS NOT NULL THEN product END")

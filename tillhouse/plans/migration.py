@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cleaning import fill_customer
-from tillhouse.operators.star import product_conflicts
-from tillhouse.plans.loads import Target, audit_for, missing_dimension_rows, write_star
+from tillhouse.operators.keys import require_valid_keys
+from tillhouse.operators.star import missing_dimension_rows, product_conflicts
+from tillhouse.plans.loads import Target, audit_for
 from tillhouse.schemas import BASIC_TRANSACTIONS, CUSTOMERS, PRODUCTS, UNKNOWN, Table
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import scratch_space
+from tillhouse.sources.scratch import scratch_space, stage
 from tillhouse.sources.warehouse import Warehouse
 
 PRODUCT_CONFLICTS = Table("product_conflicts", {"product_id": "string", "versions": "bigint", "records": "bigint"})
@@ -29,11 +30,14 @@ def migrate_to_star(wide: DataFrame, target: Target, audit: Warehouse | None = N
     target.create(*tables)
     stored = {table: target.read(table) for table in tables}
     sales = fill_customer(wide, UNKNOWN).join(stored[BASIC_TRANSACTIONS], "transaction_id", "left_anti")
+    new = {**missing_dimension_rows(wide, stored, SALE_ORDER), BASIC_TRANSACTIONS: sales}
     with scratch_space(target.spark) as scratch:
-        dimensions, _ = run_together(
+        products, *_ = run_together(
             target.spark,
-            lambda: missing_dimension_rows(wide, stored, SALE_ORDER, scratch),
+            lambda: stage(new[PRODUCTS], scratch),
+            lambda: require_valid_keys(new, stored),
             lambda: audit.replace(PRODUCT_CONFLICTS, product_conflicts(wide)),
         )
-        new = {**dimensions, BASIC_TRANSACTIONS: sales}
-        write_star({table: new[table] for table in tables}, stored, target)
+        target.append(PRODUCTS, products)
+    target.append(CUSTOMERS, new[CUSTOMERS])
+    target.append(BASIC_TRANSACTIONS, sales)

@@ -7,17 +7,14 @@ import math
 
 from pyspark.sql import DataFrame
 
-from tillhouse.errors import InputError
 from tillhouse.functions.sql import derive
-from tillhouse.operators.admission import with_refusal, without_refused
-from tillhouse.operators.keys import require_valid_keys
-from tillhouse.plans.intake import DEFAULT_SETTINGS, LoadSettings, for_staging, load_report, quarantine, record_counts
-from tillhouse.plans.loads import missing_dimension_rows
-from tillhouse.schemas import STAR, TRANSACTIONS, ddl
+from tillhouse.plans.intake import DEFAULT_SETTINGS, LoadSettings
+from tillhouse.plans.loads import check_for_star
+from tillhouse.schemas import CUSTOMERS, PRODUCTS, STAR, TRANSACTIONS, ddl
 from tillhouse.session import run_together
 from tillhouse.sources.folders import Folders
-from tillhouse.sources.scratch import scratch_space, stage
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.scratch import scratch_space
+from tillhouse.sources.warehouse import Warehouse, checked_name
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +40,7 @@ def load_star_in_batches(
         raise ValueError("rows_per_batch must be at least 1")
     spark = warehouse.spark
     folders = Folders(spark, warehouse.location)
-    saved = f"{warehouse.location}/load_batches/{load_id}"
+    saved = f"{warehouse.location}/load_batches/{checked_name(load_id)}"
     warehouse.create(*STAR)
     if not folders.exists(saved):
         with folders.temporary_folder(f"{warehouse.location}/load_batches", "_pending") as pending:
@@ -65,26 +62,13 @@ def _prepare(
     feed: DataFrame, warehouse: Warehouse, load_id: str, rows_per_batch: int, settings: LoadSettings, folder: str
 ) -> None:
     """Do everything but commit transactions. Repeating any part of this after a failure adds no row twice."""
-    stored = {table: warehouse.read(table) for table in STAR}
     with scratch_space(warehouse.spark) as scratch:
-        judged = stage(for_staging(with_refusal(settings.prepare(feed), settings.order, stored[TRANSACTIONS])), scratch)
-        sales = without_refused(settings.clean_for_star(judged))
-        report = load_report(judged, load_id)
-        if not report.records:
-            raise InputError("the input holds no records")
+        report, new = check_for_star(feed, warehouse, settings, warehouse, load_id, scratch)
         batches = max(1, math.ceil(report.accepted / rows_per_batch))
-        divided = derive(TRANSACTIONS.conform(sales), batch=f"pmod(xxhash64(transaction_id), {batches})")
-
-        def store_dimensions() -> None:
-            dimensions = missing_dimension_rows(sales, stored, settings.order, scratch)
-            require_valid_keys({**dimensions, TRANSACTIONS: sales}, stored)
-            for table, rows in dimensions.items():
-                warehouse.append(table, rows, batch_size=settings.batch_size)
-
+        divided = derive(TRANSACTIONS.conform(new[TRANSACTIONS]), batch=f"pmod(xxhash64(transaction_id), {batches})")
         run_together(
             warehouse.spark,
-            store_dimensions,
-            lambda: record_counts(settings.check_counts(judged), warehouse, load_id),
-            lambda: quarantine(judged, feed.columns, warehouse, load_id),
-            lambda: divided.hint("rebalance", "batch").write.partitionBy("batch").parquet(folder),
+            lambda: warehouse.append(CUSTOMERS, new[CUSTOMERS], batch_size=settings.batch_size),
+            lambda: warehouse.append(PRODUCTS, new[PRODUCTS], batch_size=settings.batch_size),
+            lambda: divided.repartitionByRange("batch", "transaction_id").write.partitionBy("batch").parquet(folder),
         )

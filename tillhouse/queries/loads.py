@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import star
 from tillhouse.plans import merges
+from tillhouse.plans.intake import Delivery, LoadSettings, ingest_lines
 from tillhouse.plans.loads import REPORTS, append_to_star, run_advanced_etl, run_basic_etl, star_reports
 from tillhouse.plans.migration import migrate_to_star
 from tillhouse.plans.publishing import publish_star
 from tillhouse.plans.resumable_load import load_star_in_batches
 from tillhouse.queries.workspace import (
     copy_of_star,
+    feed_to_load,
     landing_folder,
     new_warehouse,
     prepared_feed,
@@ -24,6 +26,7 @@ from tillhouse.queries.workspace import (
 from tillhouse.schemas import BASIC_TRANSACTIONS, CUSTOMERS, PRODUCTS, SALES, STAR, TRANSACTIONS
 from tillhouse.sources.database import in_memory_database
 from tillhouse.sources.datasets import read_dataset
+from tillhouse.sources.json_lines import drop_replays
 
 _RESUMED_BATCHES = 3
 
@@ -31,24 +34,33 @@ _RESUMED_BATCHES = 3
 def basic_etl_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table after it has been replaced by the cleaned records of the delivered JSON files."""
     warehouse = new_warehouse(spark)
-    run_basic_etl(landing_folder(spark, data_dir), warehouse)
+    run_basic_etl(Delivery(landing_folder(spark, data_dir)), warehouse)
     return warehouse.read(SALES)
 
 
 def advanced_etl_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions, with their products, of a new star loaded from the checked JSON files."""
     warehouse = new_warehouse(spark)
-    run_advanced_etl(landing_folder(spark, data_dir), warehouse, reports=False)
+    run_advanced_etl(Delivery(landing_folder(spark, data_dir)), warehouse, reports=False)
     return star.with_products(warehouse.read(TRANSACTIONS), warehouse.read(PRODUCTS))
 
 
 def advanced_etl_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard reports with which a checked load of the JSON files ends."""
     warehouse = new_warehouse(spark)
-    run_advanced_etl(landing_folder(spark, data_dir), warehouse, reports=True)
+    run_advanced_etl(Delivery(landing_folder(spark, data_dir)), warehouse, reports=True)
     return warehouse.read(REPORTS).orderBy("report", "position")
 
 
+def json_lines_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions, with their products, of a new star loaded from the JSON log without its replayed lines."""
+    warehouse = new_warehouse(spark)
+    lines = ingest_lines(drop_replays(read_dataset(spark, data_dir, "feed_lines")), warehouse)
+    feed = lines.where("status = 'record'").drop("status")
+    append_to_star(feed, warehouse, LoadSettings(order=("received_at", "line_id")))
+    return star.with_products(warehouse.read(TRANSACTIONS), warehouse.read(PRODUCTS))
+
+
 def wide_to_star_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions, with their products, of a new star normalised from the wide table."""
     warehouse = new_warehouse(spark)
@@ -77,7 +89,7 @@ def star_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored star after the feed's new sales, customers and products have been added to it."""
     warehouse = copy_of_star(spark, data_dir, *STAR)
     before = warehouse.read(TRANSACTIONS).selectExpr("transaction_id", "true AS was_stored")
-    append_to_star(raw_feed(spark, data_dir), warehouse)
+    append_to_star(feed_to_load(spark, data_dir), warehouse)
     sales = star.with_products(warehouse.read(TRANSACTIONS), warehouse.read(PRODUCTS))
     return (
         sales.join(warehouse.read(CUSTOMERS).selectExpr("customer_id", "true AS known"), "customer_id", "left")
@@ -88,8 +100,8 @@ def star_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new star loaded from the feed in committed batches by two runs, the first of which stops after one batch."""
-    feed, warehouse = raw_feed(spark, data_dir), new_warehouse(spark)
-    rows_per_batch = max(1, math.ceil(feed.count() / _RESUMED_BATCHES))
+    feed, warehouse = feed_to_load(spark, data_dir), new_warehouse(spark)
+    rows_per_batch = max(1, math.ceil(raw_feed(spark, data_dir).count() / _RESUMED_BATCHES))
     load_star_in_batches(feed, warehouse, "feed", rows_per_batch, max_batches=1)
     load_star_in_batches(feed, warehouse, "feed", rows_per_batch)
     return star.with_products(warehouse.read(TRANSACTIONS), warehouse.read(PRODUCTS))
@@ -99,10 +111,7 @@ def database_batched_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an embedded database with enforced keys holds after the stored star is published to it in batches."""
     with in_memory_database(spark) as database:
         tables = {table: star_table(spark, data_dir, table) for table in STAR}
-        published = publish_star(tables, database, new_warehouse(spark))
-    return spark.createDataFrame(
-        published, "table_name string, rows_stored bigint, rows_refused bigint, money_total decimal(22,2)"
-    )
+        return publish_star(tables, database, new_warehouse(spark))
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

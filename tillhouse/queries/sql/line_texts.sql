@@ -1,2 +1,2 @@
 -- The text of each line, without replays.
-SELECT DISTINCT line_id, payload AS text FROM feed_lines
+SELECT DISTINCT line_id, received_at, payload AS text FROM feed_lines

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.cleaning import prepare
 from tillhouse.schemas import Table
 from tillhouse.session import run_together
-from tillhouse.sources.datasets import read_dataset
+from tillhouse.sources.datasets import read_dataset, spread_over_cores
 from tillhouse.sources.json_files import land_files
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
@@ -20,6 +20,11 @@ def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "sale_feed")
 
 
+def feed_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed sale records, for a job that cleans and writes every one of them."""
+    return spread_over_cores(raw_feed(spark, data_dir), "record_id")
+
+
 def prepared_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed sale records, flattened and typed."""
     return prepare(raw_feed(spark, data_dir))

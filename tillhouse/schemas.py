@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 GUEST = "GUEST"
 UNKNOWN = "Unknown"
@@ -27,6 +27,7 @@ RECORD_FIELDS = ("transaction_id", "customer_id", *PRODUCT_FIELDS, "quantity", "
 # Columns that identify a record and tell which of two records came first.
 FEED_ORDER = ("received_at", "record_id")
 FILE_ORDER = ("received_at", "file_id", "position")
+LINE_ORDER = ("received_at", "file_id", "block", "line_id")
 
 BASIC_FLAGS = ("has_missing_customer", "had_negative_quantity", "had_date_format_issue")
 FLAGS = (*BASIC_FLAGS, "has_suspicious_values")
@@ -80,6 +81,11 @@ class Table:
             return rows
         return rows.selectExpr(*(f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
+    def without_rows(self, spark: SparkSession) -> DataFrame:
+        """An empty frame with the table's columns. The planner removes joins with it altogether."""
+        nulls = ", ".join(f"cast(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {nulls} WHERE false")
+
 
 SALES = Table(
     "sales",
@@ -116,4 +122,4 @@ STAR = (CUSTOMERS, PRODUCTS, TRANSACTIONS)
 QUARANTINE = Table("quarantine")
 QUALITY_COUNTS = Table("quality_counts")
 UNREADABLE_FILES = Table("unreadable_files", {"file_id": "bigint", "file_name": "string", "bytes": "bigint"})
-MALFORMED_LINES = Table("malformed_lines", {"line_id": "bigint", "received_at": "timestamp_ntz", "payload": "string"})
+MALFORMED_LINES = Table("malformed_lines")

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs a following aggregate its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, so Spark should split a stage's code rather than exceed this size.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

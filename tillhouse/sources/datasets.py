@@ -25,6 +25,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(LAYOUTS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_over_cores(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Redistribute a scan that has too few splits to occupy the cores. A large input is returned as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_key) if 4 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one dataset as a stream that also delivers the files added to it later."""
     reader = spark.readStream.schema(ddl(LAYOUTS[name])).option("maxBytesPerTrigger", micro_batch_bytes(spark))

@@ -7,11 +7,24 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillhouse.errors import StorageError
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier export in the folder.
+
+    Spark's overwrite mode empties the folder whatever it holds, so a folder with anything but Spark's own output
+    in it is refused.
+    """
+    folders = Folders(rows.sparkSession, folder)
+    foreign = [name for name in folders.names_in(folder) if not name.startswith("part-") and "=" not in name]
+    if foreign:
+        raise StorageError(f"{folder} is not replaced, because {foreign[0]} inside it is not part of an export")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 class Folders:
     """The Hadoop file system that holds ``location``."""
 

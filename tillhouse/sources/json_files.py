@@ -1,7 +1,7 @@
-"""Folders of delivered files, each holding one JSON array of sale records.
+"""Folders of delivered files, each holding one JSON array of sale records or one record on each line.
 
-A file is valid or not as a whole, so one task parses it in one piece, and the work spreads over files. Spark
-limits a parsed value to 128 MiB; deliveries beyond that belong in JSON lines.
+An array file is valid or not as a whole, so one task parses it in one piece, and the work spreads over files. Spark
+limits a parsed value to 128 MiB; deliveries beyond that belong in line files, which are split between tasks.
 
 A file named ``<arrival>_<id>.json``, such as ``20230409T140500000000_17.json``, carries its arrival time (UTC, to
 the microsecond) and its id in its name. Any other file arrives at its modification time and gets an id from a hash
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import InputError
 from tillhouse.functions.sql import derive, named, quoted
-from tillhouse.schemas import FILE_ORDER, RAW_RECORD, UNREADABLE_FILES
+from tillhouse.schemas import FILE_ORDER, LINE_ORDER, RAW_RECORD, UNREADABLE_FILES
 from tillhouse.sources.datasets import micro_batch_bytes
-from tillhouse.sources.folders import Folders
+from tillhouse.sources.folders import Folders, replacing
 from tillhouse.sources.json_records import JSON_RECORD, raw_record_columns, with_parsed_json
 
 _LANDED_NAME = quoted(r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d{6})_(-?\d+)\.json\z")
@@ -57,11 +57,41 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
+def write_array_files(feed: DataFrame, folder: str) -> None:
+    """Replace the folder's contents with the records as JSON array files. Nulls are written, not left out.
+
+    Each Arrow batch of a task becomes one file, so ``spark.sql.execution.arrow.maxRecordsPerBatch`` bounds the size
+    of a file and nothing is shuffled.
+    """
+
+    def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"body": ["[\n" + ",\n".join(batch["record"].to_pylist()) + "\n]"]})
+
+    records = feed.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS record")
+    replacing(records.mapInArrow(as_arrays, "body string"), folder).option("maxRecordsPerFile", 1).text(folder)
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at ``path``, a file or a folder: file_id, file_name, received_at, bytes and body."""
+    return _described(spark.read.text(_existing(spark, path), wholetext=True))
+
+
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of the files at ``path``, with its file_name, its ``payload`` and the columns ``LINE_ORDER``.
+
+    ``block`` is the offset of the split that holds the line, and ``line_id`` rises within a split. Both depend on
+    how the files were split, so the rows must be staged before they are used twice.
+    """
+    lines = _described(spark.read.text(_existing(spark, path)), block="_metadata.file_block_start")
+    numbered = derive(lines, line_id="monotonically_increasing_id()", payload="body")
+    return numbered.select(*LINE_ORDER, "file_name", "payload")
+
+
+def _existing(spark: SparkSession, path: str) -> str:
     if not Folders(spark, path).exists(path):
         raise InputError(f"no input at {path}")
-    return _described(spark.read.text(path, wholetext=True))
+    return path
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,13 +100,14 @@ def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     return _described(reader.text(folder, wholetext=True))
 
 
-def _described(texts: DataFrame) -> DataFrame:
+def _described(texts: DataFrame, **more: str) -> DataFrame:
     files = texts.select(
         *named(
             file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
             modified_at="_metadata.file_modification_time",
             bytes="_metadata.file_size",
             body="value",
+            **more,
         )
     )
     return derive(files, file_id=_FILE_ID, received_at=_RECEIVED_AT).drop("modified_at")
@@ -100,7 +131,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def records_of(parsed: DataFrame) -> DataFrame:
     """The raw feed in the result of ``parse_files``."""
-    return parsed.where("status = 'read'").select(*FILE_ORDER, *RAW_RECORD)
+    return parsed.where("position IS NOT NULL").select(*FILE_ORDER, *RAW_RECORD)
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
@@ -116,5 +147,6 @@ def zero_byte_files(spark: SparkSession, path: str) -> DataFrame:
     scan = spark.read.format("binaryFile").load(path)
     names = pa.array([unquote(file.rpartition("/")[2]) for file in scan.inputFiles()], pa.string())
     opened = scan.selectExpr("substring_index(path, '/', -1) AS file_name")
+    opened = opened.coalesce(spark.sparkContext.defaultParallelism)
     skipped = spark.createDataFrame(pa.table({"file_name": names})).join(opened, "file_name", "left_anti")
     return skipped.selectExpr(f"{_FILE_ID} AS file_id", "file_name", "0L AS bytes")

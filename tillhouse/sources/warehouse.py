@@ -9,6 +9,7 @@ readers may still use them, and they are the way back from a bad load.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -27,6 +28,13 @@ def new_batch_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def checked_name(name: str) -> str:
+    """The name, provided that it can be that of a visible folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
+        raise StorageError(f"{name!r} must start with a letter or digit, and hold only those, '_' and '-'")
+    return name
+
+
 class Warehouse:
     """The tables below ``location``, known to Spark SQL as ``<database>.<table>`` once they are created."""
 
@@ -35,7 +43,6 @@ class Warehouse:
         self._folders = Folders(spark, location)
         self.location = self._folders.qualified(location)
         self.database = database or f"sales_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
-        self._in_catalog: set[str] = set()
 
     def create(self, *tables: Table) -> None:
         """Create the database and the tables where they are absent. Stored rows stay."""
@@ -47,7 +54,6 @@ class Warehouse:
                 f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({ddl(table.columns)}) "
                 f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(folder)}"
             )
-            self._in_catalog.add(table.name)
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored now. Later writes do not change the returned frame."""
@@ -58,8 +64,7 @@ class Warehouse:
             return reader.parquet(folder)
         if not table.columns:
             raise StorageError(f"nothing has been written to {table.name} in {self.location}")
-        nulls = ", ".join(f"cast(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
-        return self.spark.sql(f"SELECT {nulls} WHERE false")
+        return table.without_rows(self.spark)
 
     def append(self, table: Table, rows: DataFrame, *, batch_size: int | None = None, batch: str | None = None) -> None:
         """Add the rows as one batch, in files of at most ``batch_size`` rows.
@@ -68,21 +73,21 @@ class Warehouse:
         rows are computed even then, since a streaming micro-batch commits its state only when it is consumed.
         """
         folder = self.folder_of(table)
-        target = f"{folder}/{batch or new_batch_name()}"
+        target = f"{folder}/{checked_name(batch or new_batch_name())}"
         with self._folders.temporary_folder(folder, "_pending") as pending:
             self._write(table, rows, f"{pending}/{table.name}", batch_size)
             if not self._folders.exists(target):
                 self._folders.rename(f"{pending}/{table.name}", target)
-        if table.name in self._in_catalog:
+        if self.spark.catalog.tableExists(self.sql_name(table)):
             self.spark.catalog.refreshTable(self.sql_name(table))
 
     def replace(self, table: Table, rows: DataFrame, *, batch_size: int | None = None) -> None:
         """Make the rows the table's only contents. They may be derived from the table itself."""
-        with self._folders.temporary_folder(f"{self.location}/{table.name}", "_pending") as pending:
+        with self._folders.temporary_folder(self._table_folder(table), "_pending") as pending:
             self._write(table, rows, f"{pending}/{table.name}/{BASE_BATCH}", batch_size)
             target = self._version_folder(table, self._version(table) + 1)
             self._folders.rename(f"{pending}/{table.name}", target)
-        if table.name in self._in_catalog:
+        if self.spark.catalog.tableExists(self.sql_name(table)):
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {quoted(target)}")
 
     def batches(self, table: Table) -> list[str]:
@@ -101,11 +106,14 @@ class Warehouse:
         return self._version_folder(table, self._version(table))
 
     def _version(self, table: Table) -> int:
-        names = self._folders.names_in(f"{self.location}/{table.name}")
+        names = self._folders.names_in(self._table_folder(table))
         return max((int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit()), default=0)
 
     def _version_folder(self, table: Table, version: int) -> str:
-        return f"{self.location}/{table.name}/v{version:06d}"
+        return f"{self._table_folder(table)}/v{version:06d}"
+
+    def _table_folder(self, table: Table) -> str:
+        return f"{self.location}/{checked_name(table.name)}"
 
     @staticmethod
     def _write(table: Table, rows: DataFrame, path: str, batch_size: int | None) -> None:

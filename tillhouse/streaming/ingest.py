@@ -15,7 +15,7 @@ from tillhouse.operators.checks import row_checks
 from tillhouse.operators.cleaning import basic_transform, flatten_product
 from tillhouse.operators.grouping import with_group_figures
 from tillhouse.plans.intake import DEFAULT_SETTINGS, LoadSettings, for_staging, quarantine, record_counts
-from tillhouse.plans.loads import missing_dimension_rows
+from tillhouse.plans.loads import append_dimensions
 from tillhouse.schemas import (
     CUSTOMERS,
     FEED_ORDER,
@@ -80,7 +80,7 @@ def clean_lines(
         run_together(
             warehouse.spark,
             lambda: warehouse.append(CLEANED_LINES, cleaned, batch=batch.name),
-            lambda: warehouse.append(MALFORMED_LINES, batch.rows.where("status = 'malformed'"), batch=batch.name),
+            lambda: warehouse.append(MALFORMED_LINES, json_lines.malformed_lines(batch.rows), batch=batch.name),
         )
 
     parsed = json_lines.parse_lines(first_copies(lines, ["line_id"]))
@@ -98,7 +98,8 @@ def check_files(
 
     def list_unreadable(batch: MicroBatch) -> None:
         empty = json_files.zero_byte_files(spark, folder).join(warehouse.read(UNREADABLE_FILES), "file_id", "left_anti")
-        warehouse.append(UNREADABLE_FILES, json_files.unreadable_files(batch.rows).unionByName(empty), batch=batch.name)
+        unreadable = json_files.unreadable_files(batch.rows).unionByName(empty)
+        warehouse.append(UNREADABLE_FILES, unreadable.hint("rebalance"), batch=batch.name)
 
     def store(batch: MicroBatch) -> None:
         records = settings.prepare(json_files.records_of(batch.rows))
@@ -137,14 +138,11 @@ def upsert_star(
 
     def store(batch: MicroBatch) -> None:
         cleaned = settings.clean_for_star(batch.rows, only_unreadable_dates=F.lit(True))
-        stored = {table: warehouse.read(table) for table in (CUSTOMERS, PRODUCTS)}
-        dimensions, _ = run_together(
+        run_together(
             warehouse.spark,
-            lambda: missing_dimension_rows(without_refused(cleaned), stored, FEED_ORDER, batch.scratch),
+            lambda: append_dimensions(without_refused(cleaned), warehouse, settings, batch.name),
             lambda: quarantine(batch.rows, feed.columns, warehouse, batch.name),
         )
-        for table, rows in dimensions.items():
-            warehouse.append(table, rows, batch=batch.name)
         live_transactions(warehouse).upsert(latest_versions(cleaned), batch.number)
 
     judged = for_staging(with_storage_fault(settings.prepare(feed)))

@@ -137,10 +137,10 @@ def test_key_validation_names_the_offending_keys(records):
     with pytest.raises(KeyViolationError) as raised:
         keys.require_valid_keys(tables, stored={TRANSACTIONS: records.where("record_id = 1")})
     assert str(raised.value).split("; ") == [
+        "customers: missing_key 'C004'",
         "products: repeated_key 'P05'",
         "products: repeated_key 'P06'",
         "transactions: null_key None",
         "transactions: repeated_key 'T001'",
         "transactions: repeated_key 'T009'",
-        "transactions: unknown_customer_id 'C004'",
     ]

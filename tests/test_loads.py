@@ -15,7 +15,7 @@ from tillhouse.operators.cleaning import basic_transform, prepare
 from tillhouse.plans import loads, merges, publishing
 from tillhouse.plans.intake import Delivery
 from tillhouse.plans.migration import PRODUCT_CONFLICTS, migrate_to_star
-from tillhouse.plans.resumable_load import load_star_in_batches
+from tillhouse.plans.resumable_load import ResumableLoad
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, QUALITY_COUNTS, QUARANTINE, SALES, STAR, TRANSACTIONS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -97,19 +97,25 @@ def test_an_interrupted_load_ends_like_an_uninterrupted_one(spark, warehouse, tm
     straight = Warehouse(spark, str(tmp_path / "straight"))
     loads.append_to_star(feed, straight)
 
+    def run(source, max_batches=None):
+        load = ResumableLoad(Warehouse(spark, warehouse.location), "june")
+        load.prepare(source, rows_per_batch=11)
+        return load.commit(max_batches)
+
     with failing_write("products"):
-        load_star_in_batches(feed, warehouse, "june", rows_per_batch=11)
-    assert load_star_in_batches(feed, warehouse, "june", rows_per_batch=11, max_batches=1) == 3
+        run(feed)
+    assert run(feed, max_batches=1) == 3
     after_one = star_rows(warehouse)
     with failing_write("transactions"):
-        load_star_in_batches(feed, warehouse, "june", rows_per_batch=11)
+        run(feed)
     assert star_rows(warehouse) == after_one
     assert 0 < len(after_one[2]) < 43
 
-    reopened = Warehouse(spark, warehouse.location)
-    assert load_star_in_batches(feed.where("raise_error('read again') IS NULL"), reopened, "june", 5) == 0
-    assert star_rows(reopened) == star_rows(straight)
-    assert reopened.read(QUARANTINE).count() == 1
+    assert run(feed.where("raise_error('read again') IS NULL")) == 0
+    warehouse.replace(TRANSACTIONS, warehouse.read(TRANSACTIONS))
+    assert run(feed) == 0
+    assert star_rows(warehouse) == star_rows(straight)
+    assert warehouse.read(QUARANTINE).count() == 1
 
 
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, warehouse):

@@ -16,8 +16,8 @@ from tests.comparing import assert_same_table, connect
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.conflicts import conflicting_pairs
 from tillhouse.operators.grouping import with_group_figures
+from tillhouse.operators.lookups import join_lookups
 from tillhouse.operators.ordering import with_preceding_value, with_running_sums
-from tillhouse.operators.star import with_products
 from tillhouse.queries.catalogue import named_queries
 from tillhouse.queries.expected import expected_sql
 
@@ -49,17 +49,14 @@ def test_group_figures_spread_a_hot_key(spark, as_if_large):
     assert max(hot) < 15_000 / 3
 
 
-def test_a_best_seller_is_split_when_products_cannot_be_broadcast(spark, as_if_large, plan):
-    sales = spark.range(60_000).selectExpr("sha1(string(id)) AS id", "if(id % 2 = 0, 0, id) AS product_id")
-    products = spark.range(60_000).selectExpr("id + 0 AS product_id", "'' AS product_name", "'' AS category", "1 AS price")
-    small_tasks = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with configured(spark, small_tasks):
-        joined = with_products(sales, products)
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in plan(joined)
+@pytest.mark.parametrize(("how", "rows"), [("left", 30_000), ("inner", 15_000), ("left_anti", 15_000)])
+def test_hot_and_null_keys_are_split_when_a_lookup_cannot_be_broadcast(spark, as_if_large, plan, how, rows):
+    sales = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    joined = join_lookups(sales, (spark.range(15_000).selectExpr("id AS key"), ["key"]), spread_by=["id"], how=how)
+    per_task = values(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    assert "Broadcast" not in plan(joined)
+    assert sum(per_task) == rows
+    assert max(per_task) < rows / 4
 
 
 def test_running_figures_cross_the_borders_of_slices(spark, as_if_large):

@@ -17,7 +17,7 @@ from tillhouse.plans import loads, merges, publishing
 from tillhouse.plans.expansion import DEFAULT_TARGET, expand_feed
 from tillhouse.plans.intake import Delivery, LoadSettings
 from tillhouse.plans.migration import migrate_to_star
-from tillhouse.plans.resumable_load import load_star_in_batches
+from tillhouse.plans.resumable_load import ResumableLoad
 from tillhouse.queries.catalogue import named_queries
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, RAW_RECORD, SALES, STAR, TRANSACTIONS, Table
 from tillhouse.session import build_session
@@ -49,15 +49,16 @@ def load_star(spark: SparkSession, args: Arguments) -> None:
 def load_batches(spark: SparkSession, args: Arguments) -> None:
     """Add JSON sales files to the star in committed batches; run it again with the same load id to resume."""
     warehouse = Warehouse(spark, args.warehouse)
-    feed = _delivery(args).ingest(warehouse)
-    left = load_star_in_batches(feed, warehouse, args.load_id, args.rows_per_batch, _settings(args), args.max_batches)
-    print(f"batches left: {left}")
+    load = ResumableLoad(warehouse, args.load_id, _settings(args))
+    if not load.is_prepared():
+        load.prepare(_delivery(args).ingest(warehouse), args.rows_per_batch)
+    print(f"batches left: {load.commit(args.max_batches)}")
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Merge the new sales, corrections and product changes in JSON sales files into the star."""
     warehouse = Warehouse(spark, args.warehouse)
-    feed = _require_rows(_delivery(args).ingest(warehouse), args.input)
+    feed = _delivery(args).ingest(warehouse)
     _show(merges.upsert_transactions(feed, warehouse, _settings(args)).groupBy("action").count())
     merges.upsert_products(feed, warehouse, _settings(args))
 
@@ -94,7 +95,7 @@ def extract(spark: SparkSession, args: Arguments) -> None:
 
 def expand(spark: SparkSession, args: Arguments) -> None:
     """Grow a sample of JSON sales files to a given number of records, with planted defects."""
-    sample = _require_rows(_delivery(args).ingest(Warehouse(spark, scratch_folder(spark))), args.input)
+    sample = _delivery(args).ingest(Warehouse(spark, scratch_folder(spark)))
     sink = write_feed if args.lines else write_array_files
     expand_feed(sample.select(*RAW_RECORD), args.output, args.count, recipe=Recipe(seed=args.seed), write=sink)
 

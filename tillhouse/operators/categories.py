@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import derive, named, quoted
+from tillhouse.operators.lookups import join_lookups
 from tillhouse.sources.scratch import stage
 
 _WORD = quoted(r"[\p{L}\p{M}\p{N}]+")
@@ -35,8 +36,7 @@ def with_predicted_category(products: DataFrame, examples: DataFrame) -> DataFra
     share = "examples / (sum(examples) OVER (PARTITION BY feature) + 0.5D)"
     votes = stage(seen.selectExpr("feature", "category", f"bigint(1e9 * power({share}, 2)) AS vote"))
     winners = (
-        _features(products, "product_id")
-        .join(votes, "feature")
+        join_lookups(_features(products, "product_id"), (votes, ["feature"]), spread_by=["product_id"], how="inner")
         .groupBy("product_id", "category")
         .agg(*named(votes="sum(vote)"))
         .groupBy("product_id")

@@ -3,8 +3,7 @@
 The graph is contracted again and again: every node joins its neighbour of least priority, and links inside the
 joined groups vanish (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). Random
 priorities shrink any graph by a constant factor, so even a long chain takes a logarithmic number of passes; every
-other pass uses the nodes' own order, which folds up a hub at once. Each pass is written out, which cuts the lineage
-and lets adaptive execution split the joins on a hub.
+other pass uses the nodes' own order, which folds up a hub at once. Each pass is written out, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import derive, named
+from tillhouse.operators.lookups import join_lookups
 from tillhouse.sources.scratch import scratch_space, stage
 
 # What is left of the graph is finished in one task as soon as a count shows it to have no more links than this.
@@ -55,7 +55,8 @@ def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.selectExpr(f"node AS {column}", "component AS _label"), column, "left")
+    lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
+    joined = join_lookups(rows, (lookup, [column]), spread_by=rows.columns)
     return derive(joined, **{column: f"coalesce(_label, {column})"}).select(*rows.columns)
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.identifiers import content_digest
 from tillhouse.functions.sql import derive, named
 from tillhouse.operators.cleaning import flatten_product
+from tillhouse.operators.grouping import with_group_figures
 from tillhouse.schemas import RECORD_FIELDS
+from tillhouse.sources.scratch import stage
 
 
 def microseconds(span: timedelta) -> int:
@@ -29,16 +31,19 @@ def sightings(feed: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_pairs(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
+def conflicting_pairs(new: DataFrame, earlier: DataFrame, within: timedelta, scratch: str | None = None) -> DataFrame:
     """The pairs of sightings, at least one of them new, with one id and different content at most ``within`` apart.
 
-    The records of an id are not compared with each other one by one. They are grouped by period of arrival and by
-    version, and only groups in the same or adjacent periods whose versions differ and whose times come close enough
-    are matched. So a flood of exact resends yields no candidates, and a busy id is spread over its periods.
+    Only sightings of repeated ids go on, and they are not compared with each other one by one. They are grouped by
+    period of arrival and by version, and only groups in the same or adjacent periods whose versions differ and whose
+    times come close enough are matched. So a flood of exact resends yields no candidates, and a busy id is spread
+    over its periods.
     """
     span = microseconds(within)
-    records = derive(new, is_new="true").unionByName(derive(earlier, is_new="false"))
-    records = derive(records, period=f"(arrival - pmod(arrival, {span})) DIV {span}")
+    seen = derive(new, is_new="true").unionByName(derive(earlier, is_new="false"))
+    counted = with_group_figures(seen, ["transaction_id"], {"n": "count(*)"}, spread_by=["record_id"], having="n > 1")
+    repeated = stage(counted.where("n > 1").drop("n"), scratch)
+    records = derive(repeated, period=f"(arrival - pmod(arrival, {span})) DIV {span}")
     groups = records.groupBy("transaction_id", "period", "version", "is_new").agg(
         *named(soonest="min(arrival)", latest="max(arrival)")
     )

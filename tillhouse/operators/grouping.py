@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import derive, named, struct_of
 
-_SALTS = 64
+# One for each bit of a bigint. Adaptive execution splits a salted join further where that is still too few.
+SALTS = 64
+
+
+def salt_of(columns: Sequence[str]) -> str:
+    """SQL for a row's salt. It is a hash of the row, not a random number, so a task that is run again agrees."""
+    return f"int(pmod(xxhash64({', '.join(columns)}), {SALTS}))"
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str) -> DataFrame:
@@ -51,17 +57,16 @@ def with_group_figures(
     of groups that fail ``having``.
 
     The figures are joined back on the key and a salt, a hash of the ``spread_by`` columns. Each group notes in a bit
-    mask which salts it has and is copied only to those, so the copies never outnumber the rows. Adaptive execution
-    can split the salted join further, which it cannot do for a join that directly follows an aggregate on its key.
+    mask which salts it has and is copied only to those, so the copies never outnumber the rows.
     """
-    salt = f"int(pmod(xxhash64({', '.join(spread_by)}), {_SALTS}))"
+    salt = salt_of(spread_by)
     group_keys = {f"_key{index}": key for index, key in enumerate(keys)}
     groups = (
         rows.where(where)
         .groupBy(*named(**group_keys))
         .agg(*named(**figures, _salts=f"bit_or(shiftleft(1L, {salt}))"))
         .where(having)
-        .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+        .selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
         .where("getbit(_salts, _salt) = 1")
     )
     same_group = " AND ".join(f"{key} <=> {alias}" for alias, key in group_keys.items())

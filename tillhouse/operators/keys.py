@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import KeyViolationError
 from tillhouse.functions.identifiers import transaction_number, without_accents
 from tillhouse.functions.sql import derive, named, quoted
+from tillhouse.operators.lookups import join_lookups
 from tillhouse.operators.ordering import with_preceding_value
 from tillhouse.schemas import Table
 
@@ -30,35 +31,35 @@ def primary_key_violations(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is neither null nor exactly that of a parent."""
-    return rows.where(f"{key} IS NOT NULL").join(parents.select(key), key, "left_anti")
+def broken_foreign_keys(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One row for each transaction and non-null foreign key that has no parent, with the sales at stake."""
 
+    def orphans(key: str, parents: DataFrame) -> DataFrame:
+        referring = transactions.where(f"{key} IS NOT NULL")
+        found = join_lookups(referring, (parents.select(key), [key]), spread_by=["transaction_id"], how="left_anti")
+        return found.selectExpr("transaction_id", f"'{key}' AS key_column", f"{key} AS key_value", "total_value")
 
-def broken_foreign_keys(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row for each transaction and foreign key that has no parent, with the sales at stake."""
-    broken = [
-        orphans(transactions, parents, key).selectExpr(
-            "transaction_id", f"'{key}' AS key_column", f"{key} AS key_value", "total_value"
-        )
-        for key, parents in (("customer_id", customers), ("product_id", products))
-    ]
-    return reduce(DataFrame.unionByName, broken)
+    return orphans("customer_id", customers).unionByName(orphans("product_id", products))
 
 
 def require_valid_keys(new: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame] | None = None) -> None:
-    """Raise, with some offending keys, unless the new rows can join the stored ones with every key intact."""
-    keys = {table: rows.select(*table.key) for table, rows in new.items()}
-    for table, rows in (stored or {}).items():
-        keys[table] = keys[table].unionByName(rows.select(*table.key))
-    problems = [primary_key_violations(rows, table).drop("staged_rows") for table, rows in keys.items()]
-    for table, rows in new.items():
-        for parent in table.parents:
-            (key,) = parent.key
-            missing = orphans(rows.select(key).distinct(), keys[parent], key)
-            problems.append(missing.selectExpr(quoted(table.name), key, f"'unknown_{key}'"))
-    found = reduce(DataFrame.union, problems).orderBy("table_name", "problem", "key_value").take(_EXAMPLES_IN_ERROR)
-    if found:
+    """Raise, with some offending keys, unless the new rows can join the stored ones with every key intact.
+
+    Every definition of a key and every use of one goes into a single count per key. So there is no join, and a hot
+    foreign key shrinks to one row per task before the shuffle.
+    """
+
+    def mentions(rows: DataFrame, table: Table, defines: bool) -> DataFrame:
+        (key,) = table.key
+        return rows.selectExpr(f"{quoted(table.name)} AS table_name", f"{key} AS key_value", f"{defines} AS defines")
+
+    parts = [mentions(rows, table, True) for table, rows in (*new.items(), *(stored or {}).items())]
+    parts += [mentions(rows, parent, False) for table, rows in new.items() for parent in table.parents]
+    problem = """CASE WHEN key_value IS NULL THEN if(count_if(defines) > 0, 'null_key', NULL)
+                      WHEN count_if(defines) > 1 THEN 'repeated_key'
+                      WHEN count_if(defines) = 0 THEN 'missing_key' END"""
+    judged = reduce(DataFrame.union, parts).groupBy("table_name", "key_value").agg(*named(problem=problem))
+    if found := judged.where("problem IS NOT NULL").orderBy("table_name", "key_value").take(_EXAMPLES_IN_ERROR):
         raise KeyViolationError("; ".join(f"{row.table_name}: {row.problem} {row.key_value!r}" for row in found))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.identifiers import NAMED_CUSTOMER
 from tillhouse.functions.sql import derive, named
 from tillhouse.operators.checks import DEFAULT_LIMITS, Limits, row_checks
+from tillhouse.operators.lookups import join_lookups
 from tillhouse.operators.reports import positive_sales
 from tillhouse.operators.star import with_products
 from tillhouse.session import run_together
@@ -125,11 +126,8 @@ def anomaly_scores(
         lambda: profile(["buyer"], {**_moments("bought", "log_quantity"), "placed": "count(place)"}),
         lambda: profile(["buyer", "place"], {"placed_here": "count(*)"}),
     )
-    compared = (
-        sales.join(by_product, "product_id", "left")
-        .join(by_buyer, "buyer", "left")
-        .join(by_place, ["buyer", "place"], "left")
-    )
+    profiles = (by_product, ["product_id"]), (by_buyer, ["buyer"]), (by_place, ["buyer", "place"])
+    compared = join_lookups(sales, *profiles, spread_by=["record_id"])
     quantity_scores = ", ".join(_deviation(name, "log_quantity", _PRIOR_QUANTITY_SPREAD) for name in ("sold", "bought"))
     parts = {
         "price_score": _deviation("price", "log_price", _PRIOR_PRICE_SPREAD),

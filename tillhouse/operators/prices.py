@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.amounts import line_total
 from tillhouse.functions.sql import derive, named
+from tillhouse.operators.lookups import join_lookups
 from tillhouse.operators.ordering import with_preceding_value
 from tillhouse.schemas import FEED_ORDER
 
@@ -59,7 +60,7 @@ def fill_invalid_prices(records: DataFrame, products: DataFrame) -> DataFrame:
     )
     list_prices = products.where("price > 0").selectExpr("product_id", "price AS list_price")
     filled = derive(
-        invalid.join(list_prices, "product_id", "left"),
+        join_lookups(invalid, (list_prices, ["product_id"]), spread_by=["record_id"]),
         filled_price="coalesce(last_valid.price, list_price)",
         source="CASE WHEN last_valid IS NOT NULL THEN 'feed' WHEN list_price > 0 THEN 'dimension' ELSE 'none' END",
         source_record_id="last_valid.record_id",

@@ -13,7 +13,7 @@ from tillhouse.functions.sql import derive, named, struct_of
 from tillhouse.operators.admission import OUT_OF_RANGE, too_long
 from tillhouse.operators.cleaning import prepare, with_date_status
 from tillhouse.schemas import PRODUCT_ATTRIBUTES, PRODUCT_FIELDS, RAW_RECORD
-from tillhouse.sources.json_records import with_parsed_json
+from tillhouse.sources.json_records import with_json_value
 
 EXPECTED_PATHS = (*RAW_RECORD, *(f"product.{field}" for field in PRODUCT_FIELDS.values()))
 
@@ -83,7 +83,7 @@ def json_field_census(lines: DataFrame) -> DataFrame:
         return documents.map(walk)
 
     structures = (
-        with_parsed_json(lines, "payload", "document", "variant")
+        with_json_value(lines, "payload", "document")
         .groupBy(*named(structure="schema_of_variant(document)"))
         .agg(*named(lines="count(*)", first_line_id="min(line_id)", example="min_by(payload, line_id)"))
     )

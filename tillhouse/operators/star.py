@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.sql import named
 from tillhouse.operators.cleaning import fill_customer
 from tillhouse.operators.grouping import last_non_null
+from tillhouse.operators.lookups import join_lookups
 from tillhouse.schemas import CUSTOMERS, PRODUCT_ATTRIBUTES, PRODUCTS, UNKNOWN, Table
 
 
@@ -44,9 +45,6 @@ def missing_dimension_rows(
 
 
 def with_products(transactions: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
-    """Add each transaction's product attributes after its own columns.
-
-    The dimension grows with the data, so there is no broadcast hint. Spark broadcasts it while it is below the
-    session's threshold; beyond that both sides are shuffled and adaptive execution splits the best sellers.
-    """
-    return transactions.join(products, "product_id", how).select(*transactions.columns, *PRODUCT_ATTRIBUTES)
+    """Add each transaction's product attributes after its own columns."""
+    joined = join_lookups(transactions, (products, PRODUCTS.key), spread_by=["transaction_id"], how=how)
+    return joined.select(*transactions.columns, *PRODUCT_ATTRIBUTES)

@@ -104,11 +104,18 @@ class Delivery:
         return LINE_ORDER if self.lines else FILE_ORDER
 
     def ingest(self, audit: Warehouse, scratch: str | None = None) -> DataFrame:
-        """The raw feed with the ``order`` columns. What cannot be read is listed in ``audit``."""
-        if not self.lines:
-            return ingest_files(self.path, audit, scratch)
-        parsed = ingest_lines(json_files.read_line_files(audit.spark, self.path), audit, scratch)
-        return parsed.where("status = 'record'").select(*LINE_ORDER, *RAW_RECORD)
+        """The raw feed with the ``order`` columns. What cannot be read is listed in ``audit``.
+
+        A delivery that is missing or holds no record at all is an error.
+        """
+        if self.lines:
+            parsed = ingest_lines(json_files.read_line_files(audit.spark, self.path), audit, scratch)
+            feed = parsed.where("status = 'record'").select(*LINE_ORDER, *RAW_RECORD)
+        else:
+            feed = ingest_files(self.path, audit, scratch)
+        if feed.isEmpty():
+            raise InputError(f"{self.path} holds no records")
+        return feed
 
 
 def for_staging(judged: DataFrame) -> DataFrame:

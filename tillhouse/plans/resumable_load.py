@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from tillhouse.errors import StorageError
 from tillhouse.functions.sql import derive
 from tillhouse.plans.intake import DEFAULT_SETTINGS, LoadSettings
 from tillhouse.plans.loads import check_for_star
@@ -19,56 +20,68 @@ from tillhouse.sources.warehouse import Warehouse, checked_name
 log = logging.getLogger(__name__)
 
 
-def load_star_in_batches(
-    feed: DataFrame,
-    warehouse: Warehouse,
-    load_id: str,
-    rows_per_batch: int,
-    settings: LoadSettings = DEFAULT_SETTINGS,
-    max_batches: int | None = None,
-) -> int:
-    """Load the feed's transactions in batches of about ``rows_per_batch``, and return how many batches are left.
+class ResumableLoad:
+    """One load into a warehouse, known by its ``load_id`` across any number of runs.
 
-    The first run under a ``load_id`` cleans the feed, stores the quarantine and the dimensions, and saves the
-    transactions divided into batches. From then on no run reads the feed again. Each batch enters the fact table
-    in one step under its own name, so the table itself is the record of finished batches: it can neither list a
-    batch whose rows are missing nor hold rows of a batch that it does not list.
-
-    ``max_batches`` ends the run early, for example to stay within a maintenance window.
+    All progress is kept in the warehouse. Each batch enters the fact table in one step under its own name, so the
+    table itself is the record of finished batches: it can neither list a batch whose rows are missing nor hold rows
+    of a batch that it does not list. No other job may write to the star until the load is finished.
     """
-    if rows_per_batch < 1:
-        raise ValueError("rows_per_batch must be at least 1")
-    spark = warehouse.spark
-    folders = Folders(spark, warehouse.location)
-    saved = f"{warehouse.location}/load_batches/{checked_name(load_id)}"
-    warehouse.create(*STAR)
-    if not folders.exists(saved):
-        with folders.temporary_folder(f"{warehouse.location}/load_batches", "_pending") as pending:
-            _prepare(feed, warehouse, load_id, rows_per_batch, settings, f"{pending}/batches")
-            folders.rename(f"{pending}/batches", saved)
 
-    finished = set(warehouse.batches(TRANSACTIONS))
-    names = {part: f"{load_id}-{part.removeprefix('batch=')}" for part in folders.names_in(saved)}
-    waiting = [part for part, name in names.items() if name not in finished]
-    due = waiting[:max_batches]
-    for part in due:
-        rows = spark.read.schema(ddl(TRANSACTIONS.columns)).parquet(f"{saved}/{part}")
-        warehouse.append(TRANSACTIONS, rows, batch_size=settings.batch_size, batch=names[part])
-        log.info("committed %s", names[part])
-    return len(waiting) - len(due)
+    def __init__(self, warehouse: Warehouse, load_id: str, settings: LoadSettings = DEFAULT_SETTINGS):
+        self._warehouse = warehouse
+        self._load_id = checked_name(load_id)
+        self._settings = settings
+        self._folders = Folders(warehouse.spark, warehouse.location)
+        self._home = f"{warehouse.location}/loads/{load_id}"
+
+    def is_prepared(self) -> bool:
+        """Whether an earlier run got far enough that the feed is not needed any more."""
+        return self._folders.exists(f"{self._home}/batches")
+
+    def prepare(self, feed: DataFrame, rows_per_batch: int) -> None:
+        """Clean the feed, store the quarantine and the dimensions, and save the transactions divided into batches.
+
+        Does nothing if the load is prepared already. Repeating it after a failure adds no row twice.
+        """
+        if rows_per_batch < 1:
+            raise ValueError("rows_per_batch must be at least 1")
+        if self.is_prepared():
+            return
+        warehouse, batch_size = self._warehouse, self._settings.batch_size
+        warehouse.create(*STAR)
+        with scratch_space(warehouse.spark) as scratch, self._folders.temporary_folder(self._home, "_new") as pending:
+            report, new = check_for_star(feed, warehouse, self._settings, warehouse, self._load_id, scratch)
+            count = max(1, math.ceil(report.accepted / rows_per_batch))
+            divided = derive(TRANSACTIONS.conform(new[TRANSACTIONS]), batch=f"pmod(xxhash64(transaction_id), {count})")
+            writer = divided.repartitionByRange("batch", "transaction_id").write.partitionBy("batch")
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.append(CUSTOMERS, new[CUSTOMERS], batch_size=batch_size),
+                lambda: warehouse.append(PRODUCTS, new[PRODUCTS], batch_size=batch_size),
+                lambda: writer.parquet(f"{pending}/batches"),
+            )
+            self._folders.rename(f"{pending}/batches", f"{self._home}/batches")
 
+    def commit(self, max_batches: int | None = None) -> int:
+        """Add the prepared batches that the fact table lacks, one by one, and return how many are still left.
 
-def _prepare(
-    feed: DataFrame, warehouse: Warehouse, load_id: str, rows_per_batch: int, settings: LoadSettings, folder: str
-) -> None:
-    """Do everything but commit transactions. Repeating any part of this after a failure adds no row twice."""
-    with scratch_space(warehouse.spark) as scratch:
-        report, new = check_for_star(feed, warehouse, settings, warehouse, load_id, scratch)
-        batches = max(1, math.ceil(report.accepted / rows_per_batch))
-        divided = derive(TRANSACTIONS.conform(new[TRANSACTIONS]), batch=f"pmod(xxhash64(transaction_id), {batches})")
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.append(CUSTOMERS, new[CUSTOMERS], batch_size=settings.batch_size),
-            lambda: warehouse.append(PRODUCTS, new[PRODUCTS], batch_size=settings.batch_size),
-            lambda: divided.repartitionByRange("batch", "transaction_id").write.partitionBy("batch").parquet(folder),
-        )
+        ``max_batches`` ends the run early, for example to stay within a maintenance window.
+        """
+        if not self.is_prepared():
+            raise StorageError(f"the load {self._load_id} has not been prepared")
+        # A later merge rewrites the fact table without its batch names, so the end of the load is noted apart.
+        if self._folders.exists(f"{self._home}/finished"):
+            return 0
+        parts = self._folders.names_in(f"{self._home}/batches")
+        names = {part: f"{self._load_id}-{part.replace('=', '-')}" for part in parts}
+        committed = set(self._warehouse.batches(TRANSACTIONS))
+        waiting = [part for part in parts if names[part] not in committed]
+        due = waiting[:max_batches]
+        for part in due:
+            rows = self._warehouse.spark.read.schema(ddl(TRANSACTIONS.columns)).parquet(f"{self._home}/batches/{part}")
+            self._warehouse.append(TRANSACTIONS, rows, batch_size=self._settings.batch_size, batch=names[part])
+            log.info("committed %s", names[part])
+        if due == waiting:
+            self._folders.make(f"{self._home}/finished")
+        return len(waiting) - len(due)

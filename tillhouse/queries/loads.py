@@ -6,13 +6,15 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.sql import named
 from tillhouse.operators import star
+from tillhouse.operators.lookups import join_lookups
 from tillhouse.plans import merges
 from tillhouse.plans.intake import Delivery, LoadSettings, ingest_lines
 from tillhouse.plans.loads import REPORTS, append_to_star, run_advanced_etl, run_basic_etl, star_reports
 from tillhouse.plans.migration import migrate_to_star
 from tillhouse.plans.publishing import publish_star
-from tillhouse.plans.resumable_load import load_star_in_batches
+from tillhouse.plans.resumable_load import ResumableLoad
 from tillhouse.queries.workspace import (
     copy_of_star,
     feed_to_load,
@@ -23,7 +25,7 @@ from tillhouse.queries.workspace import (
     star_table,
     stored_as,
 )
-from tillhouse.schemas import BASIC_TRANSACTIONS, CUSTOMERS, PRODUCTS, SALES, STAR, TRANSACTIONS
+from tillhouse.schemas import BASIC_TRANSACTIONS, CUSTOMERS, PRODUCT_ATTRIBUTES, PRODUCTS, SALES, STAR, TRANSACTIONS
 from tillhouse.sources.database import in_memory_database
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.json_lines import drop_replays
@@ -90,11 +92,13 @@ def star_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = copy_of_star(spark, data_dir, *STAR)
     before = warehouse.read(TRANSACTIONS).selectExpr("transaction_id", "true AS was_stored")
     append_to_star(feed_to_load(spark, data_dir), warehouse)
-    sales = star.with_products(warehouse.read(TRANSACTIONS), warehouse.read(PRODUCTS))
+    customers = warehouse.read(CUSTOMERS).selectExpr("customer_id", "true AS known")
+    dimensions = (warehouse.read(PRODUCTS), PRODUCTS.key), (customers, CUSTOMERS.key)
+    marks = named(customer_known="known IS NOT NULL", is_new="was_stored IS NULL")
     return (
-        sales.join(warehouse.read(CUSTOMERS).selectExpr("customer_id", "true AS known"), "customer_id", "left")
+        join_lookups(warehouse.read(TRANSACTIONS), *dimensions, spread_by=TRANSACTIONS.key)
         .join(before, "transaction_id", "left")
-        .selectExpr(*sales.columns, "known IS NOT NULL AS customer_known", "was_stored IS NULL AS is_new")
+        .select(*TRANSACTIONS.columns, *PRODUCT_ATTRIBUTES, *marks)
     )
 
 
@@ -102,8 +106,10 @@ def star_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new star loaded from the feed in committed batches by two runs, the first of which stops after one batch."""
     feed, warehouse = feed_to_load(spark, data_dir), new_warehouse(spark)
     rows_per_batch = max(1, math.ceil(raw_feed(spark, data_dir).count() / _RESUMED_BATCHES))
-    load_star_in_batches(feed, warehouse, "feed", rows_per_batch, max_batches=1)
-    load_star_in_batches(feed, warehouse, "feed", rows_per_batch)
+    for max_batches in (1, None):
+        load = ResumableLoad(warehouse, "feed")
+        load.prepare(feed, rows_per_batch)
+        load.commit(max_batches)
     return star.with_products(warehouse.read(TRANSACTIONS), warehouse.read(PRODUCTS))
 
 

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, so Spark should split a stage's code rather than exceed this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load runs more distinct stages than the default hundred, and a stream runs them again in every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,7 @@
 """Folders of delivered files, each holding one JSON array of sale records or one record on each line.
 
-An array file is valid or not as a whole, so one task parses it in one piece, and the work spreads over files. Spark
-limits a parsed value to 128 MiB; deliveries beyond that belong in line files, which are split between tasks.
+An array file is valid or not as a whole, so one task parses it in one piece, and the work spreads over files. A
+delivery too large for one task's memory belongs in line files, which are split between tasks.
 
 A file named ``<arrival>_<id>.json``, such as ``20230409T140500000000_17.json``, carries its arrival time (UTC, to
 the microsecond) and its id in its name. Any other file arrives at its modification time and gets an id from a hash
@@ -23,7 +23,7 @@ from tillhouse.functions.sql import derive, named, quoted
 from tillhouse.schemas import FILE_ORDER, LINE_ORDER, RAW_RECORD, UNREADABLE_FILES
 from tillhouse.sources.datasets import micro_batch_bytes
 from tillhouse.sources.folders import Folders, replacing
-from tillhouse.sources.json_records import JSON_RECORD, raw_record_columns, with_parsed_json
+from tillhouse.sources.json_records import as_record, raw_record_columns, with_json_elements
 
 _LANDED_NAME = quoted(r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d{6})_(-?\d+)\.json\z")
 _FILE_ID = f"coalesce(try_cast(regexp_extract(file_name, {_LANDED_NAME}, 8) AS bigint), xxhash64(file_name))"
@@ -120,13 +120,14 @@ def parse_files(files: DataFrame) -> DataFrame:
     that a single pass yields both the records and the list of bad files.
     """
     kept = [name for name in files.columns if name != "body"]
-    judged = with_parsed_json(files, "body", "elements", f"array<{JSON_RECORD}>").selectExpr(
+    judged = with_json_elements(files, "body", "elements").selectExpr(
         *kept,
         "elements",
         "CASE WHEN elements IS NULL THEN 'unreadable' WHEN size(elements) = 0 THEN 'empty' ELSE 'read' END AS status",
     )
-    elements = judged.selectExpr(*kept, "status", "posexplode_outer(elements) AS (offset, record)")
-    return elements.select(*kept, "status", *named(position="`offset` + 1"), *raw_record_columns("record"))
+    elements = judged.selectExpr(*kept, "status", "posexplode_outer(elements) AS (index, element)")
+    records = derive(elements, position="index + 1", record=as_record("element"))
+    return records.select(*kept, "status", "position", *raw_record_columns("record"))
 
 
 def records_of(parsed: DataFrame) -> DataFrame:

@@ -70,12 +70,13 @@ def alert_on_conflicts(
         if soonest is None:
             return
         nearby = warehouse.read(SIGHTINGS).where(f"arrival BETWEEN {soonest - span} AND {latest + span}")
-        pairs = conflicting_pairs(batch.rows, nearby.where(f"seen_in < {batch.number}").drop("seen_in"), within)
+        earlier = nearby.where(f"seen_in < {batch.number}").drop("seen_in")
         seen = batch.rows.withColumn("seen_in", F.lit(batch.number))
-        run_together(
+        pairs, _ = run_together(
             warehouse.spark,
-            lambda: warehouse.append(DUPLICATE_ALERTS, pairs, batch=batch.name),
+            lambda: conflicting_pairs(batch.rows, earlier, within, batch.scratch),
             lambda: warehouse.append(SIGHTINGS, seen, batch=batch.name),
         )
+        warehouse.append(DUPLICATE_ALERTS, pairs, batch=batch.name)
 
     return start(sightings(feed), warehouse, "alert_on_conflicts", store, interval=interval)

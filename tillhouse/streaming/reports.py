@@ -18,6 +18,8 @@ from tillhouse.sources.upsert_table import UpsertTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, start
 
+_EPOCH = "DATE '1970-01-01'"
+
 # Where and with what value each sale is counted at present, so that a correction can withdraw it.
 COUNTED_SALES = Table(
     "counted_sales",
@@ -135,18 +137,18 @@ def track_top_products(
     """
     daily = UpsertTable(warehouse, DAILY_PRODUCT_SALES)
 
-    def in_windows(rows: DataFrame) -> DataFrame:
-        return derive(rows.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS back"), window_start="day - back")
-
     def store(batch: MicroBatch) -> None:
-        first, last = batch.rows.selectExpr("min(day)", "max(day)").first()
-        if first is None:
+        arrival_days = batch.rows.selectExpr("collect_set(unix_date(day))").first()[0]
+        touched = sorted({day - back for day in arrival_days for back in range(days)})
+        if not touched:
             return
         daily.upsert(batch.rows, batch.number)
-        touched = in_windows(batch.rows.select("day").distinct())
+        nearby = daily.read(f"day BETWEEN {_EPOCH} + {touched[0]} AND {_EPOCH} + {touched[-1] + days - 1}")
+        # A product has one row per day. Once they lie together, the overlapping windows are summed without a shuffle.
         totals = (
-            in_windows(daily.read(f"day > DATE '{first}' - {days:d} AND day < DATE '{last}' + {days:d}"))
-            .join(touched, "window_start", "left_semi")
+            nearby.repartition("product_id")
+            .selectExpr("*", f"explode(array({', '.join(f'day - {back}' for back in range(days))})) AS window_start")
+            .where(f"unix_date(window_start) IN ({', '.join(map(str, touched))})")
             .groupBy("window_start", "product_id")
             .agg(*named(total_sales=sales_sum("sales")))
             .join(products.select("product_id", "product_name"), "product_id")

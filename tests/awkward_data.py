@@ -21,7 +21,8 @@ NAMES = ["Kettle", " KETTLE ", "Crème Jug", "CRÈME JUG", '12" Lamp', "Rake", "
 CATEGORIES = ["Kitchen", "Kitchen", "Garden", "", None]
 REGIONS = ["North", "North", "North", "north", "North ", "Côte", "Côte", "Cote", "霧ヶ浜", "￮", "📦", "", " ", None]
 PRICES = ["9.50", "9.5", "950e-2", "10", "0.005", "0.01", "0.009", "100", "2.675", " 3.5 ", "+.5", "7."]
-ODD_PRICES = ["0", "-4.445", "99999999.994", "99999999.995", "999999999999.9999995", "1e15", "$9", "9,5", "NaN", "", None]
+ODD_PRICES = ["0", "-4.445", "99999999.994", "99999999.995", "999999999999.9999995", "1e15"]
+ODD_PRICES += ["$9", "9,5", "NaN", "", None]
 QUANTITIES = [1, 1, 2, 3, -1, -3, 0, 1000, 1001, -1001, None]
 HUGE_QUANTITIES = [2**31 - 1, 2**31, -(2**31), 2**63 - 1, -(2**63)]
 DATES = [
@@ -95,7 +96,12 @@ def file_rows(seed: int = 2) -> list[dict]:
     arrays[-1][3:3] = [None, 5, "text", [{"transaction_id": "T1"}], '{"transaction_id": "T1"}']
     bodies = [json.dumps(array, indent=draw.choice([None, 2]), ensure_ascii=draw.random() < 0.5) for array in arrays]
     return [
-        {"file_id": number, "file_name": "../same name.json", "received_at": FIRST_ARRIVAL + draw.choice(DELAYS), "body": body}
+        {
+            "file_id": number,
+            "file_name": "../same name.json",
+            "received_at": FIRST_ARRIVAL + draw.choice(DELAYS),
+            "body": body,
+        }
         for number, body in enumerate([*bodies, f"\r\n {bodies[-2]}\n", *BROKEN_JSON], start=-1)
     ]
 

@@ -70,7 +70,8 @@ def feed_of(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
 
 def transactions_of(spark: SparkSession, sales: Iterable[dict]) -> DataFrame:
     """A fact table whose rows are null or false wherever ``sales`` says nothing."""
-    rows = ({"transaction_id": f"S{number}", **dict.fromkeys(FLAGS, False), **sale} for number, sale in enumerate(sales))
+    unflagged = dict.fromkeys(FLAGS, False)
+    rows = ({"transaction_id": f"S{number}", **unflagged, **sale} for number, sale in enumerate(sales))
     return frame(spark, TRANSACTIONS.columns, rows)
 
 

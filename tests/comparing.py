@@ -22,8 +22,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Both have the same columns, types and rows, in any order of rows. Only floating-point values may differ a little."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    """The same columns, types and rows, in any order of rows. Only floating-point values may differ a little."""
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

@@ -17,6 +17,7 @@ from tillhouse.schemas import RECORD_FIELDS
 from tillhouse.sources.datasets import read_dataset
 
 FLAT_FEED = f"({expected_sql('export_feed_json')})"
+FAILURES = f"({expected_sql('check_failures')})"
 
 
 @pytest.fixture(params=["awkward_dir", "medium_dir"])
@@ -54,8 +55,8 @@ def test_distinct_customers(spark, data_dir, exact):
 
 
 def test_sale_quantiles(spark, data_dir, exact):
-    sales = expected_sql("stored_sales")
-    totals = dict(exact(f"SELECT category, list_sort(list(total_value)) FROM ({sales}) WHERE total_value > 0 GROUP BY 1"))
+    positive = f"({expected_sql('stored_sales')}) WHERE total_value > 0"
+    totals = dict(exact(f"SELECT category, list_sort(list(total_value)) FROM {positive} GROUP BY 1"))
     found = values(profiles.approx_sale_quantiles(spark, data_dir))
     assert {row[0]: row[1] for row in found} == {category: len(group) for category, group in totals.items()}
     for category, count, *quantiles in found:
@@ -79,7 +80,7 @@ def test_heavy_keys(spark, data_dir, exact):
 
 
 def test_the_audit_sample_is_fair_and_repeatable(spark, data_dir, exact):
-    failing = dict(exact(f"SELECT issue, list_sort(list(record_id)) FROM ({expected_sql('check_failures')}) GROUP BY 1"))
+    failing = dict(exact(f"SELECT issue, list_sort(list(record_id)) FROM {FAILURES} GROUP BY 1"))
     sample = sorted(values(quality.stratified_audit_sample(spark, data_dir)))
     for issue, population in failing.items():
         _, slots, drawn, sizes = zip(*(row for row in sample if row[0] == issue))

@@ -29,7 +29,8 @@ def test_a_doubled_feed(request, spark, folder):
     with connect(data_dir) as connection:
         originals = connection.sql(expected_sql("export_feed_json")).to_arrow_table().drop_columns("has_product")
         products = {row[1:] for row in connection.sql(expected_sql("product_catalogue")).fetchall()}
-        regions = {value for kind, value in connection.sql(expected_sql("value_domains")).fetchall() if kind == "region"}
+        domains = connection.sql(expected_sql("value_domains")).fetchall()
+        regions = {value for kind, value in domains if kind == "region"}
         first = connection.sql(expected_sql("continue_transaction_ids")).fetchall()[0][1]
     assert_same_table(grown.where("record_id IS NOT NULL").toArrow(), originals)
 

@@ -115,15 +115,15 @@ def test_prices(spark):
         "999999999999.9999994": "999999999999.999999",
         "0" * 60 + "1." + "3" * 60: "1.333333",
     }
-    others = ["999999999999.9999995", "1e12", "1e999999999", "9" * 60, "NaN", "Infinity", "$9", "9,5", "1d", "\t1", "1\n"]
-    others += [".", "e5", "1e", "0x10", "１", "", None]
+    others = ["999999999999.9999995", "1e12", "1e999999999", "9" * 60, "NaN", "Infinity", "$9", "9,5"]
+    others += ["1d", "\t1", "1\n", ".", "e5", "1e", "0x10", "１", "", None]
     expected = {**{text: Decimal(number) for text, number in numbers.items()}, **dict.fromkeys(others)}
     assert evaluate(spark, to_price("text"), expected) == expected
 
 
 def test_quantities_must_be_whole_64_bit_numbers(spark):
-    whole = {"2": 2, "-2.00": -2, " +3 ": 3, "1.5e1": 15, "1200e-2": 12, "10.0E-1": 1, "-0.0": 0, "0e-9": 0, "100.": 100}
-    whole |= {str(number): number for number in (2**63 - 1, -(2**63))}
+    whole = {"2": 2, "-2.00": -2, " +3 ": 3, "1.5e1": 15, "1200e-2": 12, "10.0E-1": 1, "-0.0": 0, "0e-9": 0}
+    whole |= {"100.": 100, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
     others = ["2.5", "1250e-2", "1e-999999999", "1e999999999", str(2**63), "2." + "0" * 50 + "1", "a dozen", "", None]
     expected = {**whole, **dict.fromkeys(others)}
     assert evaluate(spark, to_quantity("text"), expected) == expected

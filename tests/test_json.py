@@ -41,7 +41,8 @@ def test_unreadable_files_are_listed_and_harm_no_other(warehouse, tmp_path):
 
 
 def test_numbers_keep_every_digit_and_the_last_repeated_key_counts(warehouse, tmp_path):
-    body = '[{"region": "A", "region": "B", "quantity": 9007199254740993.0, "product": {"price": 123456789012.1234565}}]'
+    body = """[{"region": "A", "region": "B",
+                "quantity": 9007199254740993.0, "product": {"price": 123456789012.1234565}}]"""
     write_files(tmp_path, {"one.json": body})
     feed = Delivery(str(tmp_path / "one.json")).ingest(warehouse)
     assert values(feed, "region", "quantity", "product.price") == [("B", 9007199254740993, "123456789012.1234565")]

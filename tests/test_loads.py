@@ -16,7 +16,7 @@ from tillhouse.plans import loads, merges, publishing
 from tillhouse.plans.intake import Delivery
 from tillhouse.plans.migration import PRODUCT_CONFLICTS, migrate_to_star
 from tillhouse.plans.resumable_load import ResumableLoad
-from tillhouse.schemas import CUSTOMERS, PRODUCTS, QUALITY_COUNTS, QUARANTINE, SALES, STAR, TRANSACTIONS
+from tillhouse.schemas import PRODUCTS, QUALITY_COUNTS, QUARANTINE, REPORTS, SALES, STAR, TRANSACTIONS
 from tillhouse.sources.warehouse import Warehouse
 
 RECORDS = [
@@ -47,7 +47,7 @@ def test_a_refresh_replaces_the_wide_table_unless_nothing_can_be_loaded(spark, w
 def test_files_without_records_abort_a_load(warehouse, tmp_path, job, bodies):
     with pytest.raises(InputError):
         job(Delivery(write_files(tmp_path / "in", bodies)), warehouse)
-    assert not any(warehouse.batches(table) for table in (SALES, *STAR, loads.REPORTS))
+    assert not any(warehouse.batches(table) for table in (SALES, *STAR, REPORTS))
 
 
 def test_a_star_load_keeps_an_audit_trail_and_adds_nothing_when_run_again(spark, warehouse):
@@ -72,7 +72,7 @@ def test_a_star_load_stops_at_the_first_failure_and_the_next_run_finishes_it(war
     with failing_write("products"):
         loads.run_advanced_etl(delivery, warehouse)
     assert [len(rows) for rows in star_rows(warehouse)] == [2, 0, 0]
-    assert not warehouse.batches(loads.REPORTS)
+    assert not warehouse.batches(REPORTS)
 
     with failing_write("reports"):
         loads.run_advanced_etl(delivery, warehouse)
@@ -121,7 +121,8 @@ def test_an_interrupted_load_ends_like_an_uninterrupted_one(spark, warehouse, tm
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, warehouse):
     merges.upsert_transactions(feed_of(spark, [record(1), record(2), record(3)]), warehouse)
     before = star_rows(warehouse)[2]
-    feed = [record(1, region=None), record(2), record(4, customer_id="C2", product=product("P2")), record(5, quantity=2**40)]
+    feed = [record(1, region=None), record(2), record(4, customer_id="C2", product=product("P2"))]
+    feed.append(record(5, quantity=2**40))
 
     with failing_write("transactions"):
         merges.upsert_transactions(feed_of(spark, feed), warehouse)

@@ -36,7 +36,8 @@ def clip_one_by_one(totals):
 def test_total_limits_match_brute_force(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     with connect(data_dir) as connection:
-        sql = f"SELECT category, list(total_value) FROM ({expected_sql('stored_sales')}) WHERE total_value > 0 GROUP BY 1"
+        sales = expected_sql("stored_sales")
+        sql = f"SELECT category, list(total_value) FROM ({sales}) WHERE total_value > 0 GROUP BY 1"
         expected = {category: clip_one_by_one(totals) for category, totals in connection.sql(sql).fetchall()}
     found = {row[0]: row[1:] for row in values(models.suspicious_total_limits(spark, data_dir))}
     assert found == {category: pytest.approx(limits, rel=1e-9) for category, limits in expected.items()}
@@ -56,7 +57,7 @@ def test_total_limits_at_the_edges(spark):
 
 def test_anomalies_are_judged_by_product_and_customer(spark):
     usual = {"product_id": "P1", "region": "North"}
-    history = [{**usual, "customer_id": "C1", "quantity": 1 + n % 2, "total_value": 10 + n % 2 * 10} for n in range(200)]
+    history = [{**usual, "customer_id": "C1", "quantity": units, "total_value": 10 * units} for units in (1, 2) * 100]
     history += [{**usual, "customer_id": "wholesaler", "quantity": 400, "total_value": 4000}] * 5
     feed = [
         record(1),
@@ -170,7 +171,8 @@ def test_segments_are_compact_and_numbered_by_spend(request, spark, folder):
         histories = connection.sql(
             """SELECT customer_id, count(*), sum(total_value), max(max(date_std)) OVER () - max(date_std)
                FROM star_transactions
-               WHERE customer_id NOT IN ('', 'GUEST', 'Unknown') AND date_std IS NOT NULL AND total_value > 0 GROUP BY 1"""
+               WHERE customer_id NOT IN ('', 'GUEST', 'Unknown') AND date_std IS NOT NULL AND total_value > 0
+               GROUP BY 1"""
         ).fetchall()
     assert [row[:4] for row in found] == sorted(histories)
 

@@ -81,13 +81,23 @@ def test_contraction_finds_chains_hubs_and_cycles(spark, as_if_large, small_grap
 
 
 def test_a_flood_of_resends_is_not_compared_pair_by_pair(spark, as_if_large):
-    seen = spark.range(200_000).selectExpr("'T1' AS transaction_id", "id AS record_id", "id AS arrival", "id = 5 AS version")
+    seen = spark.range(200_000).selectExpr(
+        "'T1' AS transaction_id", "id AS record_id", "id AS arrival", "id = 5 AS version"
+    )
     assert conflicting_pairs(seen, seen.limit(0), timedelta(days=1)).count() == 199_999
 
 
 @pytest.mark.parametrize(
     "name",
-    ["fill_missing_prices", "product_sales_concentration", "transaction_id_gaps", "load_reconciliation", "star_append_load"],
+    [
+        "duplicate_sale_clusters",
+        "fill_missing_prices",
+        "foreign_key_orphans",
+        "load_reconciliation",
+        "product_sales_concentration",
+        "star_append_load",
+        "transaction_id_gaps",
+    ],
 )
 def test_results_hold_without_broadcasts_and_over_many_partitions(spark, as_if_large, awkward_dir, name):
     with connect(awkward_dir) as connection:

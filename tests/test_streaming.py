@@ -79,8 +79,10 @@ def test_the_live_star_keeps_the_latest_versions_and_valid_keys(replay, warehous
     replay.run("sale_feed", lambda feed: ingest.upsert_star(feed, warehouse), crash_on="live_transactions")
     transactions = ingest.live_transactions(warehouse).read().drop("received_at")
     replay.check(transactions, "stream_star_upsert")
-    require_valid_keys({**{table: warehouse.read(table) for table in (CUSTOMERS, PRODUCTS)}, TRANSACTIONS: transactions})
-    refused = [row["record_id"] for row in replay.expected("load_quarantine").to_pylist() if row["reason"] != "duplicate_id"]
+    dimensions = {table: warehouse.read(table) for table in (CUSTOMERS, PRODUCTS)}
+    require_valid_keys({**dimensions, TRANSACTIONS: transactions})
+    judged = replay.expected("load_quarantine").to_pylist()
+    refused = [row["record_id"] for row in judged if row["reason"] != "duplicate_id"]
     assert sorted(values(warehouse.read(QUARANTINE), "record_id")) == sorted(refused)
 
 

@@ -19,7 +19,7 @@ from tillhouse.plans.intake import Delivery, LoadSettings
 from tillhouse.plans.migration import migrate_to_star
 from tillhouse.plans.resumable_load import ResumableLoad
 from tillhouse.queries.catalogue import named_queries
-from tillhouse.schemas import CUSTOMERS, PRODUCTS, RAW_RECORD, SALES, STAR, TRANSACTIONS, Table
+from tillhouse.schemas import CUSTOMERS, PRODUCTS, RAW_RECORD, REPORTS, SALES, STAR, TRANSACTIONS, Table
 from tillhouse.session import build_session
 from tillhouse.sources.database import DEFAULT_BATCH_SIZE, Database
 from tillhouse.sources.json_files import write_array_files
@@ -43,7 +43,7 @@ def load_star(spark: SparkSession, args: Arguments) -> None:
     audit = _audit(spark, args)
     loads.run_advanced_etl(_delivery(args), _open(spark, args.target), _settings(args), audit, reports=args.reports)
     if args.reports:
-        _show(audit.read(loads.REPORTS).orderBy("report", "position"))
+        _show(audit.read(REPORTS).orderBy("report", "position"))
 
 
 def load_batches(spark: SparkSession, args: Arguments) -> None:

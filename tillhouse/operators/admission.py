@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import in_cents, line_total, magnitude
 from tillhouse.functions.sql import derive, named, sales_sum, struct_of
@@ -45,25 +44,21 @@ def with_refusal(records: DataFrame, order: Sequence[str] = FEED_ORDER, stored:
     """Add ``reason``: the first of ``REASONS`` that applies, or null for a record to load.
 
     ``order`` decides which record of an id is first. ``stored`` holds the transactions that the target has already.
+    Both questions are settled in one aggregate over ids, and only the contested ids are joined back to the records.
     """
     arrival = struct_of(order)
-    grouped = with_group_figures(
-        with_storage_fault(records),
+    figures = {"_first": "min(_arrival)", "_delivered": "count(_arrival)", "_stored": "count_if(_arrival IS NULL)"}
+    contested = with_group_figures(
+        derive(with_storage_fault(records), _arrival=arrival),
         ["transaction_id"],
-        {"_first": f"min({arrival})", "_copies": "count(*)"},
+        figures,
         spread_by=order,
         where="reason IS NULL",
-        having="_copies > 1",
+        having="_delivered > 0 AND _delivered + _stored > 1",
+        others=None if stored is None else stored.select("transaction_id"),
     )
-    judged = derive(grouped, reason=f"coalesce(reason, CASE WHEN {arrival} > _first THEN 'duplicate_id' END)")
-    judged = judged.drop("_first", "_copies")
-    if stored is None:
-        return judged
-    # Accepted ids are distinct. Refused records need no match, so they are scattered instead of following their id.
-    probe = f"if(reason IS NULL, transaction_id, cast(xxhash64({arrival}) AS string))"
-    matched = judged.join(stored.selectExpr("transaction_id AS _stored"), F.expr(f"{probe} = _stored"), "left")
-    reason = "coalesce(reason, CASE WHEN _stored IS NOT NULL THEN 'already_stored' END)"
-    return derive(matched, reason=reason).drop("_stored")
+    conflict = f"CASE WHEN {arrival} > _first THEN 'duplicate_id' WHEN _stored > 0 THEN 'already_stored' END"
+    return derive(contested, reason=f"coalesce(reason, {conflict})").drop("_arrival", *figures)
 
 
 def without_refused(judged: DataFrame) -> DataFrame:

@@ -50,21 +50,24 @@ def with_group_figures(
     spread_by: Sequence[str],
     where: str = "true",
     having: str = "true",
+    others: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the aggregates ``figures`` of its group, like a window that never gathers a group in one task.
 
     Null keys are a group of their own. Rows that fail ``where`` belong to no group; they get nulls, as do the rows
-    of groups that fail ``having``.
+    of groups that fail ``having``. Rows in ``others`` count towards the figures, but are not returned.
 
     The figures are joined back on the key and a salt, a hash of the ``spread_by`` columns. Each group notes in a bit
     mask which salts it has and is copied only to those, so the copies never outnumber the rows.
     """
     salt = salt_of(spread_by)
     group_keys = {f"_key{index}": key for index, key in enumerate(keys)}
+    members = derive(rows.where(where), _salt=salt)
+    if others is not None:
+        members = members.unionByName(others, allowMissingColumns=True)
     groups = (
-        rows.where(where)
-        .groupBy(*named(**group_keys))
-        .agg(*named(**figures, _salts=f"bit_or(shiftleft(1L, {salt}))"))
+        members.groupBy(*named(**group_keys))
+        .agg(*named(**figures, _salts="bit_or(shiftleft(1L, _salt))"))
         .where(having)
         .selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
         .where("getbit(_salts, _salt) = 1")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import derive
 from tillhouse.operators.grouping import SALTS, salt_of
+from tillhouse.session import fits_broadcast
 
 _HOT_KEYS = 100
 
@@ -24,7 +25,7 @@ def join_lookups(
     """
     joined = rows
     for table, keys in lookups:
-        if _fits_broadcast(table):
+        if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), list(keys), how)
             continue
         is_hot = _hot_key_test(rows, keys)
@@ -34,11 +35,6 @@ def join_lookups(
     return joined
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
     key_hash = f"xxhash64({', '.join(keys)})"
     commonest = rows.selectExpr(f"approx_top_k({key_hash}, {_HOT_KEYS})").first()[0]

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
+from tillhouse.errors import InputError
 from tillhouse.functions.dates import DATE_FORMS
 from tillhouse.functions.sql import derive, quoted
 from tillhouse.operators.checks import DEFAULT_LIMITS, Limits, check_counts
@@ -23,6 +24,7 @@ from tillhouse.schemas import (
     RAW_RECORD,
     UNREADABLE_FILES,
 )
+from tillhouse.session import run_together
 from tillhouse.sources import json_files, json_lines
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
@@ -79,9 +81,13 @@ class LoadReport:
 
 def ingest_files(path: str, audit: Warehouse, scratch: str | None = None) -> DataFrame:
     """Parse the JSON array files at ``path`` once, list the unreadable ones in ``audit`` and return the raw feed."""
-    parsed = stage(json_files.parse_files(json_files.read_files(audit.spark, path)), scratch)
-    unreadable = json_files.unreadable_files(parsed).unionByName(json_files.zero_byte_files(audit.spark, path))
-    audit.append(UNREADABLE_FILES, unreadable.hint("rebalance"))
+    files = json_files.read_files(audit.spark, path)
+    parsed, empty = run_together(
+        audit.spark,
+        lambda: stage(json_files.parse_files(files), scratch),
+        lambda: json_files.zero_byte_files(audit.spark, path),
+    )
+    audit.append(UNREADABLE_FILES, json_files.unreadable_files(parsed).unionByName(empty).hint("rebalance"))
     return json_files.records_of(parsed)
 
 
@@ -94,7 +100,7 @@ def ingest_lines(lines: DataFrame, audit: Warehouse, scratch: str | None = None)
 
 @dataclass(frozen=True)
 class Delivery:
-    """JSON sales files at ``path``, a file or a folder: one array in each file or, with ``lines``, a record per line."""
+    """A JSON file of sales or a folder of them: one array in each file or, with ``lines``, one record per line."""
 
     path: str
     lines: bool = False

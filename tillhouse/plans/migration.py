@@ -26,10 +26,9 @@ def migrate_to_star(wide: DataFrame, target: Target, audit: Warehouse | None = N
     lacks are added, so the job can be run again.
     """
     audit = audit_for(target, audit)
-    tables = (PRODUCTS, CUSTOMERS, BASIC_TRANSACTIONS)
-    target.create(*tables)
-    stored = {table: target.read(table) for table in tables}
-    sales = fill_customer(wide, UNKNOWN).join(stored[BASIC_TRANSACTIONS], "transaction_id", "left_anti")
+    target.create(PRODUCTS, CUSTOMERS, BASIC_TRANSACTIONS)
+    stored = {table: target.read(table) for table in BASIC_TRANSACTIONS.parents}
+    sales = fill_customer(wide, UNKNOWN).join(target.read(BASIC_TRANSACTIONS), "transaction_id", "left_anti")
     new = {**missing_dimension_rows(wide, stored, SALE_ORDER), BASIC_TRANSACTIONS: sales}
     with scratch_space(target.spark) as scratch:
         products, *_ = run_together(

@@ -11,7 +11,7 @@ from tillhouse.operators import star
 from tillhouse.operators.lookups import join_lookups
 from tillhouse.plans import merges
 from tillhouse.plans.intake import Delivery, LoadSettings, ingest_lines
-from tillhouse.plans.loads import REPORTS, append_to_star, run_advanced_etl, run_basic_etl, star_reports
+from tillhouse.plans.loads import append_to_star, run_advanced_etl, run_basic_etl, star_reports
 from tillhouse.plans.migration import migrate_to_star
 from tillhouse.plans.publishing import publish_star
 from tillhouse.plans.resumable_load import ResumableLoad
@@ -25,7 +25,16 @@ from tillhouse.queries.workspace import (
     star_table,
     stored_as,
 )
-from tillhouse.schemas import BASIC_TRANSACTIONS, CUSTOMERS, PRODUCT_ATTRIBUTES, PRODUCTS, SALES, STAR, TRANSACTIONS
+from tillhouse.schemas import (
+    BASIC_TRANSACTIONS,
+    CUSTOMERS,
+    PRODUCT_ATTRIBUTES,
+    PRODUCTS,
+    REPORTS,
+    SALES,
+    STAR,
+    TRANSACTIONS,
+)
 from tillhouse.sources.database import in_memory_database
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.json_lines import drop_replays

@@ -1 +1,2 @@
-SELECT record_id, price, quantity, had_negative_quantity, absolute_total, signed_total FROM {{typed_records feed_records}}
+SELECT record_id, price, quantity, had_negative_quantity, absolute_total, signed_total
+FROM {{typed_records feed_records}}

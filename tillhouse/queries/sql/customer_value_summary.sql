@@ -1,5 +1,6 @@
 WITH main_regions AS (
-    SELECT customer_id, region AS main_region FROM star_transactions WHERE region IS NOT NULL GROUP BY customer_id, region
+    SELECT customer_id, region AS main_region FROM star_transactions WHERE region IS NOT NULL
+    GROUP BY customer_id, region
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, region) = 1
 )
 SELECT customer_id, count(transaction_id) AS transactions, count(DISTINCT product_id) AS products,

@@ -13,7 +13,8 @@ WITH texts AS (
            CASE WHEN regexp_full_match(text, '[1-9]\d{3}([-/ ]\d\d?[-/ ]\d\d?|\d{4})')
                 THEN try_strptime(text, ['%Y-%m-%d', '%Y/%m/%d', '%Y %m %d', '%Y%m%d'])
                 WHEN regexp_full_match(text, '\d\d?[-/]\d\d?[-/][1-9]\d{3}')
-                THEN coalesce(try_strptime(text, ['%m/%d/%Y', '%m-%d-%Y']), try_strptime(text, ['%d/%m/%Y', '%d-%m-%Y']))
+                THEN coalesce(try_strptime(text, ['%m/%d/%Y', '%m-%d-%Y']),
+                              try_strptime(text, ['%d/%m/%Y', '%d-%m-%Y']))
                 WHEN regexp_full_match(text, '([A-Za-z]+ \d\d?,|\d\d? [A-Za-z]+) [1-9]\d{3}')
                 THEN try_strptime(text, ['%B %d, %Y', '%b %d, %Y', '%d %B %Y', '%d %b %Y']) END::DATE AS date_std
     FROM attempts

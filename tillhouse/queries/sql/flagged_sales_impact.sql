@@ -3,7 +3,8 @@ WITH flags AS (
            unnest(['has_missing_customer', 'had_negative_quantity', 'had_date_format_issue', 'has_suspicious_values',
                    'any']) AS flag,
            unnest([has_missing_customer, had_negative_quantity, had_date_format_issue, has_suspicious_values,
-                   has_missing_customer OR had_negative_quantity OR had_date_format_issue OR has_suspicious_values]) AS held
+                   has_missing_customer OR had_negative_quantity OR had_date_format_issue
+                   OR has_suspicious_values]) AS held
     FROM star_transactions
 )
 SELECT month, flag, count(*) FILTER (held) AS flagged,

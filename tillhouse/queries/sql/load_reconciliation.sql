@@ -1,6 +1,7 @@
 WITH outcomes AS (
     SELECT batch_id, signed_total,
-           coalesce(reason, if(transaction_id IN (SELECT transaction_id FROM star_transactions), 'stored', 'loaded')) AS outcome
+           coalesce(reason,
+                    if(transaction_id IN (SELECT transaction_id FROM star_transactions), 'stored', 'loaded')) AS outcome
     FROM {{judged_records}}
 )
 SELECT batch_id, count(*) AS records,

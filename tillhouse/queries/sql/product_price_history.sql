@@ -8,7 +8,8 @@ WITH daily AS (
               - row_number() OVER (PARTITION BY product_id, price ORDER BY date_std) AS run
     FROM daily
 ), periods AS (
-    SELECT product_id, price, min(date_std) AS valid_from, count(*) AS days_seen FROM runs GROUP BY product_id, price, run
+    SELECT product_id, price, min(date_std) AS valid_from, count(*) AS days_seen
+    FROM runs GROUP BY product_id, price, run
 )
 SELECT product_id, (row_number() OVER in_time)::INT AS version, price, valid_from,
        lead(valid_from) OVER in_time AS valid_to, days_seen

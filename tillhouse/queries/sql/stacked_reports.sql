@@ -5,7 +5,8 @@ WITH sales AS {{source}}, totals AS (
     UNION ALL
     SELECT 'top_product', product_id, product_name, sum(total_value) FROM sales WHERE has_product GROUP BY ALL
     UNION ALL
-    SELECT 'month', strftime(date_std, '%Y-%m'), NULL, sum(total_value) FROM sales WHERE date_std IS NOT NULL GROUP BY ALL
+    SELECT 'month', strftime(date_std, '%Y-%m'), NULL, sum(total_value)
+    FROM sales WHERE date_std IS NOT NULL GROUP BY ALL
 )
 SELECT report,
        row_number() OVER (PARTITION BY report

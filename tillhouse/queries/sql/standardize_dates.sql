@@ -1,2 +1,3 @@
-SELECT record_id, date, date_std, if(date IS NULL, 'missing', coalesce(date_status, 'unparseable')) AS status, reformatted
+SELECT record_id, date, date_std,
+       if(date IS NULL, 'missing', coalesce(date_status, 'unparseable')) AS status, reformatted
 FROM {{typed_records feed_records}}

@@ -4,6 +4,7 @@ WITH totals AS (
           FROM {{storable_records advanced_records feed_records}} WHERE total_value IS NOT NULL)
     GROUP BY ALL
 )
-SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY total_sales DESC, product_id)::INT AS position,
+SELECT window_start,
+       row_number() OVER (PARTITION BY window_start ORDER BY total_sales DESC, product_id)::INT AS position,
        product_id, product_name, total_sales
 FROM totals JOIN star_products USING (product_id) QUALIFY position <= 5

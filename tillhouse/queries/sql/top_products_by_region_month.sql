@@ -3,6 +3,7 @@ WITH totals AS (
            sum(total_value)::DECIMAL(22,2) AS total_sales
     FROM {{stored_sales}} WHERE product_id IS NOT NULL AND date_std IS NOT NULL AND total_value IS NOT NULL GROUP BY ALL
 )
-SELECT region, month, row_number() OVER (PARTITION BY region, month ORDER BY total_sales DESC, product_id)::INT AS position,
+SELECT region, month,
+       row_number() OVER (PARTITION BY region, month ORDER BY total_sales DESC, product_id)::INT AS position,
        product_id, product_name, total_sales
 FROM totals QUALIFY position <= 5

@@ -1,7 +1,8 @@
 WITH merged AS (
     SELECT product_id, coalesce(f.product_name, s.product_name) AS product_name,
            coalesce(f.category, s.category) AS category, coalesce(f.price, s.price) AS price
-    FROM star_products s FULL JOIN {{latest_products storable_records advanced_records feed_records}} f USING (product_id)
+    FROM star_products s
+    FULL JOIN {{latest_products storable_records advanced_records feed_records}} f USING (product_id)
 )
 SELECT m.*,
        CASE WHEN s.product_id IS NULL THEN 'inserted'

@@ -118,6 +118,17 @@ TRANSACTIONS = replace(BASIC_TRANSACTIONS, columns=stored_columns(*BASIC_TRANSAC
 # Parents come before the table that refers to them: this is the order of loading.
 STAR = (CUSTOMERS, PRODUCTS, TRANSACTIONS)
 
+REPORTS = Table(
+    "reports",
+    {
+        "report": "string",
+        "position": "int",
+        "label": "string",
+        "product_name": "string",
+        "total_sales": "decimal(22,2)",
+    },
+)
+
 # What loads leave behind for the people who look after the data.
 QUARANTINE = Table("quarantine")
 QUALITY_COUNTS = Table("quality_counts")

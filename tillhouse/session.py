@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load runs more distinct stages than the default hundred, and a stream runs them again in every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Deliveries are many small files. At the default cost of opening one, a task would take only 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,6 +32,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of the rows. For a scan it is the size of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit actions that do not depend on each other at once, so that none leaves the cluster idle.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, RAW_RECORD, SALES, TRANSACTIONS, ddl
+from tillhouse.session import estimated_bytes
 
 LAYOUTS = {
     "sale_feed": {"record_id": "bigint", "batch_id": "bigint", "received_at": "timestamp_ntz", **RAW_RECORD},
@@ -18,6 +19,8 @@ LAYOUTS = {
 }
 
 _MICRO_BATCH_BYTES_PER_CORE = 128 << 20
+_BYTES_WORTH_A_TASK = 256 << 10
+_TOO_SMALL_TO_SPLIT = 16 << 20
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,9 +29,10 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_over_cores(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Redistribute a scan that has too few splits to occupy the cores. A large input is returned as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if 4 * rows.rdd.getNumPartitions() <= cores else rows
+    """Redistribute an input that is worth several tasks but too small to have the row groups for them."""
+    size = estimated_bytes(rows)
+    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, unique_key) if tasks > 1 and size < _TOO_SMALL_TO_SPLIT else rows
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

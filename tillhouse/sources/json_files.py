@@ -146,8 +146,9 @@ def zero_byte_files(spark: SparkSession, path: str) -> DataFrame:
     They are what remains of Spark's own listing after taking away the names that a scan returns. No file is read.
     """
     scan = spark.read.format("binaryFile").load(path)
-    names = pa.array([unquote(file.rpartition("/")[2]) for file in scan.inputFiles()], pa.string())
+    # One string for all names: ``DataFrame.inputFiles`` would make a call to the JVM for each.
+    listing = spark.sparkContext._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
+    names = pa.array([unquote(file.rpartition("/")[2]) for file in listing.splitlines()], pa.string())
     opened = scan.selectExpr("substring_index(path, '/', -1) AS file_name")
-    opened = opened.coalesce(spark.sparkContext.defaultParallelism)
     skipped = spark.createDataFrame(pa.table({"file_name": names})).join(opened, "file_name", "left_anti")
     return skipped.selectExpr(f"{_FILE_ID} AS file_id", "file_name", "0L AS bytes")

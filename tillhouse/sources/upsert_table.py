@@ -32,24 +32,29 @@ class UpsertTable:
         """The current rows. A condition on key columns in ``where`` is applied at the scan."""
         return self._winners(self._warehouse.read(self._stored).where(where)).drop("revision")
 
-    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that the given non-null keys had before a revision, even if that revision is stored already."""
-        earlier = self._revisions_before(before).join(keys, list(self._stored.key), "left_semi")
+    def as_before(self, revision: int, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as they were before a revision, even if that is stored already; all, or those of non-null keys."""
+        earlier = self._revisions_before(revision)
+        if keys is not None:
+            earlier = earlier.join(keys, list(self._stored.key), "left_semi")
         return self._winners(earlier).drop("revision")
 
-    def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Insert or replace rows with distinct keys. Giving the latest revision number again changes nothing."""
+    def upsert(self, rows: DataFrame, revision: int | None = None) -> DataFrame:
+        """Insert or replace rows with distinct keys, and return them as written.
+
+        Giving the number of the latest revision again changes nothing.
+        """
         if revision is None:
             revision = self._warehouse.read(self._stored).selectExpr("coalesce(max(revision) + 1, 0)").first()[0]
         if self._needs_compaction():
             self._warehouse.replace(self._stored, self._winners(self._revisions_before(revision)))
-        self._warehouse.append(self._stored, rows.withColumn("revision", F.lit(revision)), batch=f"r{revision:010d}")
-
-    def as_before(self, revision: int) -> DataFrame:
-        """The whole table as it was before a revision."""
-        return self._winners(self._revisions_before(revision)).drop("revision")
+        batch = f"r{revision:010d}"
+        self._warehouse.append(self._stored, rows.withColumn("revision", F.lit(revision)), batch=batch)
+        return self._warehouse.read(self._stored, batch).drop("revision")
 
     def _revisions_before(self, revision: int) -> DataFrame:
+        if revision == 0:
+            return self._stored.without_rows(self._warehouse.spark)
         return self._warehouse.read(self._stored).where(f"revision < {revision:d}")
 
     def _winners(self, rows: DataFrame) -> DataFrame:

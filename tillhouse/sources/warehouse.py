@@ -55,9 +55,9 @@ class Warehouse:
                 f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(folder)}"
             )
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows stored now. Later writes do not change the returned frame."""
-        folder = self.folder_of(table)
+    def read(self, table: Table, batch: str = "") -> DataFrame:
+        """The rows stored now, in the table or in one of its batches. Later writes do not change the frame."""
+        folder = f"{self.folder_of(table)}/{batch}"
         reader = self.spark.read.option("recursiveFileLookup", True)
         if self._folders.names_in(folder):
             reader = reader.schema(ddl(table.columns)) if table.columns else reader.option("mergeSchema", True)

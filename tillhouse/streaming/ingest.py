@@ -67,7 +67,7 @@ def drop_resends(feed: DataFrame, warehouse: Warehouse, interval: str | None = N
     def store(batch: MicroBatch) -> None:
         warehouse.append(FIRST_COPIES, batch.rows, batch=batch.name)
 
-    return start(first_copies(records, ["digest"]), warehouse, "drop_resends", store, interval=interval, staged=False)
+    return start(first_copies(records, ["digest"]), warehouse, "drop_resends", store, interval=interval)
 
 
 def clean_lines(
@@ -84,7 +84,7 @@ def clean_lines(
         )
 
     parsed = json_lines.parse_lines(first_copies(lines, ["line_id"]))
-    return start(parsed, warehouse, "clean_lines", store, interval=interval)
+    return start(parsed, warehouse, "clean_lines", store, interval=interval, staged=True)
 
 
 def check_files(
@@ -119,7 +119,7 @@ def check_files(
         )
 
     parsed = json_files.parse_files(json_files.stream_files(spark, folder))
-    return start(parsed, warehouse, "check_files", store, interval=interval)
+    return start(parsed, warehouse, "check_files", store, interval=interval, staged=True)
 
 
 def live_transactions(warehouse: Warehouse) -> UpsertTable:
@@ -146,4 +146,4 @@ def upsert_star(
         live_transactions(warehouse).upsert(latest_versions(cleaned), batch.number)
 
     judged = for_staging(with_storage_fault(settings.prepare(feed)))
-    return start(judged, warehouse, "upsert_star", store, interval=interval)
+    return start(judged, warehouse, "upsert_star", store, interval=interval, staged=True)

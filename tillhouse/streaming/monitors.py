@@ -13,7 +13,6 @@ from tillhouse.operators.checks import row_checks
 from tillhouse.operators.conflicts import conflicting_pairs, microseconds, sightings
 from tillhouse.plans.intake import DEFAULT_SETTINGS, LoadSettings
 from tillhouse.schemas import Table
-from tillhouse.session import run_together
 from tillhouse.sources.upsert_table import UpsertTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, start
@@ -51,7 +50,7 @@ def count_faults_hourly(
     def store(batch: MicroBatch) -> None:
         UpsertTable(warehouse, HOURLY_QUALITY).upsert(batch.rows, batch.number)
 
-    return start(hourly, warehouse, "count_faults", store, interval=interval, output_mode="update", staged=False)
+    return start(hourly, warehouse, "count_faults", store, interval=interval, output_mode="update")
 
 
 def alert_on_conflicts(
@@ -66,17 +65,13 @@ def alert_on_conflicts(
     span = microseconds(within)
 
     def store(batch: MicroBatch) -> None:
-        soonest, latest = batch.rows.selectExpr("min(arrival)", "max(arrival)").first()
+        warehouse.append(SIGHTINGS, batch.rows.withColumn("seen_in", F.lit(batch.number)), batch=batch.name)
+        new = warehouse.read(SIGHTINGS, batch.name)
+        soonest, latest = new.selectExpr("min(arrival)", "max(arrival)").first()
         if soonest is None:
             return
         nearby = warehouse.read(SIGHTINGS).where(f"arrival BETWEEN {soonest - span} AND {latest + span}")
-        earlier = nearby.where(f"seen_in < {batch.number}").drop("seen_in")
-        seen = batch.rows.withColumn("seen_in", F.lit(batch.number))
-        pairs, _ = run_together(
-            warehouse.spark,
-            lambda: conflicting_pairs(batch.rows, earlier, within, batch.scratch),
-            lambda: warehouse.append(SIGHTINGS, seen, batch=batch.name),
-        )
+        pairs = conflicting_pairs(new, nearby.where(f"seen_in < {batch.number}"), within, batch.scratch)
         warehouse.append(DUPLICATE_ALERTS, pairs, batch=batch.name)
 
     return start(sightings(feed), warehouse, "alert_on_conflicts", store, interval=interval)

@@ -12,8 +12,6 @@ from tillhouse.operators.admission import with_storage_fault, without_refused
 from tillhouse.operators.grouping import last_per_key, top_per_key
 from tillhouse.plans.intake import DEFAULT_SETTINGS, LoadSettings
 from tillhouse.schemas import FEED_ORDER, Table
-from tillhouse.session import run_together
-from tillhouse.sources.scratch import stage
 from tillhouse.sources.upsert_table import UpsertTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, start
@@ -79,27 +77,21 @@ def track_monthly_region_sales(
     rewrites only the groups that this touches. It starts from both tables as they were before its own number, so
     it has the same effect when it is run again.
     """
-    counted = UpsertTable(warehouse, COUNTED_SALES)
+    counted = UpsertTable(warehouse, COUNTED_SALES, precedence=FEED_ORDER)
     report = UpsertTable(warehouse, MONTHLY_REGION_SALES)
+    arrival = struct_of(FEED_ORDER)
 
     def store(batch: MicroBatch) -> None:
-        previous = counted.lookup(batch.rows.select("transaction_id").distinct(), before=batch.number).selectExpr(
-            "transaction_id", f"{struct_of(FEED_ORDER)} AS counted_arrival", "struct(month, region, total_value) AS old"
-        )
-        newer = stage(
-            last_per_key(batch.rows, ["transaction_id"], FEED_ORDER)
-            .join(previous, "transaction_id", "left")
-            .where(f"counted_arrival IS NULL OR {struct_of(FEED_ORDER)} > counted_arrival"),
-            batch.scratch,
-        )
-        run_together(
-            warehouse.spark,
-            lambda: counted.upsert(newer, batch.number),
-            lambda: report.upsert(_rebooked(report.as_before(batch.number), newer), batch.number),
+        delivered = counted.upsert(last_per_key(batch.rows, COUNTED_SALES.key, FEED_ORDER), batch.number)
+        previous = counted.as_before(batch.number, delivered.select("transaction_id")).selectExpr(
+            "transaction_id", f"{arrival} AS old_arrival", "struct(month, region, total_value) AS old"
         )
+        compared = delivered.join(previous, "transaction_id", "left")
+        newer = compared.where(f"old_arrival IS NULL OR {arrival} > old_arrival")
+        report.upsert(_rebooked(report.as_before(batch.number), newer), batch.number)
 
-    sales = _storable_sales(feed, settings).withColumn("month", month_label("date_std"))
-    return start(COUNTED_SALES.conform(sales), warehouse, "monthly_region_sales", store, interval=interval)
+    sales = COUNTED_SALES.conform(_storable_sales(feed, settings).withColumn("month", month_label("date_std")))
+    return start(sales, warehouse, "monthly_region_sales", store, interval=interval)
 
 
 def _rebooked(report: DataFrame, newer: DataFrame) -> DataFrame:
@@ -138,11 +130,10 @@ def track_top_products(
     daily = UpsertTable(warehouse, DAILY_PRODUCT_SALES)
 
     def store(batch: MicroBatch) -> None:
-        arrival_days = batch.rows.selectExpr("collect_set(unix_date(day))").first()[0]
+        arrival_days = daily.upsert(batch.rows, batch.number).selectExpr("collect_set(unix_date(day))").first()[0]
         touched = sorted({day - back for day in arrival_days for back in range(days)})
         if not touched:
             return
-        daily.upsert(batch.rows, batch.number)
         nearby = daily.read(f"day BETWEEN {_EPOCH} + {touched[0]} AND {_EPOCH} + {touched[-1] + days - 1}")
         # A product has one row per day. Once they lie together, the overlapping windows are summed without a shuffle.
         totals = (

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import is_single_process
 from tillhouse.sources.scratch import scratch_space
 from tillhouse.sources.warehouse import Warehouse
 
@@ -41,7 +42,7 @@ def start(
     *,
     interval: str | None,
     output_mode: str = "append",
-    staged: bool = True,
+    staged: bool = False,
 ) -> StreamingQuery:
     """Hand each micro-batch to ``store``, every ``interval`` (such as '1 minute') or, without one, until none is left.
 
@@ -49,7 +50,7 @@ def start(
     ``store`` makes a repeated micro-batch harmless by writing under its name or number.
 
     A ``staged`` micro-batch is written out first, so that it is computed once however often ``store`` reads it, and
-    so that joins with it get true sizes and adaptive execution. A job that reads it just once can do without.
+    so that joins with it get true sizes and adaptive execution.
     """
     spark = warehouse.spark
 
@@ -69,9 +70,13 @@ def start(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies its settings when it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_single_process(spark):
+        # State partitions are never merged, and each costs a store of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -71,6 +71,11 @@ def basic_transform(records: DataFrame) -> DataFrame:
     return derive(flagged, total_value=line_total("quantity", "price"))
 
 
+def any_unreadable_date(records: DataFrame) -> Column:
+    """Whether any prepared record has a date that cannot be read: a subquery that ends at the first it finds."""
+    return records.where(row_checks()["date_issues"]).exists()
+
+
 def advanced_transform(
     records: DataFrame,
     *,
@@ -83,12 +88,11 @@ def advanced_transform(
     With ``guest=None`` missing customers are flagged and become 'Unknown' instead of guests.
 
     ``only_unreadable_dates`` chooses what ``had_date_format_issue`` marks: dates that could not be read, or every
-    date that is not plain YYYY-MM-DD. By default it is the former as soon as the input has one unreadable date,
-    which a subquery settles at the first one that it finds.
+    date that is not plain YYYY-MM-DD. By default it is the former as soon as the input has one unreadable date.
     """
     checks = row_checks(limits)
     if only_unreadable_dates is None:
-        only_unreadable_dates = records.where(checks["date_issues"]).exists()
+        only_unreadable_dates = any_unreadable_date(records)
     date_issue = F.when(only_unreadable_dates, F.expr(checks["date_issues"]))
     flagged = derive(
         records if guest is None else fill_customer(records, guest),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MONTH_NAME_PATTERN, MONTH_NAMES, parsed_date, standard_date
-from tillhouse.functions.sql import derive, named, quoted
+from tillhouse.functions.sql import derive, named, quoted, struct_of
 from tillhouse.operators.grouping import with_group_figures
 from tillhouse.sources.scratch import stage
 
@@ -65,13 +65,11 @@ def resolve_ambiguous_dates(feed: DataFrame) -> DataFrame:
 
 
 def _clue(method: str, fields: str, pattern: str) -> str:
+    """A branch that rewrites text with this clue in it to 'method fields year month day'."""
     # A clue may not be a piece of a longer number, of a longer date or of a time of day.
-    whole = quoted(rf"(?<!\d)(?<!\d[-/.:]){pattern}(?!\d|[-/.:]\d)")
-    parts = ", ".join(
-        f"regexp_extract(_text, {whole}, {fields.index(field) + 1}) AS {field}" if field in fields else f"'' AS {field}"
-        for field in "ymd"
-    )
-    return f"WHEN _text RLIKE {whole} THEN struct('{method}' AS method, '{fields}' AS fields, {parts})"
+    whole = quoted(rf"(?s)^.*?(?<!\d)(?<!\d[-/.:]){pattern}(?!\d|[-/.:]\d).*")
+    parts = " ".join(f"${fields.index(field) + 1}" if field in fields else "" for field in "ymd")
+    return f"WHEN _text RLIKE {whole} THEN regexp_replace(_text, {whole}, '{method} {fields} {parts}')"
 
 
 def _reading(month: str, day: str) -> str:
@@ -102,12 +100,14 @@ def recover_free_text_dates(feed: DataFrame) -> DataFrame:
     ``ambiguous`` marks the dates that could be read both ways. Nothing depends on the day on which the job runs.
     """
     rejected = feed.where(F.col("date").isNotNull() & standard_date("date").isNull())
-    texts = derive(rejected, _text="lower(date)", _tomorrow="cast(received_at AS date) + 1")
-    month_names = ", ".join(quoted(name[:3]) for name in MONTH_NAMES)
+    texts = derive(rejected, _text="lower(date)")
     search = f"CASE {' '.join(_clue(*clue) for clue in _CLUES)} END"
     # Written out, because a filter on the result would otherwise repeat the search wherever a clue is used.
+    found = stage(texts.select("record_id", "date", "received_at", *named(_found=search)))
+    parts = (f"split(_found, ' ')[{index}] AS {name}" for index, name in enumerate(("method", "fields", *"ymd")))
+    month_names = ", ".join(quoted(name[:3]) for name in MONTH_NAMES)
     fields = derive(
-        stage(texts.select("record_id", "date", "_tomorrow", *named(_clue=search))),
+        derive(found, _clue=struct_of(parts), _tomorrow="cast(received_at AS date) + 1"),
         _month=f"if(_clue.m < 'a', try_cast(_clue.m AS int), array_position(array({month_names}), left(_clue.m, 3)))",
         _day="if(_clue.d = '', 1, try_cast(_clue.d AS int))",
     )

@@ -24,7 +24,7 @@ from tillhouse.schemas import (
     RAW_RECORD,
     UNREADABLE_FILES,
 )
-from tillhouse.session import run_together
+from tillhouse.session import SMALL_FILE_SETTINGS, run_together, temporary_defaults
 from tillhouse.sources import json_files, json_lines
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
@@ -82,12 +82,13 @@ class LoadReport:
 def ingest_files(path: str, audit: Warehouse, scratch: str | None = None) -> DataFrame:
     """Parse the JSON array files at ``path`` once, list the unreadable ones in ``audit`` and return the raw feed."""
     files = json_files.read_files(audit.spark, path)
-    parsed, empty = run_together(
-        audit.spark,
-        lambda: stage(json_files.parse_files(files), scratch),
-        lambda: json_files.zero_byte_files(audit.spark, path),
-    )
-    audit.append(UNREADABLE_FILES, json_files.unreadable_files(parsed).unionByName(empty).hint("rebalance"))
+    with temporary_defaults(audit.spark, SMALL_FILE_SETTINGS):
+        parsed, empty = run_together(
+            audit.spark,
+            lambda: stage(json_files.parse_files(files), scratch),
+            lambda: json_files.zero_byte_files(audit.spark, path),
+        )
+        audit.append(UNREADABLE_FILES, json_files.unreadable_files(parsed).unionByName(empty).hint("rebalance"))
     return json_files.records_of(parsed)
 
 

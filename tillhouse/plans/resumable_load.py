@@ -19,6 +19,9 @@ from tillhouse.sources.warehouse import Warehouse, checked_name
 
 log = logging.getLogger(__name__)
 
+_ROWS_IN_A_LARGE_TASK = 5_000_000
+_MIN_BATCHES_PER_TASK = 4
+
 
 class ResumableLoad:
     """One load into a warehouse, known by its ``load_id`` across any number of runs.
@@ -52,9 +55,7 @@ class ResumableLoad:
         warehouse.create(*STAR)
         with scratch_space(warehouse.spark) as scratch, self._folders.temporary_folder(self._home, "_new") as pending:
             report, new = check_for_star(feed, warehouse, self._settings, warehouse, self._load_id, scratch)
-            count = max(1, math.ceil(report.accepted / rows_per_batch))
-            divided = derive(TRANSACTIONS.conform(new[TRANSACTIONS]), batch=f"pmod(xxhash64(transaction_id), {count})")
-            writer = divided.repartitionByRange("batch", "transaction_id").write.partitionBy("batch")
+            writer = _in_batches(new[TRANSACTIONS], report.accepted, rows_per_batch).write.partitionBy("batch")
             run_together(
                 warehouse.spark,
                 lambda: warehouse.append(CUSTOMERS, new[CUSTOMERS], batch_size=batch_size),
@@ -85,3 +86,14 @@ class ResumableLoad:
         if due == waiting:
             self._folders.make(f"{self._home}/finished")
         return len(waiting) - len(due)
+
+
+def _in_batches(sales: DataFrame, rows: int, rows_per_batch: int) -> DataFrame:
+    """Deal each task's rows out to some of the batches. That takes no shuffle, and any division will do.
+
+    Where a batch is far larger than a task, each task serves only a few batches, so that its files stay large.
+    """
+    count = max(1, math.ceil(rows / rows_per_batch))
+    served = min(count, _MIN_BATCHES_PER_TASK * math.ceil(_ROWS_IN_A_LARGE_TASK / rows_per_batch))
+    batch = f"(bigint(spark_partition_id()) * {served} + pmod(xxhash64(transaction_id), {served})) % {count}"
+    return derive(TRANSACTIONS.conform(sales), batch=batch)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Deliveries are many small files. At the default cost of opening one, a task would take only 32 of them.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 SETTINGS = {
+    **SMALL_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -19,8 +23,6 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load runs more distinct stages than the default hundred, and a stream runs them again in every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Deliveries are many small files. At the default cost of opening one, a task would take only 32 of them.
-    "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +34,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, until the block ends."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import InputError
 from tillhouse.functions.sql import derive, named, quoted
 from tillhouse.schemas import FILE_ORDER, LINE_ORDER, RAW_RECORD, UNREADABLE_FILES
+from tillhouse.session import apply_defaults
 from tillhouse.sources.datasets import micro_batch_bytes
 from tillhouse.sources.folders import Folders, replacing
 from tillhouse.sources.json_records import as_record, raw_record_columns, with_json_elements
@@ -96,6 +97,9 @@ def _existing(spark: SparkSession, path: str) -> str:
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of ``read_files`` as a stream that delivers each file once, however old it is when it lands."""
+    # Spark looks up a micro-batch's files in a job of its own, by default with one task for every file.
+    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
+    apply_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
     reader = spark.readStream.options(maxBytesPerTrigger=micro_batch_bytes(spark), maxFileAge="36500d")
     return _described(reader.text(folder, wholetext=True))
 

@@ -138,14 +138,14 @@ def track_top_products(
         # A product has one row per day. Once they lie together, the overlapping windows are summed without a shuffle.
         totals = (
             nearby.repartition("product_id")
+            .join(products, "product_id", "left_semi")
             .selectExpr("*", f"explode(array({', '.join(f'day - {back}' for back in range(days))})) AS window_start")
             .where(f"unix_date(window_start) IN ({', '.join(map(str, touched))})")
             .groupBy("window_start", "product_id")
             .agg(*named(total_sales=sales_sum("sales")))
-            .join(products.select("product_id", "product_name"), "product_id")
         )
         best = top_per_key(totals, ["window_start"], ["total_sales DESC", "product_id"], count, "position")
-        UpsertTable(warehouse, TRAILING_TOP_PRODUCTS).upsert(best, batch.number)
+        UpsertTable(warehouse, TRAILING_TOP_PRODUCTS).upsert(best.join(products, "product_id"), batch.number)
 
     totals_per_day = (
         _storable_sales(feed, settings)

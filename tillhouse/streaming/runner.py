@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import is_single_process
+from tillhouse.session import SMALL_FILE_SETTINGS, is_single_process, temporary_defaults
 from tillhouse.sources.scratch import scratch_space
 from tillhouse.sources.warehouse import Warehouse
 
@@ -63,22 +62,14 @@ def start(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _STARTING, _state_defaults(stream.sparkSession):
+    # A query copies the session's settings when it starts.
+    with _STARTING, temporary_defaults(stream.sparkSession, _stream_defaults(spark)):
         return writer.option("checkpointLocation", f"{warehouse.location}/checkpoints/{job}").start()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies its settings when it starts."""
-    defaults = dict(_STATE_DEFAULTS)
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = {**_STATE_DEFAULTS, **SMALL_FILE_SETTINGS}
     if is_single_process(spark):
         # State partitions are never merged, and each costs a store of its own.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return defaults

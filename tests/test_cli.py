@@ -8,6 +8,7 @@ from tests.builders import as_json, record, write_files
 from tillhouse.cli import main
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.reports import TRAILING_TOP_PRODUCTS
 
 
 @pytest.fixture
@@ -46,6 +47,11 @@ def test_a_query_by_name(run, small_dir):
     assert "total_records" in run("query", "raw_feed_profile", small_dir)
 
 
+def test_a_stream_by_name(spark, run, small_dir, tmp_path):
+    run("stream", "top-products", small_dir, tmp_path)
+    assert not Warehouse(spark, str(tmp_path)).read(TRAILING_TOP_PRODUCTS).isEmpty()
+
+
 def test_mistakes_end_with_a_message(run, sample, tmp_path):
     assert "no input" in run("expand", tmp_path / "absent", tmp_path / "out", status=1)
     assert "holds no records" in run("report", tmp_path / "absent", status=1)

@@ -11,6 +11,7 @@ import pytest
 from tests.awkward_data import file_rows
 from tests.builders import as_json, configured, feed_of, frame, product, record, values, write_files
 from tillhouse.errors import InputError
+from tillhouse.operators.profiling import json_field_census
 from tillhouse.plans.intake import Delivery
 from tillhouse.schemas import MALFORMED_LINES, RAW_RECORD, UNREADABLE_FILES
 from tillhouse.sources import json_files, json_lines
@@ -67,6 +68,13 @@ def test_a_line_file_is_split_between_tasks_and_keeps_its_order(spark, warehouse
     assert values(warehouse.read(MALFORMED_LINES), "file_name", "payload") == [("log", '{"cut')]
 
 
+def test_the_census_copes_with_deep_nesting_and_broken_escapes(spark):
+    payloads = ['{"k": ' * 200 + "1" + "}" * 200, r'{"half \ud83d": [{"a": 1}, {"A": "x"}]}']
+    lines = frame(spark, LAYOUTS["feed_lines"], ({"line_id": n, "payload": text} for n, text in enumerate(payloads)))
+    leaves = values(json_field_census(lines).where("json_type != 'object'"), "path", "json_type")
+    assert sorted(leaves) == [("half ?", "array"), (".".join("k" * 200), "number")]
+
+
 def test_exports_write_nulls_and_replace_their_folder(spark, tmp_path):
     rows = [record(1, customer_id=None, product=product(category=None)), record(2, product=None), record(3, region="")]
     expected = json.loads(as_json(rows))

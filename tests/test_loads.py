@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.builders import as_json, feed_of, product, products_of, record, transactions_of, values, write_files
 from tests.faults import failing_write
@@ -62,6 +63,7 @@ def test_a_star_load_keeps_an_audit_trail_and_adds_nothing_when_run_again(spark,
     assert refused == [{**RECORDS[2], "reason": "duplicate_id", "load_id": report.load_id}]
     counts = dict(values(warehouse.read(QUALITY_COUNTS), "issue", "records"))
     assert (len(counts), counts["duplicate_transactions"], counts["date_issues"]) == (8, 2, 0)
+    assert report.issues == {issue.replace("_", " ").title(): count for issue, count in counts.items() if count}
 
     assert loads.append_to_star(feed, warehouse).refused == {"duplicate_id": 1, "already_stored": 3}
     assert star_rows(warehouse) == first
@@ -79,6 +81,19 @@ def test_a_star_load_stops_at_the_first_failure_and_the_next_run_finishes_it(war
     assert [len(rows) for rows in star_rows(warehouse)] == [2, 1, 3]
 
 
+def test_a_load_is_not_affected_by_tasks_that_fail_midway(spark, warehouse, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+
+    feed, undisturbed = feed_of(spark, RECORDS), Warehouse(spark, str(tmp_path / "undisturbed"))
+    loads.append_to_star(feed, undisturbed)
+    report = loads.append_to_star(feed.mapInArrow(fail_at_first, feed.schema), warehouse)
+    assert star_rows(warehouse) == star_rows(undisturbed)
+    assert (report.records, warehouse.read(QUARANTINE).count()) == (4, 1)
+
+
 def test_migration_reports_conflicts_and_can_be_repeated(spark, warehouse):
     wide = SALES.conform(basic_transform(prepare(feed_of(spark, RECORDS))))
     with pytest.raises(KeyViolationError, match="T001"):

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import feed_of, product, products_of, record, transactions_of, values
 from tests.comparing import connect
@@ -94,7 +95,9 @@ def test_free_text_dates(spark):
         "x" * 5000 + " on the 3rd of Sept. 2022": (date(2022, 9, 3), "embedded_date", "day", False),
         "till 7:30, date:2023.04.09": (date(2023, 4, 9), "embedded_date", "day", False),
         "24.12.2022": (date(2022, 12, 24), "embedded_date", "day", False),
-        "01/05/23": (date(2023, 1, 5), "two_digit_year", "day", True),
+        "01/05/23": (date(2023, 5, 1), "two_digit_year", "day", True),
+        "05/01/23": (date(2023, 5, 1), "two_digit_year", "day", True),
+        "08/09/23": (date(2023, 8, 9), "two_digit_year", "day", True),
         "11/05/23": (date(2023, 5, 11), "two_digit_year", "day", True),
         "31-Dec-99": (date(1999, 12, 31), "two_digit_year", "day", False),
         "April 2023": (date(2023, 4, 1), "month_only", "month", False),
@@ -108,6 +111,16 @@ def test_free_text_dates(spark):
     assert {row[1]: row[2:] for row in values(date_repair.recover_free_text_dates(feed))} == expected
 
 
+@pytest.mark.parametrize(
+    ("form", "least"), [("dd/MM/yy", 0.95), ("MM/dd/yy", 0.95), ("'paid' d MMM yyyy 'at 10:30'", 1), ("MMMM d", 0.95)]
+)
+def test_known_days_are_recovered_once_rewritten(spark, medium_dir, form, least):
+    known = prepare(read_dataset(spark, medium_dir, "sale_feed")).where("date LIKE '202_-%Z' AND date_std IS NOT NULL")
+    recovered = date_repair.recover_free_text_dates(known.withColumn("date", F.date_format("date_std", form)))
+    right = values(known.join(recovered, "record_id", "left").selectExpr("recovered_date <=> date_std"))
+    assert statistics.mean(right) >= least
+
+
 def test_recovered_dates_precede_their_arrival(spark, medium_dir):
     recovered = cleaning.recover_free_text_dates(spark, medium_dir).where("recovered_date IS NOT NULL")
     arrivals = read_dataset(spark, medium_dir, "sale_feed").select("record_id", "received_at")

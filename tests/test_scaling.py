@@ -95,6 +95,7 @@ def test_a_flood_of_resends_is_not_compared_pair_by_pair(spark, as_if_large):
         "foreign_key_orphans",
         "load_reconciliation",
         "product_sales_concentration",
+        "sales_by_region",
         "star_append_load",
         "transaction_id_gaps",
     ],

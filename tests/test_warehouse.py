@@ -60,6 +60,8 @@ def test_a_named_batch_is_stored_once_in_files_of_the_batch_size(spark, warehous
 def test_names_that_would_hide_or_misplace_rows_are_refused(spark, warehouse, name):
     with pytest.raises(StorageError):
         warehouse.append(NUMBERS, spark.range(1), batch=name)
+    with pytest.raises(StorageError):
+        warehouse.create(Table(name, NUMBERS.columns))
 
 
 def test_upserts_survive_compaction_and_repetition(spark, warehouse):

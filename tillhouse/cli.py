@@ -22,16 +22,28 @@ from tillhouse.queries.catalogue import named_queries
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, RAW_RECORD, REPORTS, SALES, STAR, TRANSACTIONS, Table
 from tillhouse.session import build_session
 from tillhouse.sources.database import DEFAULT_BATCH_SIZE, Database
+from tillhouse.sources.datasets import read_dataset, stream_dataset
 from tillhouse.sources.json_files import write_array_files
 from tillhouse.sources.json_lines import write_feed
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.ingest import check_files
+from tillhouse.streaming import ingest, monitors, reports
 
 Arguments = argparse.Namespace
 
 _ROWS_SHOWN = 1000
 
+# The continuous jobs, each with the dataset that it follows.
+_STREAMS = {
+    "clean-lines": ("feed_lines", ingest.clean_lines),
+    "drop-resends": ("sale_feed", ingest.drop_resends),
+    "upsert-star": ("sale_feed", ingest.upsert_star),
+    "hourly-quality": ("sale_feed", monitors.count_faults_hourly),
+    "conflict-alerts": ("sale_feed", monitors.alert_on_conflicts),
+    "monthly-sales": ("sale_feed", reports.track_monthly_region_sales),
+    "top-products": ("sale_feed", reports.track_top_products),
+}
+
 
 def load_wide(spark: SparkSession, args: Arguments) -> None:
     """Clean JSON sales files and replace the wide table with them."""
@@ -102,7 +114,16 @@ def expand(spark: SparkSession, args: Arguments) -> None:
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Clean and check each JSON sales file once as it lands in a folder."""
-    check_files(args.input, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+    ingest.check_files(args.input, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a warehouse's tables current from the files that are added to a dataset of a data folder."""
+    dataset, start = _STREAMS[args.name]
+    inputs = [stream_dataset(spark, args.data_dir, dataset)]
+    if start is reports.track_top_products:
+        inputs.append(read_dataset(spark, args.data_dir, "star_products"))
+    start(*inputs, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -167,6 +188,8 @@ _ARGUMENTS = {
     "target": {"help": "a warehouse folder or a JDBC URL"},
     "star": {"help": "the warehouse folder or JDBC URL that holds the star"},
     "warehouse": {"help": "a warehouse folder"},
+    "data_dir": {"help": "the folder that holds the datasets"},
+    "--interval": {"help": "such as '1 minute'; without it, stop once everything present is processed"},
     "--table": {"default": SALES.name, "help": "the name of the wide table (default: %(default)s)"},
     "--batch-size": {"type": _positive, "help": "the most rows in one database insert or Parquet file"},
     "--audit": {"help": "the warehouse folder for refused records and quality counts (default: the target)"},
@@ -178,10 +201,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, where spark-submit does not set it")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add(job: Callable[[SparkSession, Arguments], None], *shared: str) -> argparse.ArgumentParser:
+    def add(job: Callable[..., None], *shared: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
         summary = inspect.getdoc(job)
         options = jobs.add_parser(job.__name__.replace("_", "-"), help=summary, description=summary)
         options.set_defaults(job=job)
+        if names:
+            options.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
         for name in shared:
             options.add_argument(name, **_ARGUMENTS[name])
         return options
@@ -213,23 +238,29 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--count", type=_positive, default=DEFAULT_TARGET, help="how many records in all")
     options.add_argument("--seed", type=int, default=0, help="one seed always gives the same records")
 
-    options = add(watch, "input", "warehouse")
-    options.add_argument("--interval", help="such as '1 minute'; without it, stop once the folder is worked off")
+    add(watch, "input", "warehouse", "--interval")
+    add(stream, "data_dir", "warehouse", "--interval", names=list(_STREAMS))
 
-    options = add(query)
-    options.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")
-    options.add_argument("data_dir", help="the folder that holds the datasets")
+    options = add(query, "data_dir", names=sorted(named_queries()))
     options.add_argument("--output", help="a new folder for the result as Parquet")
     return parser
 
 
+def _new_session(master: str | None) -> SparkSession:
+    spark = build_session(master)
+    # Spark warns of every unpartitioned window. Those of the jobs run over short lists, such as the top five.
+    logs = spark.sparkContext._jvm.org.apache.logging.log4j.core.config.Configurator
+    logs.setLevel("org.apache.spark.sql.execution.window.WindowExec", "ERROR")
+    return spark
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
-        args.job(SparkSession.getActiveSession() or build_session(args.master), args)
+        args.job(SparkSession.getActiveSession() or _new_session(args.master), args)
     except TillhouseError as error:
         print(f"tillhouse: {error}", file=sys.stderr)
         return 1

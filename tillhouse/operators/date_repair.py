@@ -96,8 +96,9 @@ def recover_free_text_dates(feed: DataFrame) -> DataFrame:
     - 'year_from_arrival': 'April 2' is the last such day up to the day after arrival, which allows for zones;
     - 'none': nothing was found, or what was found is no real day.
 
-    Numbers are read month first, unless that is no day or only the day-first reading precedes the arrival.
-    ``ambiguous`` marks the dates that could be read both ways. Nothing depends on the day on which the job runs.
+    ``ambiguous`` marks numbers that can be read both month first and day first. Most sales arrive promptly, so the
+    reading closest before the arrival wins, and month first if both lie after it. Nothing depends on the day on
+    which the job runs.
     """
     rejected = feed.where(F.col("date").isNotNull() & standard_date("date").isNull())
     texts = derive(rejected, _text="lower(date)")
@@ -116,10 +117,8 @@ def recover_free_text_dates(feed: DataFrame) -> DataFrame:
         _written=_reading("_month", "_day"),
         _swapped=f"CASE WHEN _clue.fields = 'mdy' AND _clue.m < 'a' THEN {_reading('_day', '_month')} END",
     )
-    recovered = derive(
-        readings,
-        recovered_date="if(_written > _tomorrow AND _swapped <= _tomorrow, _swapped, coalesce(_written, _swapped))",
-    )
+    possible = ", ".join(f"CASE WHEN {reading} <= _tomorrow THEN {reading} END" for reading in ("_written", "_swapped"))
+    recovered = derive(readings, recovered_date=f"coalesce(greatest({possible}), _written, _swapped)")
     return recovered.selectExpr(
         "record_id",
         "date",

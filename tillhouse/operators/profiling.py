@@ -76,8 +76,12 @@ def json_field_census(lines: DataFrame) -> DataFrame:
             found, pending = set(), [("", json.loads(document))]
             while pending:
                 prefix, members = pending.pop()
-                found.update((prefix + key, types.get(type(value), "number")) for key, value in members.items())
-                pending += [(f"{prefix}{key}.", value) for key, value in members.items() if isinstance(value, dict)]
+                for key, value in members.items():
+                    # JSON can escape half of a surrogate pair, which no UTF-8 string can hold.
+                    path = prefix + key.encode(errors="replace").decode()
+                    found.add((path, types.get(type(value), "number")))
+                    if isinstance(value, dict):
+                        pending.append((f"{path}.", value))
             return [{"path": path, "json_type": json_type} for path, json_type in sorted(found)]
 
         return documents.map(walk)

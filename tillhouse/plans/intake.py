@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 
 from tillhouse.errors import InputError
 from tillhouse.functions.dates import DATE_FORMS
 from tillhouse.functions.sql import derive, quoted
-from tillhouse.operators.checks import DEFAULT_LIMITS, Limits, check_counts
+from tillhouse.operators.checks import DEFAULT_LIMITS, Limits, check_counts, issue_summary
 from tillhouse.operators.cleaning import advanced_transform, fill_customer, prepare
 from tillhouse.schemas import (
     FEED_ORDER,
@@ -68,11 +68,12 @@ DEFAULT_SETTINGS = LoadSettings()
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of the records of one load. ``load_id`` marks its rows in the audit tables."""
+    """What became of the records of one load, and what its checks found. ``load_id`` marks its audit rows."""
 
     load_id: str
     accepted: int
     refused: Mapping[str, int]
+    issues: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def records(self) -> int:
@@ -83,12 +84,12 @@ def ingest_files(path: str, audit: Warehouse, scratch: str | None = None) -> Dat
     """Parse the JSON array files at ``path`` once, list the unreadable ones in ``audit`` and return the raw feed."""
     files = json_files.read_files(audit.spark, path)
     with temporary_defaults(audit.spark, SMALL_FILE_SETTINGS):
-        parsed, empty = run_together(
+        parsed, _ = run_together(
             audit.spark,
             lambda: stage(json_files.parse_files(files), scratch),
-            lambda: json_files.zero_byte_files(audit.spark, path),
+            lambda: audit.append(UNREADABLE_FILES, json_files.zero_byte_files(audit.spark, path).hint("rebalance")),
         )
-        audit.append(UNREADABLE_FILES, json_files.unreadable_files(parsed).unionByName(empty).hint("rebalance"))
+    audit.append(UNREADABLE_FILES, json_files.unreadable_files(parsed).hint("rebalance"))
     return json_files.records_of(parsed)
 
 
@@ -137,10 +138,18 @@ def quarantine(judged: DataFrame, feed_columns: Sequence[str], audit: Warehouse,
 
 
 def record_counts(counts: DataFrame, audit: Warehouse, load_id: str) -> None:
-    """Keep the counts of the quality checks. A load id is recorded only once."""
+    """Keep the counts of the quality checks per file. A load id is recorded only once."""
     audit.append(QUALITY_COUNTS, derive(counts, load_id=quoted(load_id)), batch=load_id)
 
 
+def record_issues(counts: DataFrame, audit: Warehouse, load_id: str) -> dict[str, int]:
+    """Keep the eight counts of a whole load, and log and return those above zero."""
+    record_counts(derive(counts, file_id="NULL"), audit, load_id)
+    issues = dict(issue_summary(audit.read(QUALITY_COUNTS, load_id)).select("issue", "records").collect())
+    log.info("load %s has these quality issues: %s", load_id, issues or "none")
+    return issues
+
+
 def load_report(judged: DataFrame, load_id: str) -> LoadReport:
     """Count and log the judged records by their outcome."""
     outcomes = dict(judged.groupBy("reason").count().collect())

@@ -1,3 +1,4 @@
+-- Failures of each check per delivery, and the share of its records that fail any.
 SELECT batch_id, min(received_at)::DATE AS first_day, count(*) AS records,
        count(*) FILTER (missing_customer) AS missing_customer,
        count(*) FILTER (negative_quantities) AS negative_quantities,

@@ -1,3 +1,4 @@
+-- Ids and regions that differ only in case, accents or padding, and the usual spelling of each.
 WITH counted AS (
     SELECT field, spelling, count(*) AS records
     FROM (UNPIVOT (SELECT transaction_id, customer_id, product.id AS product_id, region FROM sale_feed)

@@ -1,3 +1,4 @@
+-- How many of the customers who first bought in a month buy again in each later month.
 WITH purchases AS (
     SELECT *, min(date_std) OVER (PARTITION BY customer_id) AS first_day
     FROM star_transactions

@@ -1,3 +1,4 @@
+-- Each stored customer's sales, range of products, first and last day and main region.
 WITH main_regions AS (
     SELECT customer_id, region AS main_region FROM star_transactions WHERE region IS NOT NULL
     GROUP BY customer_id, region

@@ -1,3 +1,4 @@
+-- A stored summary for every combination of month, region and category that a dashboard can filter on.
 SELECT grouping(month) = 0 AS by_month, grouping(region) = 0 AS by_region, grouping(category) = 0 AS by_category,
        month, region, category, count(*) AS transactions, sum(quantity)::BIGINT AS units,
        sum(total_value)::DECIMAL(22,2) AS total_sales,

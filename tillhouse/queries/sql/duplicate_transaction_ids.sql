@@ -1,3 +1,4 @@
+-- The repeated transaction ids, with their numbers of copies, of distinct versions and of deliveries.
 SELECT transaction_id, count(*) AS copies,
        count(DISTINCT (customer_id, product_id, product_name, category, price_text, raw_quantity, date, region))
            AS versions,

@@ -1,3 +1,4 @@
+-- Records without a valid price, revalued at the product's last valid price or else at its list price.
 WITH records AS {{typed_records feed_records}}
 SELECT r.record_id, r.product_id, coalesce(v.price, p.price)::DECIMAL(18,6) AS filled_price,
        CASE WHEN v.price > 0 THEN 'feed' WHEN p.price > 0 THEN 'dimension' ELSE 'none' END AS source,

@@ -1,3 +1,4 @@
+-- How much of each month's reported sales rests on rows with a quality flag.
 WITH flags AS (
     SELECT strftime(date_std, '%Y-%m') AS month, total_value,
            unnest(['has_missing_customer', 'had_negative_quantity', 'had_date_format_issue', 'has_suspicious_values',

@@ -1,3 +1,4 @@
+-- Every key path and value type in the JSON log, for spotting drift that a fixed layout hides.
 WITH RECURSIVE members (line_id, path, value) AS (
     SELECT line_id, NULL::VARCHAR, document FROM {{judged_lines}} WHERE status = 'record'
     UNION ALL

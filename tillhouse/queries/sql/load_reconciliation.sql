@@ -1,3 +1,4 @@
+-- For each delivery, how many records an append to the stored star loads, refuses or finds stored already.
 WITH outcomes AS (
     SELECT batch_id, signed_total,
            coalesce(reason,

@@ -1,3 +1,4 @@
+-- A stored table of each product's prices as dated periods, derived from the wide table.
 WITH daily AS (
     SELECT product_id, date_std, price
     FROM sales_wide WHERE product_id IS NOT NULL AND date_std IS NOT NULL AND price > 0

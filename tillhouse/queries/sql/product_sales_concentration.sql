@@ -1,3 +1,4 @@
+-- All products ranked by sales with their cumulative share, which shows how few carry the business.
 WITH totals AS (
     SELECT product_id, sum(total_value)::DECIMAL(22,2) AS total_sales
     FROM {{stored_sales}} WHERE product_id IS NOT NULL AND total_value > 0 GROUP BY product_id

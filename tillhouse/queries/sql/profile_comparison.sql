@@ -1,3 +1,4 @@
+-- How far the basic and the advanced profile disagree about each region's sales.
 SELECT region, count(*) AS transactions,
        coalesce(sum(round(absolute_total, 2)), 0)::DECIMAL(22,2) AS basic_sales,
        coalesce(sum(total_value), 0)::DECIMAL(22,2) AS net_sales,

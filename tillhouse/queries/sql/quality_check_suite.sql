@@ -1,3 +1,4 @@
+-- Which of the eight checks each record fails. Missing customers are flagged and become 'Unknown'.
 SELECT record_id, coalesce(r.customer_id, 'Unknown') AS customer_id,
        r.customer_id IS NULL AS missing_customer,
        had_negative_quantity AS negative_quantities,

@@ -1,3 +1,4 @@
+-- Each region's monthly sales against the month before and the same month a year earlier.
 WITH totals AS (
     SELECT region, date_trunc('month', date_std) AS first_day, sum(total_value)::DECIMAL(22,2) AS sales
     FROM star_transactions WHERE date_std IS NOT NULL AND total_value IS NOT NULL GROUP BY ALL

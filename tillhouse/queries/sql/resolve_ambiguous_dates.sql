@@ -1,3 +1,4 @@
+-- Dates like 05/03/2023, reread day first where that is the habit of their delivery.
 WITH year_last AS (
     SELECT record_id, batch_id, date_std,
            try_cast(regexp_extract(date, '(\d+)[-/](\d+)', 1) AS INT) AS a,

@@ -1,3 +1,4 @@
+-- The stored monthly summary before and after the feed's new, late and corrected sales.
 WITH both_states AS (
     SELECT date_std, total_value, false AS merged FROM star_transactions
     UNION ALL

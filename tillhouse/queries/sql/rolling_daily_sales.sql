@@ -1,3 +1,4 @@
+-- Daily sales per region with trailing 7-day, 28-day and year-to-date totals.
 WITH daily AS (
     SELECT region, date_std, sum(total_value)::DECIMAL(22,2) AS day_sales
     FROM star_transactions WHERE date_std IS NOT NULL AND total_value IS NOT NULL GROUP BY ALL

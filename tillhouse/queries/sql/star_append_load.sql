@@ -1,3 +1,4 @@
+-- A copy of the stored star after the feed's new sales, customers and products have been added to it.
 WITH transactions AS (
     SELECT *, false AS is_new FROM star_transactions UNION ALL SELECT *, true FROM {{fact_rows appended_records}}
 ), products AS (

@@ -1,3 +1,4 @@
+-- For each product, how far the stored totals are from quantity times its one list price.
 WITH compared_sales AS (
     SELECT product_id, abs(total_value) AS stored_value, abs(quantity::DECIMAL(20,0) * price) AS list_value
     FROM {{stored_sales}} WHERE quantity IS NOT NULL AND total_value IS NOT NULL AND price IS NOT NULL

@@ -1,3 +1,4 @@
+-- An alert for each pair of conflicting versions of a transaction that arrive within a day.
 WITH records AS (
     SELECT *,
            json_array(customer_id, product_id, product_name, category, price_text, raw_quantity, date, region) AS content

@@ -1,3 +1,4 @@
+-- Records and quality faults per hour of arrival, kept current from the feed.
 SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS records,
        count(*) FILTER (missing_customer) AS missing_customer,
        count(*) FILTER (negative_quantities) AS negative_quantities,

@@ -1,3 +1,4 @@
+-- The five best sellers of every run of seven days, kept current from the feed.
 WITH totals AS (
     SELECT window_start, product_id, sum(total_value)::DECIMAL(22,2) AS total_sales
     FROM (SELECT *, received_at::DATE - unnest([0, 1, 2, 3, 4, 5, 6]) AS window_start

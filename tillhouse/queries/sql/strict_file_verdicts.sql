@@ -1,3 +1,4 @@
+-- Whether each delivered file would survive an all-or-nothing load, and what would stop it.
 WITH records AS (
     SELECT *, count(transaction_id) OVER (PARTITION BY file_id, transaction_id) AS copies,
               count(DISTINCT (product_name, category, price)) OVER (PARTITION BY file_id, product_id) AS versions

@@ -1,3 +1,4 @@
+-- The five best sellers of each region and month.
 WITH totals AS (
     SELECT region, strftime(date_std, '%Y-%m') AS month, product_id, product_name,
            sum(total_value)::DECIMAL(22,2) AS total_sales

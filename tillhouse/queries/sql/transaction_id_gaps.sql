@@ -1,3 +1,4 @@
+-- Runs of transaction numbers that were neither stored nor delivered, a sign of lost records.
 WITH numbers AS (
     SELECT DISTINCT transaction_id[2:]::BIGINT AS number
     FROM (SELECT transaction_id FROM star_transactions UNION ALL SELECT transaction_id FROM sale_feed)

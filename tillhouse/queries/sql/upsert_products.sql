@@ -1,3 +1,4 @@
+-- A copy of the product table with the feed's latest names, categories and prices, with each row's action.
 WITH merged AS (
     SELECT product_id, coalesce(f.product_name, s.product_name) AS product_name,
            coalesce(f.category, s.category) AS category, coalesce(f.price, s.price) AS price

@@ -1,3 +1,4 @@
+-- A copy of the fact table after the feed's new sales and corrections are merged in, with each row's action.
 WITH incoming AS (
     SELECT f.*,
            CASE WHEN s.transaction_id IS NULL THEN 'inserted'

@@ -131,6 +131,9 @@ REPORTS = Table(
 
 # What loads leave behind for the people who look after the data.
 QUARANTINE = Table("quarantine")
-QUALITY_COUNTS = Table("quality_counts")
+# The file is null in the counts of a whole load.
+QUALITY_COUNTS = Table(
+    "quality_counts", {"load_id": "string", "file_id": "bigint", "issue": "string", "records": "bigint"}
+)
 UNREADABLE_FILES = Table("unreadable_files", {"file_id": "bigint", "file_name": "string", "bytes": "bigint"})
 MALFORMED_LINES = Table("malformed_lines")

@@ -113,7 +113,9 @@ class Warehouse:
         return f"{self._table_folder(table)}/v{version:06d}"
 
     def _table_folder(self, table: Table) -> str:
-        return f"{self.location}/{checked_name(table.name)}"
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", table.name):
+            raise StorageError(f"the table name {table.name!r} must be a letter followed by letters, digits or '_'")
+        return f"{self.location}/{table.name}"
 
     @staticmethod
     def _write(table: Table, rows: DataFrame, path: str, batch_size: int | None) -> None:

@@ -38,7 +38,16 @@ def test_unreadable_files_are_listed_and_harm_no_other(warehouse, tmp_path):
     feed = Delivery(folder).ingest(warehouse)
 
     assert values(feed, "received_at", "position", "transaction_id") == [(datetime(2023, 7, 1, 12), 1, "T001")]
-    assert sorted(values(warehouse.read(UNREADABLE_FILES), "file_name")) == sorted([*broken, "latin1.json"])
+    listed = sorted(values(warehouse.read(UNREADABLE_FILES), "file_path"))
+    assert listed == sorted(f"{folder}/{name}" for name in (*broken, "latin1.json"))
+
+
+def test_files_of_one_name_in_different_subfolders_stay_apart(warehouse, tmp_path):
+    folder = write_files(tmp_path / "in", {"sales.json": as_json([record(1)])})
+    write_files(tmp_path / "in/monday", {"sales.json": as_json([record(2)])})
+    write_files(tmp_path / "in/tuesday", {"sales.json": ""})
+    assert len(set(values(Delivery(folder).ingest(warehouse), "file_id"))) == 2
+    assert values(warehouse.read(UNREADABLE_FILES), "file_path") == [f"{folder}/tuesday/sales.json"]
 
 
 def test_numbers_keep_every_digit_and_the_last_repeated_key_counts(warehouse, tmp_path):
@@ -65,7 +74,7 @@ def test_a_line_file_is_split_between_tasks_and_keeps_its_order(spark, warehouse
 
     assert feed.select("block").distinct().count() > 3
     assert values(feed.orderBy(*delivery.order), "transaction_id") == ids
-    assert values(warehouse.read(MALFORMED_LINES), "file_name", "payload") == [("log", '{"cut')]
+    assert values(warehouse.read(MALFORMED_LINES), "file_path", "payload") == [(f"{delivery.path}/log", '{"cut')]
 
 
 def test_the_census_copes_with_deep_nesting_and_broken_escapes(spark):

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""
+"""Transformations from DataFrames to DataFrames. None of them changes a stored table.
+
+Most are lazy. Those that iterate, or that need one result several times, write it to scratch space when called.
+"""

@@ -37,6 +37,7 @@ DEFAULT_EXTRA_PRODUCTS = (
 
 # Where numbering starts in a sample whose ids begin with T but hold no number.
 _NUMBER_AFTER_UNNUMBERED = 6
+_RECORDS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -123,8 +124,9 @@ def new_records(feed: DataFrame, extra_products: DataFrame, count: int, recipe:
     def defect(name: str, chance: float) -> str:
         return f"{draws.chance('eligible', recipe.eligible_chance)} AND {draws.chance(name, chance)}"
 
+    tasks = max(spark.sparkContext.defaultParallelism, count // _RECORDS_PER_TASK)
     drawn = derive(
-        spark.range(first, first + count),
+        spark.range(first, first + count, numPartitions=tasks),
         transaction_id=numbered_id("T", "id"),
         customer_id=numbered_id("C", draws.between("customer", 1, recipe.customers)),
         product_slot=draws.between("product", 1, product_count),

@@ -135,5 +135,5 @@ QUARANTINE = Table("quarantine")
 QUALITY_COUNTS = Table(
     "quality_counts", {"load_id": "string", "file_id": "bigint", "issue": "string", "records": "bigint"}
 )
-UNREADABLE_FILES = Table("unreadable_files", {"file_id": "bigint", "file_name": "string", "bytes": "bigint"})
+UNREADABLE_FILES = Table("unreadable_files", {"file_id": "bigint", "file_path": "string", "bytes": "bigint"})
 MALFORMED_LINES = Table("malformed_lines")

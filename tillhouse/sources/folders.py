@@ -42,10 +42,11 @@ class Folders:
 
     def names_in(self, path: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
-        if not self.exists(path):
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path(path)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names(path))
+
+    def is_empty(self, path: str) -> bool:
+        """Whether the folder is absent or holds only hidden names."""
+        return not any(self._visible_names(path))
 
     def bytes_in(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -73,6 +74,11 @@ class Folders:
         finally:
             self._system.delete(self._path(path), True)
 
+    def _visible_names(self, path: str) -> Iterator[str]:
+        statuses = self._system.listStatus(self._path(path)) if self.exists(path) else []
+        names = (status.getPath().getName() for status in statuses)
+        return (name for name in names if not name.startswith(("_", ".")))
+
     def _new_folder(self, parent: str, prefix: str) -> str:
         path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self.make(path)

@@ -5,13 +5,13 @@ delivery too large for one task's memory belongs in line files, which are split
 
 A file named ``<arrival>_<id>.json``, such as ``20230409T140500000000_17.json``, carries its arrival time (UTC, to
 the microsecond) and its id in its name. Any other file arrives at its modification time and gets an id from a hash
-of its name.
+of its path. Subfolders are read too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -26,10 +26,10 @@ from tillhouse.sources.datasets import micro_batch_bytes
 from tillhouse.sources.folders import Folders, replacing
 from tillhouse.sources.json_records import as_record, raw_record_columns, with_json_elements
 
-_LANDED_NAME = quoted(r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d{6})_(-?\d+)\.json\z")
-_FILE_ID = f"coalesce(try_cast(regexp_extract(file_name, {_LANDED_NAME}, 8) AS bigint), xxhash64(file_name))"
+_LANDED_NAME = quoted(r"^.*/(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d{6})_(-?\d+)\.json\z")
+_FILE_ID = f"coalesce(try_cast(regexp_extract(file_path, {_LANDED_NAME}, 8) AS bigint), xxhash64(file_path))"
 _RECEIVED_AT = f"""coalesce(
-    try_cast(regexp_replace(file_name, {_LANDED_NAME}, '$1-$2-$3 $4:$5:$6.$7') AS timestamp_ntz),
+    try_cast(regexp_replace(file_path, {_LANDED_NAME}, '$1-$2-$3 $4:$5:$6.$7') AS timestamp_ntz),
     timestampadd(MICROSECOND, unix_micros(modified_at), TIMESTAMP_NTZ '1970-01-01 00:00:00'))"""
 _NAME_TO_LAND = "concat(rpad(translate(cast(received_at AS string), ' -:.', 'T'), 21, '0'), '_', file_id, '.json')"
 
@@ -74,19 +74,20 @@ def write_array_files(feed: DataFrame, folder: str) -> None:
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at ``path``, a file or a folder: file_id, file_name, received_at, bytes and body."""
-    return _described(spark.read.text(_existing(spark, path), wholetext=True))
+    """One row per file at ``path``, a file or a folder: file_id, file_path, received_at, bytes and body."""
+    return _described(spark.read.text(_existing(spark, path), wholetext=True, recursiveFileLookup=True))
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the files at ``path``, with its file_name, its ``payload`` and the columns ``LINE_ORDER``.
+    """One row per line of the files at ``path``, with its file_path, its ``payload`` and the columns ``LINE_ORDER``.
 
     ``block`` is the offset of the split that holds the line, and ``line_id`` rises within a split. Both depend on
     how the files were split, so the rows must be staged before they are used twice.
     """
-    lines = _described(spark.read.text(_existing(spark, path)), block="_metadata.file_block_start")
+    texts = spark.read.text(_existing(spark, path), recursiveFileLookup=True)
+    lines = _described(texts, block="_metadata.file_block_start")
     numbered = derive(lines, line_id="monotonically_increasing_id()", payload="body")
-    return numbered.select(*LINE_ORDER, "file_name", "payload")
+    return numbered.select(*LINE_ORDER, "file_path", "payload")
 
 
 def _existing(spark: SparkSession, path: str) -> str:
@@ -101,13 +102,21 @@ def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
     apply_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
     reader = spark.readStream.options(maxBytesPerTrigger=micro_batch_bytes(spark), maxFileAge="36500d")
-    return _described(reader.text(folder, wholetext=True))
+    return _described(reader.text(folder, wholetext=True, recursiveFileLookup=True))
+
+
+def _decoded(uri: str) -> str:
+    return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
+def _without_scheme(path: str) -> str:
+    return f"regexp_replace({path}, '^[^/]*/+', '/')"
 
 
 def _described(texts: DataFrame, **more: str) -> DataFrame:
     files = texts.select(
         *named(
-            file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
+            file_path=_without_scheme(_decoded("_metadata.file_path")),
             modified_at="_metadata.file_modification_time",
             bytes="_metadata.file_size",
             body="value",
@@ -149,10 +158,10 @@ def zero_byte_files(spark: SparkSession, path: str) -> DataFrame:
 
     They are what remains of Spark's own listing after taking away the names that a scan returns. No file is read.
     """
-    scan = spark.read.format("binaryFile").load(path)
+    scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     # One string for all names: ``DataFrame.inputFiles`` would make a call to the JVM for each.
     listing = spark.sparkContext._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
-    names = pa.array([unquote(file.rpartition("/")[2]) for file in listing.splitlines()], pa.string())
-    opened = scan.selectExpr("substring_index(path, '/', -1) AS file_name")
-    skipped = spark.createDataFrame(pa.table({"file_name": names})).join(opened, "file_name", "left_anti")
-    return skipped.selectExpr(f"{_FILE_ID} AS file_id", "file_name", "0L AS bytes")
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(listing.splitlines(), pa.string())}))
+    listed = uris.select(*named(file_path=_without_scheme(_decoded("uri"))))
+    skipped = listed.join(scan.select(*named(file_path=_without_scheme("path"))), "file_path", "left_anti")
+    return skipped.selectExpr(f"{_FILE_ID} AS file_id", "file_path", "0L AS bytes")

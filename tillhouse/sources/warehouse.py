@@ -59,7 +59,7 @@ class Warehouse:
         """The rows stored now, in the table or in one of its batches. Later writes do not change the frame."""
         folder = f"{self.folder_of(table)}/{batch}"
         reader = self.spark.read.option("recursiveFileLookup", True)
-        if self._folders.names_in(folder):
+        if not self._folders.is_empty(folder):
             reader = reader.schema(ddl(table.columns)) if table.columns else reader.option("mergeSchema", True)
             return reader.parquet(folder)
         if not table.columns:

@@ -52,6 +52,11 @@ def test_a_stream_by_name(spark, run, small_dir, tmp_path):
     assert not Warehouse(spark, str(tmp_path)).read(TRAILING_TOP_PRODUCTS).isEmpty()
 
 
+def test_reports_on_a_live_star(run, small_dir, tmp_path):
+    run("stream", "upsert-star", small_dir, tmp_path)
+    assert "2023-06" in run("report", tmp_path, "--live")
+
+
 def test_mistakes_end_with_a_message(run, sample, tmp_path):
     assert "no input" in run("expand", tmp_path / "absent", tmp_path / "out", status=1)
     assert "holds no records" in run("report", tmp_path / "absent", status=1)

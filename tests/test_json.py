@@ -28,7 +28,7 @@ def test_landed_files_hold_their_bodies_byte_for_byte(spark, tmp_path):
     assert sorted(read) == [(row["file_id"], row["received_at"], row["body"]) for row in rows if row["body"]]
 
 
-def test_unreadable_files_are_listed_and_harm_no_other(warehouse, tmp_path):
+def test_unreadable_files_are_listed_and_harm_no_other(warehouse, tmp_path, caplog):
     good = as_json([record(1)])
     broken = {"cut+off 5%.json": good[:-5], "zero bytes+.json": "", "twice.json": good + good, "object.json": "{}"}
     folder = write_files(tmp_path / "in", {"good.json": good, "none.json": "[]", **broken})
@@ -40,6 +40,7 @@ def test_unreadable_files_are_listed_and_harm_no_other(warehouse, tmp_path):
     assert values(feed, "received_at", "position", "transaction_id") == [(datetime(2023, 7, 1, 12), 1, "T001")]
     listed = sorted(values(warehouse.read(UNREADABLE_FILES), "file_path"))
     assert listed == sorted(f"{folder}/{name}" for name in (*broken, "latin1.json"))
+    assert "skipped 5 unreadable files" in caplog.text
 
 
 def test_files_of_one_name_in_different_subfolders_stay_apart(warehouse, tmp_path):

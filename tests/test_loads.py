@@ -135,13 +135,13 @@ def test_an_interrupted_load_ends_like_an_uninterrupted_one(spark, warehouse, tm
 
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, warehouse):
     merges.upsert_transactions(feed_of(spark, [record(1), record(2), record(3)]), warehouse)
-    before = star_rows(warehouse)[2]
+    before = star_rows(warehouse)
     feed = [record(1, region=None), record(2), record(4, customer_id="C2", product=product("P2"))]
     feed.append(record(5, quantity=2**40))
 
     with failing_write("transactions"):
         merges.upsert_transactions(feed_of(spark, feed), warehouse)
-    assert star_rows(warehouse)[2] == before
+    assert star_rows(warehouse) == before
 
     actions = merges.upsert_transactions(feed_of(spark, feed), warehouse)
     customers, products, transactions = merged = star_rows(warehouse)

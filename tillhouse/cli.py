@@ -13,13 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import InputError, TillhouseError
 from tillhouse.operators.expansion import Recipe
+from tillhouse.operators.reports import standard_reports
 from tillhouse.plans import loads, merges, publishing
 from tillhouse.plans.expansion import DEFAULT_TARGET, expand_feed
 from tillhouse.plans.intake import Delivery, LoadSettings
 from tillhouse.plans.migration import migrate_to_star
 from tillhouse.plans.resumable_load import ResumableLoad
 from tillhouse.queries.catalogue import named_queries
-from tillhouse.schemas import CUSTOMERS, PRODUCTS, RAW_RECORD, REPORTS, SALES, STAR, TRANSACTIONS, Table
+from tillhouse.schemas import (
+    BASIC_TRANSACTIONS,
+    CUSTOMERS,
+    PRODUCTS,
+    RAW_RECORD,
+    REPORTS,
+    SALES,
+    STAR,
+    TRANSACTIONS,
+    Table,
+)
 from tillhouse.session import build_session
 from tillhouse.sources.database import DEFAULT_BATCH_SIZE, Database
 from tillhouse.sources.datasets import read_dataset, stream_dataset
@@ -83,7 +94,11 @@ def migrate(spark: SparkSession, args: Arguments) -> None:
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Print sales by region, the top five products and the monthly trend of a stored star."""
-    for rows in loads.star_reports(_stored_star(spark, args.star), positive_regions=not args.all_totals):
+    star = _stored_star(spark, args.star)
+    if args.live and not isinstance(star, Warehouse):
+        raise InputError("only a warehouse holds a live star")
+    transactions = ingest.live_transactions(star).read() if args.live else star.read(BASIC_TRANSACTIONS)
+    for rows in standard_reports(transactions, star.read(PRODUCTS), positive_regions=not args.all_totals):
         _show(rows)
 
 
@@ -226,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(report, "star")
     options.add_argument("--all-totals", action="store_true", help="count returns against their region as well")
+    options.add_argument("--live", action="store_true", help="report on the star that the upsert-star stream keeps")
 
     options = add(publish, "warehouse")
     options.add_argument("url", help="the JDBC URL of the database")

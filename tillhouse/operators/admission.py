@@ -18,9 +18,10 @@ from tillhouse.schemas import FEED_ORDER, TEXT_WIDTHS
 REASONS = ("missing_id", "too_long", "out_of_range", "duplicate_id", "already_stored")
 
 # The bounds are the least magnitudes that no longer fit int, and decimal(10,2) and decimal(12,2) after rounding.
+# Up to a hundred units at a price that fits give a total that fits, so most totals need not be worked out here.
 OUT_OF_RANGE = """(quantity NOT BETWEEN -2147483647 AND 2147483647
     OR abs(price) >= 99999999.995
-    OR abs(signed_total) >= 9999999999.995)"""
+    OR quantity NOT BETWEEN -100 AND 100 AND abs(signed_total) >= 9999999999.995)"""
 
 
 def too_long(columns: Iterable[str] = TEXT_WIDTHS) -> str:

@@ -23,11 +23,12 @@ from tillhouse.schemas import (
     QUARANTINE,
     RAW_RECORD,
     UNREADABLE_FILES,
+    Table,
 )
 from tillhouse.session import SMALL_FILE_SETTINGS, run_together, temporary_defaults
 from tillhouse.sources import json_files, json_lines
 from tillhouse.sources.scratch import stage
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, new_batch_name
 
 log = logging.getLogger(__name__)
 
@@ -84,22 +85,29 @@ def ingest_files(path: str, audit: Warehouse, scratch: str | None = None) -> Dat
     """Parse the JSON array files at ``path`` once, list the unreadable ones in ``audit`` and return the raw feed."""
     files = json_files.read_files(audit.spark, path)
     with temporary_defaults(audit.spark, SMALL_FILE_SETTINGS):
-        parsed, _ = run_together(
+        parsed, empty = run_together(
             audit.spark,
             lambda: stage(json_files.parse_files(files), scratch),
-            lambda: audit.append(UNREADABLE_FILES, json_files.zero_byte_files(audit.spark, path).hint("rebalance")),
+            lambda: stage(json_files.zero_byte_files(audit.spark, path).hint("rebalance"), scratch),
         )
-    audit.append(UNREADABLE_FILES, json_files.unreadable_files(parsed).hint("rebalance"))
+    _set_aside(json_files.unreadable_files(parsed).unionByName(empty), UNREADABLE_FILES, audit)
     return json_files.records_of(parsed)
 
 
 def ingest_lines(lines: DataFrame, audit: Warehouse, scratch: str | None = None) -> DataFrame:
     """Parse the lines once, keep the malformed ones with their text in ``audit`` and return all with their status."""
     parsed = stage(json_lines.parse_lines(lines), scratch)
-    audit.append(MALFORMED_LINES, json_lines.malformed_lines(parsed))
+    _set_aside(json_lines.malformed_lines(parsed), MALFORMED_LINES, audit)
     return parsed.drop("payload")
 
 
+def _set_aside(rows: DataFrame, table: Table, audit: Warehouse) -> None:
+    batch = new_batch_name()
+    audit.append(table, rows.hint("rebalance"), batch=batch)
+    if count := audit.read(table, batch).count():
+        log.warning("skipped %d %s; see the table %s", count, table.name.replace("_", " "), table.name)
+
+
 @dataclass(frozen=True)
 class Delivery:
     """A JSON file of sales or a folder of them: one array in each file or, with ``lines``, one record per line."""

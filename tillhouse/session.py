@@ -1,4 +1,4 @@
-"""Spark session set-up, and running independent Spark actions side by side."""
+"""The Spark session: its settings, its size estimates, and running independent actions side by side."""
 
 from __future__ import annotations
 
@@ -12,26 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Deliveries are many small files. At the default cost of opening one, a task would take only 32 of them.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
-SETTINGS = {
+_QUERY_DEFAULTS = {
     **SMALL_FILE_SETTINGS,
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs a following aggregate its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, so Spark should split a stage's code rather than exceed this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     # A load runs more distinct stages than the default hundred, and a stream runs them again in every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression doubles the time spent building plans.
+    # Recording a Python call site for every column expression costs several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for the jobs. Their results are the same on any other session."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillhouse").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, _QUERY_DEFAULTS)
+    return spark
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:

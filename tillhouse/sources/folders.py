@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from tillhouse.errors import StorageError
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+def export_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier export in the folder.
 
     Spark's overwrite mode empties the folder whatever it holds, so a folder with anything but Spark's own output

@@ -23,7 +23,7 @@ from tillhouse.functions.sql import derive, named, quoted
 from tillhouse.schemas import FILE_ORDER, LINE_ORDER, RAW_RECORD, UNREADABLE_FILES
 from tillhouse.session import apply_defaults
 from tillhouse.sources.datasets import micro_batch_bytes
-from tillhouse.sources.folders import Folders, replacing
+from tillhouse.sources.folders import Folders, export_writer
 from tillhouse.sources.json_records import as_record, raw_record_columns, with_json_elements
 
 _LANDED_NAME = quoted(r"^.*/(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d{6})_(-?\d+)\.json\z")
@@ -70,7 +70,8 @@ def write_array_files(feed: DataFrame, folder: str) -> None:
             yield pa.record_batch({"body": ["[\n" + ",\n".join(batch["record"].to_pylist()) + "\n]"]})
 
     records = feed.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS record")
-    replacing(records.mapInArrow(as_arrays, "body string"), folder).option("maxRecordsPerFile", 1).text(folder)
+    arrays = records.mapInArrow(as_arrays, "body string")
+    export_writer(arrays, folder).option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:

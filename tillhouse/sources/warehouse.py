@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +52,13 @@ class Warehouse:
         for table in tables:
             folder = self.folder_of(table)
             self._folders.make(folder)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({ddl(table.columns)}) "
-                f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(folder)}"
-            )
+            if self.spark.catalog.tableExists(self.sql_name(table)):
+                self._point_catalog_at(table, folder)
+            else:
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({ddl(table.columns)}) "
+                    f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(folder)}"
+                )
 
     def read(self, table: Table, batch: str = "") -> DataFrame:
         """The rows stored now, in the table or in one of its batches. Later writes do not change the frame."""
@@ -72,23 +77,39 @@ class Warehouse:
         A batch name is stored once: appending under it again changes nothing, which makes a retried step safe. The
         rows are computed even then, since a streaming micro-batch commits its state only when it is consumed.
         """
+        with self.appending(table, rows, batch_size=batch_size, batch=batch):
+            pass
+
+    def replace(self, table: Table, rows: DataFrame, *, batch_size: int | None = None) -> None:
+        """Make the rows the table's only contents. They may be derived from the table itself."""
+        with self.replacing(table, rows, batch_size=batch_size):
+            pass
+
+    @contextmanager
+    def appending(
+        self, table: Table, rows: DataFrame, *, batch_size: int | None = None, batch: str | None = None
+    ) -> Iterator[None]:
+        """An ``append`` whose rows are written before the block, and become visible only if the block succeeds."""
         folder = self.folder_of(table)
         target = f"{folder}/{checked_name(batch or new_batch_name())}"
         with self._folders.temporary_folder(folder, "_pending") as pending:
             self._write(table, rows, f"{pending}/{table.name}", batch_size)
+            yield
             if not self._folders.exists(target):
                 self._folders.rename(f"{pending}/{table.name}", target)
         if self.spark.catalog.tableExists(self.sql_name(table)):
             self.spark.catalog.refreshTable(self.sql_name(table))
 
-    def replace(self, table: Table, rows: DataFrame, *, batch_size: int | None = None) -> None:
-        """Make the rows the table's only contents. They may be derived from the table itself."""
+    @contextmanager
+    def replacing(self, table: Table, rows: DataFrame, *, batch_size: int | None = None) -> Iterator[None]:
+        """A ``replace`` whose rows are written before the block, and become visible only if the block succeeds."""
+        target = self._version_folder(table, self._version(table) + 1)
         with self._folders.temporary_folder(self._table_folder(table), "_pending") as pending:
             self._write(table, rows, f"{pending}/{table.name}/{BASE_BATCH}", batch_size)
-            target = self._version_folder(table, self._version(table) + 1)
+            yield
             self._folders.rename(f"{pending}/{table.name}", target)
         if self.spark.catalog.tableExists(self.sql_name(table)):
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {quoted(target)}")
+            self._point_catalog_at(table, target)
 
     def batches(self, table: Table) -> list[str]:
         """The names of the batches that make up the table."""
@@ -105,6 +126,9 @@ class Warehouse:
         """The folder of the table's current version."""
         return self._version_folder(table, self._version(table))
 
+    def _point_catalog_at(self, table: Table, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {quoted(folder)}")
+
     def _version(self, table: Table) -> int:
         names = self._folders.names_in(self._table_folder(table))
         return max((int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit()), default=0)

@@ -43,6 +43,14 @@ def test_from_line_files_to_a_star_and_on_to_a_merge(spark, run, sample, tmp_pat
     assert Warehouse(spark, str(tmp_path / "star")).read(TRANSACTIONS).count() == 2
 
 
+def test_a_batched_load_resumes_without_its_input(spark, run, tmp_path):
+    delivery = write_files(tmp_path / "in", {"sales.json": as_json(map(record, range(30)))})
+    options = (tmp_path / "star", "--load-id", "june", "--rows-per-batch", 10)
+    assert "batches left: 2" in run("load-batches", delivery, *options, "--max-batches", 1)
+    assert "batches left: 0" in run("load-batches", tmp_path / "absent", *options)
+    assert Warehouse(spark, str(tmp_path / "star")).read(TRANSACTIONS).count() == 30
+
+
 def test_a_query_by_name(run, small_dir):
     assert "total_records" in run("query", "raw_feed_profile", small_dir)
 

@@ -114,6 +114,11 @@ def test_cleaning_is_one_compiled_stage(spark, small_dir, plan, name):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(cleaned, "codegen")))) < 8000
 
 
+@pytest.mark.parametrize("name", ["value_domains", "quality_issue_summary", "approx_heavy_keys", "arrival_lag_report"])
+def test_figures_of_the_whole_feed_need_no_cross_join(spark, small_dir, plan, name):
+    assert not re.search("Cartesian|NestedLoop", plan(named_queries()[name](spark, small_dir)))
+
+
 def test_reports_read_only_what_they_need(spark, small_dir, plan):
     queries = named_queries()
     regional = plan(queries["positive_sales_by_region"](spark, small_dir))

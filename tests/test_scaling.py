@@ -67,14 +67,13 @@ def test_running_figures_cross_the_borders_of_slices(spark, as_if_large):
     assert values(carried, "seen") == [None] * 8 + [7] + [8] * 382 + [390] * 9
 
 
-@pytest.mark.parametrize("small_graph", [0, 150])
-def test_contraction_finds_chains_hubs_and_cycles(spark, as_if_large, small_graph):
+def test_contraction_finds_chains_hubs_and_cycles(spark, as_if_large):
     names = [f"n{number}" for number in random.Random(2).sample(range(1000), 300)]
     chain, hub, cycle, pair = names[:120], names[120:280], names[280:298], names[298:]
     links = [*zip(chain, chain[1:]), *((hub[0], leaf) for leaf in hub), *zip(cycle, cycle[1:] + cycle[:1]), pair, pair]
     graph = frame(spark, {"a": "string", "b": "string"}, ({"a": a, "b": b} for a, b in links))
     members = defaultdict(list)
-    for node, component in values(connected_components(graph, small_graph), "node", "component"):
+    for node, component in values(connected_components(graph), "node", "component"):
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, (chain, hub, cycle, pair)))
     assert all(component in nodes for component, nodes in members.items())

@@ -8,40 +8,34 @@ other pass uses the nodes' own order, which folds up a hub at once. Each pass is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import derive, named
 from tillhouse.operators.lookups import join_lookups
 from tillhouse.sources.scratch import scratch_space, stage
 
-# What is left of the graph is finished in one task as soon as a count shows it to have no more links than this.
-SMALL_GRAPH = 100_000
-
 
-def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of a graph as (node, component), where the label is some node of the same component.
 
-    ``links`` has two non-null text columns, ``a`` and ``b``. Nodes that are linked only to themselves get no row.
+    ``links`` has two non-null columns of one type, ``a`` and ``b``. Nodes linked only to themselves get no row.
     """
     with scratch_space(links.sparkSession) as scratch:
         remaining = stage(_simplified(links), scratch)
         contractions: list[DataFrame] = []
-        while remaining.count() > small_graph:
+        while not contractions or remaining.count():
             leaders = stage(_choose_leaders(remaining, len(contractions)), scratch)
             contractions.append(leaders)
-            remaining = stage(_simplified(_relabelled(_relabelled(remaining, "a", leaders), "b", leaders)), scratch)
-        labels = _label_small_graph(remaining)
-        for leaders in reversed(contractions):
-            labels = _relabelled(leaders, "component", stage(labels, scratch))
+            remaining = stage(_simplified(_relabelled(remaining, leaders, "a", "b")), scratch)
+        labels = contractions.pop()
+        for step, leaders in enumerate(reversed(contractions)):
+            labels = _relabelled(leaders, stage(labels, scratch) if step else labels, "component")
         return stage(labels)
 
 
 def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without links is a component of its own."""
-    return _relabelled(derive(rows, component="node"), "component", labels)
+    return _relabelled(derive(rows, component="node"), labels, "component")
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -54,26 +48,7 @@ def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
     return candidates.groupBy("node").agg(*named(component=f"min_by(candidate, {priority})"))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
-    joined = join_lookups(rows, (lookup, [column]), spread_by=rows.columns)
-    return derive(joined, **{column: f"coalesce(_label, {column})"}).select(*rows.columns)
-
-
-def _label_small_graph(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parent[root(b)] = root(a)
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return links.coalesce(1).mapInPandas(union_find, "node string, component string")
+def _relabelled(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    lookups = [(labels.selectExpr(f"node AS {name}", f"component AS _label_{name}"), [name]) for name in columns]
+    joined = join_lookups(rows, *lookups, spread_by=rows.columns)
+    return derive(joined, **{name: f"coalesce(_label_{name}, {name})" for name in columns}).select(*rows.columns)

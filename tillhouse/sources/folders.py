@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -55,6 +56,18 @@ class Folders:
         if not self._system.mkdirs(self._path(path)):
             raise StorageError(f"cannot create the folder {path}")
 
+    def write_file(self, path: str, contents: bytes) -> None:
+        """Create a small file. An existing one is never overwritten."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(contents)
+        finally:
+            stream.close()
+
+    def arrow_uri(self, path: str) -> str:
+        """The path as PyArrow's file systems name it, for tasks that open files themselves."""
+        return quote(self.qualified(path).replace("s3a://", "s3://", 1), safe=":/@")
+
     def rename(self, source: str, target: str) -> None:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise StorageError(f"cannot rename {source} to {target}")

@@ -11,7 +11,6 @@ of its path. Subfolders are read too.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -42,7 +41,7 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
     """
     folders = Folders(deliveries.sparkSession, folder)
     folders.make(folder)
-    uri = quote(folders.qualified(folder).replace("s3a://", "s3://", 1), safe=":/@")
+    uri = folders.arrow_uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = arrow_fs.FileSystem.from_uri(uri)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import os
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from tests.awkward_data import file_rows
 from tests.builders import as_json, configured, feed_of, frame, product, record, values, write_files
 from tillhouse.errors import InputError
+from tillhouse.operators.cleaning import prepare
 from tillhouse.operators.profiling import json_field_census
 from tillhouse.plans.intake import Delivery
 from tillhouse.schemas import MALFORMED_LINES, RAW_RECORD, UNREADABLE_FILES
@@ -59,6 +61,52 @@ def test_numbers_keep_every_digit_and_the_last_repeated_key_counts(warehouse, tm
     assert values(feed, "region", "quantity", "product.price") == [("B", 9007199254740993, "123456789012.1234565")]
 
 
+def ingested(warehouse, tmp_path, records, lines):
+    body = "\n".join(records) if lines else f"[{','.join(records)}]"
+    delivery = Delivery(write_files(tmp_path / "in", {"sales.json": body}), lines)
+    return delivery.ingest(warehouse).orderBy(*delivery.order)
+
+
+@pytest.mark.parametrize("lines", [False, True])
+def test_long_numbers_and_exponents_are_exact(warehouse, tmp_path, lines):
+    records = [
+        f'{{"transaction_id": {"1" * 39}, "quantity": 9007199254740993e0, "region": "\\"2e5, \\\\"}}',
+        f'{{"transaction_id": {"1" * 38}2, "quantity": 2.0000000000000000001e0}}',
+        '{"transaction_id": -7, "quantity": 1e-400 , "product": {"price": 123456789012.123456e0}}',
+    ]
+    assert values(prepare(ingested(warehouse, tmp_path, records, lines)), "transaction_id", "quantity", "price", "region") == [
+        ("1" * 39, 9007199254740993, None, '"2e5, \\'),
+        ("1" * 38 + "2", None, None, None),
+        ("-7", None, Decimal("123456789012.123456"), None),
+    ]
+
+
+def test_quoting_numbers_makes_no_invalid_text_valid(spark):
+    payloads = ['{1e5: 2}', '{"a": 01e5}', '{"a": 1e}', '{"a": 1e5 2}', '{"a": +1e5}', '{"a": "1e5}', "{}, {}", "{}],[{}"]
+    lines = frame(spark, LAYOUTS["feed_lines"], ({"payload": text} for text in [*payloads, '{"a":' * 50_000]))
+    assert set(values(json_lines.parse_lines(lines), "status")) == {"malformed"}
+
+
+@pytest.mark.parametrize("lines", [False, True])
+@pytest.mark.parametrize("kind", ["text", "number", "nesting"])
+def test_no_value_is_too_large_for_its_record_to_be_read(warehouse, tmp_path, kind, lines):
+    note = {"text": f'"{"x" * 20_000_001}"', "number": "9" * 5000, "nesting": "[" * 50_000 + "]" * 50_000}[kind]
+    records = ['{"transaction_id": "T1"}', f'{{"note": {note}, "transaction_id": "T2", "quantity": 9007199254740993.0}}']
+    feed = ingested(warehouse, tmp_path, records, lines)
+    assert values(feed, "transaction_id", "quantity") == [("T1", None), ("T2", 9007199254740993)]
+
+
+def test_empty_files_are_found_at_any_depth_but_not_where_hidden(spark, tmp_path):
+    names = ["top.json", "a/b/deep.json", "_SUCCESS", "a/.partial", "_temporary/part.json"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    (tmp_path / "a/full.json").write_text("[]")
+    for path, found in ((tmp_path, names[:2]), (tmp_path / "top.json", names[:1]), (tmp_path / "a/full.json", [])):
+        listed = values(json_files.zero_byte_files(spark, str(path)), "file_path")
+        assert sorted(listed) == sorted(str(tmp_path / name) for name in found)
+
+
 @pytest.mark.parametrize("lines", [False, True])
 def test_missing_input_is_an_error(warehouse, tmp_path, lines):
     with pytest.raises(InputError, match="no input"):
@@ -79,10 +127,10 @@ def test_a_line_file_is_split_between_tasks_and_keeps_its_order(spark, warehouse
 
 
 def test_the_census_copes_with_deep_nesting_and_broken_escapes(spark):
-    payloads = ['{"k": ' * 200 + "1" + "}" * 200, r'{"half \ud83d": [{"a": 1}, {"A": "x"}]}']
+    payloads = ['{"k": ' * 1200 + "1" * 5000 + "}" * 1200, r'{"half \ud83d": [{"a": 1}, {"A": "x"}]}']
     lines = frame(spark, LAYOUTS["feed_lines"], ({"line_id": n, "payload": text} for n, text in enumerate(payloads)))
     leaves = values(json_field_census(lines).where("json_type != 'object'"), "path", "json_type")
-    assert sorted(leaves) == [("half ?", "array"), (".".join("k" * 200), "number")]
+    assert sorted(leaves) == [("half ?", "array"), (".".join("k" * 1200), "number")]
 
 
 def test_exports_write_nulls_and_replace_their_folder(spark, tmp_path):

@@ -73,7 +73,7 @@ def json_field_census(lines: DataFrame) -> DataFrame:
         types = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
         def walk(document: str) -> list[dict[str, str]]:
-            found, pending = set(), [("", json.loads(document))]
+            found, pending = set(), [("", json.loads(document, parse_int=float))]
             while pending:
                 prefix, members = pending.pop()
                 for key, value in members.items():

@@ -26,8 +26,8 @@ RECORD_FIELDS = ("transaction_id", "customer_id", *PRODUCT_FIELDS, "quantity", "
 
 # Columns that identify a record and tell which of two records came first.
 FEED_ORDER = ("received_at", "record_id")
-FILE_ORDER = ("received_at", "file_id", "position")
-LINE_ORDER = ("received_at", "file_id", "block", "line_id")
+FILE_ORDER = ("received_at", "file_id", "path_hash", "position")
+LINE_ORDER = ("received_at", "file_id", "path_hash", "block", "line_id")
 
 BASIC_FLAGS = ("has_missing_customer", "had_negative_quantity", "had_date_format_issue")
 FLAGS = (*BASIC_FLAGS, "has_suspicious_values")
@@ -66,7 +66,8 @@ def stored_columns(*names: str) -> dict[str, str]:
 class Table:
     """A stored table. Without declared columns it takes rows as they come.
 
-    Each of ``parents`` is referred to through a column named like that parent's key.
+    Each of ``parents`` is referred to through a column named like that parent's key. A database indexes the
+    ``indexed`` columns. A warehouse gives each month of the day ``dated_by`` a folder, and sorts it by the others.
     """
 
     name: str
@@ -74,6 +75,7 @@ class Table:
     key: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
     indexed: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep the table's columns in their stored types. This is where money is rounded to cents."""
@@ -112,6 +114,7 @@ BASIC_TRANSACTIONS = Table(
     key=("transaction_id",),
     parents=(CUSTOMERS, PRODUCTS),
     indexed=("region", "date_std", "product_id"),
+    dated_by="date_std",
 )
 TRANSACTIONS = replace(BASIC_TRANSACTIONS, columns=stored_columns(*BASIC_TRANSACTIONS.columns, "has_suspicious_values"))
 
@@ -137,3 +140,4 @@ QUALITY_COUNTS = Table(
 )
 UNREADABLE_FILES = Table("unreadable_files", {"file_id": "bigint", "file_path": "string", "bytes": "bigint"})
 MALFORMED_LINES = Table("malformed_lines")
+RECOVERED_DATES = Table("recovered_dates", {"transaction_id": "string", "date_source": "string"})

@@ -8,22 +8,28 @@ from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.errors import StorageError
 
 
-def export_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier export in the folder.
+@contextmanager
+def replacing_export(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path to write an export to. It takes the place of the folder only if the block succeeds.
 
-    Spark's overwrite mode empties the folder whatever it holds, so a folder with anything but Spark's own output
-    in it is refused.
+    The earlier export is kept beside it under a hidden name. A folder with anything but Spark's own output in it is
+    refused.
     """
-    folders = Folders(rows.sparkSession, folder)
+    folders = Folders(spark, folder)
     foreign = [name for name in folders.names_in(folder) if not name.startswith("part-") and "=" not in name]
     if foreign:
         raise StorageError(f"{folder} is not replaced, because {foreign[0]} inside it is not part of an export")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    parent, _, name = folders.qualified(folder).rpartition("/")
+    with folders.temporary_folder(parent, f"_{name}-pending") as pending:
+        yield f"{pending}/export"
+        if folders.exists(folder):
+            folders.rename(folder, f"{parent}/_{name}-replaced-{uuid.uuid4().hex}")
+        folders.rename(f"{pending}/export", folder)
 
 
 class Folders:
@@ -64,6 +70,14 @@ class Folders:
         finally:
             stream.close()
 
+    def read_file(self, path: str) -> bytes:
+        """The contents of a small file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def arrow_uri(self, path: str) -> str:
         """The path as PyArrow's file systems name it, for tasks that open files themselves."""
         return quote(self.qualified(path).replace("s3a://", "s3://", 1), safe=":/@")

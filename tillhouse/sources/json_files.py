@@ -5,12 +5,14 @@ delivery too large for one task's memory belongs in line files, which are split
 
 A file named ``<arrival>_<id>.json``, such as ``20230409T140500000000_17.json``, carries its arrival time (UTC, to
 the microsecond) and its id in its name. Any other file arrives at its modification time and gets an id from a hash
-of its path. Subfolders are read too.
+of its path. Subfolders are read too, and ``path_hash`` tells apart files of one name in several of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -22,7 +24,7 @@ from tillhouse.functions.sql import derive, named, quoted
 from tillhouse.schemas import FILE_ORDER, LINE_ORDER, RAW_RECORD, UNREADABLE_FILES
 from tillhouse.session import apply_defaults
 from tillhouse.sources.datasets import micro_batch_bytes
-from tillhouse.sources.folders import Folders, export_writer
+from tillhouse.sources.folders import Folders, replacing_export
 from tillhouse.sources.json_records import as_record, raw_record_columns, with_json_elements
 
 _LANDED_NAME = quoted(r"^.*/(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d{6})_(-?\d+)\.json\z")
@@ -70,11 +72,12 @@ def write_array_files(feed: DataFrame, folder: str) -> None:
 
     records = feed.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS record")
     arrays = records.mapInArrow(as_arrays, "body string")
-    export_writer(arrays, folder).option("maxRecordsPerFile", 1).text(folder)
+    with replacing_export(feed.sparkSession, folder) as path:
+        arrays.write.option("maxRecordsPerFile", 1).text(path)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at ``path``, a file or a folder: file_id, file_path, received_at, bytes and body."""
+    """One row per file at ``path``, a file or a folder: file_id, file_path, path_hash, received_at, bytes and body."""
     return _described(spark.read.text(_existing(spark, path), wholetext=True, recursiveFileLookup=True))
 
 
@@ -123,7 +126,8 @@ def _described(texts: DataFrame, **more: str) -> DataFrame:
             **more,
         )
     )
-    return derive(files, file_id=_FILE_ID, received_at=_RECEIVED_AT).drop("modified_at")
+    identified = derive(files, file_id=_FILE_ID, path_hash="xxhash64(file_path)", received_at=_RECEIVED_AT)
+    return identified.drop("modified_at")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -156,12 +160,26 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
 def zero_byte_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at ``path`` that Spark lists but never opens, in the layout of ``unreadable_files``.
 
-    They are what remains of Spark's own listing after taking away the names that a scan returns. No file is read.
+    Tasks look for them: one lists the folder itself, and its subfolders are spread over the cluster. Only subfolders
+    and empty files leave a task.
     """
-    scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    # One string for all names: ``DataFrame.inputFiles`` would make a call to the JVM for each.
-    listing = spark.sparkContext._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(listing.splitlines(), pa.string())}))
-    listed = uris.select(*named(file_path=_without_scheme(_decoded("uri"))))
-    skipped = listed.join(scan.select(*named(file_path=_without_scheme("path"))), "file_path", "left_anti")
-    return skipped.selectExpr(f"{_FILE_ID} AS file_id", "file_path", "0L AS bytes")
+    uri = Folders(spark, path).arrow_uri(path)
+
+    def look(batches: Iterator[pa.RecordBatch], descend: bool) -> Iterator[pa.RecordBatch]:
+        system, root = arrow_fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            pending, found = system.get_file_info([root + name for name in batch["name"].to_pylist()]), []
+            while pending:
+                entry = pending.pop()
+                if entry.type == arrow_fs.FileType.Directory and (descend or entry.path == root):
+                    inside = system.get_file_info(arrow_fs.FileSelector(entry.path))
+                    pending += (each for each in inside if not each.size and not each.base_name.startswith(("_", ".")))
+                elif entry.type != arrow_fs.FileType.NotFound and not entry.size:
+                    found.append(entry.path.removeprefix(root))
+            yield pa.record_batch({"name": pa.array(found, pa.string())})
+
+    top = spark.sql("SELECT '' AS name").mapInArrow(partial(look, descend=False), "name string")
+    spread = top.repartition(spark.sparkContext.defaultParallelism, "name")
+    empty = spread.mapInArrow(partial(look, descend=True), "name string")
+    files = empty.select(*named(file_path=_without_scheme(f"concat({quoted(unquote(uri))}, name)")))
+    return files.selectExpr(f"{_FILE_ID} AS file_id", "file_path", "0L AS bytes")

@@ -4,6 +4,9 @@ A table's rows lie in ``<location>/<table>/<version>/<batch>/``, and the highest
 into a hidden folder that is then renamed into place, so the file system must rename folders atomically, as it must
 for streaming checkpoints. Each table expects one writer at a time. Earlier versions are never removed: running
 readers may still use them, and they are the way back from a bad load.
+
+A dated table has a folder for each month in every batch. A version may replace just some months; it then lists the
+folders of the other months, which stay where they are.
 """
 
 from __future__ import annotations
@@ -11,19 +14,25 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import StorageError
+from tillhouse.functions.dates import month_label
 from tillhouse.functions.sql import quoted
 from tillhouse.schemas import Table, ddl
 from tillhouse.sources.folders import Folders
 
 BASE_BATCH = "base"
 
+# Months as YYYY-MM, with None for the rows without a day.
+Months = Collection[str | None]
+
+_INHERITED = "_inherited"
+
 
 def new_batch_name() -> str:
     """A unique name that sorts by the time at which it was made."""
@@ -37,6 +46,16 @@ def checked_name(name: str) -> str:
     return name
 
 
+def by_month(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows of a dated table with their ``month``, in order of that and of the other indexed columns.
+
+    This does for Parquet what indexes do in a database: readers skip months by folder, and files and pages by their
+    statistics. The key ends the sort order, so even one month, region and product spreads over many tasks.
+    """
+    order = ("month", *(name for name in table.indexed if name != table.dated_by), *table.key)
+    return rows.withColumn("month", month_label(table.dated_by)).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 class Warehouse:
     """The tables below ``location``, known to Spark SQL as ``<database>.<table>`` once they are created."""
 
@@ -47,30 +66,39 @@ class Warehouse:
         self.database = database or f"sales_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
 
     def create(self, *tables: Table) -> None:
-        """Create the database and the tables where they are absent. Stored rows stay."""
+        """Create the database and the tables and columns that are absent. Stored rows stay."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(self.location)}")
         for table in tables:
-            folder = self.folder_of(table)
-            self._folders.make(folder)
+            self._folders.make(self.folder_of(table))
             if self.spark.catalog.tableExists(self.sql_name(table)):
-                self._point_catalog_at(table, folder)
+                self._update_catalog(table)
+                known = self.spark.table(self.sql_name(table)).columns
+                if missing := {name: kind for name, kind in table.columns.items() if name not in known}:
+                    self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD COLUMNS ({ddl(missing)})")
             else:
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({ddl(table.columns)}) "
-                    f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(folder)}"
+                    f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(self._contents(table))}"
                 )
 
     def read(self, table: Table, batch: str = "") -> DataFrame:
         """The rows stored now, in the table or in one of its batches. Later writes do not change the frame."""
         folder = f"{self.folder_of(table)}/{batch}"
         reader = self.spark.read.option("recursiveFileLookup", True)
-        if not self._folders.is_empty(folder):
+        if not self._folders.is_empty(folder) or (not batch and self._inherited(table)):
             reader = reader.schema(ddl(table.columns)) if table.columns else reader.option("mergeSchema", True)
-            return reader.parquet(folder)
+            return reader.parquet(folder if batch else self._contents(table))
         if not table.columns:
             raise StorageError(f"nothing has been written to {table.name} in {self.location}")
         return table.without_rows(self.spark)
 
+    def read_months(self, table: Table, months: Months) -> DataFrame:
+        """Some months of a dated table. No file of any other month is listed or opened."""
+        root = self._table_folder(table)
+        folders = [f"{root}/{folder}" for folder, month in self._month_folders(table).items() if month in months]
+        reader = self.spark.read.schema(ddl(table.columns)).option("recursiveFileLookup", True)
+        return reader.parquet(*folders) if folders else table.without_rows(self.spark)
+
     def append(self, table: Table, rows: DataFrame, *, batch_size: int | None = None, batch: str | None = None) -> None:
         """Add the rows as one batch, in files of at most ``batch_size`` rows.
 
@@ -101,18 +129,26 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.sql_name(table))
 
     @contextmanager
-    def replacing(self, table: Table, rows: DataFrame, *, batch_size: int | None = None) -> Iterator[None]:
-        """A ``replace`` whose rows are written before the block, and become visible only if the block succeeds."""
+    def replacing(
+        self, table: Table, rows: DataFrame, *, batch_size: int | None = None, months: Months | None = None
+    ) -> Iterator[None]:
+        """A ``replace`` whose rows are written before the block, and become visible only if the block succeeds.
+
+        With ``months``, only the stored rows of those months give way, and rows of other months are added.
+        """
         target = self._version_folder(table, self._version(table) + 1)
+        stored = {} if months is None else self._month_folders(table)
         with self._folders.temporary_folder(self._table_folder(table), "_pending") as pending:
             self._write(table, rows, f"{pending}/{table.name}/{BASE_BATCH}", batch_size)
+            if kept := [folder for folder, month in stored.items() if month not in months]:
+                self._folders.write_file(f"{pending}/{table.name}/{_INHERITED}", "\n".join(kept).encode())
             yield
             self._folders.rename(f"{pending}/{table.name}", target)
         if self.spark.catalog.tableExists(self.sql_name(table)):
-            self._point_catalog_at(table, target)
+            self._update_catalog(table)
 
     def batches(self, table: Table) -> list[str]:
-        """The names of the batches that make up the table."""
+        """The names of the batches in the table's current version."""
         return self._folders.names_in(self.folder_of(table))
 
     def bytes_in(self, table: Table, batch: str = "") -> int:
@@ -126,8 +162,29 @@ class Warehouse:
         """The folder of the table's current version."""
         return self._version_folder(table, self._version(table))
 
-    def _point_catalog_at(self, table: Table, folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {quoted(folder)}")
+    def _update_catalog(self, table: Table) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {quoted(self._contents(table))}")
+
+    def _contents(self, table: Table) -> str:
+        """A path pattern for the current version and the folders that it inherits."""
+        root, _, version = self.folder_of(table).rpartition("/")
+        inherited = self._inherited(table)
+        return f"{root}/{{{','.join([version, *inherited])}}}" if inherited else f"{root}/{version}"
+
+    def _inherited(self, table: Table) -> list[str]:
+        if table.dated_by and self._folders.exists(listing := f"{self.folder_of(table)}/{_INHERITED}"):
+            return self._folders.read_file(listing).decode().splitlines()
+        return []
+
+    def _month_folders(self, table: Table) -> dict[str, str | None]:
+        """The folders that make up a dated table, relative to the table's own, each with its month."""
+        root, _, version = self.folder_of(table).rpartition("/")
+        batches = (f"{version}/{batch}" for batch in self.batches(table))
+        own = [f"{batch}/{name}" for batch in batches for name in self._folders.names_in(f"{root}/{batch}")]
+        labels = {folder: folder.partition("/month=")[2] for folder in (*self._inherited(table), *own)}
+        if not all(labels.values()):
+            raise StorageError(f"{table.name} is not divided by month; replace it once with its own rows")
+        return {folder: None if label == "__HIVE_DEFAULT_PARTITION__" else label for folder, label in labels.items()}
 
     def _version(self, table: Table) -> int:
         names = self._folders.names_in(self._table_folder(table))
@@ -143,4 +200,6 @@ class Warehouse:
 
     @staticmethod
     def _write(table: Table, rows: DataFrame, path: str, batch_size: int | None) -> None:
-        table.conform(rows).write.option("maxRecordsPerFile", batch_size or 0).parquet(path)
+        rows = table.conform(rows)
+        writer = by_month(table, rows).write.partitionBy("month") if table.dated_by else rows.write
+        writer.option("maxRecordsPerFile", batch_size or 0).parquet(path)

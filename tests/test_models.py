@@ -16,6 +16,7 @@ from tests.comparing import connect
 from tillhouse.functions.sql import derive
 from tillhouse.operators import categories, date_repair, forecast, outliers, segments
 from tillhouse.operators.cleaning import prepare
+from tillhouse.plans.models import CATEGORY_ACCURACY, FORECAST_ERRORS, forecast_sales, propose_categories
 from tillhouse.queries import cleaning, models
 from tillhouse.queries.expected import expected_sql
 from tillhouse.sources.datasets import read_dataset
@@ -70,13 +71,20 @@ def test_anomalies_are_judged_by_product_and_customer(spark):
         record(7, customer_id=None, product=None, quantity=0, region=None),
         record(8, customer_id="new", product=product("new", "-1"), quantity=-(2**63)),
     ]
-    scores = outliers.anomaly_scores(prepare(feed_of(spark, feed)), transactions_of(spark, history), threshold=3)
+    scores = outliers.anomaly_scores(prepare(feed_of(spark, feed)), transactions_of(spark, history))
     rows = scores.orderBy("record_id").collect()
     assert [row.main_reason for row in rows] == [None, "price", "quantity", None, "region", None, None, None]
     assert [row.record_id for row in rows if row.breaks_fixed_limits] == [8]
     assert [row.anomaly_score for row in rows[-2:]] == [0, 0]
 
 
+def test_a_resent_outlier_does_not_hide_itself(spark):
+    history = [{"product_id": "P1", "quantity": 1, "total_value": 10}] * 10
+    feed = feed_of(spark, (record(number, product=product(price="1000")) for number in (1, 2)))
+    scores = outliers.anomaly_scores(prepare(feed), transactions_of(spark, history))
+    assert values(scores, "main_reason") == ["price", "price"]
+
+
 def test_anomalies_are_rare_and_include_the_hundredfold_prices(spark, medium_dir):
     scores = dict(values(models.sale_anomaly_scores(spark, medium_dir), "record_id", "is_anomaly"))
     with connect(medium_dir) as connection:
@@ -100,6 +108,10 @@ def test_free_text_dates(spark):
         "08/09/23": (date(2023, 8, 9), "two_digit_year", "day", True),
         "11/05/23": (date(2023, 5, 11), "two_digit_year", "day", True),
         "31-Dec-99": (date(1999, 12, 31), "two_digit_year", "day", False),
+        "23/05/30": (date(2023, 5, 30), "two_digit_year", "day", True),
+        "23-04-09": (date(2023, 4, 9), "two_digit_year", "day", True),
+        "23 Apr '09": (date(2009, 4, 23), "two_digit_year", "day", False),
+        "April '23": (date(2023, 4, 1), "month_only", "month", False),
         "April 2023": (date(2023, 4, 1), "month_only", "month", False),
         "2023-04": (date(2023, 4, 1), "month_only", "month", False),
         "May 30": (date(2023, 5, 30), "year_from_arrival", "day", False),
@@ -200,6 +212,22 @@ def test_segments_are_compact_and_numbered_by_spend(request, spark, folder):
     assert np.all(np.diff([figures[segment == number, 1].mean() for number in (1, 2, 3, 4)]) >= 0)
 
 
+def test_two_tight_groups_of_distinct_customers_still_give_four_segments(spark):
+    sales = (
+        {"customer_id": f"C{n}", "date_std": LAST_DAY, "total_value": 10 ** (4 + 3 * (n % 2)) + Decimal(n) / 100}
+        for n in range(600)
+    )
+    assert set(values(segments.customer_segments(transactions_of(spark, sales)), "segment")) == {1, 2, 3, 4}
+
+
+def test_accuracy_and_forecast_errors_are_stored(spark, warehouse, medium_dir):
+    propose_categories(read_dataset(spark, medium_dir, "star_products"), warehouse)
+    forecast_sales(read_dataset(spark, medium_dir, "star_transactions"), FIRST_DAY, LAST_DAY, warehouse)
+    for table in (CATEGORY_ACCURACY, FORECAST_ERRORS):
+        (figures,) = warehouse.read(table).collect()
+        assert all(figure > 0 for figure in figures)
+
+
 def test_equal_customers_share_a_segment_and_none_give_none(spark):
     alike = derive(transactions_of(spark, [{"date_std": LAST_DAY, "total_value": 7}] * 3), customer_id="transaction_id")
     assert values(segments.customer_segments(alike), "segment") == [1, 1, 1]

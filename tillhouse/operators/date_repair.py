@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import MONTH_NAME_PATTERN, MONTH_NAMES, parsed_date, standard_date
 from tillhouse.functions.sql import derive, named, quoted, struct_of
 from tillhouse.operators.grouping import with_group_figures
-from tillhouse.sources.scratch import stage
 
 _YEAR_LAST_START = quoted(r"^\s*+(\d\d?)[-/]\d\d?[-/]")
 
@@ -31,6 +30,7 @@ _CLUES = (
     ("two_digit_year", "mdy", rf"{_MONTH}{_GAP}{_DAY}{_GAP}{_SHORT_YEAR}"),
     ("two_digit_year", "dmy", rf"{_DAY}{_OF}{_MONTH}[\s,/-]*{_SHORT_YEAR}"),
     ("month_only", "my", rf"{_MONTH}(?:\s+of)?{_GAP}{_YEAR}"),
+    ("month_only", "my", rf"{_MONTH}[\s,]*['’](\d\d)"),
     ("month_only", "ym", rf"{_YEAR}[-/]{_NUMBER}"),
     ("month_only", "my", rf"{_NUMBER}[-/]{_YEAR}"),
     ("year_from_arrival", "md", rf"{_MONTH}{_GAP}{_DAY}"),
@@ -72,17 +72,18 @@ def _clue(method: str, fields: str, pattern: str) -> str:
     return f"WHEN _text RLIKE {whole} THEN regexp_replace(_text, {whole}, '{method} {fields} {parts}')"
 
 
-def _reading(month: str, day: str) -> str:
-    """The day for a month and day of month. A short or absent year is completed from the day of arrival."""
+def _reading(written_year: str, month: str, day: str) -> str:
+    """The day for a year as text, a month and a day. A short or absent year is completed from the day of arrival."""
 
     def in_year(year: str) -> str:
         return f"try_cast(concat({year}, '-', {month}, '-', {day}) AS date)"
 
     still_ahead = f"{month} * 100 + {day} > month(_tomorrow) * 100 + day(_tomorrow)"
-    return f"""CASE length(_clue.y)
-        WHEN 4 THEN {in_year("_clue.y")}
-        WHEN 2 THEN {in_year("year(_tomorrow) + 1 - pmod(year(_tomorrow) + 1 - try_cast(_clue.y AS int), 100)")}
-        ELSE {in_year(f"year(_tomorrow) - int({still_ahead})")} END"""
+    completed = f"year(_tomorrow) + 1 - pmod(year(_tomorrow) + 1 - try_cast({written_year} AS int), 100)"
+    return f"""CASE length({written_year})
+        WHEN 4 THEN {in_year(written_year)}
+        WHEN 2 THEN {in_year(completed)}
+        WHEN 0 THEN {in_year(f"year(_tomorrow) - int({still_ahead})")} END"""
 
 
 def recover_free_text_dates(feed: DataFrame) -> DataFrame:
@@ -96,34 +97,55 @@ def recover_free_text_dates(feed: DataFrame) -> DataFrame:
     - 'year_from_arrival': 'April 2' is the last such day up to the day after arrival, which allows for zones;
     - 'none': nothing was found, or what was found is no real day.
 
-    ``ambiguous`` marks numbers that can be read both month first and day first. Most sales arrive promptly, so the
-    reading closest before the arrival wins, and month first if both lie after it. Nothing depends on the day on
-    which the job runs.
+    ``ambiguous`` marks numbers that give different days when read month first, day first or year first. Most sales
+    arrive promptly, so the latest reading in the year before the arrival wins, or else the one closest to the arrival.
+    Nothing depends on the day on which the job runs.
     """
     rejected = feed.where(F.col("date").isNotNull() & standard_date("date").isNull())
-    texts = derive(rejected, _text="lower(date)")
+    return _with_recovery(rejected, "date").select("record_id", "date", "_recovery.*")
+
+
+def with_recovered_dates(records: DataFrame) -> DataFrame:
+    """Give prepared records without a ``date_std`` the day that ``recover_free_text_dates`` finds for them.
+
+    ``date_source`` is 'standard' where the day was known, and otherwise the method of recovery.
+    """
+    return derive(
+        _with_recovery(records, "if(date_std IS NULL, date, NULL)"),
+        date_std="coalesce(date_std, _recovery.recovered_date)",
+        date_source="if(date_std IS NULL, _recovery.method, 'standard')",
+    ).drop("_recovery")
+
+
+def _with_recovery(rows: DataFrame, text: str) -> DataFrame:
+    def once(step: DataFrame, name: str, value: str) -> DataFrame:
+        """Add a column through a generator, which keeps Spark from repeating its expression in every later use."""
+        return step.selectExpr("*", f"explode(array({value})) AS {name}")
+
     search = f"CASE {' '.join(_clue(*clue) for clue in _CLUES)} END"
-    # Written out, because a filter on the result would otherwise repeat the search wherever a clue is used.
-    found = stage(texts.select("record_id", "date", "received_at", *named(_found=search)))
-    parts = (f"split(_found, ' ')[{index}] AS {name}" for index, name in enumerate(("method", "fields", *"ymd")))
+    found = once(derive(rows, _text=f"lower({text})"), "_found", f"split({search}, ' ')")
+    parts = (f"_found[{index}] AS {name}" for index, name in enumerate(("method", "fields", *"ymd")))
     month_names = ", ".join(quoted(name[:3]) for name in MONTH_NAMES)
     fields = derive(
         derive(found, _clue=struct_of(parts), _tomorrow="cast(received_at AS date) + 1"),
         _month=f"if(_clue.m < 'a', try_cast(_clue.m AS int), array_position(array({month_names}), left(_clue.m, 3)))",
         _day="if(_clue.d = '', 1, try_cast(_clue.d AS int))",
+        _last="try_cast(_clue.y AS int)",
+        _numeric="_clue.fields = 'mdy' AND _clue.m < 'a'",
     )
-    readings = derive(
-        fields,
-        _written=_reading("_month", "_day"),
-        _swapped=f"CASE WHEN _clue.fields = 'mdy' AND _clue.m < 'a' THEN {_reading('_day', '_month')} END",
-    )
-    possible = ", ".join(f"CASE WHEN {reading} <= _tomorrow THEN {reading} END" for reading in ("_written", "_swapped"))
-    recovered = derive(readings, recovered_date=f"coalesce(greatest({possible}), _written, _swapped)")
-    return recovered.selectExpr(
-        "record_id",
-        "date",
-        "recovered_date",
-        "if(recovered_date IS NULL, 'none', _clue.method) AS method",
-        "CASE WHEN recovered_date IS NOT NULL THEN if(_clue.d = '', 'month', 'day') END AS precision",
-        "coalesce(_written != _swapped, false) AS ambiguous",
-    )
+    as_written = _reading("_clue.y", "_month", "_day")
+    day_first = f"CASE WHEN _numeric THEN {_reading('_clue.y', '_day', '_month')} END"
+    year_first = f"""CASE WHEN _clue.method != 'two_digit_year' OR contains(_text, concat("'", _clue.y)) THEN NULL
+                          WHEN _numeric THEN {_reading("_clue.m", "_day", "_last")}
+                          WHEN _clue.fields = 'dmy' THEN {_reading("_clue.d", "_month", "_last")} END"""
+    readings = once(fields, "_days", f"if(_found IS NULL, NULL, array({as_written}, {day_first}, {year_first}))")
+    days = [f"_days[{index}]" for index in range(3)]
+    recent = ", ".join(f"if({day} BETWEEN _tomorrow - 366 AND _tomorrow, {day}, NULL)" for day in days)
+    gaps = ", ".join(f"nvl2({day}, struct(abs(datediff({day}, _tomorrow)), {day} AS day), NULL)" for day in days)
+    chosen = derive(readings, _chosen=f"coalesce(greatest({recent}), least({gaps}).day)")
+    recovery = f"""struct(
+        _chosen AS recovered_date,
+        if(_chosen IS NULL, 'none', _clue.method) AS method,
+        CASE WHEN _chosen IS NOT NULL THEN if(_clue.d = '', 'month', 'day') END AS precision,
+        coalesce(array_min(_days) != array_max(_days), false) AS ambiguous)"""
+    return once(chosen, "_recovery", recovery).select(*rows.columns, "_recovery")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.identifiers import NAMED_CUSTOMER
 from tillhouse.functions.sql import derive, named
 from tillhouse.operators.checks import DEFAULT_LIMITS, Limits, row_checks
+from tillhouse.operators.grouping import with_group_figures
 from tillhouse.operators.lookups import join_lookups
 from tillhouse.operators.reports import positive_sales
 from tillhouse.operators.star import with_products
@@ -26,6 +27,12 @@ _PRIOR_QUANTITY_SPREAD = 0.8
 _PRIOR_WEIGHT = 3
 # How many other sales a product or customer needs before anything can be unusual for it.
 _MIN_PEERS = 3
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_RANGE = 1.349
+
+DEFAULT_THRESHOLD = 4.0
+# A region in which a customer buys this many times less than at home is an anomaly by itself.
+_FOREIGN_RATIO = 50
 
 
 def total_limits(transactions: DataFrame, products: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -93,16 +100,17 @@ def _clip(state: DataFrame, totals: DataFrame, sigmas: float) -> DataFrame:
 
 
 def anomaly_scores(
-    records: DataFrame, history: DataFrame, threshold: float = 4.0, limits: Limits = DEFAULT_LIMITS
+    records: DataFrame, history: DataFrame, threshold: float = DEFAULT_THRESHOLD, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Score each prepared record by how unusual it is among the other sales, stored or delivered.
 
-    The three partial scores are in standard deviations, and 0 where there is too little to compare with:
+    The three partial scores are on the scale of standard deviations, and 0 where there is too little to compare with.
+    They rest on medians and quartiles, so copies of an outlier do not hide it.
 
     - ``price_score``: the logarithm of the price against the product's other sales;
     - ``quantity_score``: the logarithm of the quantity against the product's or the customer's other sales,
       whichever explains it better, so that a wholesaler's large order is not unusual;
-    - ``region_score``: how rarely the customer buys in this region.
+    - ``region_score``: how much more the customer buys in their usual region; fifty times as much scores 4.
 
     ``anomaly_score`` is their Euclidean length. From ``threshold`` up, ``main_reason`` names the largest part.
     ``breaks_fixed_limits`` tells whether the business limits would have caught the record as well.
@@ -118,13 +126,14 @@ def anomaly_scores(
     peers = sales.select(columns).union(stored.select(columns))
 
     def profile(keys: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
-        return stage(peers.dropna(subset=keys).groupBy(*keys).agg(*named(**figures)))
+        return peers.dropna(subset=keys).groupBy(*keys).agg(*named(**figures))
 
+    places = profile(["buyer", "place"], {"here": "count(*)"})
     by_product, by_buyer, by_place = run_together(
         records.sparkSession,
-        lambda: profile(["product_id"], {**_moments("price", "log_price"), **_moments("sold", "log_quantity")}),
-        lambda: profile(["buyer"], {**_moments("bought", "log_quantity"), "placed": "count(place)"}),
-        lambda: profile(["buyer", "place"], {"placed_here": "count(*)"}),
+        lambda: stage(profile(["product_id"], _quartiles("price", "log_price") | _quartiles("sold", "log_quantity"))),
+        lambda: stage(profile(["buyer"], _quartiles("bought", "log_quantity"))),
+        lambda: stage(with_group_figures(places, ["buyer"], {"at_home": "max(here)"}, spread_by=["place"])),
     )
     profiles = (by_product, ["product_id"]), (by_buyer, ["buyer"]), (by_place, ["buyer", "place"])
     compared = join_lookups(sales, *profiles, spread_by=["record_id"])
@@ -132,7 +141,7 @@ def anomaly_scores(
     parts = {
         "price_score": _deviation("price", "log_price", _PRIOR_PRICE_SPREAD),
         "quantity_score": f"least({quantity_scores})",
-        "region_score": f"CASE WHEN placed > {_MIN_PEERS} THEN sqrt(2 * ln(placed / placed_here)) END",
+        "region_score": f"if(at_home >= {_MIN_PEERS}, {DEFAULT_THRESHOLD}D * log({_FOREIGN_RATIO}, at_home / here), 0)",
     }
     scored = derive(
         derive(compared, **{name: f"round(coalesce({score}, 0), 3)" for name, score in parts.items()}),
@@ -154,18 +163,13 @@ def anomaly_scores(
     )
 
 
-def _moments(name: str, value: str) -> dict[str, str]:
-    return {
-        f"{name}_n": f"count({value})",
-        f"{name}_sum": f"sum({value})",
-        f"{name}_squares": f"sum({value} * {value})",
-    }
+def _quartiles(name: str, value: str) -> dict[str, str]:
+    return {f"{name}_n": f"count({value})", f"{name}_at": f"percentile_approx({value}, array(0.25, 0.5, 0.75), 1000)"}
 
 
 def _deviation(name: str, value: str, prior_spread: float) -> str:
-    """SQL for the distance of a value from its peers. It is left out of the moments, so it cannot hide itself."""
-    peers, total = f"({name}_n - 1)", f"({name}_sum - {value})"
-    scatter = f"greatest({name}_squares - {value} * {value} - {total} * {total} / {peers}, 0)"
-    variance = f"({scatter} + {_PRIOR_WEIGHT * prior_spread**2}D) / ({peers} + {_PRIOR_WEIGHT})"
+    """SQL for the distance of a value from its peers' median. With few peers, their spread leans on the prior one."""
+    observed = f"power(({name}_at[2] - {name}_at[0]) / {_QUARTILE_RANGE}D, 2)"
+    variance = f"({name}_n * {observed} + {_PRIOR_WEIGHT * prior_spread**2}D) / ({name}_n + {_PRIOR_WEIGHT})"
     spread = f"greatest(sqrt({variance}), {prior_spread / 2}D)"
-    return f"CASE WHEN {peers} >= {_MIN_PEERS} THEN abs({value} - {total} / {peers}) / {spread} END"
+    return f"CASE WHEN {name}_n > {_MIN_PEERS} THEN abs({value} - {name}_at[1]) / {spread} END"

@@ -13,16 +13,13 @@ from tillhouse.operators.customers import purchases
 from tillhouse.sources.scratch import stage
 
 FEATURES = ("purchases", "spend", "recency_days")
-# Centres are fitted on a grid with this many cells per standard deviation.
-_CELLS_PER_UNIT = 16
 
 
 def customer_segments(transactions: DataFrame, count: int = 4, seed: int = 0) -> DataFrame:
     """Cluster the buying customers with k-means, and number the segments from 1 by rising mean spend.
 
-    The features are the standardised logarithms of ``FEATURES``. The centres are fitted on the occupied cells of a
-    fine grid, weighted by their customers, so the iterations do not grow with the number of customers. Every
-    customer then joins the centre nearest to their own exact features.
+    The features are the standardised logarithms of ``FEATURES``. The centres are fitted on all customers, and each
+    joins the nearest one.
     """
     customers = stage(_histories(transactions))
     moments = {name: f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in FEATURES}
@@ -51,13 +48,9 @@ def _histories(transactions: DataFrame) -> DataFrame:
 
 
 def _fit_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
-    cells = (
-        points.groupBy(*named(cell=f"transform(point, x -> rint(x * {_CELLS_PER_UNIT}) / {_CELLS_PER_UNIT})"))
-        .agg(*named(customers="double(count(*))"))
-        .select(array_to_vector("cell").alias("features"), "customers")
-    )
-    # The block solver fails where there are fewer cells than centres.
-    model = KMeans(k=count, seed=seed, weightCol="customers", maxIter=60, tol=0.01, solver="row").fit(cells)
+    features = points.select(array_to_vector("point").alias("features"))
+    # The block solver fails where there are fewer distinct points than centres.
+    model = KMeans(k=count, seed=seed, maxIter=40, tol=1e-6, solver="row").fit(features)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

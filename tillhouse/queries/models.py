@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import categories, forecast, outliers, segments
-from tillhouse.queries.workspace import prepared_feed, sales_and_products, star_table, stored_as
+from tillhouse.operators import outliers, segments
+from tillhouse.plans.models import CATEGORY_PROPOSALS, FORECASTS, forecast_sales, propose_categories
+from tillhouse.queries.workspace import new_warehouse, prepared_feed, sales_and_products, star_table
 from tillhouse.schemas import PRODUCTS, TRANSACTIONS
 
-log = logging.getLogger(__name__)
-
 
 def suspicious_total_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of normal sale totals in each category, found by removing outliers until none is left."""
@@ -25,21 +23,19 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed category for every product; the accuracy on held-out products is logged."""
-    products = categories.with_role(star_table(spark, data_dir, PRODUCTS))
-    predicted = stored_as("predictions", categories.with_predicted_category(products, products.where("role = 'train'")))
-    log.info("held-out products: %s", categories.held_out_accuracy(predicted).first().asDict())
-    return predicted.select("product_id", "role", "category", "predicted_category")
+    """A proposed category for every product; the accuracy on held-out products is stored beside them."""
+    warehouse = new_warehouse(spark)
+    propose_categories(star_table(spark, data_dir, PRODUCTS), warehouse)
+    return warehouse.read(CATEGORY_PROPOSALS).select("product_id", "role", "category", "predicted_category")
 
 
 def forecast_regional_sales(
     spark: SparkSession, data_dir: str, first_day: date = date(2021, 1, 1), last_day: date = date(2022, 11, 30)
 ) -> DataFrame:
-    """Four weeks of forecast daily transactions and sales per region beside the actual ones; errors are logged."""
-    transactions = star_table(spark, data_dir, TRANSACTIONS)
-    forecasts = stored_as("forecasts", forecast.forecast_by_region(transactions, first_day, last_day))
-    log.info("summed absolute errors: %s", forecast.forecast_errors(forecasts).first().asDict())
-    return forecasts.drop("baseline_transactions", "baseline_sales")
+    """Four weeks of forecast daily transactions and sales per region beside the actual ones; errors are stored."""
+    warehouse = new_warehouse(spark)
+    forecast_sales(star_table(spark, data_dir, TRANSACTIONS), first_day, last_day, warehouse)
+    return warehouse.read(FORECASTS).drop("baseline_transactions", "baseline_sales")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
 
 import pytest
 
-from tests.builders import feed_of, record, values
+from tests.builders import feed_of, products_of, record, values
 from tests.comparing import assert_same_table, connect
+from tillhouse.errors import InputError
 from tillhouse.operators import expansion
-from tillhouse.plans.expansion import ExpansionReport, expand_feed
+from tillhouse.plans.expansion import REPORT_FILE, ExpansionReport, expand_feed
 from tillhouse.queries import feeds
 from tillhouse.queries.expected import expected_sql
 from tillhouse.sources.datasets import read_dataset
@@ -68,13 +70,16 @@ def test_a_feed_is_never_cut_down(spark, tmp_path):
 
 def test_a_bare_sample_falls_back_on_the_defaults(spark, tmp_path):
     feed = feed_of(spark, [record(1, transaction_id="Tx", product=None, region="")])
-    report = expand_feed(feed, str(tmp_path))
+    with pytest.raises(InputError, match="a product to draw"):
+        expand_feed(feed, str(tmp_path))
+    report = expand_feed(feed, str(tmp_path), extra_products=products_of(spark, [("P7", "Rake", "Garden", 9)]))
+    assert ExpansionReport(**json.loads((tmp_path / REPORT_FILE).read_text())) == report
     new = read_feed(spark, str(tmp_path)).where("transaction_id != 'Tx'").collect()
     assert (report.original_records, report.new_records, report.total_records) == (1, 499, 500)
     assert report.missing_customers == sum(row.customer_id is None for row in new)
     assert min(row.transaction_id for row in new) == "T006"
     assert {row.region for row in new} == set(expansion.DEFAULT_REGIONS)
-    assert {tuple(row.product) for row in new} == set(expansion.DEFAULT_EXTRA_PRODUCTS)
+    assert {tuple(row.product) for row in new} == {("P7", "Rake", "Garden", "9.00")}
 
 
 @pytest.mark.parametrize(("ids", "following"), [(["T999", "T1000"], "T1001"), (["x", None], "T001"), ([], "T001")])

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillhouse.errors import InputError
 from tillhouse.functions.draws import Draws
@@ -16,25 +16,10 @@ from tillhouse.operators.cleaning import flatten_product
 from tillhouse.operators.ordering import with_running_sums
 from tillhouse.schemas import PRODUCT_FIELDS, PRODUCTS, RAW_RECORD
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import stage
 
 # The regions to draw from if the sample names none.
 DEFAULT_REGIONS = ("North", "South", "East", "West")
 
-# The products added to the sample's own unless others are given: id, name, category and price.
-DEFAULT_EXTRA_PRODUCTS = (
-    ("P04", "Keyboard", "Accessories", "49.99"),
-    ("P05", "Headphones", "Audio", "129.99"),
-    ("P06", "Smartphone", "Electronics", "799.99"),
-    ("P07", "Tablet", "Electronics", "499.99"),
-    ("P08", "USB Drive", "Storage", "15.99"),
-    ("P09", "External HDD", "Storage", "89.99"),
-    ("P10", "Camera", "Electronics", "349.99"),
-    ("P11", "Printer", "Office", "199.99"),
-    ("P12", "Speaker", "Audio", "79.99"),
-    ("P13", "Router", "Networking", "59.99"),
-)
-
 # Where numbering starts in a sample whose ids begin with T but hold no number.
 _NUMBER_AFTER_UNNUMBERED = 6
 _RECORDS_PER_TASK = 2_000_000
@@ -61,11 +46,6 @@ class Recipe:
 DEFAULT_RECIPE = Recipe()
 
 
-def default_extra_products(spark: SparkSession) -> DataFrame:
-    """``DEFAULT_EXTRA_PRODUCTS`` in the layout of the product dimension."""
-    return PRODUCTS.conform(spark.createDataFrame(list(DEFAULT_EXTRA_PRODUCTS), list(PRODUCT_FIELDS)))
-
-
 def product_catalogue(feed: DataFrame, extra_products: DataFrame) -> DataFrame:
     """The feed's distinct products as they were written, then the extra ones. The two are not merged."""
     sold = flatten_product(feed.where("product IS NOT NULL")).selectExpr("'feed' AS origin", *PRODUCT_FIELDS).distinct()
@@ -100,7 +80,7 @@ def next_transaction_id(feed: DataFrame) -> DataFrame:
 
 
 def _numbered_pool(pool: DataFrame, order: Sequence[str], slot: str) -> tuple[DataFrame, int]:
-    numbered = stage(with_running_sums(pool, order, **{slot: "1"}).select(slot, *order))
+    numbered = with_running_sums(pool, order, **{slot: "1"}).select(slot, *order)
     return numbered, numbered.count()
 
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation
 
 from tillhouse.functions.sql import named
-from tillhouse.operators.expansion import DEFAULT_RECIPE, Recipe, default_extra_products, new_records
+from tillhouse.operators.expansion import DEFAULT_RECIPE, Recipe, new_records
 from tillhouse.operators.profiling import RAW_PROFILE
+from tillhouse.schemas import PRODUCTS
+from tillhouse.sources.folders import Folders
 from tillhouse.sources.json_lines import write_feed
 
-log = logging.getLogger(__name__)
-
 DEFAULT_TARGET = 500
+# Readers of the feed skip a file whose name begins with an underscore.
+REPORT_FILE = "_expansion.json"
 
 
 @dataclass(frozen=True)
@@ -33,22 +35,25 @@ class ExpansionReport:
 def expand_feed(
     feed: DataFrame,
     folder: str,
-    target: int = DEFAULT_TARGET,
+    target: int | Callable[[int], int] = DEFAULT_TARGET,
     extra_products: DataFrame | None = None,
     recipe: Recipe = DEFAULT_RECIPE,
     write: Callable[[DataFrame, str], None] = write_feed,
 ) -> ExpansionReport:
     """Write the feed with as many new records as it takes to reach ``target``. It is never cut down.
 
+    ``target`` is a size, or a function of the feed's size. New records draw on the feed's products and on any
+    ``extra_products``. The report is also kept in the folder, as ``REPORT_FILE``.
+
     ``write`` is the sink, by default JSON lines. Columns beyond those of a raw record are null in the new records.
     """
     original = feed.count()
-    added = max(0, target - original)
+    added = max(0, (target(original) if callable(target) else target) - original)
     if added:
-        extra = default_extra_products(feed.sparkSession) if extra_products is None else extra_products
+        extra = PRODUCTS.without_rows(feed.sparkSession) if extra_products is None else extra_products
         feed = feed.unionByName(new_records(feed, extra, added, recipe), allowMissingColumns=True)
     profile = Observation()
     write(feed.observe(profile, *named(**RAW_PROFILE)), folder)
     report = ExpansionReport(original, added, **profile.get)
-    log.info("%s", report)
+    Folders(feed.sparkSession, folder).write_file(f"{folder}/{REPORT_FILE}", json.dumps(asdict(report)).encode())
     return report

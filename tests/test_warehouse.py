@@ -91,9 +91,12 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_is_cleared(spark):
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/spark-warehouse"}, sparkContext=context)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    cluster.conf["spark.sql.warehouse.dir"] = "hdfs:///warehouse"
+    assert shared_folder(cluster) == "hdfs:///warehouse"
 
 
 def test_actions_run_together_inherit_job_properties_and_report_failure(spark):

@@ -13,9 +13,9 @@ from tillhouse.functions.sql import derive, named, struct_of
 SALTS = 64
 
 
-def salt_of(columns: Sequence[str]) -> str:
+def salt_of(columns: Sequence[str], salts: int = SALTS) -> str:
     """SQL for a row's salt. It is a hash of the row, not a random number, so a task that is run again agrees."""
-    return f"int(pmod(xxhash64({', '.join(columns)}), {SALTS}))"
+    return f"int(pmod(xxhash64({', '.join(columns)}), {salts}))"
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str) -> DataFrame:
@@ -67,11 +67,11 @@ def with_group_figures(
         members = members.unionByName(others, allowMissingColumns=True)
     groups = (
         members.groupBy(*named(**group_keys))
-        .agg(*named(**figures, _salts="bit_or(shiftleft(1L, _salt))"))
+        .agg(*named(**figures, _salts="bit_or(shiftleft(1L, _salt))", _low="min(_salt)", _high="max(_salt)"))
         .where(having)
-        .selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+        .selectExpr("*", "explode(sequence(_low, _high)) AS _salt")
         .where("getbit(_salts, _salt) = 1")
     )
     same_group = " AND ".join(f"{key} <=> {alias}" for alias, key in group_keys.items())
     joined = rows.join(groups, F.expr(f"{same_group} AND {salt} = _salt AND ({where})"), "left")
-    return joined.drop(*group_keys, "_salt", "_salts")
+    return joined.drop(*group_keys, "_salt", "_salts", "_low", "_high")

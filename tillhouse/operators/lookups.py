@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import derive
 from tillhouse.operators.grouping import SALTS, salt_of
-from tillhouse.session import fits_broadcast
+from tillhouse.session import fits_broadcast, shuffle_partitions
 
 _HOT_KEYS = 100
 
@@ -19,23 +19,28 @@ def join_lookups(
 ) -> DataFrame:
     """Join the rows to each (table, key columns) in turn, however unevenly they are spread over the keys.
 
-    A table within the session's broadcast threshold is broadcast. Beyond it, a sketch of the rows' keys finds the
-    hundred commonest, null included. Their rows are salted with a hash of the ``spread_by`` columns and meet a copy
-    of their match for each salt; all other keys are joined as they are.
+    A table within the session's broadcast threshold is broadcast. For the others, one pass over the rows sketches
+    their hundred commonest keys, null included. Those rows are salted with a hash of the ``spread_by`` columns, with
+    at least as many salts as shuffle partitions, and meet a copy of their match for each salt. All other keys are
+    joined as they are.
     """
+    large = {tuple(keys) for table, keys in lookups if not fits_broadcast(table)}
+    hot_tests, salts = _hot_key_tests(rows, list(large)), max(SALTS, shuffle_partitions(rows.sparkSession))
     joined = rows
     for table, keys in lookups:
-        if fits_broadcast(table):
+        if is_hot := hot_tests.get(tuple(keys)):
+            salted = derive(joined, _salt=f"if({is_hot}, {salt_of(spread_by, salts)}, 0)")
+            copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+            joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        else:
             joined = joined.join(F.broadcast(table), list(keys), how)
-            continue
-        is_hot = _hot_key_test(rows, keys)
-        salted = derive(joined, _salt=f"if({is_hot}, {salt_of(spread_by)}, 0)")
-        copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {SALTS - 1}, 0))) AS _salt")
-        joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
     return joined
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
-    key_hash = f"xxhash64({', '.join(keys)})"
-    commonest = rows.selectExpr(f"approx_top_k({key_hash}, {_HOT_KEYS})").first()[0]
-    return f"{key_hash} IN ({', '.join(f'{key.item}L' for key in commonest)})" if commonest else "false"
+def _hot_key_tests(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], str]:
+    hashes = [f"xxhash64({', '.join(columns)})" for columns in keys]
+    sketches = rows.selectExpr(*(f"approx_top_k({each}, {_HOT_KEYS})" for each in hashes)).first() if keys else ()
+    return {
+        columns: f"{key_hash} IN ({', '.join(f'{key.item}L' for key in commonest)})" if commonest else "false"
+        for columns, key_hash, commonest in zip(keys, hashes, sketches)
+    }

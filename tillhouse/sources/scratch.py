@@ -6,7 +6,6 @@ tells the planner its true size.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,17 +13,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import StorageError
+from tillhouse.session import is_single_process
 from tillhouse.sources.folders import Folders
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may go without one."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
+    """The folder named by ``spark.checkpoint.dir``, or else the session's warehouse if all tasks can reach that."""
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return f"file:{tempfile.gettempdir()}"
-    raise StorageError("set spark.checkpoint.dir to a folder that every executor can reach")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_single_process(spark):
+        raise StorageError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return warehouse.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:

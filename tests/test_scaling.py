@@ -18,8 +18,11 @@ from tillhouse.operators.conflicts import conflicting_pairs
 from tillhouse.operators.grouping import with_group_figures
 from tillhouse.operators.lookups import join_lookups
 from tillhouse.operators.ordering import with_preceding_value, with_running_sums
+from tillhouse.operators.reports import positive_sales, regional_totals
 from tillhouse.queries.catalogue import named_queries
 from tillhouse.queries.expected import expected_sql
+from tillhouse.sources.datasets import read_dataset
+from tillhouse.streaming.state import thinned
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -86,6 +89,20 @@ def test_a_flood_of_resends_is_not_compared_pair_by_pair(spark, as_if_large):
     assert conflicting_pairs(seen, seen.limit(0), timedelta(days=1)).count() == 199_999
 
 
+def test_the_versions_of_a_busy_id_are_paired_by_many_tasks(spark, as_if_large, plan):
+    seen = spark.range(600).selectExpr("'T1' AS transaction_id", "id AS record_id", "id AS arrival", "id AS version")
+    pairs = conflicting_pairs(seen, seen.limit(0), timedelta(days=1))
+    per_task = values(pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    assert sum(per_task) == 600 * 599 / 2 > 4 * max(per_task)
+    assert re.search(r"hashpartitioning\(transaction_id\S+ second_period\S+ salt", plan(pairs))
+
+
+def test_a_flood_of_one_key_is_thinned_without_a_shuffle(spark, plan):
+    latest = thinned(spark.range(0, 4000, numPartitions=2).selectExpr("'T1' AS key", "id"), "key", greatest=["id"])
+    assert values(latest, "id") == [1999, 3999]
+    assert "Exchange" not in plan(latest)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -120,7 +137,7 @@ def test_figures_of_the_whole_feed_need_no_cross_join(spark, small_dir, plan, na
 
 def test_reports_read_only_what_they_need(spark, small_dir, plan):
     queries = named_queries()
-    regional = plan(queries["positive_sales_by_region"](spark, small_dir))
+    regional = plan(regional_totals(positive_sales(read_dataset(spark, small_dir, "star_transactions"))))
     assert "GreaterThan(total_value,0.00)" in regional
     assert "ReadSchema: struct<region:string,total_value:decimal(12,2)>" in regional
     assert "TakeOrderedAndProject" in plan(queries["top_five_products"](spark, small_dir))

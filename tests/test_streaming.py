@@ -25,6 +25,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.datasets import LAYOUTS, read_dataset, stream_dataset
 from tillhouse.sources.json_files import land_files
+from tillhouse.sources.stored_star import live_transactions
 from tillhouse.sources.upsert_table import UpsertTable
 from tillhouse.streaming import ingest, monitors, reports
 
@@ -77,7 +78,7 @@ def test_replayed_lines_are_stored_and_quarantined_once(replay, warehouse):
 
 def test_the_live_star_keeps_the_latest_versions_and_valid_keys(replay, warehouse):
     replay.run("sale_feed", lambda feed: ingest.upsert_star(feed, warehouse), crash_on="live_transactions")
-    transactions = ingest.live_transactions(warehouse).read().drop("received_at")
+    transactions = live_transactions(warehouse).read().drop("received_at")
     replay.check(transactions, "stream_star_upsert")
     dimensions = {table: warehouse.read(table) for table in (CUSTOMERS, PRODUCTS)}
     require_valid_keys({**dimensions, TRANSACTIONS: transactions})
@@ -96,9 +97,8 @@ def test_each_conflict_raises_one_alert(replay, warehouse):
     replay.check(warehouse.read(monitors.DUPLICATE_ALERTS), "stream_duplicate_alerts")
 
 
-@pytest.mark.parametrize("table", ["counted_sales", "monthly_region_sales"])
-def test_corrections_withdraw_what_they_correct(replay, warehouse, table):
-    replay.run("sale_feed", lambda feed: reports.track_monthly_region_sales(feed, warehouse), crash_on=table)
+def test_corrections_withdraw_what_they_correct(replay, warehouse):
+    replay.run("sale_feed", lambda feed: reports.track_monthly_region_sales(feed, warehouse), "monthly_region_sales")
     replay.check(reports.monthly_region_sales(warehouse), "stream_monthly_region_sales")
 
 

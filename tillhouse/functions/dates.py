@@ -113,6 +113,11 @@ def month_label(day: str) -> Column:
     return F.expr(f"substring_index(cast({day} AS string), '-', 2)")
 
 
+def epoch_micros(clock_time: str) -> Column:
+    """A time without a zone as microseconds since 1970, whatever the session's zone."""
+    return F.expr(f"bigint(cast({clock_time} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(20,6)) * 1000000)")
+
+
 def date_shape(text: str) -> Column:
     """The text with each digit replaced by 9 and each run of letters by one a."""
     return F.expr(f"regexp_replace(translate({text}, '012345678', '999999999'), '[A-Za-z]+', 'a')")

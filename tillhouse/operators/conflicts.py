@@ -7,13 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import epoch_micros
 from tillhouse.functions.identifiers import content_digest
 from tillhouse.functions.sql import derive, named
 from tillhouse.operators.cleaning import flatten_product
-from tillhouse.operators.grouping import with_group_figures
+from tillhouse.operators.grouping import SALTS, with_group_figures
 from tillhouse.schemas import RECORD_FIELDS
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import stage
 
+_SIGHTINGS_PER_SALT = 16
+
 
 def microseconds(span: timedelta) -> int:
     """A span in the unit of a sighting's ``arrival``."""
@@ -22,11 +26,10 @@ def microseconds(span: timedelta) -> int:
 
 def sightings(feed: DataFrame) -> DataFrame:
     """Reduce each record with a usable id to its arrival, in microseconds, and a digest of its content."""
-    since_epoch = "cast(received_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(20,6))"
     return flatten_product(feed.where("transaction_id != ''")).select(
         "transaction_id",
         "record_id",
-        *named(arrival=f"bigint({since_epoch} * 1000000)"),
+        epoch_micros("received_at").alias("arrival"),
         content_digest(RECORD_FIELDS).alias("version"),
     )
 
@@ -36,16 +39,17 @@ def conflicting_pairs(new: DataFrame, earlier: DataFrame, within: timedelta, scr
 
     Only sightings of repeated ids go on, and they are not compared with each other one by one. They are grouped by
     period of arrival and by version, and only groups in the same or adjacent periods whose versions differ and whose
-    times come close enough are matched. So a flood of exact resends yields no candidates, and a busy id is spread
-    over its periods.
+    times come close enough are matched. So a flood of exact resends yields no candidates. The versions of a busy id
+    are salted on one side and copied to each salt on the other, so its pairs are found by many tasks.
     """
     span = microseconds(within)
     seen = derive(new, is_new="true").unionByName(derive(earlier, is_new="false"))
     counted = with_group_figures(seen, ["transaction_id"], {"n": "count(*)"}, spread_by=["record_id"], having="n > 1")
-    repeated = stage(counted.where("n > 1").drop("n"), scratch)
+    repeated = stage(counted.where("n > 1"), scratch)
+    salts = f"least(ceil(max(n) / {_SIGHTINGS_PER_SALT}), {max(SALTS, shuffle_partitions(new.sparkSession))})"
     records = derive(repeated, period=f"(arrival - pmod(arrival, {span})) DIV {span}")
     groups = records.groupBy("transaction_id", "period", "version", "is_new").agg(
-        *named(soonest="min(arrival)", latest="max(arrival)")
+        *named(soonest="min(arrival)", latest="max(arrival)", salts=salts)
     )
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -54,10 +58,11 @@ def conflicting_pairs(new: DataFrame, earlier: DataFrame, within: timedelta, scr
     def group_key(name: str) -> list[str]:
         return ["transaction_id", f"{name}_period", f"{name}_version", f"{name}_is_new"]
 
+    copies = side(groups, "second").selectExpr("*", "explode(sequence(0, second_salts - 1)) AS salt")
     matches = (
-        side(groups, "first")
+        derive(side(groups, "first"), salt="pmod(xxhash64(first_version), first_salts)")
         .withColumn("second_period", F.expr("explode(array(first_period, first_period + 1))"))
-        .join(side(groups, "second"), ["transaction_id", "second_period"])
+        .join(copies, ["transaction_id", "second_period", "salt"])
         .where("first_version != second_version AND (first_is_new OR second_is_new)")
         .where(f"first_soonest <= second_latest AND second_soonest - first_latest <= {span}")
     )

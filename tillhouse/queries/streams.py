@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.queries.workspace import landing_folder, new_warehouse, star_table
 from tillhouse.schemas import PRODUCTS
 from tillhouse.sources.datasets import stream_dataset
+from tillhouse.sources.stored_star import live_transactions
 from tillhouse.sources.upsert_table import UpsertTable
 from tillhouse.streaming import ingest, monitors, reports
 
@@ -29,7 +30,7 @@ def stream_star_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact table kept current from the feed, holding the latest version of each sale."""
     warehouse = new_warehouse(spark)
     ingest.upsert_star(stream_dataset(spark, data_dir, "sale_feed"), warehouse).awaitTermination()
-    return ingest.live_transactions(warehouse).read().drop("received_at")
+    return live_transactions(warehouse).read().drop("received_at")
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

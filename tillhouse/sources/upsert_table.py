@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql import named, struct_of
 from tillhouse.operators.grouping import last_per_key
 from tillhouse.schemas import Table
 from tillhouse.sources.warehouse import BASE_BATCH, Warehouse
@@ -30,14 +31,11 @@ class UpsertTable:
 
     def read(self, where: str = "true") -> DataFrame:
         """The current rows. A condition on key columns in ``where`` is applied at the scan."""
-        return self._winners(self._warehouse.read(self._stored).where(where)).drop("revision")
+        return self._winners(where).drop("revision")
 
-    def as_before(self, revision: int, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as they were before a revision, even if that is stored already; all, or those of non-null keys."""
-        earlier = self._revisions_before(revision)
-        if keys is not None:
-            earlier = earlier.join(keys, list(self._stored.key), "left_semi")
-        return self._winners(earlier).drop("revision")
+    def as_before(self, revision: int) -> DataFrame:
+        """The rows as they were before a revision, even if that is stored already."""
+        return self.read(f"revision < {revision:d}")
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> DataFrame:
         """Insert or replace rows with distinct keys, and return them as written.
@@ -47,20 +45,27 @@ class UpsertTable:
         if revision is None:
             revision = self._warehouse.read(self._stored).selectExpr("coalesce(max(revision) + 1, 0)").first()[0]
         if self._needs_compaction():
-            self._warehouse.replace(self._stored, self._winners(self._revisions_before(revision)))
+            self._warehouse.replace(self._stored, self._winners(f"revision < {revision:d}"))
         batch = f"r{revision:010d}"
         self._warehouse.append(self._stored, rows.withColumn("revision", F.lit(revision)), batch=batch)
         return self._warehouse.read(self._stored, batch).drop("revision")
 
-    def _revisions_before(self, revision: int) -> DataFrame:
-        if revision == 0:
-            return self._stored.without_rows(self._warehouse.spark)
-        return self._warehouse.read(self._stored).where(f"revision < {revision:d}")
+    def _winners(self, where: str) -> DataFrame:
+        """The first batch, which holds most rows, has distinct keys. So only the later ones are sorted by key."""
+        batches = self._warehouse.batches(self._stored)
+        stored = self._warehouse.read(self._stored).where(where)
+        if len(batches) <= 1:
+            return stored
+        base = self._warehouse.read(self._stored, batches[0]).where(where)
+        later = last_per_key(stored.where(f"revision >= {int(batches[1][1:])}"), self._stored.key, self._precedence)
+        key, rank = struct_of(self._stored.key), struct_of(self._precedence)
+
+        def unbeaten(rows: DataFrame, rivals: DataFrame) -> DataFrame:
+            beaten = F.expr(f"{key} = _key AND {rank} < _rank")
+            return rows.join(rivals.select(*named(_key=key, _rank=rank)), beaten, "left_anti")
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        if len(self._warehouse.batches(self._stored)) <= 1:
-            return rows
-        return last_per_key(rows, self._stored.key, self._precedence)
+        contested = base.join(later.select(*named(_key=key)), F.expr(f"{key} = _key"), "left_semi")
+        return unbeaten(base, later).unionByName(unbeaten(later, contested))
 
     def _needs_compaction(self) -> bool:
         batches = self._warehouse.batches(self._stored)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,22 +13,13 @@ from tillhouse.operators.cleaning import basic_transform, flatten_product
 from tillhouse.operators.grouping import with_group_figures
 from tillhouse.plans.intake import DEFAULT_SETTINGS, LoadSettings, for_staging, quarantine, record_counts
 from tillhouse.plans.loads import append_dimensions
-from tillhouse.schemas import (
-    CUSTOMERS,
-    FEED_ORDER,
-    MALFORMED_LINES,
-    PRODUCTS,
-    RECORD_FIELDS,
-    SALES,
-    TRANSACTIONS,
-    UNREADABLE_FILES,
-    Table,
-)
+from tillhouse.schemas import CUSTOMERS, MALFORMED_LINES, PRODUCTS, RECORD_FIELDS, SALES, UNREADABLE_FILES, Table
 from tillhouse.session import run_together
 from tillhouse.sources import json_files, json_lines
-from tillhouse.sources.upsert_table import UpsertTable
+from tillhouse.sources.stored_star import live_transactions
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, start
+from tillhouse.streaming.state import first_copies
 
 # These tables refuse nothing, so their numbers keep the full range and precision of cleaning.
 _UNROUNDED_SALE = {**SALES.columns, "price": "decimal(18,6)", "quantity": "bigint", "total_value": "decimal(38,6)"}
@@ -40,21 +28,6 @@ CHECKED_RECORDS = Table(
     "checked_records", {"file_id": "bigint", "position": "int", **_UNROUNDED_SALE, "has_suspicious_values": "boolean"}
 )
 FIRST_COPIES = Table("first_copies", {**dict.fromkeys(RECORD_FIELDS, "string"), "quantity": "bigint"})
-LIVE_TRANSACTIONS = replace(
-    TRANSACTIONS,
-    name="live_transactions",
-    columns={**TRANSACTIONS.columns, "record_id": "bigint", "received_at": "timestamp_ntz"},
-)
-
-
-def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let through the first row of each key, however long after it the copies come.
-
-    Streaming deduplication has no partial step, so a flood of one key would reach one task. Copies are therefore
-    dropped per source partition first, and at most one from each partition goes on.
-    """
-    thinned = stream.withColumn("_source", F.spark_partition_id()).dropDuplicates([*keys, "_source"])
-    return thinned.drop("_source").dropDuplicates(list(keys))
 
 
 def drop_resends(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -67,7 +40,7 @@ def drop_resends(feed: DataFrame, warehouse: Warehouse, interval: str | None = N
     def store(batch: MicroBatch) -> None:
         warehouse.append(FIRST_COPIES, batch.rows, batch=batch.name)
 
-    return start(first_copies(records, ["digest"]), warehouse, "drop_resends", store, interval=interval)
+    return start(first_copies(records, "digest"), warehouse, "drop_resends", store, interval=interval)
 
 
 def clean_lines(
@@ -83,7 +56,7 @@ def clean_lines(
             lambda: warehouse.append(MALFORMED_LINES, json_lines.malformed_lines(batch.rows), batch=batch.name),
         )
 
-    parsed = json_lines.parse_lines(first_copies(lines, ["line_id"]))
+    parsed = json_lines.parse_lines(first_copies(lines, "line_id"))
     return start(parsed, warehouse, "clean_lines", store, interval=interval, staged=True)
 
 
@@ -122,11 +95,6 @@ def check_files(
     return start(parsed, warehouse, "check_files", store, interval=interval, staged=True)
 
 
-def live_transactions(warehouse: Warehouse) -> UpsertTable:
-    """The fact table that ``upsert_star`` keeps. The record that arrived last wins, whichever is delivered first."""
-    return UpsertTable(warehouse, LIVE_TRANSACTIONS, precedence=FEED_ORDER)
-
-
 def upsert_star(
     feed: DataFrame, warehouse: Warehouse, interval: str | None = None, settings: LoadSettings = DEFAULT_SETTINGS
 ) -> StreamingQuery:

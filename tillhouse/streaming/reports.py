@@ -6,31 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.amounts import in_cents
-from tillhouse.functions.dates import month_label
-from tillhouse.functions.sql import derive, named, sales_sum, struct_of
+from tillhouse.functions.dates import epoch_micros, month_label
+from tillhouse.functions.sql import derive, named, sales_sum
 from tillhouse.operators.admission import with_storage_fault, without_refused
-from tillhouse.operators.grouping import last_per_key, top_per_key
+from tillhouse.operators.grouping import top_per_key
 from tillhouse.plans.intake import DEFAULT_SETTINGS, LoadSettings
-from tillhouse.schemas import FEED_ORDER, Table
+from tillhouse.schemas import Table
 from tillhouse.sources.upsert_table import UpsertTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, start
+from tillhouse.streaming.state import version_changes
 
 _EPOCH = "DATE '1970-01-01'"
 
-# Where and with what value each sale is counted at present, so that a correction can withdraw it.
-COUNTED_SALES = Table(
-    "counted_sales",
-    {
-        "transaction_id": "string",
-        "received_at": "timestamp_ntz",
-        "record_id": "bigint",
-        "month": "string",
-        "region": "string",
-        "total_value": "decimal(12,2)",
-    },
-    key=("transaction_id",),
-)
 # ``priced`` counts the sales with a value, which tells a total of zero from no total.
 MONTHLY_REGION_SALES = Table(
     "monthly_region_sales",
@@ -73,34 +61,27 @@ def track_monthly_region_sales(
 ) -> StreamingQuery:
     """Keep sales by month and region current, counting each transaction once, in its latest storable version.
 
-    A micro-batch books the sales that are new or newer than the counted ones, withdraws what they supersede, and
-    rewrites only the groups that this touches. It starts from both tables as they were before its own number, so
-    it has the same effect when it is run again.
+    The state holds where and with what value each sale is counted. A micro-batch books the sales that are new or
+    newer than those, withdraws what they supersede, and rewrites only the groups that this touches. It starts from
+    the state and the report as they were before its own number, so it has the same effect when it is run again.
     """
-    counted = UpsertTable(warehouse, COUNTED_SALES, precedence=FEED_ORDER)
     report = UpsertTable(warehouse, MONTHLY_REGION_SALES)
-    arrival = struct_of(FEED_ORDER)
 
     def store(batch: MicroBatch) -> None:
-        delivered = counted.upsert(last_per_key(batch.rows, COUNTED_SALES.key, FEED_ORDER), batch.number)
-        previous = counted.as_before(batch.number, delivered.select("transaction_id")).selectExpr(
-            "transaction_id", f"{arrival} AS old_arrival", "struct(month, region, total_value) AS old"
-        )
-        compared = delivered.join(previous, "transaction_id", "left")
-        newer = compared.where(f"old_arrival IS NULL OR {arrival} > old_arrival")
-        report.upsert(_rebooked(report.as_before(batch.number), newer), batch.number)
+        report.upsert(_rebooked(report.as_before(batch.number), batch.rows), batch.number)
 
-    sales = COUNTED_SALES.conform(_storable_sales(feed, settings).withColumn("month", month_label("date_std")))
-    return start(sales, warehouse, "monthly_region_sales", store, interval=interval)
+    sales = derive(_storable_sales(feed, settings), month=month_label("date_std"), arrival=epoch_micros("received_at"))
+    changes = version_changes(sales, "transaction_id", ["arrival", "record_id"], ["month", "region", "total_value"])
+    return start(changes, warehouse, "monthly_region_sales", store, interval=interval)
 
 
-def _rebooked(report: DataFrame, newer: DataFrame) -> DataFrame:
-    """The new figures of the report's groups that gain a sale or lose its ``old`` version."""
-    bookings = newer.selectExpr(
-        """stack(2, month, region, 1L, bigint(total_value IS NOT NULL), total_value,
-                    old.month, old.region, -1L, -bigint(old.total_value IS NOT NULL), -old.total_value)
-           AS (month, region, transactions, priced, total_sales)""",
-        "true AS touched",
+def _rebooked(report: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new figures of the report's groups that gain or lose a sale."""
+    bookings = changes.select(
+        "month",
+        "region",
+        *named(transactions="sign", priced="nvl2(total_value, sign, 0)", total_sales="sign * total_value"),
+        *named(touched="true"),
     )
     figures = {
         "transactions": "sum(transactions)",

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import SMALL_FILE_SETTINGS, is_single_process, temporary_defaults
+from tillhouse.session import SMALL_FILE_SETTINGS, temporary_defaults
 from tillhouse.sources.scratch import scratch_space
 from tillhouse.sources.warehouse import Warehouse
 
@@ -63,17 +63,5 @@ def start(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts.
-    with _STARTING, temporary_defaults(stream.sparkSession, _stream_defaults(warehouse)):
+    with _STARTING, temporary_defaults(stream.sparkSession, {**_STATE_DEFAULTS, **SMALL_FILE_SETTINGS}):
         return writer.option("checkpointLocation", f"{warehouse.location}/checkpoints/{job}").start()
-
-
-def _stream_defaults(warehouse: Warehouse) -> dict[str, str]:
-    defaults = {**_STATE_DEFAULTS, **SMALL_FILE_SETTINGS}
-    if is_single_process(warehouse.spark) and warehouse.location.startswith("file:"):
-        # State partitions are never merged, and each costs a store of its own.
-        defaults["spark.sql.shuffle.partitions"] = str(warehouse.spark.sparkContext.defaultParallelism)
-        # On a local disk the default manager starts several processes for every file that it commits.
-        defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        )
-    return defaults

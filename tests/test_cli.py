@@ -7,6 +7,7 @@ import pytest
 from tests.builders import as_json, record, write_files
 from tillhouse.cli import main
 from tillhouse.schemas import TRANSACTIONS
+from tillhouse.sources.stored_star import live_transactions
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.reports import TRAILING_TOP_PRODUCTS
 
@@ -60,9 +61,23 @@ def test_a_stream_by_name(spark, run, small_dir, tmp_path):
     assert not Warehouse(spark, str(tmp_path)).read(TRAILING_TOP_PRODUCTS).isEmpty()
 
 
-def test_reports_on_a_live_star(run, small_dir, tmp_path):
-    run("stream", "upsert-star", small_dir, tmp_path)
-    assert "2023-06" in run("report", tmp_path, "--live")
+def test_other_jobs_see_the_sales_of_a_streamed_star(spark, run, small_dir, tmp_path):
+    run("stream", "upsert-star", small_dir, tmp_path / "star")
+    run("lay-out", tmp_path / "star", tmp_path / "layout")
+    run("extract", tmp_path / "star", tmp_path / "extract")
+    sales = live_transactions(Warehouse(spark, str(tmp_path / "star"))).read()
+    assert spark.read.parquet(str(tmp_path / "layout")).count() == sales.count()
+    assert spark.read.parquet(str(tmp_path / "extract")).count() == sales.dropna(subset="product_id").count() > 0
+    assert "2023-06" in run("report", tmp_path / "star")
+
+
+def test_a_report_is_printed_or_stored_in_full(spark, run, tmp_path):
+    delivery = write_files(tmp_path / "in", {"sales.json": as_json(record(n, region=f"R{n}") for n in range(1100))})
+    assert "june\ttransactions\t1100\t1100\t1100" in run("load-scheduled", delivery, tmp_path / "star", "--run", "june")
+    run("report", tmp_path / "star", "--month", "2023-05", "--output", tmp_path / "report")
+    stored = spark.read.parquet(str(tmp_path / "report")).where("report = 'region'")
+    assert run("report", tmp_path / "star").count("\nregion\t") == stored.count() == 1100
+    assert "no records of 2023-04" in run("report", tmp_path / "star", "--month", "2023-04", status=1)
 
 
 def test_mistakes_end_with_a_message(run, sample, tmp_path):

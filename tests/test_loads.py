@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -10,14 +11,20 @@ import pytest
 from pyspark import TaskContext
 
 from tests.builders import as_json, feed_of, product, products_of, record, transactions_of, values, write_files
+from tests.comparing import assert_same_table, connect
 from tests.faults import failing_write
-from tillhouse.errors import InputError, KeyViolationError
+from tillhouse.errors import InputError, KeyViolationError, StorageError
 from tillhouse.operators.cleaning import basic_transform, prepare
 from tillhouse.plans import loads, merges, publishing
-from tillhouse.plans.intake import Delivery
+from tillhouse.plans.intake import Delivery, LoadSettings
+from tillhouse.plans.key_repair import KEY_REPAIRS, repair_star
 from tillhouse.plans.migration import PRODUCT_CONFLICTS, migrate_to_star
 from tillhouse.plans.resumable_load import ResumableLoad
-from tillhouse.schemas import PRODUCTS, QUALITY_COUNTS, QUARANTINE, REPORTS, SALES, STAR, TRANSACTIONS
+from tillhouse.plans.scheduled_loads import LOAD_LEDGER, load_run
+from tillhouse.queries.cleaning import recover_free_text_dates
+from tillhouse.queries.expected import expected_sql
+from tillhouse.queries.loads import date_recovery_load
+from tillhouse.schemas import CUSTOMERS, PRODUCTS, QUALITY_COUNTS, QUARANTINE, REPORTS, SALES, STAR, TRANSACTIONS
 from tillhouse.sources.warehouse import Warehouse
 
 RECORDS = [
@@ -65,7 +72,10 @@ def test_a_star_load_keeps_an_audit_trail_and_adds_nothing_when_run_again(spark,
     assert (len(counts), counts["duplicate_transactions"], counts["date_issues"]) == (8, 2, 0)
     assert report.issues == {issue.replace("_", " ").title(): count for issue, count in counts.items() if count}
 
-    assert loads.append_to_star(feed, warehouse).refused == {"duplicate_id": 1, "already_stored": 3}
+    assert report.written == {"customers": 2, "products": 1, "transactions": 3}
+
+    again = loads.append_to_star(feed, warehouse)
+    assert (again.refused, set(again.written.values())) == ({"duplicate_id": 1, "already_stored": 3}, {0})
     assert star_rows(warehouse) == first
 
 
@@ -202,3 +212,96 @@ def test_the_dashboard_extract_is_replaced(spark, tmp_path):
         sales = transactions_of(spark, [{"product_id": product_id}, {"product_id": "unknown"}])
         extract = publishing.write_dashboard_extract(sales, products, str(tmp_path))
     assert values(extract, "product_id") == ["P2"]
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    products, sales = products_of(spark, [("P1",)]), transactions_of(spark, [{"product_id": "P1"}])
+    publishing.write_dashboard_extract(sales, products, str(tmp_path / "extract"))
+    failing = sales.selectExpr("* EXCEPT (region)", "string(raise_error(transaction_id)) AS region")
+    with pytest.raises(Exception, match="S0"):
+        publishing.write_dashboard_extract(failing, products, str(tmp_path / "extract"))
+    assert spark.read.parquet(str(tmp_path / "extract")).count() == 1
+
+
+@pytest.mark.parametrize(("job", "table"), [(loads.run_basic_etl, SALES), (loads.run_advanced_etl, TRANSACTIONS)])
+def test_a_file_delivered_again_under_its_name_is_refused(warehouse, tmp_path, job, table):
+    (tmp_path / "in").mkdir()
+    for folder in "ab":
+        write_files(tmp_path / "in" / folder, {"20230409T140500000000_17.json": as_json([record(1)])})
+    assert job(Delivery(str(tmp_path / "in")), warehouse).refused == {"duplicate_id": 1}
+    assert values(warehouse.read(table), "transaction_id") == ["T001"]
+
+
+def test_merges_rewrite_and_reissue_only_the_months_that_they_touch(spark, warehouse):
+    def files(month):
+        return warehouse.read_months(TRANSACTIONS, [month]).inputFiles()
+
+    def merged(*records):
+        reports = merges.merge_and_reissue(feed_of(spark, records), warehouse)
+        return dict(values(reports.where("report = 'month'"), "month", "total_sales"))
+
+    days = ["2023-01-05", "2023-01-06", "2023-02-05", "2023-03-05", None]
+    loads.append_to_star(feed_of(spark, (record(number, date=day) for number, day in enumerate(days))), warehouse)
+    january, march = files("2023-01"), files("2023-03")
+    assert march and all("/month=2023-03/" in path for path in march)
+
+    assert merged(record(0, date="2023-02-09")) == {"2023-01": 10, "2023-02": 20}
+    assert merged(record(4, date=None, quantity=3), record(5, date="2023-04-01")) == {None: 30, "2023-04": 10}
+    assert merged(record(0, date="2023-02-09")) == {}
+    assert files("2023-03") == march and files("2023-01") != january
+    for stored in (warehouse.read(TRANSACTIONS), spark.table(warehouse.sql_name(TRANSACTIONS))):
+        assert sorted(values(stored, "transaction_id")) == [f"T00{number}" for number in range(6)]
+
+
+def test_months_of_an_undivided_table_are_refused_rather_than_missed(spark, warehouse):
+    warehouse.append(replace(TRANSACTIONS, dated_by=None), transactions_of(spark, [{}]))
+    with pytest.raises(StorageError, match="not divided by month"):
+        warehouse.read_months(TRANSACTIONS, [None])
+    warehouse.replace(TRANSACTIONS, warehouse.read(TRANSACTIONS))
+    assert warehouse.read_months(TRANSACTIONS, [None]).count() == 1
+
+
+def test_a_run_enters_the_ledger_once_with_the_rows_of_all_its_attempts(spark, warehouse):
+    feed = feed_of(spark, RECORDS)
+    with failing_write("transactions"):
+        load_run(feed, "june", warehouse)
+    assert warehouse.read(LOAD_LEDGER).isEmpty()
+    for delivered in (feed, feed_of(spark, [record(9)])):
+        load_run(delivered, "june", warehouse)
+    expected = [("june", "customers", 2, 2, 2), ("june", "products", 1, 1, 1), ("june", "transactions", 3, 3, 3)]
+    assert sorted(values(warehouse.read(LOAD_LEDGER))) == expected
+    assert warehouse.read(QUARANTINE).count() == 1
+
+
+def test_a_repair_is_all_or_nothing_and_a_second_changes_no_file(spark, warehouse):
+    sales = [{"product_id": " pé1", "region": "North"}, {"customer_id": "c9", "region": "north"}, {"customer_id": "C9"}]
+    warehouse.append(PRODUCTS, products_of(spark, [("PE1",)]))
+    warehouse.append(TRANSACTIONS, transactions_of(spark, sales))
+    before = star_rows(warehouse)
+    with failing_write("transactions"):
+        repair_star(warehouse)
+    assert star_rows(warehouse) == before
+
+    repair_star(warehouse)
+    files = [warehouse.read(table).inputFiles() for table in (*STAR, KEY_REPAIRS)]
+    repair_star(warehouse)
+    assert [warehouse.read(table).inputFiles() for table in (*STAR, KEY_REPAIRS)] == files
+    repaired = values(warehouse.read(TRANSACTIONS).orderBy("transaction_id"), "customer_id", "product_id", "region")
+    assert repaired == [(None, "PE1", "North"), ("C9", None, "North"), ("C9", None, None)]
+    assert values(warehouse.read(CUSTOMERS)) == ["C9"]
+
+
+@pytest.mark.parametrize(("recover", "day"), [(False, None), (True, date(2023, 4, 2))])
+def test_dates_are_recovered_only_on_request(spark, warehouse, recover, day):
+    feed = feed_of(spark, [record(1, date="sold on April 2nd")])
+    merges.upsert_transactions(feed, warehouse, LoadSettings(recover_dates=recover))
+    assert values(warehouse.read(TRANSACTIONS), "date", "date_std") == [("sold on April 2nd", day)]
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
+def test_a_load_with_recovery_differs_only_in_the_recovered_days(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    with connect(data_dir) as connection:
+        connection.register("recovered_dates", recover_free_text_dates(spark, data_dir).toArrow())
+        expected = connection.sql(expected_sql("facts_with_recovered_dates")).to_arrow_table()
+    assert_same_table(date_recovery_load(spark, data_dir).toArrow(), expected)

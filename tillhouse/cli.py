@@ -3,47 +3,40 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import InputError, TillhouseError
 from tillhouse.operators.expansion import Recipe
 from tillhouse.operators.reports import standard_reports
-from tillhouse.plans import loads, merges, publishing
+from tillhouse.plans import loads, merges, models, publishing
 from tillhouse.plans.expansion import DEFAULT_TARGET, expand_feed
-from tillhouse.plans.intake import Delivery, LoadSettings
+from tillhouse.plans.intake import Delivery, LoadReport, LoadSettings
+from tillhouse.plans.key_repair import repair_star
 from tillhouse.plans.migration import migrate_to_star
 from tillhouse.plans.resumable_load import ResumableLoad
+from tillhouse.plans.scheduled_loads import LOAD_LEDGER, load_run
 from tillhouse.queries.catalogue import named_queries
-from tillhouse.schemas import (
-    BASIC_TRANSACTIONS,
-    CUSTOMERS,
-    PRODUCTS,
-    RAW_RECORD,
-    REPORTS,
-    SALES,
-    STAR,
-    TRANSACTIONS,
-    Table,
-)
+from tillhouse.schemas import PRODUCTS, RAW_RECORD, REPORTS, SALES, TRANSACTIONS, Table
 from tillhouse.session import build_session
 from tillhouse.sources.database import DEFAULT_BATCH_SIZE, Database
 from tillhouse.sources.datasets import read_dataset, stream_dataset
 from tillhouse.sources.json_files import write_array_files
 from tillhouse.sources.json_lines import write_feed
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.stored_star import required_transactions
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import ingest, monitors, reports
 
 Arguments = argparse.Namespace
 
-_ROWS_SHOWN = 1000
-
 # The continuous jobs, each with the dataset that it follows.
 _STREAMS = {
     "clean-lines": ("feed_lines", ingest.clean_lines),
@@ -58,13 +51,14 @@ _STREAMS = {
 
 def load_wide(spark: SparkSession, args: Arguments) -> None:
     """Clean JSON sales files and replace the wide table with them."""
-    loads.run_basic_etl(_delivery(args), _open(spark, args.target), args.table, _settings(args), _audit(spark, args))
+    audit, target = _audit(spark, args), _open(spark, args.target)
+    _show_written(loads.run_basic_etl(_delivery(args), target, args.table, _settings(args), audit))
 
 
 def load_star(spark: SparkSession, args: Arguments) -> None:
     """Clean and check JSON sales files, add their new sales to the star and report on it."""
-    audit = _audit(spark, args)
-    loads.run_advanced_etl(_delivery(args), _open(spark, args.target), _settings(args), audit, reports=args.reports)
+    audit, target = _audit(spark, args), _open(spark, args.target)
+    _show_written(loads.run_advanced_etl(_delivery(args), target, _settings(args), audit, reports=args.reports))
     if args.reports:
         _show(audit.read(REPORTS).orderBy("report", "position"))
 
@@ -78,14 +72,31 @@ def load_batches(spark: SparkSession, args: Arguments) -> None:
     print(f"batches left: {load.commit(args.max_batches)}")
 
 
+def load_scheduled(spark: SparkSession, args: Arguments) -> None:
+    """Add JSON sales files to the star as one named run, at most once, and print the ledger of all runs."""
+    warehouse = Warehouse(spark, args.warehouse)
+    load_run(_delivery(args).ingest(warehouse), args.run, warehouse, _settings(args))
+    _show(warehouse.read(LOAD_LEDGER).orderBy("run", "table_name"))
+
+
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Merge the new sales, corrections and product changes in JSON sales files into the star."""
     warehouse = Warehouse(spark, args.warehouse)
     feed = _delivery(args).ingest(warehouse)
-    _show(merges.upsert_transactions(feed, warehouse, _settings(args)).groupBy("action").count())
+    if args.reissue:
+        _show(merges.merge_and_reissue(feed, warehouse, _settings(args)).orderBy("month", "report", "position"))
+    else:
+        _show(merges.upsert_transactions(feed, warehouse, _settings(args)).groupBy("action").count())
     merges.upsert_products(feed, warehouse, _settings(args))
 
 
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Make the star's foreign keys hold and give each region one spelling, without losing a sale."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _require_rows(warehouse.read(TRANSACTIONS), "the star")
+    repair_star(warehouse)
+
+
 def migrate(spark: SparkSession, args: Arguments) -> None:
     """Normalise the wide table into customers, products and transactions."""
     wide = _open(spark, args.source).read(Table(args.table, SALES.columns, SALES.key))
@@ -93,38 +104,50 @@ def migrate(spark: SparkSession, args: Arguments) -> None:
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
-    """Print sales by region, the top five products and the monthly trend of a stored star."""
-    star = _stored_star(spark, args.star)
-    if args.live and not isinstance(star, Warehouse):
-        raise InputError("only a warehouse holds a live star")
-    transactions = ingest.live_transactions(star).read() if args.live else star.read(BASIC_TRANSACTIONS)
-    for rows in standard_reports(transactions, star.read(PRODUCTS), positive_regions=not args.all_totals):
-        _show(rows)
+    """Print or store sales by region, the top five products and the monthly trend of a stored star."""
+    star = _open(spark, args.star)
+    transactions = required_transactions(star, args.month)
+    _deliver(standard_reports(transactions, star.read(PRODUCTS), positive_regions=not args.all_totals).stacked(), args)
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Copy a stored star into a relational database with enforced keys, and verify it."""
-    star = _stored_star(spark, args.warehouse)
-    tables = {table: star.read(table) for table in STAR}
+    star = _open(spark, args.warehouse)
+    tables = {TRANSACTIONS: required_transactions(star)} | {table: star.read(table) for table in TRANSACTIONS.parents}
     _show(publishing.publish_star(tables, _database(spark, args.url), loads.audit_for(star, None), args.batch_size))
 
 
 def lay_out(spark: SparkSession, args: Arguments) -> None:
     """Write the fact table divided by month and sorted by region and product, for filtered reports."""
-    publishing.write_report_layout(_stored_star(spark, args.star).read(TRANSACTIONS), args.output)
+    publishing.write_report_layout(required_transactions(_open(spark, args.star)), args.output)
 
 
 def extract(spark: SparkSession, args: Arguments) -> None:
     """Write transactions and their products as one flat table for a dashboard tool."""
-    star = _stored_star(spark, args.star)
-    publishing.write_dashboard_extract(star.read(TRANSACTIONS), star.read(PRODUCTS), args.output)
+    star = _open(spark, args.star)
+    publishing.write_dashboard_extract(required_transactions(star), star.read(PRODUCTS), args.output)
+
+
+def categorize(spark: SparkSession, args: Arguments) -> None:
+    """Store a proposed category for every product, and print the accuracy on held-out products."""
+    warehouse = Warehouse(spark, args.warehouse)
+    models.propose_categories(_require_rows(warehouse.read(PRODUCTS), "the star"), warehouse)
+    _show(warehouse.read(models.CATEGORY_ACCURACY))
+
+
+def forecast(spark: SparkSession, args: Arguments) -> None:
+    """Store four weeks of forecast sales per region, and print their errors where the sales are known."""
+    warehouse = Warehouse(spark, args.warehouse)
+    models.forecast_sales(required_transactions(warehouse), args.first_day, args.last_day, warehouse)
+    _show(warehouse.read(models.FORECAST_ERRORS))
 
 
 def expand(spark: SparkSession, args: Arguments) -> None:
     """Grow a sample of JSON sales files to a given number of records, with planted defects."""
     sample = _delivery(args).ingest(Warehouse(spark, scratch_folder(spark)))
     sink = write_feed if args.lines else write_array_files
-    expand_feed(sample.select(*RAW_RECORD), args.output, args.count, recipe=Recipe(seed=args.seed), write=sink)
+    extra = spark.read.parquet(args.extra_products) if args.extra_products else None
+    print(expand_feed(sample.select(*RAW_RECORD), args.output, args.count, extra, Recipe(seed=args.seed), sink))
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
@@ -143,11 +166,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder, and print or store its result."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(named_queries()[args.name](spark, args.data_dir), args)
 
 
 def _database(spark: SparkSession, url: str) -> Database:
@@ -159,12 +178,6 @@ def _open(spark: SparkSession, location: str) -> loads.Target:
     return _database(spark, location) if location.startswith("jdbc:") else Warehouse(spark, location)
 
 
-def _stored_star(spark: SparkSession, location: str) -> loads.Target:
-    star = _open(spark, location)
-    _require_rows(star.read(CUSTOMERS), "the star")
-    return star
-
-
 def _audit(spark: SparkSession, args: Arguments) -> Warehouse:
     if args.audit is None and args.target.startswith("jdbc:"):
         raise InputError("a database target needs --audit, a folder for refused records and quality counts")
@@ -176,7 +189,7 @@ def _delivery(args: Arguments) -> Delivery:
 
 
 def _settings(args: Arguments) -> LoadSettings:
-    return LoadSettings(order=_delivery(args).order, batch_size=args.batch_size)
+    return LoadSettings(order=_delivery(args).order, batch_size=args.batch_size, recover_dates=args.recover_dates)
 
 
 def _require_rows(rows: DataFrame, source: str) -> DataFrame:
@@ -185,8 +198,22 @@ def _require_rows(rows: DataFrame, source: str) -> DataFrame:
     return rows
 
 
+def _deliver(rows: DataFrame, args: Arguments) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+    """Print every row, with tabs between the fields, fetching one partition at a time."""
+    table = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    table.writerow(rows.columns)
+    table.writerows(rows.toLocalIterator())
+
+
+def _show_written(outcome: LoadReport) -> None:
+    print("rows written:", ", ".join(f"{count} {table}" for table, count in outcome.written.items()))
 
 
 def _positive(text: str) -> int:
@@ -208,7 +235,10 @@ _ARGUMENTS = {
     "--table": {"default": SALES.name, "help": "the name of the wide table (default: %(default)s)"},
     "--batch-size": {"type": _positive, "help": "the most rows in one database insert or Parquet file"},
     "--audit": {"help": "the warehouse folder for refused records and quality counts (default: the target)"},
+    "--recover-dates": {"action": "store_true", "help": "also read days from prose, partial dates and two-digit years"},
+    "--output": {"help": "a new folder for the result as Parquet; without it, every row is printed"},
 }
+_LOAD_OPTIONS = ("--lines", "--batch-size", "--recover-dates")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -226,22 +256,28 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(name, **_ARGUMENTS[name])
         return options
 
-    add(load_wide, "input", "target", "--lines", "--table", "--batch-size", "--audit")
+    add(load_wide, "input", "target", *_LOAD_OPTIONS, "--table", "--audit")
 
-    options = add(load_star, "input", "target", "--lines", "--batch-size", "--audit")
+    options = add(load_star, "input", "target", *_LOAD_OPTIONS, "--audit")
     options.add_argument("--no-reports", dest="reports", action="store_false", help="load without reporting")
 
-    options = add(load_batches, "input", "warehouse", "--lines", "--batch-size")
+    options = add(load_batches, "input", "warehouse", *_LOAD_OPTIONS)
     options.add_argument("--load-id", required=True, help="names the load across its runs")
     options.add_argument("--rows-per-batch", type=_positive, default=10**9, help="about how many rows in one commit")
     options.add_argument("--max-batches", type=_positive, help="stop after committing this many batches")
 
-    add(merge, "input", "warehouse", "--lines", "--batch-size")
+    options = add(load_scheduled, "input", "warehouse", *_LOAD_OPTIONS)
+    options.add_argument("--run", required=True, help="names the run in the ledger, such as 2023-06")
+
+    options = add(merge, "input", "warehouse", *_LOAD_OPTIONS)
+    options.add_argument("--reissue", action="store_true", help="print the reports of the months that change")
+
+    add(repair, "warehouse")
     add(migrate, "source", "target", "--table", "--audit")
 
-    options = add(report, "star")
+    options = add(report, "star", "--output")
     options.add_argument("--all-totals", action="store_true", help="count returns against their region as well")
-    options.add_argument("--live", action="store_true", help="report on the star that the upsert-star stream keeps")
+    options.add_argument("--month", help="report on one month, such as 2023-06, and read no other")
 
     options = add(publish, "warehouse")
     options.add_argument("url", help="the JDBC URL of the database")
@@ -249,16 +285,21 @@ def _parser() -> argparse.ArgumentParser:
 
     add(lay_out, "star", "output")
     add(extract, "star", "output")
+    add(categorize, "warehouse")
+
+    options = add(forecast, "warehouse")
+    options.add_argument("first_day", type=date.fromisoformat, help="the first day of the history to learn from")
+    options.add_argument("last_day", type=date.fromisoformat, help="its last day; the forecast begins after it")
 
     options = add(expand, "input", "output", "--lines")
     options.add_argument("--count", type=_positive, default=DEFAULT_TARGET, help="how many records in all")
+    options.add_argument("--extra-products", help="a Parquet table of more products to draw, laid out like the star's")
     options.add_argument("--seed", type=int, default=0, help="one seed always gives the same records")
 
     add(watch, "input", "warehouse", "--interval")
     add(stream, "data_dir", "warehouse", "--interval", names=list(_STREAMS))
 
-    options = add(query, "data_dir", names=sorted(named_queries()))
-    options.add_argument("--output", help="a new folder for the result as Parquet")
+    add(query, "data_dir", "--output", names=sorted(named_queries()))
     return parser
 
 

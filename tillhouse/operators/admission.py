@@ -46,20 +46,25 @@ def with_refusal(records: DataFrame, order: Sequence[str] = FEED_ORDER, stored:
 
     ``order`` decides which record of an id is first. ``stored`` holds the transactions that the target has already.
     Both questions are settled in one aggregate over ids, and only the contested ids are joined back to the records.
+    The same aggregate gives the check ``duplicate_transactions``, which is added as well.
     """
     arrival = struct_of(order)
-    figures = {"_first": "min(_arrival)", "_delivered": "count(_arrival)", "_stored": "count_if(_arrival IS NULL)"}
+    figures = {
+        "_first": "min(_arrival) FILTER (WHERE reason IS NULL)",
+        "_delivered": "count(_arrival)",
+        "_stored": "count_if(_arrival IS NULL)",
+    }
     contested = with_group_figures(
         derive(with_storage_fault(records), _arrival=arrival),
         ["transaction_id"],
         figures,
         spread_by=order,
-        where="reason IS NULL",
         having="_delivered > 0 AND _delivered + _stored > 1",
         others=None if stored is None else stored.select("transaction_id"),
     )
     conflict = f"CASE WHEN {arrival} > _first THEN 'duplicate_id' WHEN _stored > 0 THEN 'already_stored' END"
-    return derive(contested, reason=f"coalesce(reason, {conflict})").drop("_arrival", *figures)
+    verdicts = {"reason": f"coalesce(reason, {conflict})", "duplicate_transactions": "coalesce(_delivered > 1, false)"}
+    return derive(contested, **verdicts).drop("_arrival", *figures)
 
 
 def without_refused(judged: DataFrame) -> DataFrame:

@@ -82,14 +82,19 @@ def check_suite(
 def check_counts(records: DataFrame, limits: Limits = DEFAULT_LIMITS, per: Sequence[str] = ()) -> DataFrame:
     """Count the failing records of all eight checks, zeros included, as (issue, records).
 
-    With ``per``, each group is checked as an input of its own. Only the ids are shuffled.
+    With ``per``, each group is checked as an input of its own. Only the ids are shuffled, and not even those if the
+    records carry the check ``duplicate_transactions`` already.
     """
     checks = row_checks(limits)
+    if "duplicate_transactions" in records.columns and not per:
+        checks["duplicate_transactions"] = "duplicate_transactions"
     by_row = (
         records.groupBy(*per)
         .agg(*named(**{name: f"count_if({fails})" for name, fails in checks.items()}))
         .unpivot(list(per), list(checks), "issue", "records")
     )
+    if len(checks) == len(CHECKS):
+        return by_row
     duplicates = (
         records.groupBy(*per, "transaction_id")
         .agg(*named(copies="count(*)"))

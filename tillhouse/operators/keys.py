@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -63,28 +63,45 @@ def require_valid_keys(new: Mapping[Table, DataFrame], stored: Mapping[Table, Da
         raise KeyViolationError("; ".join(f"{row.table_name}: {row.problem} {row.key_value!r}" for row in found))
 
 
-def spelling_collisions(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The spellings within each field that differ from another only in case, accents or edge spaces.
+def _with_folded(spellings: Callable[[str], DataFrame]) -> DataFrame:
+    """Add ``folded``, the ``spelling`` without case, accents and edge spaces. Null spellings drop out.
 
-    Rows are first counted per exact spelling, so the window sees spellings, not sales, and only the distinct
-    spellings outside ASCII are sent to Python.
+    ``spellings`` gives the rows that meet a condition, so that only those outside ASCII are sent to Python.
     """
-    values = records.unpivot([], list(fields), "field", "spelling")
-
-    def spellings(condition: str) -> DataFrame:
-        return values.where(condition).groupBy("field", "spelling").agg(*named(records="count(*)"))
-
     is_ascii = "octet_length(spelling) = length(spelling)"
-    plain = derive(spellings(is_ascii), folded="lower(trim(spelling))")
     accented = derive(spellings(f"NOT {is_ascii}"), folded=F.lower(without_accents(F.trim("spelling"))))
+    return derive(spellings(is_ascii), folded="lower(trim(spelling))").unionByName(accented)
+
+
+def spelling_collisions(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The spellings within each field that differ from another only in case, accents or edge spaces.
+
+    Rows are first counted per exact spelling, so the window sees spellings, not sales.
+    """
+    counts = records.unpivot([], list(fields), "field", "spelling").groupBy("field", "spelling").count()
     alike = """(PARTITION BY field, folded ORDER BY records DESC, spelling
                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-    grouped = derive(
-        plain.unionByName(accented), spellings=f"count(*) OVER {alike}", usual_spelling=f"first(spelling) OVER {alike}"
-    )
+    folded = _with_folded(counts.withColumnRenamed("count", "records").where)
+    grouped = derive(folded, spellings=f"count(*) OVER {alike}", usual_spelling=f"first(spelling) OVER {alike}")
     return grouped.where("spellings > 1").drop("folded")
 
 
+def orphan_repairs(transactions: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """For each value of a foreign key that has no parent: its ``spelling``, its future ``parent`` and the ``repair``.
+
+    It is 'matched' to the first parent that differs only in case, accents or edge spaces. Without one, the first
+    spelling among such orphans is to be 'added' as a parent.
+    """
+    known = parents.selectExpr(f"{key} AS spelling")
+    orphans = _with_folded(transactions.selectExpr(f"{key} AS spelling").distinct().subtract(known).where)
+    matches = _with_folded(known.where).groupBy("folded").agg(*named(match="min(spelling)"))
+    return orphans.join(matches, "folded", "left").selectExpr(
+        "spelling",
+        "coalesce(match, min(spelling) OVER (PARTITION BY folded)) AS parent",
+        "if(match IS NULL, 'added', 'matched') AS repair",
+    )
+
+
 def transaction_id_gaps(transactions: DataFrame) -> DataFrame:
     """The runs of sequence numbers that are absent between the least and the greatest one present.
 

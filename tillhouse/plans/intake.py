@@ -13,6 +13,7 @@ from tillhouse.functions.dates import DATE_FORMS
 from tillhouse.functions.sql import derive, quoted
 from tillhouse.operators.checks import DEFAULT_LIMITS, Limits, check_counts, issue_summary
 from tillhouse.operators.cleaning import advanced_transform, fill_customer, prepare
+from tillhouse.operators.date_repair import with_recovered_dates
 from tillhouse.schemas import (
     FEED_ORDER,
     FILE_ORDER,
@@ -22,6 +23,7 @@ from tillhouse.schemas import (
     QUALITY_COUNTS,
     QUARANTINE,
     RAW_RECORD,
+    RECOVERED_DATES,
     UNREADABLE_FILES,
     Table,
 )
@@ -39,7 +41,8 @@ class LoadSettings:
 
     ``order`` names the columns that identify a record and order records by arrival. ``guest`` stands in for missing
     customers before the checks; with None they are flagged instead. ``batch_size`` is the most rows in one insert
-    into a database (1000 by default) or in one Parquet file (no limit by default).
+    into a database (1000 by default) or in one Parquet file (no limit by default). With ``recover_dates``, days are
+    also taken from prose, partial dates and two-digit years; the table ``recovered_dates`` lists such sales.
     """
 
     order: Sequence[str] = FEED_ORDER
@@ -47,13 +50,15 @@ class LoadSettings:
     limits: Limits = DEFAULT_LIMITS
     guest: str | None = GUEST
     batch_size: int | None = None
+    recover_dates: bool = False
 
     def __post_init__(self) -> None:
         if self.batch_size is not None and self.batch_size < 1:
             raise ValueError("batch_size must be at least 1")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return prepare(feed, self.date_forms)
+        records = prepare(feed, self.date_forms)
+        return with_recovered_dates(records) if self.recover_dates else records
 
     def clean_for_star(self, records: DataFrame, only_unreadable_dates: Column | None = None) -> DataFrame:
         return advanced_transform(
@@ -69,12 +74,16 @@ DEFAULT_SETTINGS = LoadSettings()
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of the records of one load, and what its checks found. ``load_id`` marks its audit rows."""
+    """What became of the records of one load, what its checks found, and the rows ``written`` to each table.
+
+    ``load_id`` marks its audit rows.
+    """
 
     load_id: str
     accepted: int
     refused: Mapping[str, int]
     issues: Mapping[str, int] = field(default_factory=dict)
+    written: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def records(self) -> int:
@@ -145,6 +154,12 @@ def quarantine(judged: DataFrame, feed_columns: Sequence[str], audit: Warehouse,
     audit.append(QUARANTINE, derive(refused, load_id=quoted(load_id)), batch=load_id)
 
 
+def record_recovered_dates(sales: DataFrame, settings: LoadSettings, audit: Warehouse, load_id: str) -> None:
+    """Keep how the days of the sales were recovered, if the settings ask for that. A load id is recorded only once."""
+    if settings.recover_dates:
+        audit.append(RECOVERED_DATES, sales.where("date_source NOT IN ('standard', 'none')"), batch=load_id)
+
+
 def record_counts(counts: DataFrame, audit: Warehouse, load_id: str) -> None:
     """Keep the counts of the quality checks per file. A load id is recorded only once."""
     audit.append(QUALITY_COUNTS, derive(counts, load_id=quoted(load_id)), batch=load_id)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.cleaning import fill_customer
 from tillhouse.operators.keys import require_valid_keys
 from tillhouse.operators.star import missing_dimension_rows, product_conflicts
-from tillhouse.plans.loads import Target, audit_for
+from tillhouse.plans.loads import Target, audit_for, stage_tables
 from tillhouse.schemas import BASIC_TRANSACTIONS, CUSTOMERS, PRODUCTS, UNKNOWN, Table
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import scratch_space, stage
@@ -29,14 +29,13 @@ def migrate_to_star(wide: DataFrame, target: Target, audit: Warehouse | None = N
     target.create(PRODUCTS, CUSTOMERS, BASIC_TRANSACTIONS)
     stored = {table: target.read(table) for table in BASIC_TRANSACTIONS.parents}
     sales = fill_customer(wide, UNKNOWN).join(target.read(BASIC_TRANSACTIONS), "transaction_id", "left_anti")
-    new = {**missing_dimension_rows(wide, stored, SALE_ORDER), BASIC_TRANSACTIONS: sales}
+    needed = {**missing_dimension_rows(wide, stored, SALE_ORDER), BASIC_TRANSACTIONS: sales}
     with scratch_space(target.spark) as scratch:
-        products, *_ = run_together(
+        new, _ = run_together(
             target.spark,
-            lambda: stage(new[PRODUCTS], scratch),
-            lambda: require_valid_keys(new, stored),
+            lambda: stage_tables(needed, scratch),
             lambda: audit.replace(PRODUCT_CONFLICTS, product_conflicts(wide)),
         )
-        target.append(PRODUCTS, products)
-    target.append(CUSTOMERS, new[CUSTOMERS])
-    target.append(BASIC_TRANSACTIONS, sales)
+        require_valid_keys(new, stored)
+        for table in (PRODUCTS, CUSTOMERS, BASIC_TRANSACTIONS):
+            target.append(table, new[table])

@@ -54,7 +54,8 @@ class ResumableLoad:
         warehouse, batch_size = self._warehouse, self._settings.batch_size
         warehouse.create(*STAR)
         with scratch_space(warehouse.spark) as scratch, self._folders.temporary_folder(self._home, "_new") as pending:
-            report, new = check_for_star(feed, warehouse, self._settings, warehouse, self._load_id, scratch)
+            checked = check_for_star(feed, warehouse, self._settings, warehouse, self._load_id, scratch)
+            report, new = checked.report, checked.new
             writer = _in_batches(new[TRANSACTIONS], report.accepted, rows_per_batch).write.partitionBy("batch")
             run_together(
                 warehouse.spark,

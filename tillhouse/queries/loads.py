@@ -6,18 +6,20 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.sql import named
+from tillhouse.functions.dates import month_label
+from tillhouse.functions.sql import derive, named
 from tillhouse.operators import star
 from tillhouse.operators.lookups import join_lookups
 from tillhouse.plans import merges
 from tillhouse.plans.intake import Delivery, LoadSettings, ingest_lines
+from tillhouse.plans.key_repair import KEY_REPAIRS, repair_star
 from tillhouse.plans.loads import append_to_star, run_advanced_etl, run_basic_etl, star_reports
 from tillhouse.plans.migration import migrate_to_star
 from tillhouse.plans.publishing import publish_star
 from tillhouse.plans.resumable_load import ResumableLoad
+from tillhouse.plans.scheduled_loads import LOAD_LEDGER, load_run
 from tillhouse.queries.workspace import (
     copy_of_star,
-    feed_to_load,
     landing_folder,
     new_warehouse,
     prepared_feed,
@@ -30,6 +32,7 @@ from tillhouse.schemas import (
     CUSTOMERS,
     PRODUCT_ATTRIBUTES,
     PRODUCTS,
+    RECOVERED_DATES,
     REPORTS,
     SALES,
     STAR,
@@ -37,7 +40,9 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.database import in_memory_database
 from tillhouse.sources.datasets import read_dataset
+from tillhouse.sources.folders import Folders
 from tillhouse.sources.json_lines import drop_replays
+from tillhouse.sources.scratch import scratch_space
 
 _RESUMED_BATCHES = 3
 
@@ -100,7 +105,7 @@ def star_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored star after the feed's new sales, customers and products have been added to it."""
     warehouse = copy_of_star(spark, data_dir, *STAR)
     before = warehouse.read(TRANSACTIONS).selectExpr("transaction_id", "true AS was_stored")
-    append_to_star(feed_to_load(spark, data_dir), warehouse)
+    append_to_star(raw_feed(spark, data_dir), warehouse)
     customers = warehouse.read(CUSTOMERS).selectExpr("customer_id", "true AS known")
     dimensions = (warehouse.read(PRODUCTS), PRODUCTS.key), (customers, CUSTOMERS.key)
     marks = named(customer_known="known IS NOT NULL", is_new="was_stored IS NULL")
@@ -113,8 +118,8 @@ def star_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new star loaded from the feed in committed batches by two runs, the first of which stops after one batch."""
-    feed, warehouse = feed_to_load(spark, data_dir), new_warehouse(spark)
-    rows_per_batch = max(1, math.ceil(raw_feed(spark, data_dir).count() / _RESUMED_BATCHES))
+    feed, warehouse = raw_feed(spark, data_dir), new_warehouse(spark)
+    rows_per_batch = max(1, math.ceil(feed.count() / _RESUMED_BATCHES))
     for max_batches in (1, None):
         load = ResumableLoad(warehouse, "feed")
         load.prepare(feed, rows_per_batch)
@@ -147,3 +152,39 @@ def restate_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly summary before and after the feed's new, late and corrected sales."""
     transactions = star_table(spark, data_dir, TRANSACTIONS)
     return merges.restate_monthly_sales(raw_feed(spark, data_dir), transactions, new_warehouse(spark))
+
+
+def reissue_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of just the months that change when the feed is merged into a copy of the stored star."""
+    return merges.merge_and_reissue(raw_feed(spark, data_dir), copy_of_star(spark, data_dir, *STAR))
+
+
+def scheduled_star_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of rows per table after the feed is added to a copy of the star, one month of arrival at a time."""
+    feed, warehouse = raw_feed(spark, data_dir), copy_of_star(spark, data_dir, *STAR)
+    with scratch_space(spark) as scratch:
+        feed.withColumn("run", month_label("received_at")).write.partitionBy("run").parquet(f"{scratch}/runs")
+        for run in Folders(spark, scratch).names_in(f"{scratch}/runs"):
+            delivered = spark.read.schema(feed.schema).parquet(f"{scratch}/runs/{run}")
+            load_run(delivered, run.removeprefix("run="), warehouse)
+    return warehouse.read(LOAD_LEDGER).withColumnRenamed("run", "run_month")
+
+
+def date_recovery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions of a new star loaded with date recovery on, each with the source of its day."""
+    warehouse = new_warehouse(spark)
+    append_to_star(raw_feed(spark, data_dir), warehouse, LoadSettings(recover_dates=True))
+    sales = warehouse.read(TRANSACTIONS).join(warehouse.read(RECOVERED_DATES), "transaction_id", "left")
+    return derive(sales, date_source="coalesce(date_source, nvl2(date_std, 'standard', 'none'))")
+
+
+def repair_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions of a copy of the star once its foreign keys hold and each region has one spelling."""
+    warehouse, repairs = copy_of_star(spark, data_dir, *STAR), ["customer_repair", "product_repair"]
+    repair_star(warehouse)
+    return (
+        star.with_products(warehouse.read(TRANSACTIONS), warehouse.read(PRODUCTS))
+        .select("transaction_id", "customer_id", "product_id", "region", "total_value", "product_name")
+        .join(warehouse.read(KEY_REPAIRS).select("transaction_id", *repairs), "transaction_id", "left")
+        .fillna("kept", repairs)
+    )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, RAW_RECORD, SALES, TRANSACTIONS, ddl
-from tillhouse.session import estimated_bytes
 
 LAYOUTS = {
     "sale_feed": {"record_id": "bigint", "batch_id": "bigint", "received_at": "timestamp_ntz", **RAW_RECORD},
@@ -19,8 +18,6 @@ LAYOUTS = {
 }
 
 _MICRO_BATCH_BYTES_PER_CORE = 128 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
-_TOO_SMALL_TO_SPLIT = 16 << 20
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,13 +25,6 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(LAYOUTS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread_over_cores(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Redistribute an input that is worth several tasks but too small to have the row groups for them."""
-    size = estimated_bytes(rows)
-    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, unique_key) if tasks > 1 and size < _TOO_SMALL_TO_SPLIT else rows
-
-
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one dataset as a stream that also delivers the files added to it later."""
     reader = spark.readStream.schema(ddl(LAYOUTS[name])).option("maxBytesPerTrigger", micro_batch_bytes(spark))

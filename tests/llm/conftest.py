@@ -22,7 +22,10 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
         "\n".join(f"- {prose(8, seed)}.." for seed in range(10, 20)),
         *(prose(80, seed) for seed in range(20, 30)),
     ]
-    items = {"item_id": [9, 10, 10, 2, 3, 4, None], "text": [question, question, "a a", "One!", None, "?!", "line line"]}
+    items = {
+        "item_id": [9, 10, 10, 2, 3, 4, None],
+        "text": [question, question, "a a", "One!", None, "?!", "line line"],
+    }
     labels = {"doc_id": [0, 1, 23, 24, 25, 26, 27, 28, 29], "quality": [0, None, 0, 0, 1, 1, 1, 1, 1]}
     tables = {"documents": {"doc_id": range(len(texts)), "text": texts}, "benchmark": items, "labels": labels}
     for name, columns in tables.items():

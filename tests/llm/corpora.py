@@ -21,9 +21,9 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "ONE",
-    "Émile ÉMILE émile İ ß",
-    "a\x00b \x1c\x85 c d",
-    "漢字 😀😀 é 　 x",
+    "Émile ÉMILE émile\u00a0İ ß",
+    "a\x00b \x1c\x85 c\u2028d",
+    "漢字 😀😀 e\u0301 \u3000 x",
     "line\nline\r\nline\n\nline",
     "a a a a a a a a a a a a",
 ]

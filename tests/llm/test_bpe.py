@@ -17,7 +17,7 @@ from tillhouse.llm.arrays import Texts
 from tillhouse.llm.bpe import BacktrackingEncoder, OffsetTable, decode_ids, encode_texts
 from tillhouse.llm.tokenizing import WordwiseEncoder
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "'s", "'ll", "<|endoftext|>", "<", "the", "12"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "'s", "'ll", "<|endoftext|>", "<", "the", "12"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6), max_size=12).map("".join)
 
 
@@ -56,7 +56,8 @@ def test_ties_and_unreachable_merges_follow_the_merge_order():
 
 def test_decoding_any_ids_equals_the_library(tokenizer):
     draw = random.Random(1)
-    lists = [[draw.randrange(draw.choice([256, 50_300])) for _ in range(draw.randrange(12))] for _ in range(2000)] + [[50_256]]
+    lists = [[draw.randrange(draw.choice([256, 50_300])) for _ in range(draw.randrange(12))] for _ in range(2000)]
+    lists.append([50_256])
     decoded = OffsetTable(json.loads(tokenizer.to_str())).decode(pa.array(lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == tokenizer.decode_batch(lists, skip_special_tokens=False)
 

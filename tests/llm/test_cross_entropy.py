@@ -63,5 +63,6 @@ def test_held_out_good_documents_are_mostly_closer_to_the_target_than_poor_ones(
 
 def test_no_target_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, ["a b c"] * 3, [1, 1, None]).withColumn("in_target", F.lit(False))
-    assert Counter((row.doc_id, row.target_loss) for row in cross_entropy_difference(docs).collect()) == {(1, 2): 2, (None, 2): 1}
+    rows = cross_entropy_difference(docs).collect()
+    assert Counter((row.doc_id, row.target_loss) for row in rows) == {(1, 2): 2, (None, 2): 1}
     assert cross_entropy_difference(docs.where("false")).count() == 0

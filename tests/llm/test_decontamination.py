@@ -15,7 +15,7 @@ def benchmark(spark, *items):
 def test_questions_and_answers_are_located_in_the_original_text(spark):
     leak = "HOW many -- ripe pears\ndoes Zoë carry home, if she eats"
     text = f"😀 Préface: {leak} two? «…» exactly   Forty two pears."
-    items = spark.createDataFrame([(7, QUESTION, ANSWER), (8, None, "pear")], "item_id long, question string, answer string")
+    items = spark.createDataFrame([(7, QUESTION, ANSWER), (8, None, "pear")], ["item_id", "question", "answer"])
     (row,) = find_contamination(documents(spark, [text]), items, ["question", "answer"]).collect()
     assert [text[span.start : span.stop] for span in row.spans] == [leak, "exactly   Forty two pears"]
     assert (row.n_hit, row.item_ids) == (15, ["7"])
@@ -24,7 +24,8 @@ def test_questions_and_answers_are_located_in_the_original_text(spark):
 def test_a_match_needs_a_whole_window_within_one_document(spark):
     words = QUESTION.split()
     texts = [" ".join(words[:9]), " ".join(words[9:]), "s".join([" ".join(words[:10]), ""])]
-    assert {row.n_hit for row in find_contamination(documents(spark, texts), benchmark(spark, (1, QUESTION))).collect()} == {0}
+    found = find_contamination(documents(spark, texts).coalesce(1), benchmark(spark, (1, QUESTION)))
+    assert {row.n_hit for row in found.collect()} == {0}
 
 
 def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(spark):

@@ -37,15 +37,16 @@ def test_notices_are_found_on_any_line(spark):
 
 
 def test_odd_rows_match_nothing(spark):
-    docs = with_extras(documents(spark, [*ODD_TEXTS, MIT, MIT], [*range(10), None, None]), "digest", "license_id", "line")
-    rows = by_id(scan_licenses(docs, builtin_licenses(spark)))
+    docs = documents(spark, [*ODD_TEXTS, MIT, MIT], [*range(10), None, None])
+    rows = by_id(scan_licenses(with_extras(docs, "digest", "license_id", "line"), builtin_licenses(spark)))
     assert [row["licenses"] for row in rows.values() if row["licenses"]] == [rows[None]["licenses"]] == [["MIT"]]
     assert [rows[at]["text_digest"] for at in range(5)] == [None] * 3 + [hashlib.sha256(b"one").hexdigest()] * 2
     assert scan_licenses(documents(spark, []), builtin_licenses(spark)).count() == 0
 
 
 def test_a_catalogue_can_be_a_folder_of_files(spark, tmp_path):
-    for name, text in {"House-1.0.txt": "Use it, but\nreturn it.", "Same": "use it but return it", "Blank": "--"}.items():
+    files = {"House-1.0.txt": "Use it, but\nreturn it.", "Same": "use it but return it", "Blank": "--"}
+    for name, text in files.items():
         (tmp_path / name).write_text(text)
     rows = by_id(scan_licenses(documents(spark, ["USE IT - but return it!", ""]), read_licenses(spark, str(tmp_path))))
     assert [rows[0]["license_id"], rows[1]["license_id"]] == ["House-1.0", None]

@@ -25,7 +25,8 @@ def brute_force(texts: list[str | None], percent: int) -> dict[int, tuple[int, i
 
 def assert_exact(spark, texts, join):
     rows = by_id(near_duplicate_groups(documents(spark, texts), join))
-    assert {at: (row["n_shingles"], row["component_id"]) for at, row in rows.items()} == brute_force(texts, join.percent)
+    found = {at: (row["n_shingles"], row["component_id"]) for at, row in rows.items()}
+    assert found == brute_force(texts, join.percent)
     return rows
 
 

@@ -30,7 +30,8 @@ def test_each_stage_catches_its_planted_case_and_leaves_clean_documents_alone(sp
         lost.append({names[at] for at in before.keys() - by_id(docs).keys()})
     assert lost == [{"junk"}, {"copy", "near copy"}, set(), {"leaking"}, set()]
     rows = docs.orderBy("doc_id").collect()
-    assert [row.text for row in rows] == [texts["clean"], texts["original"], f"{sentences(150, 3)}\n", f" {sentences(150, 4)}"]
+    remains = [texts["clean"], texts["original"], f"{sentences(150, 3)}\n", f" {sentences(150, 4)}"]
+    assert [row.text for row in rows] == remains and all(row.round_trips for row in rows)
     assert [row.n_chars for row in rows] == [len(row.text) for row in rows]
 
 

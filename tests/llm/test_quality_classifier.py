@@ -53,4 +53,5 @@ def test_odd_rows_get_a_score_and_keep_their_columns(spark):
 @pytest.mark.parametrize(("qualities", "score"), [([], 1), ([1, 1], 1), ([0, None], 0)])
 def test_a_missing_class_gives_a_constant_score(spark, qualities, score):
     docs = documents(spark, GOOD[:3])
-    assert {row.score for row in score_quality(docs, fit_quality_model(docs, labelled(spark, qualities))).collect()} == {score}
+    model = fit_quality_model(docs, labelled(spark, qualities))
+    assert {row.score for row in score_quality(docs, model).collect()} == {score}

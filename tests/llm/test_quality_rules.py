@@ -3,6 +3,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, documents, prose, with_extras
 from tillhouse.llm.quality_rules import POLICIES, RULES, Policy, apply_policy, rule_ablations, rule_ledger, write_ledger
@@ -64,5 +65,5 @@ def test_repeated_rows_and_empty_tables_keep_their_row_counts(spark):
 
 def test_the_standard_policy_keeps_good_documents_and_rejects_poor_ones(spark, medium_dir):
     verdicts = rule_verdicts(spark, medium_dir).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
-    kept = dict(verdicts.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    kept = dict(verdicts.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.05

@@ -53,8 +53,8 @@ def test_dense_chance_repeats_equal_brute_force(spark, window):
 def test_the_query_reports_what_brute_force_removes(spark, small_dir):
     table, rows = pq.read_table(f"{small_dir}/documents.parquet").to_pydict(), by_id(repeated_bytes(spark, small_dir))
     for doc_id, text, (spans, kept) in zip(table["doc_id"], table["text"], brute_force(table["text"], 400)):
-        size = len(text.encode())
-        assert list(rows[doc_id].values()) == [doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
+        size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
+        assert list(rows[doc_id].values()) == [doc_id, size, size - len(kept), len(spans), digest]
 
 
 def test_cut_texts_stay_valid_and_keep_their_columns(spark):

@@ -13,11 +13,13 @@ def numbered(spark, count: int):
     return spark.range(count).toDF("doc_id")
 
 
-@pytest.mark.parametrize(("rows", "ring"), [(2000, Ring(24)), (500, Ring(7, 2)), (500, Ring(7, 2, 0.25)), (3, Ring(5, 4))])
+@pytest.mark.parametrize(
+    ("rows", "ring"), [(2000, Ring(24)), (500, Ring(7, 2)), (500, Ring(7, 2, 0.25)), (3, Ring(5, 4))]
+)
 def test_placement_equals_walking_the_ring_key_by_key(spark, rows, ring):
-    shard_of = f"id div {ring.virtual_nodes}"
-    points = sorted(spark.range(ring.points).selectExpr(f"xxhash64({shard_of}, id % {ring.virtual_nodes})", shard_of).collect())
-    capacity = [int((rows // ring.shards + (shard < rows % ring.shards)) * (1 + ring.slack)) for shard in range(ring.shards)]
+    nodes = spark.range(ring.points).selectExpr(f"id div {ring.virtual_nodes} AS a", f"id % {ring.virtual_nodes} AS b")
+    points = sorted(nodes.selectExpr("xxhash64(a, b)", "a").collect())
+    capacity = [int(len(range(shard, rows, ring.shards)) * (1 + ring.slack)) for shard in range(ring.shards)]
     loads, expected = Counter(), {}
     for place, doc_id in sorted(spark.range(rows).selectExpr("xxhash64(id)", "id").collect()):
         first = bisect_right(points, place, key=lambda point: point[0])

@@ -20,7 +20,7 @@ def test_the_matrix_answers_like_the_plain_sequence(size, alphabet):
     assert matrix.values().tolist() == matrix.access(np.arange(size)).tolist() == values.tolist()
     for value in {-1, 0, alphabet, 1 << 20, *values[:20].tolist()}:
         assert matrix.occurrences(value).tolist() == np.flatnonzero(values == value).tolist()
-        assert matrix.counts(value, bounds).tolist() == [(part == value).sum() for part in np.split(values, [size // 3])]
+        assert matrix.counts(value, bounds).tolist() == [part.sum() for part in np.split(values == value, [size // 3])]
 
 
 def test_damaged_files_are_refused():
@@ -43,7 +43,7 @@ def test_a_store_of_many_files_is_read_counted_and_searched(spark, tmp_path):
     encoded = [[*each.ids, END] for each in library_tokenizer().encode_batch([text or "" for text in texts])]
     tokens = [(doc_id, offset, token) for doc_id, own in zip(ids, encoded) for offset, token in enumerate(own)]
     starts = [position for position, (_, offset, _) in enumerate(tokens) if offset == 0]
-    stops = [(doc_id, offset, position) for position, (doc_id, offset, token) in enumerate(tokens) if token == FULL_STOP]
+    stops = [(doc_id, offset, at) for at, (doc_id, offset, token) in enumerate(tokens) if token == FULL_STOP]
     assert store.manifest.count() > 5
     assert store.documents().orderBy("start").collect() == list(zip(ids, starts, encoded))
     assert store.occurrences(FULL_STOP).orderBy("position").collect() == stops

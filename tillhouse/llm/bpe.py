@@ -149,8 +149,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     return docs.withColumn("ids", ids)
 
 
-def decode_ids(rows: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Add to every row ``decoded``, the text of its ``ids``, special tokens included.
+def decode_ids(rows: DataFrame, tokenizer_file: str | None = None, name: str = "decoded") -> DataFrame:
+    """Add to every row the column ``name``: the text of its ``ids``, special tokens included.
 
     Null lists, null ids and unknown ids give no text. Bytes that form no character become the replacement character.
     """
@@ -161,4 +161,4 @@ def decode_ids(rows: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     def decode(lists: pa.Array) -> pa.Array:
         return _offset_table(tokenizer).decode(lists)
 
-    return rows.withColumn("decoded", decode("ids"))
+    return rows.withColumn(name, decode("ids"))

@@ -96,8 +96,9 @@ def find_contamination(
     finding = unused_name()
     scanned = docs.withColumn(finding, F.from_json(F.lit("{}"), _FINDING_DDL))
     for number in range(passes):
-        part = spark.sparkContext.broadcast(items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}").toArrow())
-        scanned = (stage_step(scanned) if number else scanned).withColumn(finding, _scan(part, window, finding))
+        part = items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}").toArrow()
+        scan = _scan(spark.sparkContext.broadcast(part), window, finding)
+        scanned = (stage_step(scanned) if number else scanned).withColumn(finding, scan)
     return with_fields(scanned, F.col(finding)).drop(finding)
 
 

@@ -20,7 +20,6 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import derive, named
 from tillhouse.llm.arrays import Texts, cut_lists
@@ -198,9 +197,9 @@ def _compared(tiles: DataFrame, join: SimilarityJoin) -> DataFrame:
 
     def spanning_forest(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        nodes = tile["node"].to_numpy()
-        firsts = nodes[first_reachable(ShingleSets.of(Texts.of(tile["text"]), join.shingle_words).similar(join.percent))]
+        nodes, sets = tile["node"].to_numpy(), ShingleSets.of(Texts.of(tile["text"]), join.shingle_words)
+        firsts = nodes[first_reachable(sets.similar(join.percent))]
         return pa.table({"a": nodes[nodes != firsts], "b": firsts[nodes != firsts]})
 
     spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "pivot", "tile")
-    return spread.groupBy(F.col("pivot"), F.col("tile")).applyInArrow(spanning_forest, "a bigint, b bigint")
+    return spread.groupBy("pivot", "tile").applyInArrow(spanning_forest, "a bigint, b bigint")

@@ -106,11 +106,9 @@ def _with_repeated_windows(parts: DataFrame) -> DataFrame:
         own, before, after = (key.format(item) for item in ("item", f"get({array}, i - 1)", f"get({array}, i + 1)"))
         return f"filter({array}, (item, i) -> {own} = {before} OR {own} = {after})"
 
-    hashed = derive(
-        parts,
-        hashed="""sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)),
-                                       (word, at) -> shiftleft(xxhash64(word, words[at + 1], words[at + 2]), 31) | at))""",
-    )
+    number = "shiftleft(xxhash64(word, words[at + 1], words[at + 2]), 31) | at"
+    first_words = "slice(words, 1, greatest(size(words) - 2, 0))"
+    hashed = derive(parts, hashed=f"sort_array(transform({first_words}, (word, at) -> {number}))")
     places = f"transform({beside_an_equal('hashed', 'shiftright({}, 31)')}, item -> int(item & {2**31 - 1}))"
     spelled = "struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS phrase, at AS at)"
     suspects = derive(hashed, suspects=f"sort_array(transform({places}, at -> {spelled}))")

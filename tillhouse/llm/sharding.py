@@ -80,12 +80,8 @@ def assign_shards(docs: DataFrame, ring: Ring) -> DataFrame:
 def _runs(points: DataFrame, ring: Ring) -> DataFrame:
     """For each visit to a point that takes documents: the ranks above ``before`` through ``placed`` go to its shard."""
     # A second lap, on which nothing new arrives, places what overflows the end of the ring.
-    laps = points.groupBy("final_arrived").agg(
-        *named(
-            visits=f"""sort_array(flatten(collect_list(array(
-                struct(step, shard, arrived), struct(step + {ring.points} AS step, shard, final_arrived AS arrived)))))"""
-        )
-    )
+    both = f"array(struct(step, shard, arrived), struct(step + {ring.points} AS step, shard, final_arrived AS arrived))"
+    laps = points.groupBy("final_arrived").agg(*named(visits=f"sort_array(flatten(collect_list({both})))"))
     share = f"(final_arrived div {ring.shards} + int(id < final_arrived % {ring.shards}))"
     taken = "least(visit.arrived - walk.placed, walk.shards[visit.shard].room)"
     walked = derive(

@@ -81,7 +81,9 @@ def rebatched(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES, text:
         yield pa.Table.from_batches(parts)
 
 
-def map_texts(spark: SparkSession, compute: Callable[[Texts], pa.Array], returns: str, size: int = BATCH_BYTES) -> Column:
+def map_texts(
+    spark: SparkSession, compute: Callable[[Texts], pa.Array], returns: str, size: int = BATCH_BYTES
+) -> Column:
     """A column of the type ``returns``, with the value that ``compute`` gives for each ``text`` of a batch."""
     prepare_tasks(spark)
 

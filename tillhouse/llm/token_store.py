@@ -145,11 +145,14 @@ class TokenStore:
         def locate(shard: TokenShard, start: int) -> Iterator[dict]:
             places = shard.tokens.occurrences(token_id)
             rows = np.searchsorted(shard.bounds, places, side="right") - 1
-            yield {"doc_id": shard.doc_ids.take(rows), "offset": places - shard.bounds[rows], "position": start + places}
+            offsets = places - shard.bounds[rows]
+            yield {"doc_id": shard.doc_ids.take(rows), "offset": offsets, "position": start + places}
 
         return self._over_shards(locate, "doc_id bigint, offset bigint, position bigint")
 
-    def _over_shards(self, ask: Callable[[TokenShard, int], Iterable[dict]], schema: str, where: str = "true") -> DataFrame:
+    def _over_shards(
+        self, ask: Callable[[TokenShard, int], Iterable[dict]], schema: str, where: str = "true"
+    ) -> DataFrame:
         uri = self._uri
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,7 +74,8 @@ def test_long_numbers_and_exponents_are_exact(warehouse, tmp_path, lines):
         f'{{"transaction_id": {"1" * 38}2, "quantity": 2.0000000000000000001e0}}',
         '{"transaction_id": -7, "quantity": 1e-400 , "product": {"price": 123456789012.123456e0}}',
     ]
-    assert values(prepare(ingested(warehouse, tmp_path, records, lines)), "transaction_id", "quantity", "price", "region") == [
+    prepared = prepare(ingested(warehouse, tmp_path, records, lines))
+    assert values(prepared, "transaction_id", "quantity", "price", "region") == [
         ("1" * 39, 9007199254740993, None, '"2e5, \\'),
         ("1" * 38 + "2", None, None, None),
         ("-7", None, Decimal("123456789012.123456"), None),
@@ -82,8 +83,9 @@ def test_long_numbers_and_exponents_are_exact(warehouse, tmp_path, lines):
 
 
 def test_quoting_numbers_makes_no_invalid_text_valid(spark):
-    payloads = ['{1e5: 2}', '{"a": 01e5}', '{"a": 1e}', '{"a": 1e5 2}', '{"a": +1e5}', '{"a": "1e5}', "{}, {}", "{}],[{}"]
-    lines = frame(spark, LAYOUTS["feed_lines"], ({"payload": text} for text in [*payloads, '{"a":' * 50_000]))
+    payloads = ["{1e5: 2}", '{"a": 01e5}', '{"a": 1e}', '{"a": 1e5 2}', '{"a": +1e5}', '{"a": "1e5}']
+    payloads += ["{}, {}", "{}],[{}", '{"a":' * 50_000]
+    lines = frame(spark, LAYOUTS["feed_lines"], ({"payload": text} for text in payloads))
     assert set(values(json_lines.parse_lines(lines), "status")) == {"malformed"}
 
 
@@ -91,8 +93,8 @@ def test_quoting_numbers_makes_no_invalid_text_valid(spark):
 @pytest.mark.parametrize("kind", ["text", "number", "nesting"])
 def test_no_value_is_too_large_for_its_record_to_be_read(warehouse, tmp_path, kind, lines):
     note = {"text": f'"{"x" * 20_000_001}"', "number": "9" * 5000, "nesting": "[" * 50_000 + "]" * 50_000}[kind]
-    records = ['{"transaction_id": "T1"}', f'{{"note": {note}, "transaction_id": "T2", "quantity": 9007199254740993.0}}']
-    feed = ingested(warehouse, tmp_path, records, lines)
+    noted = f'{{"note": {note}, "transaction_id": "T2", "quantity": 9007199254740993.0}}'
+    feed = ingested(warehouse, tmp_path, ['{"transaction_id": "T1"}', noted], lines)
     assert values(feed, "transaction_id", "quantity") == [("T1", None), ("T2", 9007199254740993)]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MONTH_NAME_PATTERN, MONTH_NAMES, parsed_date, standard_date
-from tillhouse.functions.sql import derive, named, quoted, struct_of
+from tillhouse.functions.sql import derive, quoted, struct_of
 from tillhouse.operators.grouping import with_group_figures
 
 _YEAR_LAST_START = quoted(r"^\s*+(\d\d?)[-/]\d\d?[-/]")

@@ -1,6 +1,7 @@
 -- The fact table of a new star whose missing days are filled in from a view recovered_dates of the same feed.
 WITH dated AS (
-    SELECT f.record_id, f.date, coalesce(date_std, recovered_date) AS day, f.date IS NOT NULL AND day IS NULL AS unreadable,
+    SELECT f.record_id, f.date, coalesce(date_std, recovered_date) AS day,
+           f.date IS NOT NULL AND day IS NULL AS unreadable,
            if(date_std IS NULL, coalesce(method, 'none'), 'standard') AS date_source
     FROM {{standardize_dates}} f LEFT JOIN recovered_dates USING (record_id)
 ), flagged AS (

@@ -3,7 +3,7 @@ from __future__ import annotations
 import json
 import os
 import random
-from itertools import product
+from itertools import accumulate, product
 
 import pyarrow as pa
 import pytest
@@ -15,9 +15,11 @@ from tests.llm.corpora import ODD_TEXTS, documents, library_tokenizer, prose, wi
 from tillhouse.errors import InputError
 from tillhouse.llm.arrays import Texts
 from tillhouse.llm.bpe import BacktrackingEncoder, OffsetTable, decode_ids, encode_texts
-from tillhouse.llm.tokenizing import WordwiseEncoder
+from tillhouse.llm.pieces import PieceCutter
+from tillhouse.llm.tokenizing import PiecewiseEncoder
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "'s", "'ll", "<|endoftext|>", "<", "the", "12"]
+SPACES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
+FRAGMENTS = [*SPACES, "'s", "'ll", "<|endoftext|>", "<", "the", "12"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6), max_size=12).map("".join)
 
 
@@ -27,22 +29,33 @@ def tokenizer() -> Tokenizer:
 
 
 @pytest.fixture(scope="module")
-def encoder(tokenizer) -> BacktrackingEncoder:
-    return BacktrackingEncoder(json.loads(tokenizer.to_str()))
+def encoder(tokenizer) -> PiecewiseEncoder:
+    definition = json.loads(tokenizer.to_str())
+    return PiecewiseEncoder(BacktrackingEncoder(definition).encode, definition)
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
-def test_encoding_word_by_word_equals_the_library(tokenizer, encoder, texts):
-    wordwise = WordwiseEncoder(lambda words: map(encoder.encode, words), encoder.special_ids)
+def test_encoding_piece_by_piece_equals_the_library(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert wordwise.encode(Texts.of(pa.array(texts))).to_pylist() == expected
+    assert encoder.encode(Texts.of(pa.array(texts))).to_pylist() == expected
+
+
+def test_every_short_mix_of_characters_is_cut_as_the_library_cuts_it(tokenizer):
+    texts = ["".join(chars) for size in range(6) for chars in product(" \n\u2003'sl7é!", repeat=size)]
+    lengths = [len(piece) for text in texts for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+    assert PieceCutter([]).cuts(Texts.of(pa.array(texts))).tolist() == list(accumulate(lengths, initial=0))
 
 
 @pytest.mark.parametrize("alphabet", ["a", "=-", "0123456789", "etaoinshr", "漢字é"])
 def test_very_long_words_equal_the_library(tokenizer, encoder, alphabet):
     word = "".join(random.Random(1).choices(alphabet, k=40_001))
-    assert encoder.encode(word) == tokenizer.encode(word).ids
+    assert encoder.encode(Texts.of(pa.array([word]))).to_pylist() == [tokenizer.encode(word).ids]
+
+
+def test_broken_characters_are_replaced(tokenizer, encoder):
+    expected = [tokenizer.encode(text).ids for text in ("caf\ufffd", "\ufffd!")]
+    assert encoder.encode(Texts.of(pa.array([b"caf\xc3", b"\xa9!"]))).to_pylist() == expected
 
 
 def test_ties_and_unreachable_merges_follow_the_merge_order():

@@ -32,6 +32,15 @@ class Texts:
     def codes(self) -> np.ndarray:
         return np.frombuffer(self.data, np.uint8)
 
+    def as_valid_utf8(self) -> Texts:
+        """The texts with the replacement character for any bytes that form no character."""
+        column = cut_bytes(self.data, self.bounds)
+        try:
+            column.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            return Texts.of(pa.array([text.decode(errors="replace") for text in column.to_pylist()]))
+        return self
+
     def words(self, separators: bytes = WHITE_SPACE) -> Words:
         """The longest runs of bytes that are no ``separators``, with A-Z in lower case."""
         inside = np.frombuffer(self.data.translate(bytes(code not in separators for code in range(256))), bool)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import math
-import re
 from functools import lru_cache
 
 import ahocorasick
@@ -19,15 +18,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import bounds_of, cut_bytes, flat_lists
 from tillhouse.llm.tasks import map_texts, prepare_tasks
-from tillhouse.llm.tokenizing import ENCODING_BATCH_BYTES, WordwiseEncoder, share_tokenizer
+from tillhouse.llm.tokenizing import BYTE_SPELLINGS, ENCODING_BATCH_BYTES, PiecewiseEncoder, share_tokenizer
 
-# A vocabulary file spells visible Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
-_VISIBLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_BYTE_OF_STAND_IN = dict(enumerate((code for code in range(256) if code not in _VISIBLE), 0x100))
+_BYTE_OF_SPELLING = {ord(spelling): code for code, spelling in enumerate(BYTE_SPELLINGS)}
 _REMEMBERED_PAIRS = 1 << 18
 
 
@@ -36,11 +32,6 @@ class BacktrackingEncoder:
 
     def __init__(self, definition: dict):
         ids = definition["model"]["vocab"]
-        self.special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        specials = sorted(self.special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._splitter = ByteLevel(add_prefix_space=False)
-
         spellings = {token: spelling for spelling, token in ids.items() if len(spelling) == 1}
         self._rank = dict.fromkeys(spellings, -1)
         self._halves: dict[int, tuple[int, int]] = {}
@@ -53,7 +44,7 @@ class BacktrackingEncoder:
                 spellings[token], self._halves[token] = first + second, (left, right)
                 self._rank[token] = self._rank_of_pair[left, right] = rank
 
-        self._length = {token: len(spelling) for token, spelling in spellings.items()}
+        self._length = [len(spellings.get(token, "")) for token in range(max(spellings) + 1)]
         self._automaton = ahocorasick.Automaton()
         for token, spelling in spellings.items():
             self._automaton.add_word(spelling, token)
@@ -80,19 +71,9 @@ class BacktrackingEncoder:
                 return True
         return False
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text. A special token that is written out in it gets its own id."""
-        ids = []
-        for number, part in enumerate(self._special.split(text)):
-            if number % 2:
-                ids.append(self.special_ids[part])
-            else:
-                for piece, _ in self._splitter.pre_tokenize_str(part):
-                    ids += self._encode_piece(piece)
-        return ids
-
-    def _encode_piece(self, piece: str) -> list[int]:
-        length = self._length
+    def encode(self, piece: str) -> list[int]:
+        """The ids of one non-empty piece of text, spelled as in the vocabulary."""
+        length, shorter, compatible = self._length, self._shorter, self._compatible
         # Matches come in the order of their ends, so the last one for a start is the longest.
         longest = {end + 1 - length[token]: token for end, token in self._automaton.iter(piece)}
         tokens: list[int] = []
@@ -101,9 +82,9 @@ class BacktrackingEncoder:
         while at < len(piece):
             if token is None:
                 dead_ends.add(at)
-                at, token = at - length[tokens[-1]], self._shorter[tokens.pop()]
-            elif at + length[token] in dead_ends or (tokens and not self._compatible(tokens[-1], token)):
-                token = self._shorter[token]
+                at, token = at - length[tokens[-1]], shorter[tokens.pop()]
+            elif at + length[token] in dead_ends or (tokens and not compatible(tokens[-1], token)):
+                token = shorter[token]
             else:
                 tokens.append(token)
                 at += length[token]
@@ -116,7 +97,7 @@ class OffsetTable:
 
     def __init__(self, definition: dict):
         vocabulary = definition["model"]["vocab"]
-        tokens = {id_: spelling.translate(_BYTE_OF_STAND_IN).encode("latin-1") for spelling, id_ in vocabulary.items()}
+        tokens = {id_: spelling.translate(_BYTE_OF_SPELLING).encode("latin-1") for spelling, id_ in vocabulary.items()}
         tokens |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
         self._unknown = max(tokens) + 1
         ordered = [tokens.get(id_, b"") for id_ in range(self._unknown + 1)]
@@ -131,9 +112,9 @@ class OffsetTable:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: Broadcast) -> WordwiseEncoder:
-    encoder = BacktrackingEncoder(json.loads(tokenizer.value))
-    return WordwiseEncoder(lambda words: map(encoder.encode, words), encoder.special_ids)
+def _encoder(tokenizer: Broadcast) -> PiecewiseEncoder:
+    definition = json.loads(tokenizer.value)
+    return PiecewiseEncoder(BacktrackingEncoder(definition).encode, definition)
 
 
 @lru_cache(maxsize=1)

@@ -7,10 +7,10 @@ which is written last. So a lost executor may leave an unlisted file, but never
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tillhouse.errors import StorageError
 from tillhouse.llm.arrays import Texts, bounds_of, cut_lists, flat_lists
 from tillhouse.llm.tasks import prepare_tasks, rebatched, shuffle_partitions, stage_step
-from tillhouse.llm.tokenizing import ENCODING_BATCH_BYTES, WordwiseEncoder, share_tokenizer
+from tillhouse.llm.tokenizing import ENCODING_BATCH_BYTES, PiecewiseEncoder, share_tokenizer
 from tillhouse.llm.wavelet import TokenShard, WaveletMatrix
 from tillhouse.operators.ordering import with_running_sums
 from tillhouse.sources.folders import Folders
@@ -33,7 +33,6 @@ _MANIFEST = "file string, start bigint, n_tokens bigint, n_documents bigint, fir
 _WRITTEN = pa.schema(
     {"file": pa.string(), **dict.fromkeys(("n_tokens", "n_documents", "first_doc_id", "last_doc_id"), pa.int64())}
 )
-_WORDS_PER_CALL = 2048
 
 
 def write_token_store(
@@ -82,19 +81,12 @@ def write_token_store(
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: Broadcast) -> WordwiseEncoder:
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _encoder(tokenizer: Broadcast) -> PiecewiseEncoder:
+    model = Tokenizer.from_str(tokenizer.value).model
+    return PiecewiseEncoder(lambda piece: [token.id for token in model.tokenize(piece)], json.loads(tokenizer.value))
 
-    def encode(words: list[str]) -> Iterator[list[int]]:
-        for some in batched(words, _WORDS_PER_CALL):
-            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False))
 
-    return WordwiseEncoder(encode, (token.content for token in tokenizer.get_added_tokens_decoder().values()))
-
-
-def _as_shard(rows: pa.Table, encoder: WordwiseEncoder, end_id: int) -> TokenShard:
+def _as_shard(rows: pa.Table, encoder: PiecewiseEncoder, end_id: int) -> TokenShard:
     parts = rebatched(rows.to_batches(), ENCODING_BATCH_BYTES)
     ids, bounds = flat_lists(pa.concat_arrays([encoder.encode(Texts.of(part["text"])) for part in parts]))
     tokens = WaveletMatrix.of(np.insert(ids, bounds[1:], end_id))

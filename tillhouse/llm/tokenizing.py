@@ -1,11 +1,12 @@
-"""What encoders of byte-level BPE vocabularies share: loading the file, and encoding each distinct word only once."""
+"""What encoders of byte-level BPE vocabularies share: loading the file, and encoding each distinct piece only once."""
 
 from __future__ import annotations
 
 import json
 import os
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from codecs import charmap_decode
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -16,20 +17,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
 from tillhouse.llm.arrays import Texts, bounds_of, cut_bytes, cut_lists, flat_lists
+from tillhouse.llm.pieces import PieceCutter
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Larger batches repeat more of their words.
+# Larger batches repeat more of their pieces.
 ENCODING_BATCH_BYTES = 4 << 20
 
 _CACHE_BYTES, _BYTES_PER_ENTRY = 64 << 20, 130
-# Every white space character begins with one of these bytes in UTF-8.
-_MAY_BEGIN_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+
+# A vocabulary file spells visible Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
+_INVISIBLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+BYTE_SPELLINGS = "".join(chr(0x100 + _INVISIBLE.index(code) if code in _INVISIBLE else code) for code in range(256))
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer's JSON file to the executors; by default ``DEFAULT_TOKENIZER`` in the folder $TOKENIZER_DIR.
 
-    Anything but a plain byte-level BPE is refused, since its tokens could reach across words.
+    Anything but a plain byte-level BPE is refused, since it would cut texts into other pieces.
     """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise InputError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_TOKENIZER}")
@@ -48,43 +52,40 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")),
-        *(" " in token["content"] for token in added),
     )
     return (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel") and not any(extras)
 
 
-class WordwiseEncoder:
-    """Encodes texts with a function that encodes strings, calling it only for words that it has not seen lately.
-
-    No token reaches back over a space that is followed by anything but white space or a special token. So texts can
-    be cut before such spaces, and the parts encoded on their own.
-    """
+class PiecewiseEncoder:
+    """Encodes texts with a function for one piece, spelled as in the vocabulary. It is asked only for new pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], special_tokens: Iterable[str]):
-        self._encode = encode
-        self._opens_word = np.ones(256, bool)
-        self._opens_word[[*_MAY_BEGIN_SPACE, *(token.encode()[0] for token in special_tokens)]] = False
+    def __init__(self, encode_piece: Callable[[str], Sequence[int]], definition: dict):
+        self._encode_piece = encode_piece
+        self._specials = {token["content"].encode(): [token["id"]] for token in definition["added_tokens"]}
+        self._cutter = PieceCutter(self._specials)
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
     def encode(self, texts: Texts) -> pa.Array:
         """A list of ids for each text. Bytes that are no valid UTF-8 are read as the replacement character."""
-        spaces = np.flatnonzero(texts.codes[:-1] == ord(" "))
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[spaces[self._opens_word[texts.codes[spaces + 1]]]] = is_cut[texts.bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(texts.data, cuts).dictionary_encode()
-        ids, bounds = flat_lists(self._ids_of(words.dictionary.to_numpy(False).tolist()).take(words.indices))
+        texts = texts.as_valid_utf8()
+        cuts = self._cutter.cuts(texts)
+        pieces = cut_bytes(texts.data, cuts).dictionary_encode()
+        ids, bounds = flat_lists(self._ids_of(pieces.dictionary.to_numpy(False).tolist()).take(pieces.indices))
         return cut_lists(ids, bounds[np.searchsorted(cuts, texts.bounds)])
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
+    def _ids_of(self, pieces: list[bytes]) -> pa.Array:
+        packed = list(map(self._cache.get, pieces))
+        for at, piece in enumerate(pieces):
+            if packed[at] is None:
+                ids = self._specials.get(piece) or self._encode_piece(charmap_decode(piece, None, BYTE_SPELLINGS)[0])
+                packed[at] = self._cache[piece] = array("i", ids).tobytes()
+                self._cached_bytes += len(piece) + len(packed[at]) + _BYTES_PER_ENTRY
         if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        packed = list(map(self._cache.get, words))
-        unseen = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(unseen, self._encode([words[at].decode(errors="replace") for at in unseen])):
-            packed[at] = self._cache[words[at]] = array("i", ids).tobytes()
-            self._cached_bytes += len(words[at]) + len(packed[at]) + _BYTES_PER_ENTRY
+            # Common pieces are met early, so the newest entries are the ones to forget.
+            while self._cached_bytes > _CACHE_BYTES * 3 // 4:
+                piece, ids = self._cache.popitem()
+                self._cached_bytes -= len(piece) + len(ids) + _BYTES_PER_ENTRY
         return cut_lists(np.frombuffer(b"".join(packed), np.int32), bounds_of(list(map(len, packed))) // 4)
 
 

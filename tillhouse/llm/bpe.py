@@ -15,12 +15,13 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, cut_bytes, flat_lists
-from tillhouse.llm.tasks import map_texts, prepare_tasks
+from tillhouse.llm.arrays import Texts, bounds_of, cut_bytes, flat_lists
+from tillhouse.llm.tasks import map_texts, prepare_tasks, with_fields
 from tillhouse.llm.tokenizing import BYTE_SPELLINGS, ENCODING_BATCH_BYTES, PiecewiseEncoder, share_tokenizer
 
 _BYTE_OF_SPELLING = {ord(spelling): code for code, spelling in enumerate(BYTE_SPELLINGS)}
@@ -130,8 +131,21 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     return docs.withColumn("ids", ids)
 
 
-def decode_ids(rows: DataFrame, tokenizer_file: str | None = None, name: str = "decoded") -> DataFrame:
-    """Add to every row the column ``name``: the text of its ``ids``, special tokens included.
+def encode_and_verify(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Add ``ids`` as ``encode_texts`` does, and in the same pass ``round_trips``: whether they decode to the text."""
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
+
+    def verified(texts: Texts) -> pa.Array:
+        ids = _encoder(tokenizer).encode(texts)
+        same = pc.equal(_offset_table(tokenizer).decode(ids), cut_bytes(texts.data, texts.bounds))
+        return pa.StructArray.from_arrays([ids, same], ["ids", "round_trips"])
+
+    fields = map_texts(docs.sparkSession, verified, "ids array<int>, round_trips boolean", ENCODING_BATCH_BYTES)
+    return with_fields(docs, fields)
+
+
+def decode_ids(rows: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Add to every row ``decoded``, the text of its ``ids``, special tokens included.
 
     Null lists, null ids and unknown ids give no text. Bytes that form no character become the replacement character.
     """
@@ -142,4 +156,4 @@ def decode_ids(rows: DataFrame, tokenizer_file: str | None = None, name: str = "
     def decode(lists: pa.Array) -> pa.Array:
         return _offset_table(tokenizer).decode(lists)
 
-    return rows.withColumn(name, decode("ids"))
+    return rows.withColumn("decoded", decode("ids"))

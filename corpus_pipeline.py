@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bpe import decode_ids, encode_texts
+from tillhouse.llm.bpe import encode_and_verify
 from tillhouse.llm.corpus import read_benchmark, read_documents, read_training_labels
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.near_duplicates import SimilarityJoin, without_near_duplicates
 from tillhouse.llm.quality_classifier import fit_quality_model, score_quality
 from tillhouse.llm.repeated_spans import RepeatSearch, without_repeats
-from tillhouse.llm.tasks import stage_step, unused_name
+from tillhouse.llm.tasks import stage_step
 
 # Short enough to catch a passage of fifty short words, and longer than lines that documents share by custom.
 REPEAT_BYTES = 200
@@ -53,9 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add or replace the ``ids`` of every text, ``n_tokens``, and ``round_trips``: whether they decode to the text."""
-    decoded = unused_name()
-    figures = {"n_tokens": F.size("ids").cast("bigint"), "round_trips": F.col(decoded) == F.coalesce("text", F.lit(""))}
-    return decode_ids(encode_texts(docs), name=decoded).withColumns(figures).drop(decoded)
+    return encode_and_verify(docs).withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [

@@ -9,8 +9,9 @@ One suffix array cannot span a cluster, so the corpus is divided such that equal
 4. The pieces of many homes make a shard. External induced sorting streams its suffixes in order, and neighbours that
    share a window's length are repeats.
 
-The anchor of a phrase that countless documents quote would crowd its home. Such pieces go through the same steps
-once more with the whole window as the anchor, which spreads them as far as their windows differ.
+The anchor of a phrase that countless documents quote would crowd its home, so its pieces are dealt to several. Each
+of those finds the repeats among its own, and hands on every distinct window once. These go through the same steps
+again with the whole window as the anchor, which finds the repeats between the homes.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import named
+from tillhouse.functions.sql import derive, named
 from tillhouse.llm.anchors import anchored_stretches
 from tillhouse.llm.arrays import Texts, bounds_of
 from tillhouse.llm.induced_sorting import sorted_suffixes
@@ -40,11 +41,11 @@ from tillhouse.sources.scratch import scratch_space
 
 # A home is this many bytes of one text, which bounds the number of its anchors however long the text is.
 _HOME_BYTES = 1 << 14
-_NO_WINDOW, _UNIQUE, _REPEATED = range(3)
+_NO_WINDOW, _UNIQUE, _FIRST_COPY, _LATER_COPY = range(4)
 _PIECES = pa.schema(
-    {"id": pa.binary(), "offset": pa.int64(), "home": pa.int64(), "piece": pa.binary(), "text": pa.binary()}
+    dict(id=pa.binary(), piece=pa.binary(), text=pa.binary(), start=pa.int64(), home=pa.int64(), dealt=pa.bool_())
 )
-_SPANS = pa.schema({"id": pa.binary(), "start": pa.int64(), "stop": pa.int64()})
+_RANGES = pa.schema({"id": pa.binary(), "start": pa.int64(), "stop": pa.int64(), "text": pa.binary()})
 _REMOVAL = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})), "kept": pa.binary()})
 
 
@@ -112,22 +113,28 @@ def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
 def _repeats(texts: DataFrame, anchor_bytes: int, search: RepeatSearch, scratch: str) -> DataFrame:
     """Byte ranges (id, start, stop) that together cover exactly the repeated windows of the texts (id, text)."""
     pieces = stage_step(_pieces(texts, anchor_bytes, search, scratch), scratch)
-    distinct = pieces.groupBy("piece", "home").agg(*named(text="first(text)", copies="count(*)"))
+    distinct = pieces.groupBy("piece", "home", "dealt").agg(*named(text="first(text)", copies="count(*)"))
     stand_ins = distinct.selectExpr(
-        "home", "text", "explode(if(copies > 1, array(piece, concat(piece, X'00')), array(piece))) AS id"
+        "home", "dealt", "text", "explode(if(copies > 1, array(piece, concat(piece, X'00')), array(piece))) AS id"
     )
-    found = _sorted_in_shards(stand_ins.where("home IS NOT NULL"), search, scratch)
-    if pieces.where("home IS NULL").count():
-        crowded = stage_step(stand_ins.where("home IS NULL").select("id", "text"), scratch)
-        found = found.union(_repeats(crowded, search.window, search, scratch))
-    in_pieces = stage_step(found.withColumnRenamed("id", "piece"), scratch)
-    places = pieces.select("id", "offset", "piece")
-    placed = join_lookups(places, (in_pieces, ["piece"]), spread_by=["id", "offset"], how="inner")
-    return placed.selectExpr("id", "offset + start AS start", "offset + stop AS stop")
+    ranges = stage_step(_sorted_in_shards(stand_ins, search, scratch), scratch)
+    found = ranges.where("text IS NULL").drop("text")
+    handed_on = derive(ranges.where("text IS NOT NULL"), piece="unhex(md5(hex(id) || ':' || start))")
+    if handed_on.count():
+        between_homes = _repeats(handed_on.selectExpr("piece AS id", "text"), search.window, search, scratch)
+        found = stage_step(found.union(_placed(handed_on, between_homes)), scratch)
+    return _placed(pieces, found)
+
+
+def _placed(places: DataFrame, in_pieces: DataFrame) -> DataFrame:
+    """Carry ranges within pieces over to every place (id, start) at which their piece occurs."""
+    lookup = in_pieces.selectExpr("id AS piece", "start AS first", "stop AS last"), ["piece"]
+    joined = join_lookups(places.select("id", "start", "piece"), lookup, spread_by=["id", "start"], how="inner")
+    return joined.selectExpr("id", "start + first AS start", "start + last AS stop")
 
 
 def _pieces(texts: DataFrame, anchor_bytes: int, search: RepeatSearch, scratch: str) -> DataFrame:
-    """The parts of the texts that may hold repeats, each with a digest and its home, which is null if crowded."""
+    """The parts of the texts that may hold repeats, each with a digest, its home and whether it was dealt to that."""
 
     def stretches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in rebatched(batches):
@@ -143,28 +150,30 @@ def _pieces(texts: DataFrame, anchor_bytes: int, search: RepeatSearch, scratch:
 
     schema = "id binary, start bigint, stop bigint, anchor bigint, occurrences bigint"
     stretches = stage_step(texts.mapInArrow(stretches_of, schema), scratch)
-    home = f"min(xxhash64(id, start div {_HOME_BYTES}))"
-    if anchor_bytes < search.window:
-        home = f"if(count(*) > {search.crowd:d}, NULL, {home})"
-    figures = {"total": "sum(occurrences)", "home": home}
+    figures = {
+        "total": "sum(occurrences)",
+        "home": f"min(xxhash64(id, start div {_HOME_BYTES}))",
+        "homes": f"ceil(count(*) / {search.crowd:d})" if anchor_bytes < search.window else "1L",
+    }
     shared = with_group_figures(stretches, ["anchor"], figures, spread_by=["id", "start"], having="total > 1")
-    per_text = shared.where("total > 1").groupBy("id").agg(*named(stretches="collect_set(array(start, stop, home))"))
-    candidates = texts.join(stage_step(per_text, scratch), "id")
-    return candidates.mapInArrow(cut, "id binary, offset bigint, home bigint, piece binary, text binary")
+    routes = named(stretches="collect_set(array(start, stop, if(homes > 1, anchor, home), homes))")
+    candidates = texts.join(stage_step(shared.where("total > 1").groupBy("id").agg(*routes), scratch), "id")
+    return candidates.mapInArrow(cut, "id binary, piece binary, text binary, start bigint, home bigint, dealt boolean")
 
 
 def _cut(row: dict, window: int) -> Iterator[dict]:
     """Join a text's adjacent stretches with one home. Crowded ones stay short, so that more of them are equal."""
-    runs: list[list] = []
-    for start, stop, home in sorted(row["stretches"], key=itemgetter(0)):
-        if runs and home is not None and runs[-1][1:] == [start, home]:
+    runs: list[list[int]] = []
+    for start, stop, home, homes in sorted(row["stretches"]):
+        if runs and homes == 1 and runs[-1][1:] == [start, home, 1]:
             runs[-1][1] = stop
         else:
-            runs.append([start, stop, home])
-    for start, stop, home in runs:
+            runs.append([start, stop, home, homes])
+    for start, stop, home, homes in runs:
         text = row["text"][start : stop + window - 1]
         digest = hashlib.blake2b(text, digest_size=16).digest()
-        yield {"id": row["id"], "offset": start, "home": home, "piece": digest, "text": text}
+        home ^= int.from_bytes(digest) % homes
+        yield {"id": row["id"], "piece": digest, "text": text, "start": start, "home": home, "dealt": homes > 1}
 
 
 def _sorted_in_shards(pieces: DataFrame, search: RepeatSearch, scratch: str) -> DataFrame:
@@ -175,10 +184,10 @@ def _sorted_in_shards(pieces: DataFrame, search: RepeatSearch, scratch: str) ->
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _with_shard((row for batch in batches for row in batch.to_pylist()), search.shard_bytes)
         for _, shard in groupby(rows, itemgetter("shard")):
-            yield pa.RecordBatch.from_pylist(list(_shard_repeats(shard, search.window, space)), _SPANS)
+            yield pa.RecordBatch.from_pylist(list(_shard_ranges(shard, search.window, space)), _RANGES)
 
     homes = pieces.repartition(shuffle_partitions(pieces.sparkSession), "home").sortWithinPartitions("home")
-    return homes.mapInArrow(sort, "id binary, start bigint, stop bigint")
+    return homes.mapInArrow(sort, "id binary, start bigint, stop bigint, text binary")
 
 
 def _with_shard(pieces: Iterable[dict], shard_bytes: int) -> Iterator[dict]:
@@ -190,25 +199,30 @@ def _with_shard(pieces: Iterable[dict], shard_bytes: int) -> Iterator[dict]:
             yield piece | {"shard": shard}
 
 
-def _shard_repeats(pieces: Iterable[dict], window: int, space: Workspace) -> Iterator[dict]:
-    ids, lengths = [], []
+def _shard_ranges(pieces: Iterable[dict], window: int, space: Workspace) -> Iterator[dict]:
+    """The ranges of repeated windows in each piece; and, with their text, the ranges that dealt pieces hand on."""
+    entries, lengths = [], []
 
     def contents() -> Iterator[np.ndarray]:
         for piece in pieces:
-            ids.append(piece["id"])
+            entries.append((piece["id"], piece["dealt"]))
             lengths.append(len(piece["text"]))
             yield np.frombuffer(piece["text"], np.uint8)
 
-    text = space.concatenated(contents())
+    def covered_by(chosen: np.ndarray) -> list[list[int]]:
+        return (np.flatnonzero(np.diff(chosen, prepend=False, append=False)).reshape(-1, 2) + [0, window - 1]).tolist()
+
+    text, bounds = space.concatenated(contents()), bounds_of(lengths)
     states = space.zeros(len(text), np.uint8)
-    windows = [states[start : start + length - window + 1] for start, length in zip(bounds_of(lengths), lengths)]
+    windows = [states[first : last - window + 1] for first, last in zip(bounds, bounds[1:])]
     for own in windows:
         own[:] = _UNIQUE
     _mark_repeats(sorted_suffixes(text, window, space), window, states)
-    for piece_id, own in zip(ids, windows):
-        edges = np.flatnonzero(np.diff(own == _REPEATED, prepend=False, append=False))
-        for start, stop in edges.reshape(-1, 2).tolist():
-            yield {"id": piece_id, "start": start, "stop": stop + window - 1}
+    for (piece_id, dealt), first, own in zip(entries, bounds, windows):
+        for start, stop in covered_by(own != _UNIQUE):
+            yield {"id": piece_id, "start": start, "stop": stop}
+        for start, stop in covered_by(own != _LATER_COPY) if dealt else ():
+            yield {"id": piece_id, "start": start, "stop": stop, "text": text[first + start : first + stop].tobytes()}
 
 
 def _mark_repeats(suffixes: Iterable[tuple[np.ndarray, np.ndarray]], window: int, states: np.ndarray) -> None:
@@ -220,7 +234,8 @@ def _mark_repeats(suffixes: Iterable[tuple[np.ndarray, np.ndarray]], window: int
         members = np.concatenate([pending, positions.compress(counts)])
         labels = np.concatenate([np.zeros_like(pending), groups.compress(counts)])
         pairs = np.flatnonzero(labels[1:] == labels[:-1])
-        states[members[pairs]] = states[members[pairs + 1]] = _REPEATED
+        states[members[pairs]] = np.maximum(states[members[pairs]], _FIRST_COPY)
+        states[members[pairs + 1]] = _LATER_COPY
         pending = members[-1:][labels[-1:] == groups[-1]]
 
 

@@ -18,6 +18,7 @@ from tillhouse.plans.intake import Delivery
 from tillhouse.schemas import MALFORMED_LINES, RAW_RECORD, UNREADABLE_FILES
 from tillhouse.sources import json_files, json_lines
 from tillhouse.sources.datasets import LAYOUTS
+from tillhouse.sources.folders import Folders
 
 
 def test_landed_files_hold_their_bodies_byte_for_byte(spark, tmp_path):
@@ -98,7 +99,10 @@ def test_no_value_is_too_large_for_its_record_to_be_read(warehouse, tmp_path, ki
     assert values(feed, "transaction_id", "quantity") == [("T1", None), ("T2", 9007199254740993)]
 
 
-def test_empty_files_are_found_at_any_depth_but_not_where_hidden(spark, tmp_path):
+@pytest.mark.parametrize("known_to_arrow", [True, False])
+def test_empty_files_are_found_at_any_depth_but_not_where_hidden(spark, tmp_path, monkeypatch, known_to_arrow):
+    if not known_to_arrow:
+        monkeypatch.setattr(Folders, "arrow_uri", lambda _, path: f"other://{path}")
     names = ["top.json", "a/b/deep.json", "_SUCCESS", "a/.partial", "_temporary/part.json"]
     for name in names:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)

@@ -158,12 +158,28 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
 
 
 def zero_byte_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path`` that Spark lists but never opens, in the layout of ``unreadable_files``.
-
-    Tasks look for them: one lists the folder itself, and its subfolders are spread over the cluster. Only subfolders
-    and empty files leave a task.
-    """
+    """The files at ``path`` that Spark lists but never opens, in the layout of ``unreadable_files``."""
     uri = Folders(spark, path).arrow_uri(path)
+    try:
+        arrow_fs.FileSystem.from_uri(uri)
+    except (OSError, pa.ArrowException):
+        files = _listed_but_not_scanned(spark, path)
+    else:
+        files = _empty_files_found_by_tasks(spark, uri)
+    return files.selectExpr(f"{_FILE_ID} AS file_id", "file_path", "0L AS bytes")
+
+
+def _listed_but_not_scanned(spark: SparkSession, path: str) -> DataFrame:
+    """For a store that only Spark can open: its own listing, which stays in the JVM, less what a scan returns."""
+    jvm, scan = spark.sparkContext._jvm, spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    names = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    uris = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(uris.toDF(), spark).select(*named(file_path=_without_scheme(_decoded("value"))))
+    return listed.join(scan.select(*named(file_path=_without_scheme("path"))), "file_path", "left_anti")
+
+
+def _empty_files_found_by_tasks(spark: SparkSession, uri: str) -> DataFrame:
+    """One task lists the folder, and its subfolders are spread over the cluster. No other file's name leaves a task."""
 
     def look(batches: Iterator[pa.RecordBatch], descend: bool) -> Iterator[pa.RecordBatch]:
         system, root = arrow_fs.FileSystem.from_uri(uri)
@@ -181,5 +197,4 @@ def zero_byte_files(spark: SparkSession, path: str) -> DataFrame:
     top = spark.sql("SELECT '' AS name").mapInArrow(partial(look, descend=False), "name string")
     spread = top.repartition(spark.sparkContext.defaultParallelism, "name")
     empty = spread.mapInArrow(partial(look, descend=True), "name string")
-    files = empty.select(*named(file_path=_without_scheme(f"concat({quoted(unquote(uri))}, name)")))
-    return files.selectExpr(f"{_FILE_ID} AS file_id", "file_path", "0L AS bytes")
+    return empty.select(*named(file_path=_without_scheme(f"concat({quoted(unquote(uri))}, name)")))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -49,3 +50,14 @@ def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, odd_corpu
     assert result.columns[: len(docs.columns)] == docs.columns
     assert {value for row in result.collect() for value in row[2 : len(docs.columns)]} == {"extra"}
     assert apply(spark, docs.where("false"), odd_corpus).count() == 0
+
+
+@pytest.mark.parametrize("apply", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages])
+def test_tasks_that_fail_midway_make_no_document_its_own_copy(spark, odd_corpus, apply):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+
+    docs = documents(spark, [prose(100, seed) for seed in range(4)]).coalesce(2)
+    assert by_id(apply(spark, docs.mapInArrow(fail_at_first, docs.schema), odd_corpus)) == by_id(docs)

@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.sql import derive, named
 from tillhouse.llm.arrays import Texts, cut_lists
 from tillhouse.llm.shingles import ShingleSets, first_reachable
-from tillhouse.llm.tasks import map_texts, shuffle_partitions, stage_step
+from tillhouse.llm.tasks import map_texts, stage_step
 from tillhouse.operators.components import connected_components, with_component
 from tillhouse.operators.grouping import first_per_key, with_group_figures
 from tillhouse.operators.lookups import join_lookups
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import scratch_folder, scratch_space
 
 _TOKENS, _SKETCH_BITS = 256, 96

@@ -21,15 +21,16 @@ from tokenizers import Tokenizer
 
 from tillhouse.errors import StorageError
 from tillhouse.llm.arrays import Texts, bounds_of, cut_lists, flat_lists
-from tillhouse.llm.tasks import prepare_tasks, rebatched, shuffle_partitions, stage_step
+from tillhouse.llm.tasks import prepare_tasks, rebatched, stage_step
 from tillhouse.llm.tokenizing import ENCODING_BATCH_BYTES, PiecewiseEncoder, share_tokenizer
 from tillhouse.llm.wavelet import TokenShard, WaveletMatrix
 from tillhouse.operators.ordering import with_running_sums
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.folders import Folders
 from tillhouse.sources.scratch import scratch_space
 
 SHARD_TEXT_BYTES = 8 << 20
-_MANIFEST = "file string, start bigint, n_tokens bigint, n_documents bigint, first_doc_id bigint, last_doc_id bigint"
+_FILES = "file string, n_tokens bigint, n_documents bigint, first_doc_id bigint, last_doc_id bigint"
 _WRITTEN = pa.schema(
     {"file": pa.string(), **dict.fromkeys(("n_tokens", "n_documents", "first_doc_id", "last_doc_id"), pa.int64())}
 )
@@ -74,7 +75,7 @@ def write_token_store(
         .selectExpr("*", "spark_partition_id() AS slice")
     )
     with scratch_space(spark) as scratch:
-        files = stage_step(ordered.mapInArrow(write, _MANIFEST.replace("start bigint, ", "")), scratch)
+        files = stage_step(ordered.mapInArrow(write, _FILES), scratch)
         placed = with_running_sums(files, ["file"], stop="n_tokens")
         placed.selectExpr("stop - n_tokens AS start", *_WRITTEN.names).write.parquet(f"{folder}/manifest")
     return TokenStore(spark, folder)
@@ -98,7 +99,7 @@ class TokenStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         prepare_tasks(spark)
-        self.manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
+        self.manifest = spark.read.schema(f"start bigint, {_FILES}").parquet(f"{folder}/manifest")
         self._uri = Folders(spark, folder).arrow_uri(f"{folder}/shards")
 
     def documents(self) -> DataFrame:

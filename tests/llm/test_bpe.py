@@ -53,6 +53,12 @@ def test_very_long_words_equal_the_library(tokenizer, encoder, alphabet):
     assert encoder.encode(Texts.of(pa.array([word]))).to_pylist() == [tokenizer.encode(word).ids]
 
 
+def test_forgetting_pieces_changes_no_id(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.tokenizing._REMEMBERED_BYTES", 2000)
+    for text in (prose(300, 1), prose(300, 2), "", prose(300, 1)):
+        assert encoder.encode(Texts.of(pa.array([text]))).to_pylist() == [tokenizer.encode(text).ids]
+
+
 def test_broken_characters_are_replaced(tokenizer, encoder):
     expected = [tokenizer.encode(text).ids for text in ("caf\ufffd", "\ufffd!")]
     assert encoder.encode(Texts.of(pa.array([b"caf\xc3", b"\xa9!"]))).to_pylist() == expected

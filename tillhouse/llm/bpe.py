@@ -25,7 +25,7 @@ from tillhouse.llm.tasks import map_texts, prepare_tasks, with_fields
 from tillhouse.llm.tokenizing import BYTE_SPELLINGS, ENCODING_BATCH_BYTES, PiecewiseEncoder, share_tokenizer
 
 _BYTE_OF_SPELLING = {ord(spelling): code for code, spelling in enumerate(BYTE_SPELLINGS)}
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class BacktrackingEncoder:
@@ -102,14 +102,14 @@ class OffsetTable:
         tokens |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
         self._unknown = max(tokens) + 1
         ordered = [tokens.get(id_, b"") for id_ in range(self._unknown + 1)]
-        self._lengths = np.array([len(token) for token in ordered])
-        self._tokens = cut_bytes(b"".join(ordered), bounds_of(self._lengths))
+        self._tokens = cut_bytes(b"".join(ordered), bounds_of([len(token) for token in ordered]))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids, bounds = flat_lists(lists)
         ids = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown).astype(np.int32, copy=False)
-        texts = cut_bytes(self._tokens.take(ids).buffers()[2], bounds_of(self._lengths[ids])[bounds])
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        _, offsets, data = self._tokens.take(ids).buffers()
+        texts = Texts(data.to_pybytes(), np.frombuffer(offsets, np.int64)[bounds]).as_valid_utf8()
+        return cut_bytes(texts.data, texts.bounds).cast(pa.string())
 
 
 @lru_cache(maxsize=1)

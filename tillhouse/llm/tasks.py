@@ -65,7 +65,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def rebatched(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES, text: str = "text") -> Iterator[pa.Table]:
-    """The same rows in tables that each end with the row that brings their texts to ``size`` bytes."""
+    """The same rows in tables that each end with the row that brings their texts to ``size`` bytes.
+
+    Arrow's allocator would keep all that the work on a table has freed, so that is handed back after each.
+    """
     parts, room = [], size
     for batch in batches:
         bounds = bounds_of(pc.binary_length(batch[text]).fill_null(0).to_numpy() + _BYTES_PER_ROW)
@@ -77,8 +80,10 @@ def rebatched(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES, text:
             if room <= 0:
                 yield pa.Table.from_batches(parts)
                 parts, room = [], size
+                pa.default_memory_pool().release_unused()
     if parts:
         yield pa.Table.from_batches(parts)
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -16,14 +16,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
-from tillhouse.llm.arrays import Texts, bounds_of, cut_bytes, cut_lists, flat_lists
+from tillhouse.llm.arrays import Texts, cut_bytes, cut_lists, flat_lists
 from tillhouse.llm.pieces import PieceCutter
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Larger batches repeat more of their pieces.
-ENCODING_BATCH_BYTES = 4 << 20
+ENCODING_BATCH_BYTES = 2 << 20
 
-_CACHE_BYTES, _BYTES_PER_ENTRY = 64 << 20, 130
+_REMEMBERED_BYTES = 7 << 20
+# Earlier uses of a piece count less with every batch, so that the memory follows a change of language or topic.
+_FADING = 0.98
 
 # A vocabulary file spells visible Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
 _INVISIBLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
@@ -63,30 +65,36 @@ class PiecewiseEncoder:
         self._encode_piece = encode_piece
         self._specials = {token["content"].encode(): [token["id"]] for token in definition["added_tokens"]}
         self._cutter = PieceCutter(self._specials)
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._known, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._uses = np.empty(0, np.float32)
 
     def encode(self, texts: Texts) -> pa.Array:
         """A list of ids for each text. Bytes that are no valid UTF-8 are read as the replacement character."""
         texts = texts.as_valid_utf8()
-        cuts = self._cutter.cuts(texts)
-        pieces = cut_bytes(texts.data, cuts).dictionary_encode()
-        ids, bounds = flat_lists(self._ids_of(pieces.dictionary.to_numpy(False).tolist()).take(pieces.indices))
+        cuts, known = self._cutter.cuts(texts), len(self._known)
+        # With the known pieces in front, they keep their numbers and the new ones follow.
+        pieces = pa.concat_arrays([self._known, cut_bytes(texts.data, cuts)]).dictionary_encode()
+        table = pa.concat_arrays([self._ids, self._ids_of(pieces.dictionary[known:])])
+        self._remember(pieces.dictionary, table, np.bincount(pieces.indices[known:].to_numpy(), minlength=len(table)))
+        ids, bounds = flat_lists(table.take(pieces.indices[known:]))
         return cut_lists(ids, bounds[np.searchsorted(cuts, texts.bounds)])
 
-    def _ids_of(self, pieces: list[bytes]) -> pa.Array:
-        packed = list(map(self._cache.get, pieces))
-        for at, piece in enumerate(pieces):
-            if packed[at] is None:
-                ids = self._specials.get(piece) or self._encode_piece(charmap_decode(piece, None, BYTE_SPELLINGS)[0])
-                packed[at] = self._cache[piece] = array("i", ids).tobytes()
-                self._cached_bytes += len(piece) + len(packed[at]) + _BYTES_PER_ENTRY
-        if self._cached_bytes > _CACHE_BYTES:
-            # Common pieces are met early, so the newest entries are the ones to forget.
-            while self._cached_bytes > _CACHE_BYTES * 3 // 4:
-                piece, ids = self._cache.popitem()
-                self._cached_bytes -= len(piece) + len(ids) + _BYTES_PER_ENTRY
-        return cut_lists(np.frombuffer(b"".join(packed), np.int32), bounds_of(list(map(len, packed))) // 4)
+    def _remember(self, pieces: pa.Array, ids: pa.Array, counts: np.ndarray) -> None:
+        """Keep as many of the most used pieces as fit."""
+        uses = counts.astype(np.float32)
+        uses[: len(self._uses)] += _FADING * self._uses
+        if (size := pieces.nbytes + ids.nbytes) > _REMEMBERED_BYTES:
+            room = len(uses) * _REMEMBERED_BYTES // size
+            kept = np.sort(np.argpartition(-uses, room)[:room])
+            pieces, ids, uses = pieces.take(kept), ids.take(kept), uses[kept]
+        self._known, self._ids, self._uses = pieces, ids, uses
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        ids, bounds = array("i"), array("i", [0])
+        for piece in pieces.to_numpy(False):
+            ids.extend(self._specials.get(piece) or self._encode_piece(charmap_decode(piece, None, BYTE_SPELLINGS)[0]))
+            bounds.append(len(ids))
+        return cut_lists(np.asarray(ids), np.asarray(bounds))
 
 
 def packed_ids(ids: str | Column) -> Column:

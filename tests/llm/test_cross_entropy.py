@@ -31,7 +31,7 @@ def loss(tokens: list, training: list[list], vocabulary: int, models: NgramModel
 
 @pytest.mark.parametrize("models", [NgramModels(1), NgramModels(2, block_bytes=300), NgramModels(3, 2.5, 300)])
 def test_losses_equal_models_counted_without_the_document(spark, models):
-    texts = [*ODD_TEXTS, *(prose(20 + 3 * seed, seed % 7) for seed in range(25)), prose(20, 0), prose(3000, 9)]
+    texts = [*ODD_TEXTS, *(prose(20 + 3 * seed, seed % 7) for seed in range(25)), prose(20, 0), "on " * 17_000]
     docs = documents(spark, texts).withColumn("in_target", F.expr("nullif(doc_id % 3, 2) = 0"))
     rows = by_id(cross_entropy_difference(with_extras(docs, "block", "difference"), models))
     split = [[*(text or "").encode().lower().split(), "end"] for text in texts]

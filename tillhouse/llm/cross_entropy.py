@@ -21,8 +21,9 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import Texts, bounds_of, cut_lists, flat_lists, mixed, owners_of
-from tillhouse.llm.tasks import prepare_tasks, rebatched, shuffle_partitions, stage_step
+from tillhouse.llm.arrays import Texts, bounds_of, cut_bytes, cut_lists, flat_lists, mixed, owners_of
+from tillhouse.llm.tasks import prepare_tasks, rebatched, stage_step
+from tillhouse.session import shuffle_partitions
 
 # Stand-ins for the hashes of the marks after and before a document. Each further start mark counts one up.
 _END, _START = 0, 1
@@ -30,7 +31,7 @@ _NGRAMS_PER_BUCKET = 1 << 21
 _MODELS = ("target", "background")
 _BLOCK = """block bigint, doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>,
             vocabulary array<bigint>, tokens binary, target_tokens bigint, background_tokens bigint"""
-_COUNTS = "block bigint, bucket bigint, target array<bigint>, background array<bigint>"
+_COUNTS = "block bigint, bucket bigint, target binary, background binary"
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ def cross_entropy_difference(docs: DataFrame, models: NgramModels = NgramModels(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _Block(block, models.order).scores(answers.sort_by("bucket"), sizes, vocabulary, models.prior_weight)
 
-    questions = blocks.mapInArrow(ask, "block bigint, bucket bigint, ngrams array<bigint>, counts array<int>")
+    questions = blocks.mapInArrow(ask, f"{_COUNTS}, ngrams binary")
     answers = stage_step(questions.groupBy("bucket").applyInArrow(_totals, _COUNTS))
     schema = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
     scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
@@ -113,13 +114,35 @@ def _encoded(rows: pa.Table, block: int) -> pa.RecordBatch:
     )
 
 
+def _packed(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The counts between each two bounds as bytes of seven bits, lowest first. Most counts need only one."""
+    offsets = bounds_of((np.frexp(counts | 1)[1] + 6) // 7)
+    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(at):
+        continues = counts > 0x7F
+        data[at] = counts & 0x7F | continues * 0x80
+        at, counts = at[continues] + 1, counts[continues] >> 7
+    return cut_bytes(data, offsets[bounds]).cast(pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    data = Texts.of(column).codes
+    at = np.flatnonzero(data < 0x80)
+    counts, longer = data[at].astype(np.int64), np.arange(len(at))
+    while (continued := data[at - 1] >= 0x80).any():
+        at, longer = at[continued] - 1, longer[continued]
+        counts[longer] = counts[longer] << 7 | data[at] & 0x7F
+    return counts
+
+
 def _totals(questions: pa.Table) -> pa.Table:
     """Answer every block that sent n-grams to one bucket with their counts over the whole corpus."""
-    ngrams, bounds = flat_lists(questions["ngrams"])
-    _, places = np.unique(ngrams, return_inverse=True)
+    ngrams = Texts.of(questions["ngrams"])
+    _, places = np.unique(np.frombuffer(ngrams.data, "<u8"), return_inverse=True)
     answers = {"block": questions["block"], "bucket": questions["bucket"]}
-    for model, counts in zip(_MODELS, flat_lists(questions["counts"])[0].reshape(-1, 2).T):
-        answers[model] = cut_lists(np.bincount(places, counts).astype(np.int64)[places], bounds)
+    for model in _MODELS:
+        totals = np.bincount(places, _unpacked(questions[model])).astype(np.int64)
+        answers[model] = _packed(totals[places], ngrams.bounds // 8)
     return pa.table(answers)
 
 
@@ -137,6 +160,7 @@ class _Block:
             ngrams = mixed(self._preceding(ngrams, _START + marks)) + words
             hashes.append(ngrams)
         self._ngrams, places = np.unique(np.concatenate(hashes), return_inverse=True)
+        places = places.astype(np.int32)
         self._places = [places[tokens], *places[len(hashes[0]) :].reshape(order - 1, len(tokens))]
 
     def _preceding(self, values: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
@@ -145,21 +169,14 @@ class _Block:
         return shifted
 
     def counts_by_bucket(self, buckets: int) -> pa.RecordBatch:
-        """A row per bucket, with two counts for each n-gram. Buckets are ranges of hashes, so they keep the order."""
-        counts = np.zeros((len(self._ngrams), 2), np.int32)
-        in_target = np.repeat(self._in_target, self._lengths)
-        for places in self._places:
-            counts[:, 0] += np.bincount(places[in_target], minlength=len(counts))
-            counts[:, 1] += np.bincount(places, minlength=len(counts))
+        """A row per bucket, with its n-grams and their counts. Buckets are ranges of hashes, so they keep the order."""
         used, sizes = np.unique((self._ngrams >> 32) * np.uint64(buckets) >> 32, return_counts=True)
-        return pa.record_batch(
-            {
-                "block": np.full(len(used), self._id),
-                "bucket": used.astype(np.int64),
-                "ngrams": cut_lists(self._ngrams.view(np.int64), bounds_of(sizes)),
-                "counts": cut_lists(counts.ravel(), 2 * bounds_of(sizes)),
-            }
-        )
+        columns = {"block": np.full(len(used), self._id), "bucket": used.astype(np.int64)}
+        for model, counted in zip(_MODELS, (np.repeat(self._in_target, self._lengths), slice(None))):
+            counts = sum(np.bincount(places[counted], minlength=len(self._ngrams)) for places in self._places)
+            columns[model] = _packed(counts, bounds_of(sizes))
+        ngrams = cut_bytes(self._ngrams.astype("<u8"), 8 * bounds_of(sizes))
+        return pa.record_batch({**columns, "ngrams": ngrams.cast(pa.binary())})
 
     def scores(self, answers: pa.Table, sizes: dict[str, int], vocabulary: int, prior_weight: float) -> pa.Table:
         owners, own_counts = owners_of(self._lengths), []
@@ -168,7 +185,7 @@ class _Block:
             own_counts.append(counts.astype(np.int32)[which])
         scores = {"doc_id": self._doc_ids, "n_tokens": self._lengths}
         for model, is_counted in zip(_MODELS, (self._in_target[owners], True)):
-            totals = flat_lists(answers[model])[0]
+            totals = _unpacked(answers[model])
             seen = [totals[places] - is_counted * own for places, own in zip(self._places, own_counts)]
             probability = (seen[0] + 1) / (sizes[model] - is_counted * self._lengths[owners] + vocabulary)
             # A start mark has been seen as often as an end mark.

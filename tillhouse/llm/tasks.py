@@ -60,10 +60,6 @@ def stage_step(rows: DataFrame, scratch: str | None = None) -> DataFrame:
         return stage(rows, scratch)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def rebatched(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES, text: str = "text") -> Iterator[pa.Table]:
     """The same rows in tables that each end with the row that brings their texts to ``size`` bytes.
 

@@ -75,7 +75,8 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by cross-entropy difference, with those labelled as good for the target."""
     good = read_training_labels(spark, data_dir).where("quality = 1").selectExpr("doc_id", "true AS in_target")
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return cross_entropy_difference(docs.join(good.distinct(), "doc_id", "left"))
+    # The labels grow with the corpus. A hash join per partition is one plan for every size, and sorts no text.
+    return cross_entropy_difference(docs.join(good.distinct().hint("shuffle_hash"), "doc_id", "left"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,16 @@ def test_group_figures_spread_a_hot_key(spark, as_if_large):
     assert max(hot) < 15_000 / 3
 
 
+def test_a_hot_group_reaches_more_tasks_where_a_shuffle_has_more(spark, as_if_large, plan):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("id", "CASE WHEN id % 2 = 1 THEN id DIV 4 END AS key")
+    with configured(spark, {"spark.sql.shuffle.partitions": "201"}):
+        counted = with_group_figures(rows, ["key"], {"size": "count(*)"}, spread_by=["id"])
+        found = values(counted.select(F.spark_partition_id().alias("task"), "key", "size"))
+    assert len(found) == 30_000 and all(size == (15_000 if key is None else 2) for _, key, size in found)
+    assert len({task for task, key, _ in found if key is None}) > 120
+    assert not re.search("SortAggregate|ObjectHashAggregate", plan(counted))
+
+
 @pytest.mark.parametrize(("how", "rows"), [("left", 30_000), ("inner", 15_000), ("left_anti", 15_000)])
 def test_hot_and_null_keys_are_split_when_a_lookup_cannot_be_broadcast(spark, as_if_large, plan, how, rows):
     sales = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")

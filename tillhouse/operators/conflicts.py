@@ -11,9 +11,8 @@ from tillhouse.functions.dates import epoch_micros
 from tillhouse.functions.identifiers import content_digest
 from tillhouse.functions.sql import derive, named
 from tillhouse.operators.cleaning import flatten_product
-from tillhouse.operators.grouping import SALTS, with_group_figures
+from tillhouse.operators.grouping import salt_count, with_group_figures
 from tillhouse.schemas import RECORD_FIELDS
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import stage
 
 _SIGHTINGS_PER_SALT = 16
@@ -46,7 +45,7 @@ def conflicting_pairs(new: DataFrame, earlier: DataFrame, within: timedelta, scr
     seen = derive(new, is_new="true").unionByName(derive(earlier, is_new="false"))
     counted = with_group_figures(seen, ["transaction_id"], {"n": "count(*)"}, spread_by=["record_id"], having="n > 1")
     repeated = stage(counted.where("n > 1"), scratch)
-    salts = f"least(ceil(max(n) / {_SIGHTINGS_PER_SALT}), {max(SALTS, shuffle_partitions(new.sparkSession))})"
+    salts = f"least(ceil(max(n) / {_SIGHTINGS_PER_SALT}), {salt_count(new.sparkSession)})"
     records = derive(repeated, period=f"(arrival - pmod(arrival, {span})) DIV {span}")
     groups = records.groupBy("transaction_id", "period", "version", "is_new").agg(
         *named(soonest="min(arrival)", latest="max(arrival)", salts=salts)

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import derive, named, struct_of
+from tillhouse.session import shuffle_partitions
 
-# One for each bit of a bigint. Adaptive execution splits a salted join further where that is still too few.
-SALTS = 64
+_MASK_BITS = 64
+# Every group carries its masks through the shuffle. Beyond their 1024 salts, adaptive execution splits the join.
+_MAX_MASKS = 16
 
 
-def salt_of(columns: Sequence[str], salts: int = SALTS) -> str:
+def salt_count(spark: SparkSession) -> int:
+    """Enough salts for one key to reach as many tasks as a shuffle has."""
+    return max(_MASK_BITS, shuffle_partitions(spark))
+
+
+def salt_of(columns: Sequence[str], salts: int) -> str:
     """SQL for a row's salt. It is a hash of the row, not a random number, so a task that is run again agrees."""
     return f"int(pmod(xxhash64({', '.join(columns)}), {salts}))"
 
@@ -57,21 +65,27 @@ def with_group_figures(
     Null keys are a group of their own. Rows that fail ``where`` belong to no group; they get nulls, as do the rows
     of groups that fail ``having``. Rows in ``others`` count towards the figures, but are not returned.
 
-    The figures are joined back on the key and a salt, a hash of the ``spread_by`` columns. Each group notes in a bit
-    mask which salts it has and is copied only to those, so the copies never outnumber the rows.
+    The figures are joined back on the key and a salt, a hash of the ``spread_by`` columns. The salts grow in number
+    with the shuffle partitions. Each group notes in bit masks which of them it has and is copied only to those, so
+    the copies never outnumber the rows.
     """
-    salt = salt_of(spread_by)
+    n_masks = min(math.ceil(salt_count(rows.sparkSession) / _MASK_BITS), _MAX_MASKS)
+    salt, bit = salt_of(spread_by, n_masks * _MASK_BITS), f"shiftleft(1L, _salt % {_MASK_BITS})"
+    masks = ", ".join(f"bit_or(if(_salt div {_MASK_BITS} = {index}, {bit}, 0L))" for index in range(n_masks))
+    salts_of_mask = f"""filter(sequence(_index * {_MASK_BITS}, (_index + 1) * {_MASK_BITS} - 1),
+                               salt -> getbit(_mask, salt % {_MASK_BITS}) = 1)"""
     group_keys = {f"_key{index}": key for index, key in enumerate(keys)}
     members = derive(rows.where(where), _salt=salt)
     if others is not None:
         members = members.unionByName(others, allowMissingColumns=True)
     groups = (
         members.groupBy(*named(**group_keys))
-        .agg(*named(**figures, _salts="bit_or(shiftleft(1L, _salt))", _low="min(_salt)", _high="max(_salt)"))
+        .agg(*named(**figures, _masks=f"array({masks})"))
         .where(having)
-        .selectExpr("*", "explode(sequence(_low, _high)) AS _salt")
-        .where("getbit(_salts, _salt) = 1")
+        .selectExpr("*", "posexplode(_masks) AS (_index, _mask)")
+        .where("_mask != 0")
+        .select(*group_keys, *figures, *named(_salt=f"explode({salts_of_mask})"))
     )
     same_group = " AND ".join(f"{key} <=> {alias}" for alias, key in group_keys.items())
     joined = rows.join(groups, F.expr(f"{same_group} AND {salt} = _salt AND ({where})"), "left")
-    return joined.drop(*group_keys, "_salt", "_salts", "_low", "_high")
+    return joined.drop(*group_keys, "_salt")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import derive
-from tillhouse.operators.grouping import SALTS, salt_of
-from tillhouse.session import fits_broadcast, shuffle_partitions
+from tillhouse.operators.grouping import salt_count, salt_of
+from tillhouse.session import fits_broadcast
 
 _HOT_KEYS = 100
 
@@ -25,7 +25,7 @@ def join_lookups(
     joined as they are.
     """
     large = {tuple(keys) for table, keys in lookups if not fits_broadcast(table)}
-    hot_tests, salts = _hot_key_tests(rows, list(large)), max(SALTS, shuffle_partitions(rows.sparkSession))
+    hot_tests, salts = _hot_key_tests(rows, list(large)), salt_count(rows.sparkSession)
     joined = rows
     for table, keys in lookups:
         if is_hot := hot_tests.get(tuple(keys)):

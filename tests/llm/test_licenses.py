@@ -2,11 +2,15 @@ from __future__ import annotations
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_extras
-from tillhouse.llm.known_licenses import LICENSE_TEXTS, builtin_licenses, read_licenses
+from tillhouse.llm.known_licenses import FULL_TEXT_DIGESTS, LICENSE_TEXTS, builtin_licenses, read_licenses
 from tillhouse.llm.licenses import scan_licenses
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 MIT, BSD = LICENSE_TEXTS["MIT"], LICENSE_TEXTS["BSD-3-Clause"]
 # The copyright holders are made up for the test.
 VARIANTS = [
@@ -27,6 +31,22 @@ def test_only_immaterial_differences_are_ignored(spark):
     assert [rows[at]["license_id"] for at in range(len(VARIANTS))] == [expected for expected, _ in VARIANTS]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no copies of the long licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    apache, gpl = ((SYSTEM_LICENSES / name).read_text() for name in ("Apache-2.0", "GPL-3"))
+    variants = [
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2024 Example Works")),
+        ("Apache-2.0", apache.partition("APPENDIX")[0].replace("License", "Licence")),
+        ("GPL-3.0", textwrap.indent(gpl.replace("https", "http"), "# ").upper()),
+        (None, gpl.replace("irrevocable", "revocable")),
+    ]
+    texts = [*(text for _, text in variants), *(file.read_text() for file in SYSTEM_LICENSES.iterdir())]
+    rows = by_id(scan_licenses(documents(spark, texts), builtin_licenses(spark)))
+    found = [rows[at]["license_id"] for at in range(len(texts))]
+    assert found[: len(variants)] == [expected for expected, _ in variants]
+    assert set(found[len(variants) :]) >= set(FULL_TEXT_DIGESTS)
+
+
 def test_notices_are_found_on_any_line(spark):
     texts = [
         f"{prose(30, 1)}\nLicenced under CC BY-NC 4.0.\n{prose(30, 2)}\n// SPDX-License-Identifier: MIT",

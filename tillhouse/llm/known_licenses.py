@@ -1,4 +1,4 @@
-"""Catalogues of known licence texts and notices, as DataFrames of (license_id, text)."""
+"""Catalogues of known licence texts and notices, as DataFrames of (license_id, digest)."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import quoted
+from tillhouse.llm.licenses import with_canonical_digest
 
 # The wording of short and common licences, without their copyright lines.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -57,6 +58,32 @@ LICENSE_TEXTS = {
     "MIT": _MIT,
 }
 
+# The canonical digests of long licences as published. They change whenever the canonical form does.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2",
+    "Artistic-1.0-Perl": "b06eda62b7e0c69e6f8a5960610095b69349654af941a79eca834edcd5e64e49",
+    "CC0-1.0": "39d45f9c62b038145006a228a201a41f601ba17dc8b3133443fa291466ba1913",
+    "GFDL-1.2": "7bd3a9b625b0b9c72d575e34948a31aa1d9a92600e54323c0abd84a9844ce82d",
+    "GFDL-1.3": "c8c22fc703e5409174e3ba38dd2c5a85d73dddee516d24ade21888fd3c32ffe8",
+    "GPL-1.0": "ac910954c3184907f3947de0193b0169b8c69656ff2de7f3330438f6ba4fb746",
+    "GPL-2.0": "2e8e378a3d24393c0f3fd1439ffbe84e750886c09715e622426a6a0e54fa1bee",
+    "GPL-3.0": "3695e90f7fe4b461853cec533de5675ab2b6b1fcafcb504d6c64ded76f675d64",
+    "LGPL-2.0": "4a1b1cb15d45262f049457ae26945909d0e5af93e2e3fb5de82c9f72ac6bebe2",
+    "LGPL-2.1": "f2755dc4b609b314faab32d30ca6d0466b60adc931cece2ea4f0b61f483bfc98",
+    "LGPL-3.0": "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45",
+    "MPL-1.1": "a1ea0c4b634aa7b4256d56525c941092a1facf7d3e96c4ecb68ba71bc6744f7d",
+    "MPL-2.0": "8dce888cb942d93cebeb8e0fea8afac43e084f54254ac4d9b99cfde68a62468b",
+}
+# The same without the advice that follows "END OF TERMS AND CONDITIONS", which many projects leave off.
+TERMS_DIGESTS = {
+    "Apache-2.0": "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe",
+    "GPL-1.0": "0460830f1601ab5f615dd93818221b48820590af661686bdf540c70fe3d696a4",
+    "GPL-2.0": "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39",
+    "GPL-3.0": "8c24ccf35998bd73317aa0801f6e6cbd865514baf55f246a48a8e890d1abc3d1",
+    "LGPL-2.0": "2894b2cb46a2c83844eec54a57337498c55bc0779fe2dbdd14bc94a567a3c32e",
+    "LGPL-2.1": "303c35384a2d8ff561e8480f4d8bc87bd79ea2d92d62ba0b24d22e2c1f88f1e3",
+}
+
 # The names under which notices cite each licence, besides its identifier.
 _NAMES = {
     "0BSD": ("BSD Zero Clause License",),
@@ -95,19 +122,23 @@ def _entries() -> Iterator[tuple[str, str]]:
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
-    """Short licences in full, with and without a title, and the usual one-line notices for common licences."""
+    """Long licences, short ones with and without a title, and the usual one-line notices for common licences."""
     texts = ", ".join(f"({quoted(license_id)}, {quoted(text)})" for license_id, text in _entries())
     names = ", ".join(f"({quoted(key)}, {quoted(name)})" for key, others in _NAMES.items() for name in (key, *others))
     leads = ", ".join(quoted(f"{who}{verb} {article}") for who in _SUBJECTS for verb in _VERBS for article in _ARTICLES)
-    return spark.sql(
+    written_out = spark.sql(
         f"""SELECT * FROM VALUES {texts} AS texts(license_id, text)
             UNION ALL
             SELECT license_id, lead || name FROM VALUES {names} AS names(license_id, name)
             LATERAL VIEW explode(array({leads})) AS lead"""
     )
+    long = (*FULL_TEXT_DIGESTS.items(), *TERMS_DIGESTS.items())
+    digests = ", ".join(f"({quoted(license_id)}, X'{digest}')" for license_id, digest in long)
+    return with_canonical_digest(written_out).union(spark.sql(f"VALUES {digests}"))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder with one licence per file, each named ``<license_id>`` or ``<license_id>.txt``."""
     files = spark.read.text(folder, wholetext=True)
-    return files.selectExpr(r"regexp_replace(_metadata.file_name, '\\.txt$', '') AS license_id", "value AS text")
+    license_id = r"regexp_replace(_metadata.file_name, '\\.txt$', '') AS license_id"
+    return with_canonical_digest(files.selectExpr(license_id, "value AS text"))

@@ -76,15 +76,14 @@ def with_canonical_digest(rows: DataFrame) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Look up each entire text, and each of its lines, among the ``known`` (license_id, text).
+    """Look up each entire text, and each of its lines, among the ``known`` (license_id, digest).
 
     One row per doc_id: ``text_digest``; ``license_id``, the licence that the entire text is; and ``licenses``, the
     sorted ids that the text or any one line of it matches. A text without words has no digest and matches nothing.
-    Rows with one id, null included, count as one document, with the least digest and license_id. Of known texts with
+    Rows with one id, null included, count as one document, with the least digest and license_id. Of licences with
     equal digests, the least id counts. The digests are broadcast only if they fit the session's threshold.
     """
-    digests = with_canonical_digest(known.select("license_id", "text")).groupBy("digest")
-    catalogue = stage(digests.agg(*named(license_id="min(license_id)")))
+    catalogue = stage(known.groupBy("digest").agg(*named(license_id="min(license_id)")))
     whole_and_lines = "posexplode_outer(array_prepend(split(text, '\\n'), text)) AS (line, text)"
     parts = with_canonical_digest(docs.selectExpr("doc_id", whole_and_lines))
     matched = join_lookups(parts, (catalogue, ["digest"]), spread_by=["doc_id", "line"])

@@ -17,7 +17,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.conflicts import conflicting_pairs
 from tillhouse.operators.grouping import with_group_figures
 from tillhouse.operators.lookups import join_lookups
-from tillhouse.operators.ordering import with_preceding_value, with_running_sums
+from tillhouse.operators.ordering import with_preceding_value, with_row_numbers, with_running_sums
 from tillhouse.operators.reports import positive_sales, regional_totals
 from tillhouse.queries.catalogue import named_queries
 from tillhouse.queries.expected import expected_sql
@@ -80,6 +80,15 @@ def test_running_figures_cross_the_borders_of_slices(spark, as_if_large):
     assert values(carried, "seen") == [None] * 8 + [7] + [8] * 382 + [390] * 9
 
 
+def test_row_numbers_cross_the_borders_of_slices_without_another_shuffle(spark, as_if_large, plan):
+    rows = spark.range(400).selectExpr("CASE WHEN id >= 100 THEN id DIV 2 END AS tied").repartition(3)
+    numbered = with_row_numbers(rows, [F.desc("tied")], "position")
+    expected = [*(id_ // 2 for id_ in range(399, 99, -1)), *[None] * 100]
+    assert values(numbered.orderBy("position"), "position", "tied") == list(enumerate(expected, 1))
+    assert len(numbered.inputFiles()) > 1 and "Exchange" not in plan(numbered)
+    assert with_row_numbers(rows.where("false"), ["tied"], "position").isEmpty()
+
+
 def test_contraction_finds_chains_hubs_and_cycles(spark, as_if_large):
     names = [f"n{number}" for number in random.Random(2).sample(range(1000), 300)]
     chain, hub, cycle, pair = names[:120], names[120:280], names[280:298], names[298:]

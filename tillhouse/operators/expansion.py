@@ -13,7 +13,7 @@ from tillhouse.functions.draws import Draws
 from tillhouse.functions.identifiers import numbered_id, transaction_number
 from tillhouse.functions.sql import derive, named, quoted
 from tillhouse.operators.cleaning import flatten_product
-from tillhouse.operators.ordering import with_running_sums
+from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.schemas import PRODUCT_FIELDS, PRODUCTS, RAW_RECORD
 from tillhouse.session import run_together
 
@@ -80,7 +80,7 @@ def next_transaction_id(feed: DataFrame) -> DataFrame:
 
 
 def _numbered_pool(pool: DataFrame, order: Sequence[str], slot: str) -> tuple[DataFrame, int]:
-    numbered = with_running_sums(pool, order, **{slot: "1"}).select(slot, *order)
+    numbered = with_row_numbers(pool, order, slot).select(slot, *order)
     return numbered, numbered.count()
 
 

@@ -2,12 +2,13 @@
 
 The rows are cut into consecutive slices of about equal size. Windows run inside each slice, and what a slice
 inherits from those before it comes from a summary with one row per slice. There are at most
-``spark.sql.shuffle.partitions`` slices, so that summary is safe to sort in one task and to broadcast.
+``spark.sql.shuffle.partitions`` slices, so that summary is safe to collect, sort in one task or broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,21 @@ from tillhouse.operators.grouping import last_non_null
 from tillhouse.sources.scratch import stage
 
 _EARLIER_SLICES = "(ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+# Spark's increasing ids hold the place within the partition in this many bits, and the partition above them.
+_PLACE_BITS = 33
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add the column ``name``, which numbers the rows from 1. Ties come in an open order, the same for all readers.
+
+    Rows are numbered within their slice as they are written, which spares them the second shuffle of a window.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stage(ordered.withColumn(name, F.monotonically_increasing_id()))
+    slice_, place = f"int(shiftright(`{name}`, {_PLACE_BITS}))", f"`{name}` % {1 << _PLACE_BITS}L"
+    sizes = dict(placed.groupBy(F.expr(slice_)).count().collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    return derive(placed, **{name: f"array({', '.join(f'{first}L' for first in firsts)})[{slice_}] + {place}"})
 
 
 def _sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from tests.builders import configured
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_extras
 from tillhouse.llm.decontamination import find_contamination
 
@@ -36,6 +41,21 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(spark):
     assert whole[0]["n_hit"] == 131 and by_id(find_contamination(docs, items, automaton_bytes=500)) == whole
 
 
+def test_a_large_benchmark_rewrites_no_text_and_spreads_a_flood_of_copies(spark, tmp_path):
+    items = benchmark(spark, *((at, prose(12, at)) for at in range(8)))
+    leaky = " ".join(prose(12, at) for at in range(8))
+    docs = with_extras(documents(spark, [*[leaky] * 400, *ODD_TEXTS]), "digest", "document", "spans", "_salt")
+    docs.write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, as_if_large):
+        found = find_contamination(docs, items, automaton_bytes=300)
+        rows = by_id(found.withColumn("task", F.spark_partition_id()))
+    assert set(docs.inputFiles()) <= set(found.inputFiles())
+    assert max(Counter(row.pop("task") for row in rows.values()).values()) < len(rows) / 3
+    assert len(rows[0]["item_ids"]) == 8 and rows == by_id(find_contamination(docs, items))
+
+
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
     docs = with_extras(documents(spark, [QUESTION] * 3, [1, 1, None]), "n_hit", "item_id")
     rows = find_contamination(docs, with_extras(benchmark(spark, (1, QUESTION)), "doc_id")).collect()

@@ -3,7 +3,7 @@
 Texts are normalised to their words: runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 The automaton holds every window of consecutive words of every test question and answer, and reads each document
 once. Its alphabet is the benchmark's vocabulary, two symbols to a word, which keeps it a third of the size of one
-over characters and makes the place of a match the number of a word. Nothing is shuffled.
+over characters and makes the place of a match the number of a word.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import ahocorasick
 import numpy as np
@@ -21,8 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql import named
 from tillhouse.llm.arrays import Texts, Words
 from tillhouse.llm.tasks import prepare_tasks, rebatched, stage_step, unused_name, with_fields
+from tillhouse.operators.lookups import join_lookups
+from tillhouse.sources.scratch import scratch_space
 
 WINDOW_WORDS = 10
 # An automaton over this much benchmark text takes about 300 MB in each Python worker.
@@ -85,21 +88,43 @@ def find_contamination(
     hits words but is not listed. ``spans`` are the longest runs of hit words: ``text[start:stop]`` in characters of
     the original text. A null or empty text has no words.
 
-    The benchmark is measured before it is broadcast. One of more than ``automaton_bytes`` is divided by hash, and
-    the documents pass through one automaton after another, with the same result.
+    The benchmark is measured before it is broadcast, and no document is shuffled for one of up to
+    ``automaton_bytes``. A larger one is divided by hash, with the same result. Each further part costs one more read
+    of the texts, and only its hits are written out and joined back.
     """
-    spark = docs.sparkSession
-    prepare_tasks(spark)
+    prepare_tasks(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")).distinct()
     size = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0]
     passes = math.ceil((size or 1) / automaton_bytes)
-    finding = unused_name()
-    scanned = docs.withColumn(finding, F.from_json(F.lit("{}"), _FINDING_DDL))
-    for number in range(passes):
-        part = items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}").toArrow()
-        scan = _scan(spark.sparkContext.broadcast(part), window, finding)
-        scanned = (stage_step(scanned) if number else scanned).withColumn(finding, scan)
-    return with_fields(scanned, F.col(finding)).drop(finding)
+    *others, last = (items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}") for number in range(passes))
+    earlier = unused_name()
+    rows = _with_hits(docs, others, window, earlier) if others else docs.withColumn(earlier, _no_hits())
+    return with_fields(rows, _scan(_broadcast(last), window, F.col(earlier))).drop(earlier)
+
+
+def _with_hits(docs: DataFrame, parts: Sequence[DataFrame], window: int, name: str) -> DataFrame:
+    """Add the struct ``name``: the item_ids and spans that the parts of a benchmark find in the row's text."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    with scratch_space(docs.sparkSession) as scratch:
+        hits = []
+        for items in map(_broadcast, parts):
+            scanned = with_fields(docs.select("text"), _scan(items, window, _no_hits()))
+            hits.append(stage_step(scanned.where("n_hit > 0").select(digest, "item_ids", "spans").distinct(), scratch))
+            items.unpersist()
+        # However many copies a text has, it has one row for each part.
+        united = named(item_ids="flatten(collect_list(item_ids))", spans="flatten(collect_list(spans))")
+        found = stage_step(reduce(DataFrame.union, hits).groupBy("digest").agg(*united))
+    rows = docs.select(F.struct("*").alias("document"), digest)
+    joined = join_lookups(rows, (found, ["digest"]), spread_by=["string(document)"])
+    return joined.select("document.*", F.struct("item_ids", "spans").alias(name))
+
+
+def _broadcast(items: DataFrame) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast(items.toArrow())
+
+
+def _no_hits() -> Column:
+    return F.from_json(F.lit("{}"), _FINDING_DDL)
 
 
 @lru_cache(maxsize=1)
@@ -107,7 +132,7 @@ def _automaton(items: Broadcast, window: int) -> BenchmarkAutomaton:
     return BenchmarkAutomaton(items.value, window)
 
 
-def _scan(items: Broadcast, window: int, earlier: str) -> Column:
+def _scan(items: Broadcast, window: int, earlier: Column) -> Column:
     @F.arrow_udf(_FINDING_DDL)
     def scan(texts: pa.Array, found: pa.Array) -> pa.Array:
         automaton = _automaton(items, window)

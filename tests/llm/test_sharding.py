@@ -43,6 +43,13 @@ def test_a_hot_or_null_id_cannot_unbalance_the_shards(spark, tmp_path):
     assert {(row.place, row.document, row.arrived) for row in rows} == {("extra",) * 3}
 
 
+def test_a_task_that_meets_its_rows_in_another_order_places_them_alike(spark):
+    docs = spark.range(200, numPartitions=2).selectExpr("id % 5 AS doc_id", "string(id) AS text", "map(1, id) AS tags")
+    reordered = (docs.sortWithinPartitions("text", ascending=rising).checkpoint() for rising in (True, False))
+    first, second = (assign_shards(rows, Ring(4)).select("text", "shard", "slot").collect() for rows in reordered)
+    assert len(first) == 200 and sorted(first) == sorted(second)
+
+
 def test_empty_tables_and_impossible_rings(spark):
     assert assign_shards(documents(spark, []), Ring(3)).count() == 0
     with pytest.raises(ValueError):

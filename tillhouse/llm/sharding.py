@@ -18,6 +18,9 @@ from tillhouse.operators.ordering import with_running_sums
 
 # The walk holds all points in one row, and at most three runs for each point are broadcast.
 MAX_POINTS = 1 << 18
+# Orders rows with one id. A task that is run again may meet its rows in another order, so their position must not
+# count. Their partition does, which spreads a flood of equal rows.
+_TIE = "shiftrightunsigned(xxhash64(spark_partition_id(), string(document)), 1)"
 
 
 @dataclass(frozen=True)
@@ -44,12 +47,11 @@ class Ring:
 def assign_shards(docs: DataFrame, ring: Ring) -> DataFrame:
     """Add ``shard``, and ``slot``, which numbers the rows of a shard from 0 without gaps.
 
-    Only the ids decide, never texts or partitioning. Rows with equal or null ids share a place on the ring, count
-    one by one in an open order, and overflow like any others, so they cannot unbalance the shards.
+    Among distinct ids only the ids decide, never texts or partitioning. Rows with equal or null ids share a place on
+    the ring, count one by one, and overflow like any others, so they cannot unbalance the shards.
     """
-    keys = docs.drop("shard", "slot").select(
-        *named(place="xxhash64(bigint(doc_id))", tie="monotonically_increasing_id()", document="struct(*)")
-    )
+    placed = docs.drop("shard", "slot").select(*named(place="xxhash64(bigint(doc_id))", document="struct(*)"))
+    keys = derive(placed, tie=_TIE)
     points = docs.sparkSession.range(ring.points).select(
         *named(
             place=f"xxhash64(id div {ring.virtual_nodes}, id % {ring.virtual_nodes})",

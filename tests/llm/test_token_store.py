@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.builders import configured
 from tests.llm.corpora import ODD_TEXTS, documents, library_tokenizer, prose, with_extras
 from tillhouse.errors import StorageError
 from tillhouse.llm.token_store import TokenStore, write_token_store
@@ -56,6 +57,15 @@ def test_a_store_of_many_files_is_read_counted_and_searched(spark, tmp_path):
     assert sorted(store.tokens_between(tail.start, tail.stop + 9).collect()) == [(at, tokens[at][2]) for at in tail]
 
 
+def test_the_texts_of_a_hot_id_are_divided_between_tasks_and_stay_in_order(spark, tmp_path):
+    texts = [*ODD_TEXTS, *(prose(20, seed) for seed in range(300))]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store = write_token_store(documents(spark, texts, [None] * len(texts)), str(tmp_path), END)
+    expected = library_tokenizer().encode_batch(sorted((text or "" for text in texts), key=str.encode))
+    assert [row.ids for row in store.documents().orderBy("start").collect()] == [[*each.ids, END] for each in expected]
+    assert max(row.n_documents for row in store.manifest.collect()) < len(texts) / 4
+
+
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_path):
     assert write_token_store(documents(spark, []), str(tmp_path), END).documents().count() == 0
     with pytest.raises(StorageError, match="not empty"):

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.errors import StorageError
@@ -30,6 +31,8 @@ from tillhouse.sources.folders import Folders
 from tillhouse.sources.scratch import scratch_space
 
 SHARD_TEXT_BYTES = 8 << 20
+# The rows of one id are divided between tasks by how their texts begin, which keeps the range bounds short.
+_RANGE_KEY_BYTES = 64
 _FILES = "file string, n_tokens bigint, n_documents bigint, first_doc_id bigint, last_doc_id bigint"
 _WRITTEN = pa.schema(
     {"file": pa.string(), **dict.fromkeys(("n_tokens", "n_documents", "first_doc_id", "last_doc_id"), pa.int64())}
@@ -70,7 +73,7 @@ def write_token_store(
 
     ordered = (
         docs.selectExpr("bigint(doc_id)", "text")
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.col("text").cast("binary").substr(1, _RANGE_KEY_BYTES))
         .sortWithinPartitions("doc_id", "text")
         .selectExpr("*", "spark_partition_id() AS slice")
     )

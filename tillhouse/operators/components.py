@@ -43,7 +43,8 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
-    priority = f"struct(xxhash64({step}, candidate), candidate)" if step % 2 else "candidate"
+    """Any neighbour is a valid leader, so ties need no rule, and numeric nodes are aggregated without a sort."""
+    priority = f"xxhash64({step}, candidate)" if step % 2 else "candidate"
     candidates = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
     return candidates.groupBy("node").agg(*named(component=f"min_by(candidate, {priority})"))
 

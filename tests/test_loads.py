@@ -305,3 +305,12 @@ def test_a_load_with_recovery_differs_only_in_the_recovered_days(request, spark,
         connection.register("recovered_dates", recover_free_text_dates(spark, data_dir).toArrow())
         expected = connection.sql(expected_sql("facts_with_recovered_dates")).to_arrow_table()
     assert_same_table(date_recovery_load(spark, data_dir).toArrow(), expected)
+
+
+def test_skipped_files_are_counted_in_a_warning(warehouse, tmp_path, caplog):
+    Delivery(write_files(tmp_path / "sound", {"sales.json": as_json(RECORDS)})).ingest(warehouse)
+    assert "skipped" not in caplog.text
+    # Two of these files are damaged on purpose.
+    files = {"sales.json": as_json(RECORDS), "cut.json": "[{", "empty.json": ""}
+    Delivery(write_files(tmp_path / "damaged", files)).ingest(warehouse)
+    assert "skipped 2 unreadable files" in caplog.text

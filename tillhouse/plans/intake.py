@@ -6,11 +6,11 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from tillhouse.errors import InputError
 from tillhouse.functions.dates import DATE_FORMS
-from tillhouse.functions.sql import derive, quoted
+from tillhouse.functions.sql import derive, named, quoted
 from tillhouse.operators.checks import DEFAULT_LIMITS, Limits, check_counts, issue_summary
 from tillhouse.operators.cleaning import advanced_transform, fill_customer, prepare
 from tillhouse.operators.date_repair import with_recovered_dates
@@ -30,7 +30,7 @@ from tillhouse.schemas import (
 from tillhouse.session import SMALL_FILE_SETTINGS, run_together, temporary_defaults
 from tillhouse.sources import json_files, json_lines
 from tillhouse.sources.scratch import stage
-from tillhouse.sources.warehouse import Warehouse, new_batch_name
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -92,11 +92,10 @@ class LoadReport:
 
 def ingest_files(path: str, audit: Warehouse, scratch: str | None = None) -> DataFrame:
     """Parse the JSON array files at ``path`` once, list the unreadable ones in ``audit`` and return the raw feed."""
-    files = json_files.read_files(audit.spark, path)
     with temporary_defaults(audit.spark, SMALL_FILE_SETTINGS):
         parsed, empty = run_together(
             audit.spark,
-            lambda: stage(json_files.parse_files(files), scratch),
+            lambda: stage(json_files.parse_files(json_files.read_files(audit.spark, path)), scratch),
             lambda: stage(json_files.zero_byte_files(audit.spark, path).hint("rebalance"), scratch),
         )
     _set_aside(json_files.unreadable_files(parsed).unionByName(empty), UNREADABLE_FILES, audit)
@@ -111,9 +110,9 @@ def ingest_lines(lines: DataFrame, audit: Warehouse, scratch: str | None = None)
 
 
 def _set_aside(rows: DataFrame, table: Table, audit: Warehouse) -> None:
-    batch = new_batch_name()
-    audit.append(table, rows.hint("rebalance"), batch=batch)
-    if count := audit.read(table, batch).count():
+    written = Observation()
+    audit.append(table, rows.hint("rebalance").observe(written, *named(rows="count(*)")))
+    if count := written.get["rows"]:
         log.warning("skipped %d %s; see the table %s", count, table.name.replace("_", " "), table.name)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import math
 import re
@@ -14,6 +15,7 @@ from tests.comparing import assert_same_table, connect
 from tillhouse.errors import InputError
 from tillhouse.operators import expansion
 from tillhouse.plans.expansion import REPORT_FILE, ExpansionReport, expand_feed
+from tillhouse.plans.intake import Delivery
 from tillhouse.queries import feeds
 from tillhouse.queries.expected import expected_sql
 from tillhouse.sources.datasets import read_dataset
@@ -86,3 +88,13 @@ def test_a_bare_sample_falls_back_on_the_defaults(spark, tmp_path):
 def test_the_next_id(spark, ids, following):
     feed = feed_of(spark, (record(number, transaction_id=value) for number, value in enumerate(ids)))
     assert values(expansion.next_transaction_id(feed), "next_id") == [following]
+
+
+def test_a_grown_feed_is_compressed_json_that_a_load_can_take(spark, warehouse, tmp_path):
+    folder = tmp_path / "grown"
+    report = expand_feed(feed_of(spark, [record(1, customer_id=None)]), str(folder), target=5000)
+    files = [path.read_bytes() for path in folder.glob("part-*")]
+    lines = [line for contents in files for line in gzip.decompress(contents).splitlines()]
+    assert 5 * sum(map(len, files)) < sum(map(len, lines))
+    assert sum(json.loads(line)["customer_id"] is None for line in lines) == report.missing_customers
+    assert Delivery(str(folder), lines=True).ingest(warehouse).count() == len(lines) == 5000

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
 from tillhouse.functions.draws import Draws
@@ -105,18 +106,19 @@ def new_records(feed: DataFrame, extra_products: DataFrame, count: int, recipe:
         return f"{draws.chance('eligible', recipe.eligible_chance)} AND {draws.chance(name, chance)}"
 
     tasks = max(spark.sparkContext.defaultParallelism, count // _RECORDS_PER_TASK)
+    # Every draw follows from the number, so nothing else is shuffled to a large pool of products.
     drawn = derive(
-        spark.range(first, first + count, numPartitions=tasks),
+        spark.range(first, first + count, numPartitions=tasks)
+        .join(products, F.expr(f"product_slot = {draws.between('product', 1, product_count)}"))
+        .join(regions, F.expr(f"region_slot = {draws.between('region', 1, region_count)}")),
         transaction_id=numbered_id("T", "id"),
         customer_id=numbered_id("C", draws.between("customer", 1, recipe.customers)),
-        product_slot=draws.between("product", 1, product_count),
-        region_slot=draws.between("region", 1, region_count),
         day=f"DATE '{recipe.first_day}' + int({draws.between('day', 0, (recipe.last_day - recipe.first_day).days)})",
         form=f"int({draws.between('form', 1, len(recipe.other_date_formats))})",
     )
     other_dates = ", ".join(f"date_format(day, {quoted(form)})" for form in recipe.other_date_formats)
     records = derive(
-        drawn.join(products, "product_slot").join(regions, "region_slot"),
+        drawn,
         customer_id=f"if({defect('no customer', recipe.missing_customer_chance)}, NULL, customer_id)",
         product=f"struct({', '.join(f'{name} AS {field}' for name, field in PRODUCT_FIELDS.items())})",
         quantity=f"""if({defect("return", recipe.negative_quantity_chance)},

@@ -13,7 +13,7 @@ from tillhouse.operators.expansion import DEFAULT_RECIPE, Recipe, new_records
 from tillhouse.operators.profiling import RAW_PROFILE
 from tillhouse.schemas import PRODUCTS
 from tillhouse.sources.folders import Folders
-from tillhouse.sources.json_lines import write_feed
+from tillhouse.sources.json_lines import write_compressed_feed
 
 DEFAULT_TARGET = 500
 # Readers of the feed skip a file whose name begins with an underscore.
@@ -38,14 +38,14 @@ def expand_feed(
     target: int | Callable[[int], int] = DEFAULT_TARGET,
     extra_products: DataFrame | None = None,
     recipe: Recipe = DEFAULT_RECIPE,
-    write: Callable[[DataFrame, str], None] = write_feed,
+    write: Callable[[DataFrame, str], None] = write_compressed_feed,
 ) -> ExpansionReport:
     """Write the feed with as many new records as it takes to reach ``target``. It is never cut down.
 
     ``target`` is a size, or a function of the feed's size. New records draw on the feed's products and on any
     ``extra_products``. The report is also kept in the folder, as ``REPORT_FILE``.
 
-    ``write`` is the sink, by default JSON lines. Columns beyond those of a raw record are null in the new records.
+    ``write`` is the sink, by default gzipped JSON lines. Columns beyond those of a raw record are null in new records.
     """
     original = feed.count()
     added = max(0, (target(original) if callable(target) else target) - original)

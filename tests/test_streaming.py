@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import file_rows
-from tests.builders import as_json, frame, record, values, write_files
+from tests.builders import as_json, configured, frame, record, values, write_files
 from tests.comparing import assert_same_table, connect
 from tests.faults import failing_write
 from tillhouse.operators.keys import require_valid_keys
@@ -27,6 +28,7 @@ from tillhouse.sources.datasets import LAYOUTS, read_dataset, stream_dataset
 from tillhouse.sources.json_files import land_files
 from tillhouse.sources.stored_star import live_transactions
 from tillhouse.sources.upsert_table import UpsertTable
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import ingest, monitors, reports
 
 
@@ -137,3 +139,27 @@ def test_a_running_watcher_picks_up_new_files_and_leaves_the_session_as_it_was(s
         query.stop()
     assert values(warehouse.read(ingest.CHECKED_RECORDS), "transaction_id") == ["T001"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> dict[str, str]:
+    """The plan of the latest write to each table."""
+    plans, write = {}, Warehouse._write
+
+    def explain_then_write(table, rows, *arguments):
+        rows.explain()
+        plans[table.name] = capsys.readouterr().out
+        write(table, rows, *arguments)
+
+    monkeypatch.setattr(Warehouse, "_write", staticmethod(explain_then_write))
+    monkeypatch.setattr(ingest, "run_together", lambda _, *actions: [action() for action in actions])
+    return plans
+
+
+def test_records_learn_of_a_bad_date_in_their_file_without_a_shuffle(spark, warehouse, tmp_path, written_plans):
+    sales = [record(number, date="20/05/2023") for number in range(3000)]
+    bodies = {"good.json": as_json(sales), "bad.json": as_json([*sales, record(3000, date="never")])}
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        ingest.check_files(write_files(tmp_path / "landing", bodies), warehouse).awaitTermination()
+    assert warehouse.read(ingest.CHECKED_RECORDS).where("had_date_format_issue").count() == 3001
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|hashpartitioning", written_plans["checked_records"])

@@ -10,12 +10,13 @@ from tillhouse.functions.identifiers import content_digest
 from tillhouse.operators.admission import latest_versions, with_storage_fault, without_refused
 from tillhouse.operators.checks import row_checks
 from tillhouse.operators.cleaning import basic_transform, flatten_product
-from tillhouse.operators.grouping import with_group_figures
+from tillhouse.operators.lookups import join_lookups
 from tillhouse.plans.intake import DEFAULT_SETTINGS, LoadSettings, for_staging, quarantine, record_counts
 from tillhouse.plans.loads import append_dimensions
 from tillhouse.schemas import CUSTOMERS, MALFORMED_LINES, PRODUCTS, RECORD_FIELDS, SALES, UNREADABLE_FILES, Table
 from tillhouse.session import run_together
 from tillhouse.sources import json_files, json_lines
+from tillhouse.sources.scratch import stage
 from tillhouse.sources.stored_star import live_transactions
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, start
@@ -76,13 +77,10 @@ def check_files(
 
     def store(batch: MicroBatch) -> None:
         records = settings.prepare(json_files.records_of(batch.rows))
-        per_file = with_group_figures(
-            records,
-            ["file_id"],
-            {"has_bad_date": f"bool_or({row_checks()['date_issues']})"},
-            spread_by=["position"],
-            having="has_bad_date",
-        )
+        bad_dates = records.where(row_checks()["date_issues"]).selectExpr("file_id", "true AS has_bad_date")
+        # Until it is written, the planner takes this short list to be as long as the records, and shuffles those.
+        files = stage(bad_dates.distinct(), batch.scratch)
+        per_file = join_lookups(records, (files, ["file_id"]), spread_by=["position"])
         checked = settings.clean_for_star(per_file, only_unreadable_dates=F.col("has_bad_date"))
         run_together(
             spark,

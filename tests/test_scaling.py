@@ -11,13 +11,15 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import configured, frame, values
+from tests.builders import configured, feed_of, frame, record, transactions_of, values
 from tests.comparing import assert_same_table, connect
+from tillhouse.operators.cleaning import prepare
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.conflicts import conflicting_pairs
 from tillhouse.operators.grouping import with_group_figures
 from tillhouse.operators.lookups import join_lookups
 from tillhouse.operators.ordering import with_preceding_value, with_row_numbers, with_running_sums
+from tillhouse.operators.outliers import anomaly_scores
 from tillhouse.operators.reports import positive_sales, regional_totals
 from tillhouse.queries.catalogue import named_queries
 from tillhouse.queries.expected import expected_sql
@@ -162,3 +164,11 @@ def test_reports_read_only_what_they_need(spark, small_dir, plan):
     assert "TakeOrderedAndProject" in plan(queries["top_five_products"](spark, small_dir))
     assert "product:struct<price:string>,quantity:bigint>" in plan(queries["coerce_amounts"](spark, small_dir))
     assert re.search(r"row_number\(\), 5, Partial", plan(queries["top_products_by_region_month"](spark, small_dir)))
+
+
+def test_sales_meet_all_profiles_in_two_joins_even_without_a_region(spark, as_if_large, plan):
+    bulk = {"customer_id": "C9", "quantity": 500}
+    sales = [*map(record, range(40)), *(record(40 + at, **bulk) for at in range(5)), record(45, **bulk, region=None)]
+    scores = anomaly_scores(prepare(feed_of(spark, sales)), transactions_of(spark, []))
+    assert plan(scores, "simple").count("Join ") == 2
+    assert values(scores.where("record_id = 45"), "quantity_score", "region_score") == [(0, 0)]

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.identifiers import NAMED_CUSTOMER
 from tillhouse.functions.sql import derive, named
 from tillhouse.operators.checks import DEFAULT_LIMITS, Limits, row_checks
-from tillhouse.operators.grouping import with_group_figures
 from tillhouse.operators.lookups import join_lookups
 from tillhouse.operators.reports import positive_sales
 from tillhouse.operators.star import with_products
@@ -33,6 +30,8 @@ _QUARTILE_RANGE = 1.349
 DEFAULT_THRESHOLD = 4.0
 # A region in which a customer buys this many times less than at home is an anomaly by itself.
 _FOREIGN_RATIO = 50
+# No trimmed region is a space, so that can stand for a missing one in a join key.
+_NOWHERE = "' '"
 
 
 def total_limits(transactions: DataFrame, products: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -115,43 +114,35 @@ def anomaly_scores(
     ``anomaly_score`` is their Euclidean length. From ``threshold`` up, ``main_reason`` names the largest part.
     ``breaks_fixed_limits`` tells whether the business limits would have caught the record as well.
     """
-    observed = {
-        "buyer": f"CASE WHEN {NAMED_CUSTOMER} THEN customer_id END",
-        "place": "lower(trim(region))",
-        "log_quantity": "ln(abs(double(quantity)))",
-    }
-    sales = derive(records, **observed, log_price="ln(price)")
+    place, log_quantity = f"coalesce(lower(trim(region)), {_NOWHERE})", "ln(abs(double(quantity)))"
+    observed = {"buyer": f"CASE WHEN {NAMED_CUSTOMER} THEN customer_id END", "log_quantity": log_quantity}
+    delivered = derive(records, **observed, log_price="ln(price)")
     stored = derive(history, **observed, log_price="ln(abs(try_divide(double(total_value), quantity)))")
-    columns = ["product_id", "log_price", *observed]
-    peers = sales.select(columns).union(stored.select(columns))
+    columns = ["product_id", "log_price", *observed, *named(place=place)]
+    by_product, habits = _profiles(delivered.select(columns).union(stored.select(columns)))
 
-    def profile(keys: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
-        return peers.dropna(subset=keys).groupBy(*keys).agg(*named(**figures))
-
-    places = profile(["buyer", "place"], {"here": "count(*)"})
-    by_product, by_buyer, by_place = run_together(
-        records.sparkSession,
-        lambda: stage(profile(["product_id"], _quartiles("price", "log_price") | _quartiles("sold", "log_quantity"))),
-        lambda: stage(profile(["buyer"], _quartiles("bought", "log_quantity"))),
-        lambda: stage(with_group_figures(places, ["buyer"], {"at_home": "max(here)"}, spread_by=["place"])),
+    # Large profiles cost the sales a shuffle each, so the sales carry only what is still to be scored or returned.
+    ids = ("record_id", "transaction_id", "customer_id", "product_id")
+    sales = records.select(
+        *ids, "price", "quantity", *named(place=place, breaks_fixed_limits=row_checks(limits)["suspicious_values"])
+    )
+    compared = join_lookups(
+        sales,
+        (habits.withColumnRenamed("buyer", "customer_id"), ["customer_id", "place"]),
+        (by_product, ["product_id"]),
+        spread_by=["record_id"],
     )
-    profiles = (by_product, ["product_id"]), (by_buyer, ["buyer"]), (by_place, ["buyer", "place"])
-    compared = join_lookups(sales, *profiles, spread_by=["record_id"])
-    quantity_scores = ", ".join(_deviation(name, "log_quantity", _PRIOR_QUANTITY_SPREAD) for name in ("sold", "bought"))
     parts = {
-        "price_score": _deviation("price", "log_price", _PRIOR_PRICE_SPREAD),
-        "quantity_score": f"least({quantity_scores})",
-        "region_score": f"if(at_home >= {_MIN_PEERS}, {DEFAULT_THRESHOLD}D * log({_FOREIGN_RATIO}, at_home / here), 0)",
+        "price_score": _deviation("price", "ln(price)"),
+        "quantity_score": f"least({_deviation('sold', log_quantity)}, {_deviation('bought', log_quantity)})",
+        "region_score": "region_score",
     }
     scored = derive(
         derive(compared, **{name: f"round(coalesce({score}, 0), 3)" for name, score in parts.items()}),
         anomaly_score="round(hypot(hypot(price_score, quantity_score), region_score), 3)",
     )
     return scored.selectExpr(
-        "record_id",
-        "transaction_id",
-        "customer_id",
-        "product_id",
+        *ids,
         *parts,
         "anomaly_score",
         f"anomaly_score >= {threshold} AS is_anomaly",
@@ -159,17 +150,47 @@ def anomaly_scores(
                  WHEN price_score >= greatest(quantity_score, region_score) THEN 'price'
                  WHEN quantity_score >= region_score THEN 'quantity'
                  ELSE 'region' END AS main_reason""",
-        f"{row_checks(limits)['suspicious_values']} AS breaks_fixed_limits",
+        "breaks_fixed_limits",
+    )
+
+
+def _profiles(peers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is usual for each product, and the habits of each buyer as they bear on a sale in each of their places."""
+    scratch = scratch_folder(peers.sparkSession)
+
+    def profile(key: str, **measures: tuple[str, float]) -> DataFrame:
+        figures = (column for name, (value, _) in measures.items() for column in named(**_quartiles(name, value)))
+        usual = (column for name, (_, prior) in measures.items() for column in named(**_usual(name, prior)))
+        return stage(peers.dropna(subset=key).groupBy(key).agg(*figures).select(key, *usual), scratch)
+
+    places = peers.dropna(subset="buyer").groupBy("buyer", "place")
+    price, quantity = ("log_price", _PRIOR_PRICE_SPREAD), ("log_quantity", _PRIOR_QUANTITY_SPREAD)
+    by_product, by_buyer, by_place = run_together(
+        peers.sparkSession,
+        lambda: profile("product_id", price=price, sold=quantity),
+        lambda: profile("buyer", bought=quantity),
+        lambda: stage(places.agg(*named(here=f"if(place = {_NOWHERE}, NULL, count(*))")), scratch),
     )
+    buyers = by_buyer.join(by_place.groupBy("buyer").agg(*named(at_home="max(here)")), "buyer")
+    habits = derive(
+        join_lookups(by_place, (stage(buyers, scratch), ["buyer"]), spread_by=["place"]),
+        region_score=f"if(at_home >= {_MIN_PEERS}, {DEFAULT_THRESHOLD}D * log({_FOREIGN_RATIO}, at_home / here), 0)",
+    )
+    return by_product, stage(habits.drop("here", "at_home"), scratch)
 
 
 def _quartiles(name: str, value: str) -> dict[str, str]:
     return {f"{name}_n": f"count({value})", f"{name}_at": f"percentile_approx({value}, array(0.25, 0.5, 0.75), 1000)"}
 
 
-def _deviation(name: str, value: str, prior_spread: float) -> str:
-    """SQL for the distance of a value from its peers' median. With few peers, their spread leans on the prior one."""
+def _usual(name: str, prior_spread: float) -> dict[str, str]:
+    """SQL for the peers' median and spread. With few peers, their spread leans on the prior one."""
     observed = f"power(({name}_at[2] - {name}_at[0]) / {_QUARTILE_RANGE}D, 2)"
     variance = f"({name}_n * {observed} + {_PRIOR_WEIGHT * prior_spread**2}D) / ({name}_n + {_PRIOR_WEIGHT})"
-    spread = f"greatest(sqrt({variance}), {prior_spread / 2}D)"
-    return f"CASE WHEN {name}_n > {_MIN_PEERS} THEN abs({value} - {name}_at[1]) / {spread} END"
+    usual = {f"{name}_median": f"{name}_at[1]", f"{name}_spread": f"greatest(sqrt({variance}), {prior_spread / 2}D)"}
+    return {column: f"CASE WHEN {name}_n > {_MIN_PEERS} THEN {value} END" for column, value in usual.items()}
+
+
+def _deviation(name: str, value: str) -> str:
+    """SQL for the distance of a value from its peers' median."""
+    return f"abs({value} - {name}_median) / {name}_spread"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import configured, feed_of, frame, record, transactions_of, values
 from tests.comparing import assert_same_table, connect
+from tillhouse.operators import admission
 from tillhouse.operators.cleaning import prepare
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.conflicts import conflicting_pairs
@@ -172,3 +173,32 @@ def test_sales_meet_all_profiles_in_two_joins_even_without_a_region(spark, as_if
     scores = anomaly_scores(prepare(feed_of(spark, sales)), transactions_of(spark, []))
     assert plan(scores, "simple").count("Join ") == 2
     assert values(scores.where("record_id = 45"), "quantity_score", "region_score") == [(0, 0)]
+
+
+@pytest.fixture
+def largest_shuffle(plan):
+    def shuffled_rows(rows):
+        rows.collect()
+        return max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan(rows))))
+
+    return shuffled_rows
+
+
+def test_only_records_with_contested_ids_are_shuffled(spark, as_if_large, largest_shuffle):
+    feed = feed_of(spark, [*map(record, range(500)), record(500, transaction_id="T001")])
+    assert largest_shuffle(admission.with_refusal(prepare(feed))) < 10
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_refusals_do_not_depend_on_how_full_the_filter_is(spark, as_if_large, monkeypatch, words):
+    monkeypatch.setattr("tillhouse.operators.lookups._FILTER_WORDS", words)
+    ids = [*(f"S{number % 150}" for number in range(200)), None, None]
+    feed = feed_of(spark, (record(number, transaction_id=value) for number, value in enumerate(ids)))
+    judged = admission.with_refusal(prepare(feed), stored=transactions_of(spark, [{}] * 70))
+    assert Counter(values(judged, "reason", "duplicate_transactions")) == {
+        ("already_stored", True): 50,
+        ("already_stored", False): 20,
+        ("duplicate_id", True): 50,
+        ("missing_id", True): 2,
+        (None, False): 80,
+    }

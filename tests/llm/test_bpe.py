@@ -16,7 +16,7 @@ from tillhouse.errors import InputError
 from tillhouse.llm.arrays import Texts
 from tillhouse.llm.bpe import BacktrackingEncoder, OffsetTable, decode_ids, encode_texts
 from tillhouse.llm.pieces import PieceCutter
-from tillhouse.llm.tokenizing import PiecewiseEncoder
+from tillhouse.llm.tokenizing import PiecewiseEncoder, packed_ids
 
 SPACES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
 FRAGMENTS = [*SPACES, "'s", "'ll", "<|endoftext|>", "<", "the", "12"]
@@ -93,3 +93,8 @@ def test_odd_rows_make_the_round_trip(spark):
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(InputError, match="byte-level"):
         encode_texts(documents(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_a_text_is_encoded_once_however_many_columns_read_its_ids(spark, capsys):
+    decode_ids(encode_texts(documents(spark, ["once"]))).select("ids", packed_ids("ids"), "decoded").explain()
+    assert capsys.readouterr().out.count("over_texts(") == 1

@@ -128,7 +128,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_file)
     ids = map_texts(spark, lambda texts: _encoder(tokenizer).encode(texts), "array<int>", ENCODING_BATCH_BYTES)
-    return docs.withColumn("ids", ids)
+    # Spark would copy a plain column's call into every function that reads the ids, and encode the text for each.
+    return with_fields(docs, F.struct(ids.alias("ids")))
 
 
 def encode_and_verify(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import file_rows
-from tests.builders import as_json, configured, frame, record, values, write_files
+from tests.builders import as_json, configured, feed_of, frame, product, products_of, record, values, write_files
 from tests.comparing import assert_same_table, connect
 from tests.faults import failing_write
 from tillhouse.operators.keys import require_valid_keys
@@ -163,3 +163,15 @@ def test_records_learn_of_a_bad_date_in_their_file_without_a_shuffle(spark, ware
         ingest.check_files(write_files(tmp_path / "landing", bodies), warehouse).awaitTermination()
     assert warehouse.read(ingest.CHECKED_RECORDS).where("had_date_format_issue").count() == 3001
     assert not re.search("SortMergeJoin|ShuffledHashJoin|hashpartitioning", written_plans["checked_records"])
+
+
+def test_more_daily_totals_are_ranked_by_more_tasks(spark, warehouse, tmp_path, written_plans, monkeypatch):
+    monkeypatch.setattr(reports, "_WINDOW_TOTALS_PER_TASK", 70)
+    sales = (record(number, product=product(f"P{number}"), quantity=number) for number in range(200))
+    feed_of(spark, sales).write.parquet(str(tmp_path / "sale_feed.parquet"))
+    products = products_of(spark, [(f"P{number}",) for number in range(200)])
+    feed = stream_dataset(spark, str(tmp_path), "sale_feed")
+    reports.track_top_products(feed, products, warehouse).awaitTermination()
+    assert re.search(r"hashpartitioning\(product_id#\d+, 20\)", written_plans["trailing_top_products"])
+    ranked = values(UpsertTable(warehouse, reports.TRAILING_TOP_PRODUCTS).read(), "position", "product_id")
+    assert sorted(ranked) == [(position, f"P{200 - position}") for position in range(1, 6) for _ in range(7)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,12 +14,15 @@ from tillhouse.operators.admission import with_storage_fault, without_refused
 from tillhouse.operators.grouping import top_per_key
 from tillhouse.plans.intake import DEFAULT_SETTINGS, LoadSettings
 from tillhouse.schemas import Table
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.upsert_table import UpsertTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, start
 from tillhouse.streaming.state import version_changes
 
 _EPOCH = "DATE '1970-01-01'"
+# A task holds a total for each of its products and windows in memory.
+_WINDOW_TOTALS_PER_TASK = 1_000_000
 
 # ``priced`` counts the sales with a value, which tells a total of zero from no total.
 MONTHLY_REGION_SALES = Table(
@@ -116,9 +121,10 @@ def track_top_products(
         if not touched:
             return
         nearby = daily.read(f"day BETWEEN {_EPOCH} + {touched[0]} AND {_EPOCH} + {touched[-1] + days - 1}")
+        tasks = max(shuffle_partitions(warehouse.spark), math.ceil(nearby.count() * days / _WINDOW_TOTALS_PER_TASK))
         # A product has one row per day. Once they lie together, the overlapping windows are summed without a shuffle.
         totals = (
-            nearby.repartition("product_id")
+            nearby.repartition(tasks, "product_id")
             .join(products, "product_id", "left_semi")
             .selectExpr("*", f"explode(array({', '.join(f'day - {back}' for back in range(days))})) AS window_start")
             .where(f"unix_date(window_start) IN ({', '.join(map(str, touched))})")

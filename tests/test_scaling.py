@@ -202,3 +202,11 @@ def test_refusals_do_not_depend_on_how_full_the_filter_is(spark, as_if_large, mo
         ("missing_id", True): 2,
         (None, False): 80,
     }
+
+
+def test_a_small_delivery_does_not_shuffle_the_ids_of_a_large_star(spark, as_if_large, monkeypatch, largest_shuffle):
+    monkeypatch.setattr(admission, "stage", lambda rows, scratch: rows)
+    stored = spark.range(100, 50_000).selectExpr("'T' || id AS transaction_id")
+    judged = admission.with_refusal(prepare(feed_of(spark, [record(99), record(100)])), stored=stored)
+    assert largest_shuffle(judged) < 10
+    assert dict(values(judged, "record_id", "reason")) == {99: None, 100: "already_stored"}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from collections.abc import Iterable
 
 import duckdb
@@ -42,6 +43,15 @@ def edited(text: str, *places: int, mark: object = "") -> str:
     return " ".join(f"other{mark}x{at}" if at in places else word for at, word in enumerate(text.split(" ")))
 
 
+def shared_words(texts: Iterable[str | None], window: int) -> list[set[int]]:
+    """For each text, the places of its words in windows that another text has too, by brute force."""
+    split = [(text or "").encode().lower().split() for text in texts]
+    windows = [[b" ".join(words[at : at + window]) for at in range(len(words) - window + 1)] for words in split]
+    holders = Counter(each for own in windows for each in set(own))
+    starts = [[at for at, each in enumerate(own) if holders[each] > 1] for own in windows]
+    return [{place for at in own for place in range(at, at + window)} for own in starts]
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:
     texts = pa.array(texts, pa.string())
     doc_ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())

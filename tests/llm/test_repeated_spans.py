@@ -8,7 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_extras
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, shared_words, with_extras
 from tillhouse.llm.queries import repeated_bytes
 from tillhouse.llm.repeated_spans import RepeatSearch, remove_repeats, without_repeats
 
@@ -52,9 +52,18 @@ def test_dense_chance_repeats_equal_brute_force(spark, window):
 
 def test_the_query_reports_what_brute_force_removes(spark, small_dir):
     table, rows = pq.read_table(f"{small_dir}/documents.parquet").to_pydict(), by_id(repeated_bytes(spark, small_dir))
+    shared = dict(zip(table["doc_id"], map(len, shared_words(table["text"], 51))))
     for doc_id, text, (spans, kept) in zip(table["doc_id"], table["text"], brute_force(table["text"], 400)):
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
-        assert list(rows[doc_id].values()) == [doc_id, size, size - len(kept), len(spans), digest]
+        assert list(rows[doc_id].values()) == [doc_id, size, size - len(kept), len(spans), digest, shared[doc_id]]
+
+
+def test_the_query_counts_shared_passages_that_are_too_short_to_remove(spark, tmp_path):
+    over_fifty, fifty = " ".join(f"a{at}" for at in range(51)), " ".join(f"b{at}" for at in range(50))
+    texts = [f"one {over_fifty} two", f"three {over_fifty}", f"four {fifty} five", f"six {fifty}", None, None]
+    documents(spark, texts, [0, None, 0, None, 1, 1]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = repeated_bytes(spark, str(tmp_path)).select("doc_id", "n_removed", "n_shared_words").collect()
+    assert Counter(map(tuple, rows)) == {(0, 0, 51): 1, (None, 0, 51): 1, (0, 0, 0): 1, (None, 0, 0): 1, (1, 0, 0): 2}
 
 
 def test_cut_texts_stay_valid_and_keep_their_columns(spark):

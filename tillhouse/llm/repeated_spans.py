@@ -70,6 +70,11 @@ class RepeatSearch:
             raise ValueError("window must be at least 1")
 
 
+def row_id() -> Column:
+    """A digest of ``doc_id`` and ``text``, which tells documents apart even where their ids repeat or are null."""
+    return F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), F.lit(""), "text")))
+
+
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Add to every row ``spans``, the longest removed byte ranges (start, stop), and ``kept``, the remaining bytes.
 
@@ -79,13 +84,12 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     """
     prepare_tasks(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    row_id = F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), F.lit(""), "text")))
     with scratch_space(docs.sparkSession) as scratch:
-        texts = docs.select(row_id.alias("id"), text.alias("text"))
+        texts = docs.select(row_id().alias("id"), text.alias("text"))
         repeats = _repeats(texts, max(search.window // 3, 1), search, scratch)
         per_text = stage_step(repeats.groupBy("id").agg(*named(spans="collect_set(array(start, stop))")))
     key, spans = unused_name(), unused_name()
-    joined = docs.withColumn(key, row_id).join(per_text.toDF(key, spans), key, "left")
+    joined = docs.withColumn(key, row_id()).join(per_text.toDF(key, spans), key, "left")
     # Only texts that lose something travel to Python.
     removed = with_fields(joined, _removal(F.when(F.col(spans).isNotNull(), text), F.col(spans)))
     return removed.withColumn("kept", F.coalesce("kept", text)).drop(key, spans)

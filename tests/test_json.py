@@ -139,6 +139,16 @@ def test_the_census_copes_with_deep_nesting_and_broken_escapes(spark):
     assert sorted(leaves) == [("half ?", "array"), (".".join("k" * 1200), "number")]
 
 
+def test_the_census_counts_each_deep_line_that_is_an_object(spark):
+    objects, arrays = '{"k": ' * 1490 + "null" + "}" * 1490, "[" * 1490 + "]" * 1490
+    payloads = [objects[:-1], arrays, f"[{objects}]", objects, objects, f"\n {objects}", f'{{"k": {arrays}}}']
+    payloads += ['{"k": []}', json.dumps({"k": "{" * 1490})]
+    lines = frame(spark, LAYOUTS["feed_lines"], ({"line_id": n, "payload": text} for n, text in enumerate(payloads)))
+    nested = [(".".join("k" * depth), "object" if depth < 1490 else "null", 3, 3) for depth in range(1, 1491)]
+    census = values(json_field_census(lines), "path", "json_type", "lines", "first_line_id")
+    assert sorted(census) == sorted([*nested, ("k", "array", 2, 6), ("k", "string", 1, 8)])
+
+
 def test_exports_write_nulls_and_replace_their_folder(spark, tmp_path):
     rows = [record(1, customer_id=None, product=product(category=None)), record(2, product=None), record(3, region="")]
     expected = json.loads(as_json(rows))

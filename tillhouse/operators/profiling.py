@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_shape
-from tillhouse.functions.sql import derive, named, struct_of
+from tillhouse.functions.sql import derive, named, quoted, struct_of
 from tillhouse.operators.admission import OUT_OF_RANGE, too_long
 from tillhouse.operators.cleaning import prepare, with_date_status
 from tillhouse.schemas import PRODUCT_ATTRIBUTES, PRODUCT_FIELDS, RAW_RECORD
@@ -17,6 +17,11 @@ from tillhouse.sources.json_records import with_json_value
 
 EXPECTED_PATHS = (*RAW_RECORD, *(f"product.{field}" for field in PRODUCT_FIELDS.values()))
 
+# Spark describes a variant's structure by recursion, and about a thousand levels overflow a task's stack.
+_SAFE_BRACKETS = 100
+_OPENING = quoted(r"[{\[]")
+_OBJECT_START = quoted(r"^\s*\{")
+
 # A standard date, for this purpose, is any text with a Z in it.
 RAW_PROFILE = {
     "total_records": "count(*)",
@@ -65,7 +70,8 @@ def json_field_census(lines: DataFrame) -> DataFrame:
     """Every key path and JSON type in the lines that are JSON objects, and whether the record layout expects it.
 
     Lines are grouped by their structure in the JVM. Python walks only one example of each distinct structure, since
-    Spark has no expression that descends to any depth.
+    Spark has no expression that descends to any depth. A line with so many opening brackets that it may be too deep
+    for Spark to describe is grouped with its exact copies only.
     """
 
     @F.pandas_udf("array<struct<path: string, json_type: string>>")
@@ -86,9 +92,12 @@ def json_field_census(lines: DataFrame) -> DataFrame:
 
         return documents.map(walk)
 
+    structure = f"""CASE WHEN regexp_count(payload, {_OPENING}) <= {_SAFE_BRACKETS} THEN schema_of_variant(document)
+                         WHEN document IS NOT NULL AND payload RLIKE {_OBJECT_START}
+                         THEN concat('OBJECT<', sha2(payload, 256), '>') END"""
     structures = (
         with_json_value(lines, "payload", "document")
-        .groupBy(*named(structure="schema_of_variant(document)"))
+        .groupBy(*named(structure=structure))
         .agg(*named(lines="count(*)", first_line_id="min(line_id)", example="min_by(payload, line_id)"))
     )
     example = F.expr("if(structure LIKE 'OBJECT<%', example, '{}')")
